@@ -30,7 +30,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfscore").setLevel(logging.INFO)
-    options.job(Scorecard(build_session(options.master), options.data, settings_of(options)), options)
+    settings = settings_of(options)
+    options.job(Scorecard(build_session(options.master), options.data, settings), options)
 
 
 def settings_of(options: argparse.Namespace) -> Settings:

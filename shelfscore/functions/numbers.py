@@ -26,13 +26,11 @@ def growth(current: str, base: str) -> str:
 def rounded_quotient(numerator: str, divisor: str) -> str:
     """A quotient of decimals, rounded half up to two places.
 
-    Integer division decides the last digit, because a decimal or floating-point quotient has
-    been rounded once already and can land on the wrong side of half a cent.
+    The third decimal is found by integer division, because an ordinary quotient has been rounded
+    once already and can land on the wrong side of half a cent. A zero divisor gives null.
     """
-    top, bottom = f"({numerator})", f"({divisor})"
-    size = f"(200 * abs({top}) + abs({bottom})) div (2 * abs({bottom}))"
-    sign = f"if(({top} < 0) = ({bottom} < 0), 1, -1)"
-    return money(f"CASE WHEN {bottom} <> 0 THEN {sign} * ({size}) * 0.01 END")
+    thousandths = f"(1000 * ({numerator})) div nullif({divisor}, 0)"
+    return money(f"({thousandths}) * 0.001")
 
 
 def greatest_of_all(*values: str) -> str:

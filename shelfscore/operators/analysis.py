@@ -99,6 +99,8 @@ def segment_drift(principals: DataFrame) -> DataFrame:
         f"stack({len(SEGMENT_TARGETS)}, {stacked}) AS (segment, supplier_count, target_pct)",
     )
     share = ratio("100 * supplier_count", "total")
+    # Compared without dividing, so that a drift of exactly the tolerance stays within it.
+    has_drifted = f"abs(100 * supplier_count - target_pct * total) > {DRIFT_TOLERANCE} * total"
     return segments.selectExpr(
         "time_period",
         "segment",
@@ -106,7 +108,7 @@ def segment_drift(principals: DataFrame) -> DataFrame:
         f"{share} AS share_pct",
         "target_pct",
         f"{share} - target_pct AS drift_points",
-        f"abs(100 * supplier_count - target_pct * total) > {DRIFT_TOLERANCE} * total AS needs_review",
+        f"{has_drifted} AS needs_review",
     )
 
 

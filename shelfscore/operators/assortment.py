@@ -10,8 +10,8 @@ from shelfscore.columns import DIMENSIONS, FRONT_FACING_LEVELS, MARKET
 from shelfscore.functions.dates import YTD, DateRange
 from shelfscore.functions.numbers import ratio
 from shelfscore.functions.text import is_one_of
+from shelfscore.operators.measures import Distinct, Measures, MetricTable, unchanged
 from shelfscore.operators.relational import aggregate, first_per, lookup
-from shelfscore.operators.rollup import Distinct, Measures, MetricTable, unchanged
 
 IS_MATURE = "sku_age >= 90"
 
@@ -30,7 +30,7 @@ _NEW_MOVERS = {
 
 def listed_sku_metrics(fact: DataFrame, whole_years: bool = True) -> MetricTable:
     """The number of different SKUs listed at some time in the period."""
-    skus = Distinct(("sku",), {"listed_skus": "true"})
+    skus = Distinct("sku", {"listed_skus": "true"})
     measures = Measures(fact, distinct=[skus], whole_years=whole_years)
     return MetricTable("listed_sku_metrics", measures, unchanged("listed_skus"))
 
@@ -45,7 +45,7 @@ def efficiency_metrics(fact: DataFrame, whole_years: bool = True) -> MetricTable
         "efficient_movers": f"{IS_MATURE} AND {_IS_EFFICIENT}",
     }
     availability = ("availability_num", "availability_den")
-    counts = _sku_months(fact, {**stages, **_NEW_MOVERS}, ("sold_items", *availability), whole_years)
+    counts = _sku_months(fact, stages | _NEW_MOVERS, ("sold_items", *availability), whole_years)
     weights = Measures(
         _with_shelf_efficiency(fact),
         sums={"weight_efficiency": "gpv_eur * shelf_efficiency"},

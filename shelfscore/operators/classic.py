@@ -21,11 +21,12 @@ from shelfscore.functions.numbers import growth, interpolate, ratio
 from shelfscore.functions.text import filled, is_one_of
 from shelfscore.operators.assortment import IS_MATURE
 from shelfscore.operators.facts import PLANNER
+from shelfscore.operators.measures import Distinct, Measures, MetricTable, unchanged
 from shelfscore.operators.products import ProductLookup
 from shelfscore.operators.relational import aggregate, lookup
-from shelfscore.operators.rollup import TOTAL, Distinct, Measures, MetricTable, unchanged
 from shelfscore.operators.sales import zero_filled
 from shelfscore.operators.segmentation import BASKET_LED, segment
+from shelfscore.operators.series import TOTAL
 from shelfscore.operators.supply import IS_FAULTED, IS_NOT_CANCELLED, IS_ON_TIME
 from shelfscore.settings import Settings
 
@@ -63,23 +64,23 @@ def recent_suppliers(stock: DataFrame) -> DataFrame:
 def commercial_metrics(lines: DataFrame, rebate_fact: DataFrame) -> MetricTable:
     """Sales, reach, whole baskets and rebates.
 
-    `lines` are valued order lines with their dimensions and `month_start`. A basket counts once
-    for every key that the order touches, and a rebate once however many suppliers its SKU has.
+    `lines` are valued order lines with their dimensions. A basket counts once for every key that
+    the order touches, and a rebate once however many suppliers its SKU has.
     """
-    orders = Distinct(("order_id",), {"order_count": "true"}, unchanged("basket_lc"), True)
+    dated = lines.selectExpr("*", f"{month_of('order_date')} AS month_start")
+    orders = Distinct("order_id", {"order_count": "true"}, unchanged("basket_lc"))
     reach = [
-        Distinct(("analytical_customer_id",), {"customer_count": "true"}),
-        Distinct(("sku",), {"skus_sold": "true"}),
-        Distinct(("warehouse_id",), {"warehouses_sold": "true"}),
+        Distinct("analytical_customer_id", {"customer_count": "true"}),
+        Distinct("sku", {"skus_sold": "true"}),
+        Distinct("warehouse_id", {"warehouses_sold": "true"}),
     ]
     bookings = Distinct(
-        ("sku", "supplier_id", "month_start"),
+        "to_json(struct(sku, supplier_id, month_start))",
         money={"rebate_lc": "rebate", "net_purchases_lc": "calc_net_delivered - calc_net_return"},
-        is_document=True,
     )
     return MetricTable(
         "commercial_summary",
-        Measures(lines, money=unchanged(*SALES_AMOUNTS), distinct=[orders, *reach]),
+        Measures(dated, money=unchanged(*SALES_AMOUNTS), distinct=[orders, *reach]),
         {
             **unchanged(*_REACH),
             **zero_filled(*SALES_AMOUNTS, "basket_lc"),
@@ -145,7 +146,7 @@ def mover_classes(efficiency_fact: DataFrame) -> MetricTable:
         "efficiency": ratio("efficient_movers", "efficient_movers + slow_movers + zero_movers"),
         "newness": ratio("new_efficient_movers", "sku_listed"),
     }
-    measures = Measures(efficiency_fact.where("is_listed"), distinct=[Distinct(("sku",), classes)])
+    measures = Measures(efficiency_fact.where("is_listed"), distinct=[Distinct("sku", classes)])
     return MetricTable("mover_classes", measures, columns)
 
 
@@ -157,7 +158,7 @@ def purchase_operations(purchase_fact: DataFrame) -> MetricTable:
         "cancelled_orders": IS_FAULTED,
     }
     quantities = unchanged("received_qty", "demanded_qty")
-    counts = Distinct(("po_order_id",), orders, is_document=True)
+    counts = Distinct("po_order_id", orders)
     return MetricTable(
         "purchase_operations",
         Measures(purchase_fact, sums=quantities, distinct=[counts]),
@@ -187,7 +188,7 @@ def compliance_fill_rate(purchase_fact: DataFrame, settings: Settings) -> Metric
             "by_planner": f"{is_strict} AND created_by = '{PLANNER}'",
             "by_store": f"{is_strict} AND created_by = 'Store Ops'",
         },
-        distinct=[Distinct(("po_order_id",), orders, is_document=True)],
+        distinct=[Distinct("po_order_id", orders)],
     )
     columns = {
         **unchanged(*measures.sums, *orders),

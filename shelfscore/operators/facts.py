@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from shelfscore.columns import CURRENCIES, DESCRIPTORS, DIMENSIONS, MARKET, PRODUCT, SUPPLIER
 from shelfscore.functions.dates import DateRange, month_of, period_columns
-from shelfscore.functions.numbers import money, money_sum, ratio
+from shelfscore.functions.numbers import money_sum, ratio
 from shelfscore.functions.payment_terms import payment_days
 from shelfscore.functions.text import filled, is_one_of, or_unknown
 from shelfscore.operators.orders import BASKET_VALUES, LINE, SALES_MEASURES
@@ -30,14 +30,16 @@ PURCHASE_AMOUNTS = (
 )
 
 
-def financial_month_fact(lines: DataFrame, products: ProductLookup, settings: Settings) -> DataFrame:
+def financial_month_fact(
+    lines: DataFrame, products: ProductLookup, settings: Settings
+) -> DataFrame:
     """Valued order lines, with each order's basket value on one line per supplier.
 
     Summing a basket column for a supplier then counts each of its orders once.
     """
     # The window is one order at most, which is a single row of the source.
     place = "row_number() OVER (PARTITION BY order_id, supplier_id ORDER BY sku, line_no)"
-    once = {name: f"{money(f'if(place = 1, {name}, 0)')} AS {name}" for name in BASKET_VALUES}
+    once = {name: f"if(place = 1, {name}, 0) AS {name}" for name in BASKET_VALUES}
     return (
         products.at_warehouse(lines)
         .selectExpr("*", f"{place} AS place")
@@ -108,7 +110,7 @@ def efficiency_month_fact(
         "available_weight * forecast_qty AS availability_num",
         "total_weight * forecast_qty AS availability_den",
         "sold_items",
-        f"{money('gpv_eur')} AS gpv_eur",
+        "gpv_eur",
     )
 
 
@@ -254,7 +256,7 @@ def price_index_month_fact(
         *period_columns("month", settings.run_date),
         *DIMENSIONS,
         "median_bp_index",
-        f"{money('sku_gpv_eur')} AS sku_gpv_eur",
+        "sku_gpv_eur",
     )
 
 
@@ -277,7 +279,7 @@ def days_payable_month_fact(
     held = aggregate(
         stock.where(window.holds("stock_month")),
         [*PRODUCT, *filled("supplier_id"), f"{month_of('stock_month')} AS month"],
-        *(f"{money(f'sum({amount})')} AS {amount}" for amount in amounts),
+        *(f"sum({amount}) AS {amount}" for amount in amounts),
     )
     terms = aggregate(payment_term_days(accounts), SUPPLIER, "max(payment_days) AS payment_days")
     quarter = "trunc(month, 'quarter')"

@@ -10,6 +10,7 @@ from shelfscore.columns import CURRENCIES, DIMENSIONS, MARKET
 from shelfscore.functions.dates import DateRange, partition_month
 from shelfscore.functions.numbers import money, ratio, rounded_quotient
 from shelfscore.operators.products import ProductLookup
+from shelfscore.operators.relational import widen_money
 from shelfscore.sources.schemas import ITEM_AMOUNTS
 
 LINE = ("order_id", "line_no", MARKET, "order_date")
@@ -22,16 +23,11 @@ BASKET_VALUES = {
     "gbv_eur": "order_value_euro.amt_gbv_eur",
 }
 
-_LINE_DETAILS = (
-    "warehouse_id",
-    "analytical_customer_id",
-    "sku",
-    "quantity_sold",
-    "is_returned",
-    "is_partial",
-)
+_SALE = ("warehouse_id", "analytical_customer_id", "sku", "quantity_sold")
+_AMOUNTS = tuple(f"{measure}_{currency}" for currency in CURRENCIES for measure in SALES_MEASURES)
+_QUANTITIES = ("quantity_ordered", "quantity_delivered", "quantity_returned", "quantity_sold")
 _ITEM_FIELDS = {
-    **{f"quantity_{kind}": f"quantity_{kind}" for kind in ("ordered", "delivered", "returned", "sold")},
+    **{quantity: quantity for quantity in _QUANTITIES},
     **{f"{amount}_eur": f"value_euro.{amount}_eur" for amount in ITEM_AMOUNTS},
     **{f"{amount}_lc": f"value_lc.{amount}_lc" for amount in ITEM_AMOUNTS},
 }
@@ -67,12 +63,14 @@ def valued_lines(orders: DataFrame) -> DataFrame:
         "coalesce(position, 0) + 1 AS line_no",
         *(f"get({name}, position) AS {name}" for name in _ITEM_FIELDS),
     )
-    return items.selectExpr(
+    shared = items.selectExpr(
+        "*",
+        *(f"{money(f'unit_price_paid_{c} * quantity_sold')} AS sold_{c}" for c in CURRENCIES),
+        *(f"total_amt_paid_{c} - total_amt_paid_net_{c} AS vat_{c}" for c in CURRENCIES),
+    )
+    return shared.selectExpr(
         *LINE,
-        "warehouse_id",
-        "analytical_customer_id",
-        "sku",
-        "quantity_sold",
+        *_SALE,
         "coalesce(quantity_returned > 0, false) AS is_returned",
         "coalesce(was_sent AND quantity_ordered <> quantity_delivered, false) AS is_partial",
         *(
@@ -85,28 +83,19 @@ def valued_lines(orders: DataFrame) -> DataFrame:
 
 
 def _measures(currency: str) -> dict[str, str]:
-    price, cost, markdown, gross, net = (
-        f"{field}_{currency}"
-        for field in (
-            "unit_price_paid",
-            "unit_cost",
-            "unit_discount",
-            "total_amt_paid",
-            "total_amt_paid_net",
-        )
-    )
-    sold = money(f"{price} * quantity_sold")
-    vat = f"({gross} - {net})"
+    price, cost = f"unit_price_paid_{currency}", f"unit_cost_{currency}"
+    gross, net = f"total_amt_paid_{currency}", f"total_amt_paid_net_{currency}"
+    markdown, sold, vat = f"unit_discount_{currency}", f"sold_{currency}", f"vat_{currency}"
     return {
-        "net_sales": money(net),
-        "cogs": money(f"amt_cogs_{currency}"),
-        "funding": money(f"coalesce(supplier_funded_{currency}, 0)"),
-        "promo_sales": money(f"if({markdown} > 0, {net}, 0)"),
-        "amount_ordered": money(f"{price} * quantity_ordered"),
-        "amount_delivered": money(f"{price} * quantity_delivered"),
+        "net_sales": net,
+        "cogs": f"amt_cogs_{currency}",
+        "funding": f"coalesce(supplier_funded_{currency}, 0)",
+        "promo_sales": f"if({markdown} > 0, {net}, 0)",
+        "amount_ordered": f"{price} * quantity_ordered",
+        "amount_delivered": f"{price} * quantity_delivered",
         "amount_sold": sold,
-        "cogs_ordered": money(f"{cost} * quantity_ordered"),
-        "cogs_delivered": money(f"{cost} * quantity_delivered"),
+        "cogs_ordered": f"{cost} * quantity_ordered",
+        "cogs_delivered": f"{cost} * quantity_delivered",
         "sold_net": f"if({price} > 0, {ratio(f'{sold} * {net}', gross)}, 0)",
         "discount": ratio(f"coalesce({markdown} * quantity_sold, 0)", ratio(gross, net)),
         "vat_amount": f"if({price} > 0, {rounded_quotient(f'{sold} * {vat}', gross)}, {sold})",
@@ -116,7 +105,12 @@ def _measures(currency: str) -> dict[str, str]:
 
 def order_line_values(lines: DataFrame) -> DataFrame:
     """Valued lines without the values of the whole order."""
-    return lines.drop(*BASKET_VALUES)
+    return widen_money(lines.drop(*BASKET_VALUES))
+
+
+def sales_lines(lines: DataFrame) -> DataFrame:
+    """Valued lines with only the columns that sales metrics are made from."""
+    return lines.selectExpr(*LINE, *_SALE, *_AMOUNTS, *BASKET_VALUES)
 
 
 def order_lines(lines: DataFrame, products: ProductLookup, run_date: date) -> DataFrame:
@@ -124,8 +118,10 @@ def order_lines(lines: DataFrame, products: ProductLookup, run_date: date) -> Da
     looked_up = (*DIMENSIONS, "supplier_name", "mapping_type")
     return products.at_warehouse(lines, looked_up).selectExpr(
         *LINE,
-        *_LINE_DETAILS,
-        *(f"{measure}_{currency}" for currency in CURRENCIES for measure in SALES_MEASURES),
+        *_SALE,
+        "is_returned",
+        "is_partial",
+        *_AMOUNTS,
         *looked_up,
         partition_month("order_date", run_date),
     )

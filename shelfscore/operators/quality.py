@@ -20,7 +20,7 @@ from shelfscore.functions.dates import MONTHLY, YTD, DateRange, month_of
 from shelfscore.functions.numbers import money, money_sum, ratio
 from shelfscore.operators.facts import IS_REBATE
 from shelfscore.operators.relational import aggregate, lookup, union_all
-from shelfscore.operators.rollup import TOTAL
+from shelfscore.operators.series import TOTAL
 
 
 def table_profile(tables: Mapping[str, DataFrame], compared_with: str) -> DataFrame:

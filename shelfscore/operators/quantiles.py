@@ -1,8 +1,9 @@
 """Exact ranks and percentiles within groups of any size.
 
-Spark's own `percentile` and `percent_rank` bring all values of a group into one task. Here the
-number line is cut into narrow bands: a value's rank is the size of all lower bands plus its rank
-in its own band, so a task sorts no more than the different values of one band.
+Spark's own `percentile` and `percent_rank` bring all values of a group into one task. That is done
+here only after checking that every group is small. Otherwise the number line is cut into narrow
+bands: a value's rank is the size of all lower bands plus its rank in its own band, so a task sorts
+no more than the different values of one band. Both ways give the same result.
 """
 
 from __future__ import annotations
@@ -13,6 +14,9 @@ from pyspark.sql import DataFrame
 
 from shelfscore.operators.relational import aggregate, lookup
 
+# The most rows that a group may have to be sorted by a single task.
+SMALL_GROUP = 100_000
+
 # Bands are 0.1% wide for any magnitude above 1e-12, which needs no look at the data.
 _BAND = "floor(signum(value) * log1p(abs(cast(value AS double)) * 1e12) * 1000)"
 
@@ -23,19 +27,8 @@ def ranked_values(values: DataFrame, group: Sequence[str]) -> DataFrame:
     Returns the group columns, `value`, and the numbers of rows that are equal to it (`ties`),
     lower than it (`below`) and not null (`total`).
     """
-    keys = ", ".join(group)
-    tallies = aggregate(values.where("value IS NOT NULL"), [*group, "value"], "count(*) AS ties")
-    banded = tallies.selectExpr("*", f"{_BAND} AS band")
-    bands = aggregate(banded, [*group, "band"], "sum(ties) AS size").selectExpr(
-        *group,
-        "band",
-        f"sum(size) OVER (PARTITION BY {keys} ORDER BY band) - size AS in_lower_bands",
-        f"sum(size) OVER (PARTITION BY {keys}) AS total",
-    )
-    in_own_band = f"sum(ties) OVER (PARTITION BY {keys}, band ORDER BY value) - ties"
-    return lookup(banded, bands, [*group, "band"], "inner").selectExpr(
-        *group, "value", "ties", f"in_lower_bands + {in_own_band} AS below", "total"
-    )
+    rank = _rank_in_bands if _has_large_group(values, group) else _rank_in_one_task
+    return rank(values, group)
 
 
 def percentiles(
@@ -53,8 +46,9 @@ def percentiles(
     stacked = ", ".join(f"{i}, cast({column} AS double)" for i, column in enumerate(columns))
     values = rows.selectExpr(*group, f"stack({len(columns)}, {stacked}) AS (column_no, value)")
     pick = _interpolated if interpolated else _observed
+    rank = _rank_in_bands if _has_large_group(rows, group) else _rank_in_one_task
     return aggregate(
-        ranked_values(values, [*group, "column_no"]),
+        rank(values, [*group, "column_no"]),
         group,
         *(
             f"{pick(f'column_no = {i}', percent)} AS {column}_p{percent}"
@@ -64,6 +58,37 @@ def percentiles(
     )
 
 
+def _has_large_group(rows: DataFrame, group: Sequence[str]) -> bool:
+    return not aggregate(rows, group, "count(*) AS size").where(f"size > {SMALL_GROUP}").isEmpty()
+
+
+def _rank_in_one_task(values: DataFrame, group: Sequence[str]) -> DataFrame:
+    keys = ", ".join(group)
+    known = values.where("value IS NOT NULL").repartition(*group)
+    return aggregate(known, [*group, "value"], "count(*) AS ties").selectExpr(
+        "*",
+        f"sum(ties) OVER (PARTITION BY {keys} ORDER BY value) - ties AS below",
+        f"""sum(ties) OVER (PARTITION BY {keys} ORDER BY value
+            ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS total""",
+    )
+
+
+def _rank_in_bands(values: DataFrame, group: Sequence[str]) -> DataFrame:
+    keys = ", ".join(group)
+    tallies = aggregate(values.where("value IS NOT NULL"), [*group, "value"], "count(*) AS ties")
+    banded = tallies.selectExpr("*", f"{_BAND} AS band")
+    bands = aggregate(banded, [*group, "band"], "sum(ties) AS size").selectExpr(
+        *group,
+        "band",
+        f"sum(size) OVER (PARTITION BY {keys} ORDER BY band) - size AS in_lower_bands",
+        f"sum(size) OVER (PARTITION BY {keys}) AS total",
+    )
+    in_own_band = f"sum(ties) OVER (PARTITION BY {keys}, band ORDER BY value) - ties"
+    return lookup(banded, bands, [*group, "band"], "inner").selectExpr(
+        *group, "value", "ties", f"in_lower_bands + {in_own_band} AS below", "total"
+    )
+
+
 def _observed(of_column: str, percent: int) -> str:
     return f"min(value) FILTER (WHERE {of_column} AND 100 * (below + ties) >= {percent} * total)"
 

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscore.functions.numbers import money
+
 
 def aggregate(rows: DataFrame, keys: Iterable[str], *measures: str) -> DataFrame:
     """Group by the SQL expressions `keys` and compute the SQL expressions `measures`."""
@@ -16,7 +18,24 @@ def aggregate(rows: DataFrame, keys: Iterable[str], *measures: str) -> DataFrame
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack `parts` by column name; a column that a part lacks is null in its rows."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    typed = [(part, dict(part.dtypes)) for part in parts]
+    columns = {column: kind for _, kinds in typed for column, kind in kinds.items()}
+    # Padding each part once keeps the plan flat, where `unionByName` would pad every partial union.
+    padded = (
+        part.selectExpr(*(c if c in own else f"cast(NULL AS {columns[c]}) AS {c}" for c in columns))
+        for part, own in typed
+    )
+    return reduce(DataFrame.union, padded)
+
+
+def widen_money(rows: DataFrame) -> DataFrame:
+    """Give all decimal columns the published money type.
+
+    That type does not fit a machine word and is slow to work with, so it is applied last.
+    """
+    return rows.selectExpr(
+        *(f"{money(c)} AS {c}" if kind.startswith("decimal") else c for c, kind in rows.dtypes)
+    )
 
 
 def first_per(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

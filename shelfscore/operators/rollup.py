@@ -2,363 +2,244 @@
 
 A plain GROUPING SETS query copies each fact row 81 times, and again for each distinct count. Here
 
-* rows are first added up per *cell* (one combination of the dimensions) and period, and only the
-  cells are spread over the owner and level pairs;
-* a distinct count spreads each id over the pairs but not over the periods, which travel as bits
+* rows are first added up per cell and month, and only those totals are spread over the periods
+  and series (see `series` for these terms);
+* a distinct count spreads each id over the series but not over the periods, which travel as bits
   of one number. Ids are part of the shuffle key, so no task ever holds a set of them;
-* any number of metric tables share the same two aggregations, so a wide table needs no join.
-
-A *series* is a key without its period: a market, a pair, an owner and a value of the level.
+* any number of metric tables share the final aggregation, so a wide table needs no join on the
+  seven-column key.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from shelfscore.columns import CATEGORY_LEVELS, FRONT_FACING_LEVELS, KEY, MARKET
+from shelfscore.columns import KEY
 from shelfscore.functions.dates import Calendar
 from shelfscore.functions.numbers import money
 from shelfscore.functions.text import quoted
+from shelfscore.operators.measures import Measures, MetricTable
 from shelfscore.operators.relational import aggregate, union_all
-
-# The kinds of owner (`division_type`) and the fact column that identifies each.
-OWNER_COLUMNS = {
-    "principal": "principal_supplier_id",
-    "division": "supplier_id",
-    "brand_owner": "brand_owner_name",
-    "brand_name": "brand_name",
-}
-
-# The level (`supplier_level`) that is an owner's total; the others are named after fact columns.
-TOTAL = "supplier"
-MASTER_LEVELS = (TOTAL, "brand_name", *CATEGORY_LEVELS)
-ALL_LEVELS = (*MASTER_LEVELS, *FRONT_FACING_LEVELS)
+from shelfscore.operators.series import Scope, SeparateSeries, SharedSeries
+from shelfscore.session import side_by_side
+from shelfscore.sources.scratch import stage
 
 # Sketches hold 2**14 hashes: exact up to that count, with a standard error of 0.8% beyond.
 SKETCH_BITS = 14
 
+# Periods per number. A longer calendar is cut into words, each of which gets rows of its own.
 _WORD = 63
 
-
-@dataclass(frozen=True)
-class Scope:
-    """Which keys to compute. A smaller scope gives a subset of the rows for less work."""
-
-    calendar: Calendar
-    owners: tuple[str, ...] = tuple(OWNER_COLUMNS)
-    levels: tuple[str, ...] = ALL_LEVELS
-    split_by: tuple[str, ...] = ()
-
-    @property
-    def pairs(self) -> list[tuple[str, str]]:
-        """The owner and level pairs. A brand's total is its row at level 'brand_name'."""
-        combined = [(owner, level) for owner in self.owners for level in self.levels]
-        return [pair for pair in combined if pair != ("brand_name", TOTAL)]
-
-    @property
-    def cell(self) -> list[str]:
-        """The fact columns that the keys are made from."""
-        owners = [OWNER_COLUMNS[owner] for owner, _ in self.pairs]
-        levels = [level for level in self.levels if level != TOTAL]
-        return list(dict.fromkeys([MARKET, *self.split_by, *owners, *levels]))
-
-    @property
-    def series(self) -> list[str]:
-        """The columns that identify a series."""
-        return [MARKET, *self.split_by, "pair", "brand_sup", "entity_key"]
-
-
-@dataclass(frozen=True)
-class Distinct:
-    """Measures that take each id once per key, however many rows and months it occurs in.
-
-    Attributes:
-        id: The columns that make up the id. Rows with a null among them are not counted.
-        counts: For each count, the condition that one of an id's rows must meet.
-        money: Amounts to add once per id. All rows of an id must have the same amount.
-        is_document: Whether an id has few rows by nature, as an order has. Its rows are then
-            brought together before they are spread, which saves shuffling the copies.
-    """
-
-    id: tuple[str, ...]
-    counts: Mapping[str, str] = field(default_factory=dict)
-    money: Mapping[str, str] = field(default_factory=dict)
-    is_document: bool = False
-
-    @property
-    def names(self) -> list[str]:
-        return [*self.counts, *self.money]
-
-
-@dataclass(frozen=True)
-class Measures:
-    """What to aggregate from one fact, as names and SQL expressions over its rows.
-
-    Attributes:
-        rows: A fact with `month_start` and the scope's cell columns, the dimensions never null.
-        sums: Numbers to add. A sum without values is null.
-        money: Amounts with two decimals to add. They are added as whole cents, which is exact
-            and several times faster than wide decimals.
-        maxima: Numbers to take the greatest of.
-        estimates: Ids whose number of distinct values is to be estimated with a sketch.
-        distinct: Exact measures over distinct ids.
-        whole_years: Whether earlier year-to-date periods cover their whole year.
-    """
-
-    rows: DataFrame
-    sums: Mapping[str, str] = field(default_factory=dict)
-    money: Mapping[str, str] = field(default_factory=dict)
-    maxima: Mapping[str, str] = field(default_factory=dict)
-    estimates: Mapping[str, str] = field(default_factory=dict)
-    distinct: Sequence[Distinct] = ()
-    whole_years: bool = False
-
-    @property
-    def per_cell(self) -> list[str]:
-        """Names of the measures that can be merged from cells."""
-        return [*self.sums, *self.money, *self.maxima, *self.estimates]
-
-    def keeping(self, names: set[str]) -> Measures:
-        """The same without the measures that are not among `names`."""
-
-        def kept(measures: Mapping[str, str]) -> dict[str, str]:
-            return {name: value for name, value in measures.items() if name in names}
-
-        distinct = [replace(d, counts=kept(d.counts), money=kept(d.money)) for d in self.distinct]
-        return replace(
-            self,
-            sums=kept(self.sums),
-            money=kept(self.money),
-            maxima=kept(self.maxima),
-            estimates=kept(self.estimates),
-            distinct=[d for d in distinct if d.names],
-        )
-
-
-@dataclass(frozen=True)
-class MetricTable:
-    """The definition of a metric table, independent of the scope it is computed for.
-
-    Attributes:
-        name: The table's name.
-        measures: The fact whose rows decide which keys the table has.
-        columns: The table's columns, as SQL expressions over the aggregated measures.
-        extras: Further facts that contribute measures to those keys but no keys of their own.
-        covers: SQL condition on the key columns, if the table leaves some keys out.
-    """
-
-    name: str
-    measures: Measures
-    columns: Mapping[str, str]
-    extras: Sequence[Measures] = ()
-    covers: str = "true"
-
-    @property
-    def flag(self) -> str:
-        """The column of a combined roll-up that tells whether this table has the key."""
-        return f"in_{self.name}"
-
-    def only(self, *columns: str) -> MetricTable:
-        """The same keys with just those of `columns` that the table has, and no other work."""
-        chosen = {name: value for name, value in self.columns.items() if name in columns}
-        used = set(re.findall(r"\w+", " ".join(chosen.values())))
-        extras = [extra.keeping(used) for extra in self.extras]
-        return replace(self, measures=self.measures.keeping(used), columns=chosen, extras=extras)
-
-    def rows_of(self, combined: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
-        """This table's part of a combined roll-up."""
-        return combined.where(self.flag).selectExpr(*KEY, *split_by, *self.columns)
-
-
-def unchanged(*names: str) -> dict[str, str]:
-    """Measures or columns that are simply the input of the same name."""
-    return {name: name for name in names}
+Series = SeparateSeries | SharedSeries
 
 
 def roll_up(scope: Scope, table: MetricTable) -> DataFrame:
     """One row per key of `scope` that has rows, with the table's columns."""
-    return table.rows_of(roll_up_together(scope, [table]), scope.split_by)
+    return roll_up_together(scope, [table]).drop(table.flag)
 
 
 def roll_up_together(scope: Scope, tables: Sequence[MetricTable]) -> DataFrame:
     """One row per key that any of `tables` has, with the columns and the flag of each.
 
     A table's columns are null for keys that it lacks. Measure names must be unique throughout.
+    A roll-up of many tables is written to the shared folder, and is cheap to read repeatedly.
     """
     facts = []
     for table in tables:
-        marked = {**table.measures.maxima, f"{table.name}_rows": "1"}
+        marked = {**table.measures.maxima, table.flag: "true", "is_key": "true"}
         facts += [replace(table.measures, maxima=marked), *table.extras]
-    present = {t.flag: f"{t.name}_rows IS NOT NULL AND ({t.covers})" for t in tables}
-    keyed = _totals(scope, facts).selectExpr(
-        "*", *(f"{condition} AS {flag}" for flag, condition in present.items())
+    is_wide = len(tables) > 2
+    is_heavy = len(scope.levels) > 1 and (is_wide or any(f.distinct or f.estimates for f in facts))
+
+    def settle(rows: DataFrame, name: str) -> DataFrame:
+        # Large roll-ups run in steps: as one query they plan slowly and compile badly.
+        return stage(rows, name) if is_wide or is_heavy else rows
+
+    def monthly_totals(fact: Measures) -> DataFrame:
+        return settle(_per_month(scope, fact), "months")
+
+    spark = facts[0].rows.sparkSession
+    months = union_all(side_by_side(spark, *(partial(monthly_totals, fact) for fact in facts)))
+    series = SharedSeries(scope, months) if is_heavy else SeparateSeries(scope)
+    totals = _totals(scope, series, months, facts)
+    values = totals.where("is_key").selectExpr(
+        *series.group,
+        "time_granularity",
+        "time_period",
+        *(f"if({t.flag}, {value}, NULL) AS {c}" for t in tables for c, value in t.columns.items()),
+        *(f"{t.flag} IS NOT NULL AS {t.flag}" for t in tables),
     )
-    return keyed.where(" OR ".join(present)).selectExpr(
-        *KEY,
-        *scope.split_by,
-        *(
-            f"if({table.flag}, {value}, NULL) AS {name}"
-            for table in tables
-            for name, value in table.columns.items()
-        ),
-        *present,
+    return _keyed(scope, series.name(settle(values, "values")), tables)
+
+
+def _totals(scope: Scope, series: Series, months: DataFrame, facts: list[Measures]) -> DataFrame:
+    """Every measure of `facts` per group of series and period."""
+    merge = {name: value for fact in facts for name, value in _merges(fact).items()}
+    dated = series.locate(months).selectExpr("*", f"explode({_periods(scope.calendar)}) AS period")
+    parts = [series.spread(aggregate(dated, [*series.cell, "period"], *_named(merge)))]
+    if counted := [fact for fact in facts if fact.distinct]:
+        parts.append(_distinct_totals(scope, series, counted))
+        merge |= {name: f"sum({name})" for name in _distinct_names(counted)}
+    results = {name: value for fact in facts for name, value in _results(fact).items()}
+    granularities, labels = zip(*scope.calendar.periods)
+    return aggregate(union_all(parts), [*series.group, "period"], *_named(merge)).selectExpr(
+        *series.group,
+        f"{_constants(granularities)}[period] AS time_granularity",
+        f"{_constants(labels)}[period] AS time_period",
+        *_named({name: results.get(name, name) for name in merge}),
     )
 
 
-def _totals(scope: Scope, facts: Sequence[Measures]) -> DataFrame:
-    """The key columns and every measure of `facts`."""
-    gather, merge, result = {}, {}, {}
-    for fact in facts:
-        for name in fact.sums:
-            gather[name] = merge[name] = f"sum({name})"
-        for name in fact.money:
-            gather[name] = merge[name] = f"sum({name})"
-            result[name] = _from_cents(name)
-        for name in fact.maxima:
-            gather[name] = merge[name] = f"max({name})"
-        for name in fact.estimates:
-            gather[name] = f"theta_sketch_agg({name}, {SKETCH_BITS})"
-            merge[name] = f"theta_sketch_estimate(theta_union_agg({name}, {SKETCH_BITS}))"
-        for distinct in fact.distinct:
-            merge.update({name: f"sum({name})" for name in distinct.names})
-            result.update({name: f"coalesce({name}, 0)" for name in distinct.counts})
-            result.update({name: _from_cents(name) for name in distinct.money})
-
-    rows = union_all(_per_period(scope, fact) for fact in facts if fact.per_cell)
-    cells = aggregate(rows, [*scope.cell, "period"], *_named(gather))
-    parts = [_spread(scope, cells, ["period", *gather])]
-    if any(fact.distinct for fact in facts):
-        parts.append(_distinct_totals(scope, facts))
-    totals = aggregate(union_all(parts), [*scope.series, "period"], *_named(merge))
-
-    granularities, labels = zip(*scope.calendar.periods)
+def _keyed(scope: Scope, values: DataFrame, tables: Sequence[MetricTable]) -> DataFrame:
+    """Spell the series out as key columns, and take from each table the keys it does not cover."""
     owners, levels = zip(*scope.pairs)
-    return totals.selectExpr(
-        MARKET,
-        f"{_constants(granularities)}[period] AS time_granularity",
-        f"{_constants(labels)}[period] AS time_period",
+    labelled = values.selectExpr(
+        "* EXCEPT (entity_key)",
         f"{_constants(owners)}[pair] AS division_type",
         f"{_constants(levels)}[pair] AS supplier_level",
-        "brand_sup",
         "coalesce(entity_key, brand_sup) AS entity_key",
-        *scope.split_by,
-        *(f"{result.get(name, name)} AS {name}" for name in merge),
+    )
+    columns = {column: column for table in tables for column in table.columns}
+    flags = {table.flag: table.flag for table in tables}
+    partial_tables = [table for table in tables if table.covers]
+    for table in partial_tables:
+        columns |= {column: f"if({table.covers}, {column}, NULL)" for column in table.columns}
+        flags[table.flag] += f" AND {table.covers}"
+    if partial_tables:
+        labelled = labelled.where(" OR ".join(flags.values()))
+    return labelled.selectExpr(*KEY, *scope.split_by, *_named(columns | flags))
+
+
+def _per_month(scope: Scope, fact: Measures) -> DataFrame:
+    """The fact's mergeable measures per cell and month."""
+    return aggregate(
+        fact.rows.where(scope.calendar.days.holds("month_start")),
+        [*scope.cell, "month_start"],
+        f"{fact.whole_years} AS whole_years",
+        *(f"sum({value}) AS {name}" for name, value in fact.sums.items()),
+        *(f"sum({_to_cents(value)}) AS {name}" for name, value in fact.money.items()),
+        *(f"max({value}) AS {name}" for name, value in fact.maxima.items()),
+        *(f"theta_sketch_agg({i}, {SKETCH_BITS}) AS {name}" for name, i in fact.estimates.items()),
     )
 
 
-def _per_period(scope: Scope, fact: Measures) -> DataFrame:
-    """The fact's mergeable measures, repeated for each period that the row's month is part of."""
-    choices = [_array(map(str, numbers)) for numbers in _period_numbers(scope, fact)]
-    return fact.rows.where(scope.calendar.days.holds("month_start")).selectExpr(
-        *scope.cell,
-        *_named({**fact.sums, **fact.maxima, **fact.estimates}),
-        *(f"{_to_cents(amount)} AS {name}" for name, amount in fact.money.items()),
-        f"explode({_by_month(scope.calendar, choices)}) AS period",
-    )
+def _merges(fact: Measures) -> dict[str, str]:
+    """How to combine several totals of each mergeable measure."""
+    return {
+        **{name: f"sum({name})" for name in (*fact.sums, *fact.money)},
+        **{name: f"max({name})" for name in fact.maxima},
+        **{name: f"theta_union_agg({name}, {SKETCH_BITS})" for name in fact.estimates},
+    }
 
 
-def _spread(scope: Scope, rows: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """Each row once per owner and level pair, with its series in place of its cell."""
-    owners = ", ".join(OWNER_COLUMNS[owner] for owner, _ in scope.pairs)
-    levels = ", ".join("NULL" if level == TOTAL else level for _, level in scope.pairs)
-    return rows.selectExpr("*", f"explode(sequence(0, {len(scope.pairs) - 1})) AS pair").selectExpr(
-        MARKET,
-        *scope.split_by,
-        "pair",
-        f"elt(pair + 1, {owners}) AS brand_sup",
-        f"elt(pair + 1, {levels}) AS entity_key",
-        *carried,
-    )
+def _results(fact: Measures) -> dict[str, str]:
+    """How to read the measures that are not aggregated in their final form."""
+    amounts = [*fact.money, *(name for distinct in fact.distinct for name in distinct.money)]
+    return {
+        **{name: money(f"{name} * 0.01") for name in amounts},
+        **{name: f"theta_sketch_estimate({name})" for name in fact.estimates},
+        **{name: f"coalesce({name}, 0)" for distinct in fact.distinct for name in distinct.counts},
+    }
+
 
+def _distinct_names(facts: Sequence[Measures]) -> list[str]:
+    return [name for fact in facts for distinct in fact.distinct for name in distinct.names]
 
-def _distinct_totals(scope: Scope, facts: Sequence[Measures]) -> DataFrame:
-    """All distinct measures, one row per series and period."""
-    counted = [(fact, distinct) for fact in facts for distinct in fact.distinct]
-    names = [name for _, distinct in counted for name in distinct.names]
+
+def _distinct_totals(scope: Scope, series: Series, facts: Sequence[Measures]) -> DataFrame:
+    """All distinct measures, one row per group of series and period."""
+    names = _distinct_names(facts)
     bits = range(min(len(scope.calendar.periods), _WORD))
     per_bit = _array(f"sum(if(periods & {1 << bit}L = 0, NULL, weight))" for bit in bits)
     by_measure = aggregate(
-        union_all(_sightings(scope, fact, distinct, names) for fact, distinct in counted),
-        [*scope.series, "word", "measure"],
+        union_all(_sightings(scope, series, fact, names) for fact in facts),
+        [*series.group, "word", "measure"],
         f"{per_bit} AS totals",
+        "bit_or(periods) AS periods",
     )
-    by_series = aggregate(
+    by_group = aggregate(
         by_measure,
-        [*scope.series, "word"],
+        [*series.group, "word"],
         *(f"max(totals) FILTER (WHERE measure = {i}) AS {name}" for i, name in enumerate(names)),
+        "bit_or(periods) AS periods",
     )
+    # The filter looks at one column: Catalyst's inference is exponential in the number it sees.
     return (
-        by_series.selectExpr("*", f"explode(sequence(0, {bits[-1]})) AS bit")
+        by_group.selectExpr("*", f"explode(sequence(0, {bits[-1]})) AS bit")
+        .where("getbit(periods, bit) = 1")
         .selectExpr(
-            *scope.series,
+            *series.group,
             f"word * {_WORD} + bit AS period",
             *(f"{name}[bit] AS {name}" for name in names),
         )
-        .where(f"coalesce({', '.join(names)}) IS NOT NULL")
     )
 
 
-def _sightings(scope: Scope, fact: Measures, distinct: Distinct, names: list[str]) -> DataFrame:
-    """One row per series, id and measure: the periods it counts in, and what it adds to each.
+def _sightings(scope: Scope, series: Series, fact: Measures, names: list[str]) -> DataFrame:
+    """One row per group, id and measure: the `periods` it counts in, and its `weight` in each.
 
-    Period numbers are bits of `periods`. A calendar with more periods than a number has bits is
-    cut into words, each of which gets rows of its own.
+    All kinds of id share one pass over the fact. A row stands for one id, and has a slot for each
+    measure of its kind; `measure` numbers them by their position in `names`.
     """
-    choices = []
-    for numbers in _period_numbers(scope, fact):
-        words = {}
-        for word, bit in (divmod(number, _WORD) for number in numbers):
-            words[word] = words.get(word, 0) | 1 << bit
-        choices.append(_array(f"struct({w} AS word, {b}L AS bits)" for w, b in words.items()))
-
-    ids = {f"id_{i}": column for i, column in enumerate(distinct.id)}
-    conditions = {**distinct.counts, **dict.fromkeys(distinct.money, "true")}
-    known = " AND ".join(f"{column} IS NOT NULL" for column in distinct.id)
-    rows = (
-        fact.rows.where(f"{known} AND {scope.calendar.days.holds('month_start')}")
-        .selectExpr("*", f"inline({_by_month(scope.calendar, choices)})")
-        .selectExpr(
-            *scope.cell,
-            *_named(ids),
-            "word",
-            *(f"if({test}, bits, 0L) AS {name}_periods" for name, test in conditions.items()),
-            *(f"{_to_cents(amount)} AS {name}" for name, amount in distinct.money.items()),
-        )
-    )
-    merge = {f"{name}_periods": f"bit_or({name}_periods)" for name in conditions}
-    merge.update({name: f"max({name})" for name in distinct.money})
-    if distinct.is_document:
-        rows = rows.repartition(*ids)
-    else:
-        rows = aggregate(rows, [*scope.cell, *ids, "word"], *_named(merge))
-    spread = _spread(scope, rows, [*ids, "word", *merge])
-    measures = ", ".join(
-        f"{names.index(name)}, {name}_periods, {name if name in distinct.money else '1L'}"
-        for name in conditions
+    slots = range(max(len(distinct.names) for distinct in fact.distinct))
+    kinds = []
+    for distinct in fact.distinct:
+        values = [f"if({condition}, bits, 0L), 1L" for condition in distinct.counts.values()]
+        values += [f"bits, {_to_cents(amount)}" for amount in distinct.money.values()]
+        values += ["0L, 0L"] * (len(slots) - len(values))
+        first = names.index(distinct.names[0])
+        kinds.append(f"{first}, cast({distinct.id} AS string), {', '.join(values)}")
+    merge = {}
+    for slot in slots:
+        merge[f"periods_{slot}"] = f"bit_or(periods_{slot})"
+        merge[f"weight_{slot}"] = f"max(weight_{slot})"
+
+    located = series.locate(fact.rows.where(scope.calendar.days.holds("month_start")))
+    ids = (
+        located.selectExpr("*", f"inline({_period_bits(scope.calendar, fact.whole_years)})")
+        .selectExpr(*series.cell, "word", _stack(kinds, ["kind", "id", *merge]))
+        .where("id IS NOT NULL")
     )
+    identity = ["kind", "id", "word"]
+    if len(scope.levels) > 1:
+        ids = aggregate(ids, [*series.cell, *identity], *_named(merge))
+    is_weighted = any(distinct.money for distinct in fact.distinct)
+    measures = [f"kind + {i}, periods_{i}, {f'weight_{i}' if is_weighted else '1L'}" for i in slots]
     return (
-        aggregate(spread, [*scope.series, *ids, "word"], *_named(merge))
-        .selectExpr(
-            *scope.series,
-            "word",
-            f"stack({len(conditions)}, {measures}) AS (measure, periods, weight)",
-        )
+        aggregate(series.spread(ids), [*series.group, *identity], *_named(merge))
+        .selectExpr(*series.group, "word", _stack(measures, ["measure", "periods", "weight"]))
         .where("periods <> 0")
     )
 
 
-def _period_numbers(scope: Scope, fact: Measures) -> list[list[int]]:
+def _period_numbers(calendar: Calendar, whole_years: bool) -> list[list[int]]:
     """For each month of the calendar, the positions of its periods among all periods."""
-    calendar = scope.calendar
     number = {period: i for i, period in enumerate(calendar.periods)}
-    return [
-        [number[period] for period in calendar.periods_of(month, fact.whole_years)]
-        for month in calendar.months
-    ]
+    return [[number[p] for p in calendar.periods_of(m, whole_years)] for m in calendar.months]
+
+
+def _periods(calendar: Calendar) -> str:
+    """Expression for the positions of the periods that a monthly total counts towards."""
+    whole, capped = (
+        _by_month(calendar, [_array(map(str, n)) for n in _period_numbers(calendar, whole_years)])
+        for whole_years in (True, False)
+    )
+    return f"if(whole_years, {whole}, {capped})"
+
+
+def _period_bits(calendar: Calendar, whole_years: bool) -> str:
+    """Expression for the periods of a fact row, as a list of `word` and `bits`."""
+    choices = []
+    for numbers in _period_numbers(calendar, whole_years):
+        words = {}
+        for word, bit in (divmod(number, _WORD) for number in numbers):
+            words[word] = words.get(word, 0) | 1 << bit
+        choices.append(_array(f"struct({w} AS word, {b}L AS bits)" for w, b in words.items()))
+    return _by_month(calendar, choices)
 
 
 def _by_month(calendar: Calendar, choices: Sequence[str]) -> str:
@@ -366,6 +247,10 @@ def _by_month(calendar: Calendar, choices: Sequence[str]) -> str:
     return f"get({_array(choices)}, year(month_start) * 12 + month(month_start) - {first})"
 
 
+def _stack(rows: Sequence[str], columns: Sequence[str]) -> str:
+    return f"stack({len(rows)}, {', '.join(rows)}) AS ({', '.join(columns)})"
+
+
 def _array(values: Iterable[str]) -> str:
     return f"array({', '.join(values)})"
 
@@ -375,12 +260,8 @@ def _constants(texts: Iterable[str]) -> str:
 
 
 def _named(expressions: Mapping[str, str]) -> list[str]:
-    return [f"{value} AS {name}" for name, value in expressions.items()]
+    return [name if value == name else f"{value} AS {name}" for name, value in expressions.items()]
 
 
 def _to_cents(amount: str) -> str:
     return f"cast(({amount}) * 100 AS bigint)"
-
-
-def _from_cents(cents: str) -> str:
-    return money(f"{cents} * 0.01")

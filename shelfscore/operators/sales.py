@@ -16,8 +16,8 @@ from shelfscore.functions.dates import (
     periods_of_day,
 )
 from shelfscore.functions.numbers import growth, money, ratio
+from shelfscore.operators.measures import Distinct, Measures, MetricTable, unchanged
 from shelfscore.operators.relational import aggregate, lookup
-from shelfscore.operators.rollup import Distinct, Measures, MetricTable, unchanged
 
 # The reach of a key: which id each of its distinct counts looks at.
 REACH = {
@@ -73,11 +73,8 @@ def financial_metrics(fact: DataFrame, run_date: date) -> MetricTable:
     measures = Measures(
         fact,
         sums=unchanged("quantity_sold", *(f"discount_{currency}" for currency in CURRENCIES)),
-        money=unchanged("gbv_eur", *(f"{a}_{currency}" for currency in CURRENCIES for a in _AMOUNTS)),
-        distinct=[
-            Distinct((column,), {name: "true"}, is_document=column == "order_id")
-            for name, column in REACH.items()
-        ],
+        money=unchanged("gbv_eur", *(f"{amount}_{c}" for c in CURRENCIES for amount in _AMOUNTS)),
+        distinct=[Distinct(column, {name: "true"}) for name, column in REACH.items()],
     )
     last_year = financial_prev_year(fact, run_date).measures
     return MetricTable("financial_metrics", measures, columns, [last_year])

@@ -15,7 +15,7 @@ from shelfscore.functions.text import translate
 from shelfscore.operators.quantiles import percentiles
 from shelfscore.operators.ratios import FRONT_PROFIT, RATIOS
 from shelfscore.operators.relational import aggregate, lookup
-from shelfscore.operators.rollup import TOTAL
+from shelfscore.operators.series import TOTAL
 from shelfscore.operators.wide import IS_SUPPLIER
 from shelfscore.settings import Settings
 
@@ -44,7 +44,12 @@ THRESHOLDS = (
     "gbd_lower",
     "gbd_upper",
 )
-SCORES = (*(f"score_{name}" for name in POINTS), "operations_score", "commercial_score", "total_score")
+SCORES = (
+    *(f"score_{name}" for name in POINTS),
+    "operations_score",
+    "commercial_score",
+    "total_score",
+)
 
 # The rows that get rated: an owner's total for a month or a year to date.
 IS_RATED_TOTAL = f"supplier_level = '{TOTAL}' AND time_granularity IN ('{MONTHLY}', '{YTD}')"
@@ -71,6 +76,7 @@ SCORING_INPUTS = (
 )
 
 _MARKET_MONTH = (MARKET, "time_period")
+_SCORED_RATIOS = tuple(f"ratio_{name}" for name in POINTS)
 
 
 def market_yoy(totals: DataFrame, settings: Settings) -> DataFrame:
@@ -181,7 +187,7 @@ def supplier_ratios(
     for monthly in (market_growth, params):
         thresholds = monthly.withColumnRenamed("time_period", "judged_by")
         rows = lookup(rows, thresholds, [MARKET, "judged_by"])
-    return rows.selectExpr(*KEY, "net_sales_eur", *(f"ratio_{name}" for name in POINTS), *THRESHOLDS)
+    return rows.selectExpr(*KEY, "net_sales_eur", *_SCORED_RATIOS, *THRESHOLDS)
 
 
 def supplier_scoring(ratios: DataFrame) -> DataFrame:
@@ -191,7 +197,7 @@ def supplier_scoring(ratios: DataFrame) -> DataFrame:
     commercial = " + ".join(f"{name}_points" for name in COMMERCIAL_POINTS)
     return earned.selectExpr(
         *KEY,
-        *(f"ratio_{name}" for name in POINTS),
+        *_SCORED_RATIOS,
         *THRESHOLDS,
         *(f"round({name}_points, 9) AS score_{name}" for name in POINTS),
         f"round({operations}, 9) AS operations_score",

@@ -27,6 +27,7 @@ SEGMENTATION_INPUTS = (
     "total_customers",
 )
 
+_PEERS = (*MARKET_PERIOD, "division_type")
 _NET_PROFIT = """coalesce(net_sales_lc, 0) + coalesce(funding_lc, 0)
                  - coalesce(cogs_lc, 0) + coalesce(rebate, 0)"""
 LEVERS = {
@@ -76,16 +77,10 @@ def segment(
     owners: DataFrame, rules: SegmentRules, settings: Settings, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Score each lever between the 15th and 95th percentile of the owner's sizeable peers."""
-    peers = (*MARKET_PERIOD, "division_type")
-    levers = owners.selectExpr(
-        "*",
-        f"coalesce(net_sales_eur >= {settings.min_sales_eur}, false) AS is_eligible",
-        *(f"{value} AS {name}" for name, value in LEVERS.items()),
-    )
-    ranges = percentiles(levers.where("is_eligible"), peers, list(LEVERS), [15, 95])
+    levers, ranges = _with_levers(owners, settings), lever_ranges(owners, settings)
     can_score = "true" if rules.scores_small_owners else "is_eligible"
     points = (100, rules.abv_points, rules.frequency_points, rules.penetration_points)
-    earned = lookup(levers, ranges, peers).selectExpr(
+    earned = lookup(levers, ranges, _PEERS).selectExpr(
         *KEY,
         *keep,
         *LEVERS,
@@ -109,6 +104,20 @@ def segment(
     )
 
 
+def lever_ranges(owners: DataFrame, settings: Settings) -> DataFrame:
+    """The 15th and 95th percentile of each lever among sizeable owners of one kind and period."""
+    sizeable = _with_levers(owners, settings).where("is_eligible")
+    return percentiles(sizeable, _PEERS, list(LEVERS), [15, 95])
+
+
+def _with_levers(owners: DataFrame, settings: Settings) -> DataFrame:
+    return owners.selectExpr(
+        "*",
+        f"coalesce(net_sales_eur >= {settings.min_sales_eur}, false) AS is_eligible",
+        *(f"{value} AS {name}" for name, value in LEVERS.items()),
+    )
+
+
 def _points(lever: str, full: int) -> str:
     value, low, high = f"cast({lever} AS double)", f"{lever}_p15", f"{lever}_p95"
     return f"""CASE WHEN {value} >= {high} THEN {full}D

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from shelfscore.columns import MARKET, PLACEMENT, PRODUCT
 from shelfscore.functions.dates import DateRange
 from shelfscore.functions.text import is_one_of
-from shelfscore.operators.relational import aggregate, first_per, lookup, union_all
+from shelfscore.operators.relational import aggregate, first_per, lookup
 
 # A distribution centre is retired once every one of its storefronts has been migrated.
 IS_ACTIVE_DC = """(is_distribution_center AND (
@@ -82,16 +82,9 @@ def supplier_routes(receipts: DataFrame, transfers: DataFrame, warehouses: DataF
         warehouses: The raw table of sites.
     """
     direct = _direct_routes(receipts)
-    through_dc = _dc_routes(receipts, transfers, warehouses)
-    routes = {
-        "direct_delivery": direct,
-        "distr_center": through_dc,
-        "store_to_store": _store_routes(transfers, through_dc, direct),
-    }
-    return union_all(
-        rows.selectExpr(*PLACEMENT, f"'{kind}' AS mapping_type", "supplier_id", "updated_at")
-        for kind, rows in routes.items()
-    )
+    route = (*PLACEMENT, "'direct_delivery' AS mapping_type", "supplier_id", "updated_at")
+    moved = _transfer_routes(transfers, _dc_origins(receipts, warehouses), direct)
+    return direct.selectExpr(*route).unionByName(moved)
 
 
 def _active_dcs(warehouses: DataFrame) -> DataFrame:
@@ -108,32 +101,32 @@ def _direct_routes(receipts: DataFrame) -> DataFrame:
     return first_per(delivered, PLACEMENT, "updated_at DESC NULLS LAST, supplier_id")
 
 
-def _dc_routes(receipts: DataFrame, transfers: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """For SKUs that came from a DC, whoever last delivered them to any active DC."""
+def _dc_origins(receipts: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Who last delivered each SKU to any active DC, and when."""
     at_dcs = lookup(receipts, _active_dcs(warehouses), ["warehouse_id"], "left_semi")
     last = first_per(at_dcs, PRODUCT, "created_localtime_at DESC NULLS LAST, supplier_id")
-    origins = last.selectExpr(
-        *PRODUCT, "supplier_id", "cast(created_localtime_at AS date) AS updated_at"
+    origin = "struct(supplier_id, cast(created_localtime_at AS date) AS updated_at)"
+    return last.selectExpr(*PRODUCT, f"{origin} AS dc_origin")
+
+
+def _transfer_routes(transfers: DataFrame, dc_origins: DataFrame, direct: DataFrame) -> DataFrame:
+    """Follows a transfer back to a DC, at once or through one store, or else to a delivery."""
+    deliveries = direct.selectExpr(
+        *PRODUCT, "warehouse_id AS src_warehouse_id", "struct(supplier_id, updated_at) AS delivery"
+    )
+    # A SKU has at most two latest transfers per warehouse.
+    dc_fed = f"collect_set(if(from_dc, dest_warehouse_id, NULL)) OVER (PARTITION BY {MARKET}, sku)"
+    traced = transfers.selectExpr(
+        "*", f"from_dc OR array_contains({dc_fed}, src_warehouse_id) AS leads_to_dc"
     )
-    fed = transfers.where("from_dc").selectExpr(*PRODUCT, "dest_warehouse_id AS warehouse_id")
-    return lookup(fed, origins, PRODUCT, "inner")
-
-
-def _store_routes(transfers: DataFrame, through_dc: DataFrame, direct: DataFrame) -> DataFrame:
-    """For SKUs that came from another store, that store's own supplier if it is known."""
-    moved = transfers.where("NOT from_dc")
-    for name, routes in (("through_dc", through_dc), ("direct", direct)):
-        origins = routes.selectExpr(
-            *PRODUCT,
-            "warehouse_id AS src_warehouse_id",
-            f"struct(supplier_id, updated_at) AS {name}",
-        )
-        moved = lookup(moved, origins, [*PRODUCT, "src_warehouse_id"])
-    return moved.selectExpr("*", "coalesce(through_dc, direct) AS origin").selectExpr(
+    known = lookup(lookup(traced, dc_origins, PRODUCT), deliveries, [*PRODUCT, "src_warehouse_id"])
+    origin = "coalesce(if(leads_to_dc, dc_origin, NULL), delivery)"
+    return known.where("NOT from_dc OR dc_origin IS NOT NULL").selectExpr(
         *PRODUCT,
         "dest_warehouse_id AS warehouse_id",
-        "origin.supplier_id",
-        "if(origin IS NULL, cast(completed_at AS date), origin.updated_at) AS updated_at",
+        "if(from_dc, 'distr_center', 'store_to_store') AS mapping_type",
+        f"{origin}.supplier_id AS supplier_id",
+        f"if({origin} IS NULL, cast(completed_at AS date), {origin}.updated_at) AS updated_at",
     )
 
 
@@ -147,7 +140,8 @@ def fallback_suppliers(receipts: DataFrame, warehouses: DataFrame, best: DataFra
     batches = aggregate(
         lookup(local, best, PRODUCT),
         [*PRODUCT, "coalesce(best_supplier_id, supplier_id) AS supplier_id", "updated_at"],
-        "count(DISTINCT warehouse_id) AS warehouse_count",
+        # The set holds each site at most once, and saves the shuffle of a distinct count.
+        "cast(size(collect_set(warehouse_id)) AS bigint) AS warehouse_count",
         "sum(qty_received) AS qty_received",
     )
     order = "warehouse_count DESC, qty_received DESC NULLS LAST, updated_at DESC NULLS LAST"

@@ -6,7 +6,7 @@ from shelfscore.functions.dates import MONTHLY
 from shelfscore.functions.numbers import money, ratio
 from shelfscore.functions.text import is_one_of
 from shelfscore.operators.facts import PURCHASE_AMOUNTS
-from shelfscore.operators.rollup import Distinct, Measures, MetricTable, unchanged
+from shelfscore.operators.measures import Distinct, Measures, MetricTable, unchanged
 
 # Reasons for cancelling a purchase order that are the supplier's fault.
 SUPPLIER_FAULTS = (
@@ -42,7 +42,7 @@ def purchase_order_metrics(fact: DataFrame) -> MetricTable:
         "fill_rate": ratio("received_qty", "demanded_qty"),
         "otd": ratio("on_time_orders", "non_cancelled_orders"),
     }
-    counts = Distinct(("po_order_id",), orders, is_document=True)
+    counts = Distinct("po_order_id", orders)
     measures = Measures(fact, sums=quantities, distinct=[counts])
     return MetricTable("purchase_order_metrics", measures, columns)
 

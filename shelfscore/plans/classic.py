@@ -8,10 +8,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from shelfscore.columns import MARKET
-from shelfscore.functions.dates import Calendar, month_of
-from shelfscore.operators import classic, orders, sales, supply
-from shelfscore.operators.rollup import TOTAL, MetricTable, Scope, roll_up, roll_up_together
+from shelfscore.functions.dates import Calendar
+from shelfscore.operators import classic, sales, supply
+from shelfscore.operators.measures import MetricTable
+from shelfscore.operators.rollup import roll_up, roll_up_together
+from shelfscore.operators.series import TOTAL, Scope
 from shelfscore.plans.facts import FactPlan
 from shelfscore.session import side_by_side
 from shelfscore.sources.scratch import stage
@@ -32,16 +33,18 @@ class ClassicPlan:
         fact = partial(self.facts.rows, window=days)
         match name:
             case "commercial_summary":
-                return classic.commercial_metrics(self._lines(), fact("rebate_month_fact"))
+                lines = self.facts.sales_lines(days)
+                placed = self.facts.products.lookup.at_warehouse(lines)
+                return classic.commercial_metrics(placed, fact("rebate_month_fact"))
             case "weighted_availability":
                 stock = self.facts.raw.read("sku_store_months")
                 return classic.weighted_availability(stock, self.facts.products.lookup, days)
             case "mover_classes":
                 return classic.mover_classes(fact("efficiency_month_fact"))
             case "purchase_operations":
-                return classic.purchase_operations(fact("purchase_order_month_fact", reread=True))
+                return classic.purchase_operations(fact("purchase_order_month_fact"))
             case "compliance_fill_rate":
-                purchases = fact("purchase_order_month_fact", reread=True)
+                purchases = fact("purchase_order_month_fact")
                 return classic.compliance_fill_rate(purchases, self.settings)
             case "price_index_metrics":
                 return supply.price_index_metrics(fact("price_index_month_fact"))
@@ -81,19 +84,3 @@ class ClassicPlan:
         totals = roll_up(replace(self.scope, levels=(TOTAL,)), commercial)
         summary = classic.commercial_summary(totals, self.market_totals())
         return classic.basket_led_segmentation(stage(summary, "totals"), self.settings)
-
-    def _lines(self) -> DataFrame:
-        """Order lines with whole baskets, written once because every distinct count reads them."""
-        lines = orders.valued_lines(self.facts.completed_orders(self.scope.calendar.days))
-        dimensions = [column for column in self.scope.cell if column != MARKET]
-        placed = self.facts.products.lookup.at_warehouse(lines, dimensions).selectExpr(
-            *self.scope.cell,
-            f"{month_of('order_date')} AS month_start",
-            "order_id",
-            "analytical_customer_id",
-            "sku",
-            "warehouse_id",
-            *classic.SALES_AMOUNTS,
-            "basket_lc",
-        )
-        return stage(placed, "lines")

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from shelfscore.columns import MARKET
 from shelfscore.functions.dates import DateRange, month_end
 from shelfscore.operators import facts, orders
+from shelfscore.operators.relational import widen_money
 from shelfscore.plans.products import ProductPlan
+from shelfscore.session import side_by_side
 from shelfscore.settings import Settings
 from shelfscore.sources.cost_sheet import parse_cost_sheet
 from shelfscore.sources.raw import RawTables
@@ -61,19 +63,49 @@ class FactPlan:
     def order_lines(self, completed: DataFrame) -> DataFrame:
         """The enriched lines of the given completed orders."""
         lines = orders.valued_lines(completed)
-        return orders.order_lines(lines, self.products.lookup, self.settings.run_date)
+        return widen_money(orders.order_lines(lines, self.products.lookup, self.settings.run_date))
+
+    def sales_lines(self, window: DateRange) -> DataFrame:
+        """Order lines before the product lookup, written once for jobs that read them repeatedly.
+
+        The orders are unnested while the product master is being built.
+        """
+        lines, _ = side_by_side(
+            self.raw.spark,
+            lambda: stage(orders.sales_lines(self._valued_lines(window)), "lines"),
+            lambda: self.products.lookup,
+        )
+        return lines
 
     def build(self, name: str, window: DateRange | None = None) -> DataFrame:
         """The rows of the fact table `name` in `window`. Monthly facts cover whole months."""
+        return widen_money(self._compute(name, window or self.history))
+
+    def rows(self, name: str, window: DateRange) -> DataFrame:
+        """A fact's rows in the months of `window` for a roll-up, stored ones if possible."""
+        if name in self.stored:
+            return self.stored[name].where(window.whole_months().holds("partition_month"))
+        return self._compute(name, window.whole_months())
+
+    def sales(self, window: DateRange) -> DataFrame:
+        """Like `rows` for the financial fact, but cheap to read more than once."""
+        if "financial_month_fact" in self.stored:
+            return self.rows("financial_month_fact", window)
+        lines = self.sales_lines(window.whole_months())
+        return facts.financial_month_fact(lines, self.products.lookup, self.settings)
+
+    def _valued_lines(self, window: DateRange) -> DataFrame:
+        return orders.valued_lines(self.completed_orders(window))
+
+    def _compute(self, name: str, window: DateRange) -> DataFrame:
         read, products, settings = self.raw.read, self.products.lookup, self.settings
-        days = (window or self.history).through(self.history.end)
+        days = window.through(self.history.end)
         load = (products, days.whole_months(), settings)
         match name:
             case "order_lines":
-                return self.order_lines(self.completed_orders(days))
+                return orders.order_lines(self._valued_lines(days), products, settings.run_date)
             case "financial_month_fact":
-                lines = orders.valued_lines(self.completed_orders(days))
-                return facts.financial_month_fact(lines, products, settings)
+                return facts.financial_month_fact(self._valued_lines(days), products, settings)
             case "purchase_order_month_fact":
                 purchases = read("purchase_orders")
                 return facts.purchase_order_month_fact(purchases, products, days, settings)
@@ -95,10 +127,3 @@ class FactPlan:
                 stock, accounts = read("sku_store_months"), read("supplier_accounts")
                 return facts.days_payable_month_fact(stock, accounts, *load)
         raise KeyError(f"{name} is not one of {', '.join(FACT_TABLES)}")
-
-    def rows(self, name: str, window: DateRange, reread: bool = False) -> DataFrame:
-        """At least the rows of `window`. Set `reread` if they will be read several times."""
-        if name in self.stored:
-            return self.stored[name].where(window.whole_months().holds("partition_month"))
-        rows = self.build(name, window)
-        return stage(rows, name) if reread else rows

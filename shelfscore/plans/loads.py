@@ -74,6 +74,17 @@ def replace_window(
     return table
 
 
+def look_back_window(table: StoredTable, run_date: date, days: int | None) -> DateRange:
+    """The months of a fact table to reload: all of a new table, or else those of the look-back.
+
+    If the last load is older than the look-back, the window reaches back to it, leaving no gap.
+    """
+    latest = max(table.partitions(), default=None)
+    if latest is None or days is None:
+        return DateRange.look_back(run_date, None)
+    return DateRange.look_back(run_date, max(days, (run_date - date.fromisoformat(latest)).days))
+
+
 def refresh_order_lines(
     card: Scorecard, look_back_days: int = LOOK_BACK_DAYS, stamped: bool = False
 ) -> StoredTable:
@@ -83,8 +94,7 @@ def refresh_order_lines(
     needs a back-fill. With `stamped`, rows record the date of their load in `loaded_on`.
     """
     run_date = card.settings.run_date
-    is_new = fact_table(card, "order_lines").version() == 0
-    window = DateRange.look_back(run_date, None if is_new else look_back_days)
+    window = look_back_window(fact_table(card, "order_lines"), run_date, look_back_days)
     has_arrived = DateRange(None, run_date).holds("ingested_at")
     lines = card.facts.order_lines(card.facts.completed_orders(window).where(has_arrived))
     if stamped:

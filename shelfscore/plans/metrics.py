@@ -11,16 +11,12 @@ from pyspark.sql import DataFrame
 from shelfscore.columns import KEY
 from shelfscore.functions.dates import MONTHLY, YTD, Calendar, DateRange, month_start
 from shelfscore.operators import assortment, sales, supply, wide
-from shelfscore.operators.rollup import (
-    MASTER_LEVELS,
-    TOTAL,
-    MetricTable,
-    Scope,
-    roll_up,
-    roll_up_together,
-)
+from shelfscore.operators.measures import MetricTable
+from shelfscore.operators.rollup import roll_up, roll_up_together
+from shelfscore.operators.series import MASTER_LEVELS, TOTAL, Scope
 from shelfscore.plans.facts import FactPlan
 from shelfscore.session import side_by_side
+from shelfscore.sources.scratch import stage
 
 METRIC_TABLES = (
     "financial_metrics",
@@ -36,11 +32,22 @@ METRIC_TABLES = (
 
 # The columns of the sales-driven wide table, by the table that each comes from.
 _SALES_DRIVEN = {
-    "rolling_quarter_financials": ("net_sales_eur", "net_sales_lc", "yoy_growth_eur", "total_margin_lc"),
+    "rolling_quarter_financials": (
+        "net_sales_eur",
+        "net_sales_lc",
+        "yoy_growth_eur",
+        "total_margin_lc",
+    ),
     "price_index_metrics": ("price_index",),
     "days_payable_metrics": ("payment_days", "doh", "dpo"),
     "rebate_metrics": ("rebate", "rebate_wo_allowance"),
-    "efficiency_metrics": ("sku_listed", "sku_mature", "efficient_movers", "gpv_eur", "weight_efficiency"),
+    "efficiency_metrics": (
+        "sku_listed",
+        "sku_mature",
+        "efficient_movers",
+        "gpv_eur",
+        "weight_efficiency",
+    ),
     "listed_sku_metrics": ("listed_skus",),
     "shrinkage_metrics": ("spoilage_value_eur", "retail_revenue_eur", "spoilage_rate"),
     "delivery_cost_metrics": ("delivery_cost_eur", "delivery_cost_lc"),
@@ -67,7 +74,8 @@ class MetricPlan:
 
     def define(self, name: str) -> MetricTable:
         """The metric table `name`, over its facts."""
-        fact = partial(self.facts.rows, window=self.scope.calendar.days)
+        days = self.scope.calendar.days
+        fact = partial(self.facts.rows, window=days)
         run_date, rolling = self.settings.run_date, self.rolling_scope.calendar
         whole_years = not self.settings.like_for_like_years
         match name:
@@ -76,20 +84,19 @@ class MetricPlan:
             case "financial_reach_approx":
                 return sales.financial_reach_approx(fact("financial_month_fact"))
             case "financial_prev_year":
-                return sales.financial_prev_year(fact("financial_month_fact"), run_date)
+                return sales.financial_prev_year(self.facts.sales(days), run_date)
             case "financial_metrics":
-                return sales.financial_metrics(fact("financial_month_fact", reread=True), run_date)
+                return sales.financial_metrics(self.facts.sales(days), run_date)
             case "rolling_quarter_financials":
                 both = DateRange(month_start(rolling.first_month, -12), rolling.days.end)
-                lines = fact("financial_month_fact", window=both)
+                lines = self.facts.sales(both)
                 return sales.rolling_quarter_financials(lines, fact("rebate_month_fact"), rolling)
             case "purchase_order_metrics":
-                return supply.purchase_order_metrics(fact("purchase_order_month_fact", reread=True))
+                return supply.purchase_order_metrics(fact("purchase_order_month_fact"))
             case "rebate_metrics":
                 return supply.rebate_metrics(fact("rebate_month_fact"))
             case "efficiency_metrics":
-                rows = fact("efficiency_month_fact", reread=True)
-                return assortment.efficiency_metrics(rows, whole_years)
+                return assortment.efficiency_metrics(fact("efficiency_month_fact"), whole_years)
             case "predominant_efficiency":
                 stock = self.facts.raw.read_all("sku_store_months")
                 classes = assortment.predominant_classes(stock, rolling.days)
@@ -125,10 +132,18 @@ class MetricPlan:
         tables = self.define_all(names, columns)
         return roll_up_together(scope, tables).drop(*(table.flag for table in tables))
 
-    def widen(self, combined: DataFrame, market_totals: DataFrame | None = None) -> DataFrame:
-        """Make combined metrics a wide table."""
-        if market_totals is None:
-            market_totals = self.market_customers()
+    def score_wide(
+        self,
+        scope: Scope | None = None,
+        names: Sequence[str] = METRIC_TABLES,
+        columns: Sequence[str] | None = None,
+    ) -> DataFrame:
+        """Like `combined`, with owners' names and market totals."""
+        combined, market_totals = side_by_side(
+            self.facts.raw.spark,
+            lambda: self.combined(scope or self.scope, names, columns),
+            lambda: stage(self.market_customers(), "markets"),
+        )
         return wide.score_wide(combined, self.facts.products.lookup.suppliers(), market_totals)
 
     def market_customers(self) -> DataFrame:

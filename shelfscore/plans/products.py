@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from functools import cached_property
-from threading import Lock
 
 from pyspark.sql import DataFrame
 
 from shelfscore.functions.dates import DateRange
 from shelfscore.operators import catalog, hierarchy, products, sourcing
-from shelfscore.session import side_by_side
+from shelfscore.session import once, side_by_side
 from shelfscore.settings import Settings
 from shelfscore.sources.raw import RawTables
 from shelfscore.sources.scratch import stage
@@ -28,8 +27,7 @@ class ProductPlan:
         self.raw = raw
         self.settings = settings
         self.window = DateRange.closed_months(settings.run_date, EVIDENCE_MONTHS)
-        self._lookup: products.ProductLookup | None = None
-        self._lock = Lock()
+        self._lookup = once(lambda: products.ProductLookup(self.master))
 
     @cached_property
     def accounts(self) -> DataFrame:
@@ -53,7 +51,8 @@ class ProductPlan:
         return sourcing.latest_transfers(transfers, self._warehouses(), self.window)
 
     def supplier_routes(self) -> DataFrame:
-        return sourcing.supplier_routes(self._receipts(), self.latest_transfers(), self._warehouses())
+        transfers = self.latest_transfers()
+        return sourcing.supplier_routes(self._receipts(), transfers, self._warehouses())
 
     def catalog_supplier_map(self) -> DataFrame:
         listings, preferred = self.raw.selected(self.listings()), self.preferred_suppliers()
@@ -88,10 +87,7 @@ class ProductPlan:
     @property
     def lookup(self) -> products.ProductLookup:
         """The master prepared for joins. Facts that are built side by side share one."""
-        with self._lock:
-            if self._lookup is None:
-                self._lookup = products.ProductLookup(self.master)
-            return self._lookup
+        return self._lookup()
 
     def product_master(self) -> DataFrame:
         return products.with_parent_flag(self.lookup.products.drop("is_parent_supplier"))

@@ -7,9 +7,10 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from shelfscore.functions.dates import MONTHLY
+from shelfscore.functions.dates import MONTHLY, YTD
 from shelfscore.operators import analysis, master, scoring, segmentation
-from shelfscore.plans.metrics import METRIC_TABLES, MetricPlan
+from shelfscore.operators.series import Scope
+from shelfscore.plans.metrics import MetricPlan
 from shelfscore.session import side_by_side
 from shelfscore.sources.scratch import stage
 
@@ -28,23 +29,28 @@ class RatingPlan:
         self.settings = metrics.settings
 
     def growth_totals(self) -> DataFrame:
-        return self._monthly("division", ["financial_metrics"], scoring.GROWTH_INPUTS)
+        scope = self._scope("division")
+        return self.metrics.combined(scope, ["financial_metrics"], scoring.GROWTH_INPUTS)
 
     def margin_totals(self) -> DataFrame:
-        return self._monthly("division", _MARGIN_TABLES, scoring.MARGIN_INPUTS)
+        scope = self._scope("division")
+        return self.metrics.combined(scope, _MARGIN_TABLES, scoring.MARGIN_INPUTS)
 
     def scoring_params(self) -> DataFrame:
         return scoring.scoring_params(stage(self.margin_totals(), "totals"), self.settings)
 
-    def supplier_ratios(self) -> DataFrame:
-        scope = replace(self.metrics.rated_scope, owners=("principal", "division"))
-        totals = self.metrics.combined(scope, _SCORED_TABLES, scoring.SCORING_INPUTS)
-        return self._ratios(stage(totals, "totals"))
+    def supplier_ratios(self, granularities: Sequence[str] = (MONTHLY, YTD)) -> DataFrame:
+        scope = self._scope("principal", "division", granularities=granularities)
+        return self._ratios(self.metrics.combined(scope, _SCORED_TABLES, scoring.SCORING_INPUTS))
 
     def supplier_segmentation(self) -> DataFrame:
-        totals = stage(self._wide_totals(segmentation.SEGMENTATION_INPUTS), "totals")
+        totals = self._wide_totals(segmentation.SEGMENTATION_INPUTS)
         return segmentation.supplier_segmentation(totals, self.settings)
 
+    def segment_percentiles(self) -> DataFrame:
+        totals = self._sales_totals(self.metrics.rated_scope)
+        return segmentation.lever_ranges(totals, self.settings)
+
     def master_ratios(self) -> DataFrame:
         return master.master_ratios(self._wide_totals(master.MASTER_INPUTS))
 
@@ -53,7 +59,7 @@ class RatingPlan:
 
     def master_and_segments(self) -> tuple[DataFrame, DataFrame]:
         inputs = (*master.MASTER_INPUTS, *scoring.SCORING_INPUTS, *segmentation.SEGMENTATION_INPUTS)
-        totals = stage(self._wide_totals(inputs), "totals")
+        totals = self._wide_totals(inputs)
         scores, segments = side_by_side(
             totals.sparkSession,
             lambda: stage(scoring.supplier_scoring(self._ratios(totals)), "scores"),
@@ -62,23 +68,23 @@ class RatingPlan:
         return master.supplier_master(totals, scores, segments, self.settings), segments
 
     def sizeable_owners(self, owner: str) -> DataFrame:
-        """The monthly segment rows of one kind of owner, where its sales are large enough.
-
-        Facts other than sales and rebates only add owners without sales, so they are not read.
-        """
-        sales = self._monthly(owner, _MARGIN_TABLES, segmentation.SEGMENTATION_INPUTS)
-        totals = stage(self.metrics.widen(sales), "totals")
+        """The monthly segment rows of one kind of owner, where its sales are large enough."""
+        totals = self._sales_totals(self._scope(owner))
         segments = segmentation.supplier_segmentation(totals, self.settings, ["net_sales_lc"])
         return analysis.sizeable_owners(segments, owner)
 
-    def _monthly(self, owner: str, names: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    def _scope(self, *owners: str, granularities: Sequence[str] = (MONTHLY,)) -> Scope:
         scope = self.metrics.rated_scope
-        months = replace(scope.calendar, granularities=(MONTHLY,))
-        return self.metrics.combined(replace(scope, calendar=months, owners=(owner,)), names, columns)
+        calendar = replace(scope.calendar, granularities=tuple(granularities))
+        return replace(scope, calendar=calendar, owners=owners)
+
+    def _sales_totals(self, scope: Scope) -> DataFrame:
+        """Facts other than sales and rebates only add owners without sales, so are not read."""
+        totals = self.metrics.score_wide(scope, _MARGIN_TABLES, segmentation.SEGMENTATION_INPUTS)
+        return stage(totals, "totals")
 
     def _wide_totals(self, columns: Sequence[str]) -> DataFrame:
-        combined = self.metrics.combined(self.metrics.rated_scope, METRIC_TABLES, columns)
-        return self.metrics.widen(combined)
+        return self.metrics.score_wide(self.metrics.rated_scope, columns=columns)
 
     def _ratios(self, totals: DataFrame) -> DataFrame:
         params = stage(scoring.scoring_params(totals, self.settings), "params")

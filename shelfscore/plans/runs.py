@@ -3,22 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from shelfscore.columns import KEY, MARKET, MARKET_PERIOD, PLACEMENT
-from shelfscore.functions.dates import DateRange
-from shelfscore.operators import classic, hierarchy, master, scoring, segmentation
+from shelfscore.operators import classic, hierarchy, master, scoring, segmentation, wide
 from shelfscore.operators.relational import aggregate, union_all
-from shelfscore.operators.rollup import MetricTable, Scope, roll_up_together
+from shelfscore.operators.rollup import roll_up_together
 from shelfscore.plans.facts import FACT_TABLES
-from shelfscore.plans.loads import replace_window
+from shelfscore.plans.loads import look_back_window, replace_window
 from shelfscore.plans.metrics import METRIC_TABLES
 from shelfscore.plans.scorecard import Scorecard
-from shelfscore.session import side_by_side
-from shelfscore.sources.scratch import stage
+from shelfscore.session import once, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -68,8 +66,7 @@ class Run:
         """The published fact `name` with its look-back reloaded, or all history if it is new."""
         card, table = self.card, self.card.table(name)
         if not self.has_finished(name):
-            days = self.look_back_days if table.version() else None
-            window = DateRange.look_back(card.settings.run_date, days)
+            window = look_back_window(table, card.settings.run_date, self.look_back_days)
             log.info("loading %s from %s", name, window.start or "the beginning")
             rows = card.facts.build(name, window)
             replace_window(card, name, rows, window, {"run": self.id}, checked=True)
@@ -85,34 +82,15 @@ class Run:
         return aggregate(rows, ["table_name", MARKET], "count(*) AS row_count")
 
 
-class _SharedRollUp:
-    """One roll-up that several stored tables are cut from. It runs only if one is unfinished."""
-
-    def __init__(self, scope: Scope, define: Callable[[], Sequence[MetricTable]], needed: bool):
-        self.tables = {table.name: table for table in define()} if needed else {}
-        if needed:
-            self.rows = stage(roll_up_together(scope, list(self.tables.values())), "metrics")
-
-    def table(self, name: str) -> DataFrame:
-        return self.tables[name].rows_of(self.rows)
-
-    def on_keys_of(self, name: str) -> DataFrame:
-        return self.rows.where(self.tables[name].flag)
-
-    def combined(self) -> DataFrame:
-        return self.rows.drop(*(table.flag for table in self.tables.values()))
-
-
 def run_daily(card: Scorecard, look_back_days: int | None = None) -> Run:
     """Publish the 29 tables from the supplier hierarchy to the supplier master.
 
     With `look_back_days`, facts that exist already are reloaded only for the months that many
     days back. All other tables are replaced whole.
     """
-    run, settings, metrics = Run(card, look_back_days), card.settings, card.metrics
+    run, products = Run(card, look_back_days), card.products
     card.raw.check()
 
-    products = card.products
     products.accounts = run.store(
         "supplier_hierarchy", lambda: hierarchy.supplier_hierarchy(products.accounts)
     )
@@ -121,37 +99,50 @@ def run_daily(card: Scorecard, look_back_days: int | None = None) -> Run:
     facts = side_by_side(card.spark, *(partial(run.store_fact, name) for name in FACT_TABLES))
     card.facts.stored.update(zip(FACT_TABLES, map(card.raw.selected, facts)))
 
+    _store_ratings(run, _store_metrics(run))
+    return run
+
+
+def _store_metrics(run: Run) -> DataFrame:
+    """Publish the metric tables and return the wide one. All ten are cut from one roll-up."""
+    metrics, products = run.card.metrics, run.card.products
+    tables = once(lambda: {table.name: table for table in metrics.define_all()})
+    rolled_up = once(lambda: roll_up_together(metrics.scope, list(tables().values())))
+
+    def cut(name: str) -> DataFrame:
+        return tables()[name].rows_of(rolled_up())
+
+    def assemble() -> DataFrame:
+        combined = rolled_up().drop(*(table.flag for table in tables().values()))
+        return wide.score_wide(combined, products.lookup.suppliers(), market_totals)
+
     _, market_totals = run.store_all(
         {
             "financial_prev_year": partial(metrics.table, "financial_prev_year"),
             "market_customers": metrics.market_customers,
         }
     )
-    is_needed = not all(map(run.has_finished, (*METRIC_TABLES, "score_wide")))
-    rolled_up = _SharedRollUp(metrics.scope, metrics.define_all, is_needed)
-    run.store_all({name: partial(rolled_up.table, name) for name in METRIC_TABLES})
-    wide = run.store("score_wide", lambda: metrics.widen(rolled_up.combined(), market_totals))
+    run.store_all({name: partial(cut, name) for name in METRIC_TABLES})
+    return run.store("score_wide", assemble)
+
 
+def _store_ratings(run: Run, totals: DataFrame) -> None:
+    settings = run.card.settings
     growth, params, segments = run.store_all(
         {
-            "market_yoy": partial(scoring.market_yoy, wide, settings),
-            "scoring_params": partial(scoring.scoring_params, wide, settings),
-            "supplier_segmentation": partial(segmentation.supplier_segmentation, wide, settings),
+            "market_yoy": partial(scoring.market_yoy, totals, settings),
+            "scoring_params": partial(scoring.scoring_params, totals, settings),
+            "supplier_segmentation": partial(segmentation.supplier_segmentation, totals, settings),
         }
     )
-    ratios = scoring.supplier_ratios(wide, params, growth, settings)
+    ratios = scoring.supplier_ratios(totals, params, growth, settings)
     scores = run.store("supplier_scoring", partial(scoring.supplier_scoring, ratios))
-    _report_odd_scores(scores)
-    run.store("supplier_master", partial(master.supplier_master, wide, scores, segments, settings))
-    return run
-
-
-def _report_odd_scores(scores: DataFrame) -> None:
     missing, too_high = scores.selectExpr(
         "count_if(total_score IS NULL)", "count_if(total_score > 100)"
     ).first()
     level = logging.WARNING if missing or too_high else logging.INFO
     log.log(level, "%d total scores are null and %d are above 100", missing, too_high)
+    run.store("supplier_master", lambda: master.supplier_master(totals, scores, segments, settings))
 
 
 def run_classic(card: Scorecard) -> Run:
@@ -159,27 +150,28 @@ def run_classic(card: Scorecard) -> Run:
     run, plan = Run(card), card.classic
     plain = ("weighted_availability", "mover_classes", "compliance_fill_rate")
     names = ("commercial_summary", *plain, "price_index_metrics", "days_payable_metrics")
-    is_needed = not all(
-        map(run.has_finished, (*names[:4], "fixed_threshold_scores", "score_overview"))
-    )
-    rolled_up, _ = side_by_side(
-        card.spark,
-        partial(_SharedRollUp, plan.scope, partial(plan.define_all, names), is_needed),
-        partial(run.store, "operations_by_creator", plan.operations_by_creator),
-    )
-    summary, scores, *_ = run.store_all(
+    tables = once(lambda: dict(zip(names, plan.define_all(names))))
+    rolled_up = once(lambda: roll_up_together(plan.scope, list(tables().values())))
+
+    def cut(name: str) -> DataFrame:
+        return tables()[name].rows_of(rolled_up())
+
+    def summarise() -> DataFrame:
+        return classic.commercial_summary(cut("commercial_summary"), plan.market_totals())
+
+    def score() -> DataFrame:
+        return classic.fixed_threshold_scores(rolled_up().where(tables()[names[0]].flag))
+
+    summary, *_ = run.store_all(
         {
-            "commercial_summary": lambda: classic.commercial_summary(
-                rolled_up.table("commercial_summary"), plan.market_totals()
-            ),
-            "fixed_threshold_scores": lambda: classic.fixed_threshold_scores(
-                rolled_up.on_keys_of("commercial_summary")
-            ),
-            **{name: partial(rolled_up.table, name) for name in plain},
+            "commercial_summary": summarise,
+            "operations_by_creator": plan.operations_by_creator,
+            **{name: partial(cut, name) for name in plain},
         }
     )
-    segments = run.store(
-        "basket_led_segmentation", partial(classic.basket_led_segmentation, summary, card.settings)
+    segment = partial(classic.basket_led_segmentation, summary, card.settings)
+    scores, segments = run.store_all(
+        {"fixed_threshold_scores": score, "basket_led_segmentation": segment}
     )
-    run.store("score_overview", lambda: classic.score_overview(scores, segments, rolled_up.rows))
+    run.store("score_overview", lambda: classic.score_overview(scores, segments, rolled_up()))
     return run

@@ -170,8 +170,7 @@ def predominant_efficiency(
 def score_wide(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish all nine metric tables side by side, for every key that any of them has."""
     card = Scorecard(spark, data_dir, settings)
-    combined = card.metrics.combined(card.metrics.scope, METRIC_TABLES)
-    return card.publish("score_wide", card.metrics.widen(combined))
+    return card.publish("score_wide", card.metrics.score_wide())
 
 
 def score_wide_sales_driven(
@@ -188,6 +187,5 @@ def score_wide_predominant(
     """Publish the wide table with efficiency by predominant class; return its headline columns."""
     card = Scorecard(spark, data_dir, settings)
     names = [name for name in METRIC_TABLES if name != "efficiency_metrics"]
-    combined = card.metrics.combined(card.metrics.scope, [*names, "predominant_efficiency"])
-    wide = card.publish("score_wide_predominant", card.metrics.widen(combined))
-    return wide.selectExpr(*KEY, *_HEADLINES)
+    wide = card.metrics.score_wide(names=[*names, "predominant_efficiency"])
+    return card.publish("score_wide_predominant", wide).selectExpr(*KEY, *_HEADLINES)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfscore.functions.dates import MONTHLY
 from shelfscore.operators import master, scoring
 from shelfscore.plans.scorecard import Scorecard
 from shelfscore.settings import DEFAULTS, Settings
@@ -41,6 +42,22 @@ def supplier_scoring(
     return card.publish("supplier_scoring", rows)
 
 
+def supplier_scoring_monthly(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish each sizeable supplier's points by month only, for reports that know no years."""
+    card = Scorecard(spark, data_dir, settings)
+    rows = scoring.supplier_scoring(card.ratings.supplier_ratios((MONTHLY,)))
+    return card.publish("supplier_scoring_monthly", rows)
+
+
+def segment_percentiles(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The percentiles between which the levers earn points, which explain an owner's segment."""
+    return Scorecard(spark, data_dir, settings).ratings.segment_percentiles()
+
+
 def supplier_segmentation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

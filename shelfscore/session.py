@@ -1,9 +1,11 @@
-"""Spark session set-up, and a helper for running independent jobs side by side."""
+"""Spark session set-up, and helpers for running independent jobs side by side."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -53,3 +55,14 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]
+
+
+def once(job: Callable[[], T]) -> Callable[[], T]:
+    """`job`, run on the first call only, for a result that jobs running side by side share."""
+    lock, remembered = Lock(), cache(job)
+
+    def result() -> T:
+        with lock:
+            return remembered()
+
+    return result

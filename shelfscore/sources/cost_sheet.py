@@ -28,10 +28,10 @@ def parse_cost_sheet(sheet: DataFrame) -> DataFrame:
 
 def _date(cell: str) -> str:
     year_first = f"array_join(reverse(split({cell}, '/')), '-')"
-    return f"CASE WHEN {cell} RLIKE {quoted(DAY_MONTH_YEAR)} THEN try_cast({year_first} AS date) END"
+    return f"if({cell} RLIKE {quoted(DAY_MONTH_YEAR)}, try_cast({year_first} AS date), NULL)"
 
 
 def _number(cell: str) -> str:
     # A cast alone would also take 'NaN', 'Infinity' and '12d'.
     digits = f"replace({cell}, ',', '')"
-    return f"CASE WHEN {digits} RLIKE {quoted(PLAIN_NUMBER)} THEN try_cast({digits} AS double) END"
+    return f"if({digits} RLIKE {quoted(PLAIN_NUMBER)}, try_cast({digits} AS double), NULL)"

@@ -8,7 +8,7 @@ from shelfscore.sources.folders import Folder
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A new, empty folder that all executors can reach and that lasts as long as the application."""
+    """A new, empty folder that all executors can reach, lasting as long as the application."""
     return Folder(spark, _shared_folder(spark)).add_temporary_folder(f"shelfscore-{name}")
 
 

@@ -39,6 +39,12 @@ _LINE_COLUMNS = (
 )
 _SALES_AMOUNTS = ("net_sales_eur", "cogs_eur", "funding_eur", "promo_sales_eur")
 
+# A small batch with late orders still writes to hundreds of partitions, so it needs several tasks.
+_BATCH_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -143,9 +149,15 @@ def _arriving(card: Scorecard, window: DateRange, pace: Pace) -> DataFrame:
 def _start(
     orders: DataFrame, process: Callable[[DataFrame], None], table: StoredTable, pace: Pace
 ) -> StreamingQuery:
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # A stream works in its own copy of the session, so these settings stay with it.
+        for name, value in _BATCH_SETTINGS.items():
+            batch.sparkSession.conf.set(name, value)
+        process(batch)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
-        orders.writeStream.foreachBatch(lambda batch, batch_id: process(batch))
+        orders.writeStream.foreachBatch(handle)
         .option("checkpointLocation", f"{table.path}/_checkpoint")
         .trigger(**trigger)
         .start()

@@ -3,12 +3,32 @@ from pathlib import Path
 
 import pytest
 
-from shelfscore import build_session
+from shelfscore import Scorecard, Settings, build_session
+from tests.support import SqlResults
+
+TEST_SESSION = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.maxMetadataStringLength": "5000",
+}
+
+# The inputs are tiny, so generating and compiling code takes longer than running it.
+INTERPRETED = {
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+}
+
+
+def pytest_addoption(parser):
+    parser.addoption("--data-set", default="sf0.01", help="folder under TEST_DATA_DIR to test on")
+    parser.addoption("--codegen", action="store_true", help="generate code, as production does")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    session = build_session("local[*]", {"spark.driver.memory": "8g"})
+def spark(request, tmp_path_factory):
+    mode = {} if request.config.getoption("--codegen") else INTERPRETED
+    session = build_session("local[*]", TEST_SESSION | mode)
     session.sparkContext.setLogLevel("ERROR")
     if session.conf.get("spark.checkpoint.dir", None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
@@ -16,6 +36,24 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    """The folder that holds the sample data sets."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def data_dir(request):
+    """The folder of sample raw tables."""
+    return Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--data-set")
+
+
+@pytest.fixture(scope="session")
+def expected(data_dir):
+    """What the SQL definitions give on the sample tables, by name."""
+    return SqlResults(data_dir)
+
+
+@pytest.fixture(scope="session")
+def products(spark, data_dir):
+    """The sample's product plan, shared so that the product master is built only once."""
+    return Scorecard(spark, data_dir).products
+
+
+@pytest.fixture
+def card(spark, data_dir, products, tmp_path):
+    """A scorecard of the sample tables with an empty output folder."""
+    return Scorecard(spark, data_dir, Settings(output_dir=str(tmp_path / "output")), products)

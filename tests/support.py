@@ -3,11 +3,37 @@
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfscore.queries import definitions, prerequisites
 from shelfscore.sources.schemas import SCHEMAS
 
 
+def frame(spark, schema, rows):
+    """A DataFrame from tuples, or from dictionaries in which absent fields are null."""
+    struct = StructType.fromDDL(schema)
+    records = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def raw_table(spark, table, rows):
+    """A raw table whose rows are in market 'M' unless they name another."""
+    return frame(spark, SCHEMAS[table], [{"global_entity_id": "M", **row} for row in rows])
+
+
+def mapping(rows, key, value):
+    """A dictionary from one SQL expression over `rows` to another; the first must be unique."""
+    pairs = rows.selectExpr(key, value).collect()
+    assert len(dict(pairs)) == len(pairs)
+    return dict(pairs)
+
+
+def physical_plan(rows):
+    """The plan as text. After an action on `rows` it shows what was decided at run time."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 class SqlResults:
     """Evaluates the SQL definitions over a folder of raw tables, each at most once."""
 

@@ -10,7 +10,7 @@ from shelfscore.columns import DIMENSIONS, FRONT_FACING_LEVELS, MARKET
 from shelfscore.functions.dates import YTD, DateRange
 from shelfscore.functions.numbers import ratio
 from shelfscore.functions.text import is_one_of
-from shelfscore.operators.measures import Distinct, Measures, MetricTable, unchanged
+from shelfscore.operators.measures import Distinct, Measures, MetricTable, amounts, unchanged
 from shelfscore.operators.relational import aggregate, first_per, lookup
 
 IS_MATURE = "sku_age >= 90"
@@ -51,9 +51,11 @@ def efficiency_metrics(fact: DataFrame, whole_years: bool = True) -> MetricTable
         sums={"weight_efficiency": "gpv_eur * shelf_efficiency"},
         whole_years=whole_years,
     )
-    columns = unchanged(
-        *stages, "gpv_eur", *availability, "weight_efficiency", *_NEW_MOVERS, "sold_items"
-    )
+    columns = {
+        **unchanged(*stages),
+        **amounts("gpv_eur"),
+        **unchanged(*availability, "weight_efficiency", *_NEW_MOVERS, "sold_items"),
+    }
     return MetricTable("efficiency_metrics", counts, columns, [weights])
 
 
@@ -82,7 +84,7 @@ def predominant_efficiency(fact: DataFrame, classes: DataFrame, window: DateRang
     return MetricTable(
         "predominant_efficiency",
         _sku_months(lookup(rows, classes, ["sku"]), movers, ("sold_items",)),
-        unchanged(*movers, "sold_items", "gpv_eur"),
+        {**unchanged(*movers, "sold_items"), **amounts("gpv_eur")},
         covers=f"time_granularity <> '{YTD}' AND NOT {is_front_facing}",
     )
 

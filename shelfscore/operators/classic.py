@@ -21,10 +21,16 @@ from shelfscore.functions.numbers import growth, interpolate, ratio
 from shelfscore.functions.text import filled, is_one_of
 from shelfscore.operators.assortment import IS_MATURE
 from shelfscore.operators.facts import PLANNER
-from shelfscore.operators.measures import Distinct, Measures, MetricTable, unchanged
+from shelfscore.operators.measures import (
+    Distinct,
+    Measures,
+    MetricTable,
+    amounts,
+    unchanged,
+    zero_filled,
+)
 from shelfscore.operators.products import ProductLookup
 from shelfscore.operators.relational import aggregate, lookup
-from shelfscore.operators.sales import zero_filled
 from shelfscore.operators.segmentation import BASKET_LED, segment
 from shelfscore.operators.series import TOTAL
 from shelfscore.operators.supply import IS_FAULTED, IS_NOT_CANCELLED, IS_ON_TIME
@@ -84,7 +90,7 @@ def commercial_metrics(lines: DataFrame, rebate_fact: DataFrame) -> MetricTable:
         {
             **unchanged(*_REACH),
             **zero_filled(*SALES_AMOUNTS, "basket_lc"),
-            **unchanged(*bookings.money),
+            **amounts(*bookings.money),
         },
         [Measures(rebate_fact, distinct=[bookings])],
     )

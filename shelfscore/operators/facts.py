@@ -35,11 +35,13 @@ def financial_month_fact(
 ) -> DataFrame:
     """Valued order lines, with each order's basket value on one line per supplier.
 
-    Summing a basket column for a supplier then counts each of its orders once.
+    Summing a basket column for a supplier then counts each of its orders once. Amounts that
+    `lines` does not have are left out.
     """
+    measures = (*SALES_MEASURES, "basket")
+    amounts = [*(f"{measure}_{c}" for c in CURRENCIES for measure in measures), "gbv_eur"]
     # The window is one order at most, which is a single row of the source.
     place = "row_number() OVER (PARTITION BY order_id, supplier_id ORDER BY sku, line_no)"
-    once = {name: f"if(place = 1, {name}, 0) AS {name}" for name in BASKET_VALUES}
     return (
         products.at_warehouse(lines)
         .selectExpr("*", f"{place} AS place")
@@ -51,11 +53,11 @@ def financial_month_fact(
             "sku",
             *DIMENSIONS,
             "quantity_sold",
-            *(f"{measure}_eur" for measure in SALES_MEASURES),
-            once["basket_eur"],
-            *(f"{measure}_lc" for measure in SALES_MEASURES),
-            once["basket_lc"],
-            once["gbv_eur"],
+            *(
+                f"if(place = 1, {name}, 0) AS {name}" if name in BASKET_VALUES else name
+                for name in amounts
+                if name in lines.columns
+            ),
         )
     )
 

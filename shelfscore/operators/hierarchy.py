@@ -56,7 +56,7 @@ def _jump(walk: DataFrame) -> DataFrame:
         "principal_supplier_id AS next_principal_supplier_id",
         "chain_length AS next_chain_length",
     )
-    link = F.expr(f"ancestor_id = next_account_id AND {MARKET} = next_market")
+    link = F.expr(f"ancestor_id <=> next_account_id AND {MARKET} <=> next_market")
     for _ in range(JUMPS_PER_PASS):
         walk = walk.join(known, link, "left").selectExpr(
             *_ACCOUNT,

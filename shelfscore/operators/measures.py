@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame
 from shelfscore.columns import KEY
 
 
+class Cents(str):
+    """The SQL expression of a column that is computed in cents and published as money."""
+
+
 @dataclass(frozen=True)
 class Distinct:
     """Measures that take each id once per key, however many rows and months it occurs in.
@@ -81,7 +85,8 @@ class MetricTable:
     Attributes:
         name: The table's name.
         measures: The fact whose rows decide which keys the table has.
-        columns: The table's columns, as SQL expressions over the aggregated measures.
+        columns: The table's columns, as SQL expressions over the aggregated measures and the
+            period's labels. Money measures are still in cents here.
         extras: Further facts that contribute measures to those keys but no keys of their own.
         covers: SQL condition on the key columns, if the table leaves some keys out.
     """
@@ -100,15 +105,30 @@ class MetricTable:
     def only(self, *columns: str) -> MetricTable:
         """The same keys with just those of `columns` that the table has, and no other work."""
         chosen = {name: value for name, value in self.columns.items() if name in columns}
-        used = set(re.findall(r"\w+", " ".join(chosen.values())))
+        used = names_in(chosen.values())
         extras = [kept for extra in self.extras if not (kept := extra.keeping(used)).is_empty]
         return replace(self, measures=self.measures.keeping(used), columns=chosen, extras=extras)
 
-    def rows_of(self, combined: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
+    def rows_of(self, combined: DataFrame) -> DataFrame:
         """This table's part of a combined roll-up."""
-        return combined.where(self.flag).selectExpr(*KEY, *split_by, *self.columns)
+        return combined.where(self.flag).selectExpr(*KEY, *self.columns)
+
+
+def names_in(expressions: Iterable[str]) -> set[str]:
+    """Every word in some SQL expressions, which includes all the columns that they read."""
+    return set(re.findall(r"\w+", " ".join(expressions)))
 
 
 def unchanged(*names: str) -> dict[str, str]:
     """Measures or columns that are simply the input of the same name."""
     return {name: name for name in names}
+
+
+def amounts(*names: str) -> dict[str, str]:
+    """Columns that are the money measure of the same name."""
+    return {name: Cents(name) for name in names}
+
+
+def zero_filled(*names: str) -> dict[str, str]:
+    """Like `amounts`, but 0 where there was nothing to add."""
+    return {name: Cents(f"coalesce({name}, 0)") for name in names}

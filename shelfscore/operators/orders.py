@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,8 @@ BASKET_VALUES = {
 
 _SALE = ("warehouse_id", "analytical_customer_id", "sku", "quantity_sold")
 _AMOUNTS = tuple(f"{measure}_{currency}" for currency in CURRENCIES for measure in SALES_MEASURES)
+LINE_AMOUNTS = (*_AMOUNTS, *BASKET_VALUES)
+
 _QUANTITIES = ("quantity_ordered", "quantity_delivered", "quantity_returned", "quantity_sold")
 _ITEM_FIELDS = {
     **{quantity: quantity for quantity in _QUANTITIES},
@@ -108,9 +111,9 @@ def order_line_values(lines: DataFrame) -> DataFrame:
     return widen_money(lines.drop(*BASKET_VALUES))
 
 
-def sales_lines(lines: DataFrame) -> DataFrame:
-    """Valued lines with only the columns that sales metrics are made from."""
-    return lines.selectExpr(*LINE, *_SALE, *_AMOUNTS, *BASKET_VALUES)
+def sales_lines(lines: DataFrame, amounts: Collection[str] = LINE_AMOUNTS) -> DataFrame:
+    """Valued lines with their ids and quantity, and only the named amounts."""
+    return lines.selectExpr(*LINE, *_SALE, *(name for name in LINE_AMOUNTS if name in amounts))
 
 
 def order_lines(lines: DataFrame, products: ProductLookup, run_date: date) -> DataFrame:

@@ -22,7 +22,7 @@ from shelfscore.columns import KEY
 from shelfscore.functions.dates import Calendar
 from shelfscore.functions.numbers import money
 from shelfscore.functions.text import quoted
-from shelfscore.operators.measures import Measures, MetricTable
+from shelfscore.operators.measures import Cents, Measures, MetricTable
 from shelfscore.operators.relational import aggregate, union_all
 from shelfscore.operators.series import Scope, SeparateSeries, SharedSeries
 from shelfscore.session import side_by_side
@@ -95,7 +95,7 @@ def _totals(scope: Scope, series: Series, months: DataFrame, facts: list[Measure
 
 
 def _keyed(scope: Scope, values: DataFrame, tables: Sequence[MetricTable]) -> DataFrame:
-    """Spell the series out as key columns, and take from each table the keys it does not cover."""
+    """The final form: key columns for series, money for cents, and only the covered keys."""
     owners, levels = zip(*scope.pairs)
     labelled = values.selectExpr(
         "* EXCEPT (entity_key)",
@@ -103,11 +103,15 @@ def _keyed(scope: Scope, values: DataFrame, tables: Sequence[MetricTable]) -> Da
         f"{_constants(levels)}[pair] AS supplier_level",
         "coalesce(entity_key, brand_sup) AS entity_key",
     )
-    columns = {column: column for table in tables for column in table.columns}
+    columns = {
+        column: money(f"{column} * 0.01") if isinstance(value, Cents) else column
+        for table in tables
+        for column, value in table.columns.items()
+    }
     flags = {table.flag: table.flag for table in tables}
     partial_tables = [table for table in tables if table.covers]
     for table in partial_tables:
-        columns |= {column: f"if({table.covers}, {column}, NULL)" for column in table.columns}
+        columns |= {c: f"if({table.covers}, {columns[c]}, NULL)" for c in table.columns}
         flags[table.flag] += f" AND {table.covers}"
     if partial_tables:
         labelled = labelled.where(" OR ".join(flags.values()))
@@ -137,10 +141,8 @@ def _merges(fact: Measures) -> dict[str, str]:
 
 
 def _results(fact: Measures) -> dict[str, str]:
-    """How to read the measures that are not aggregated in their final form."""
-    amounts = [*fact.money, *(name for distinct in fact.distinct for name in distinct.money)]
+    """How to read the counts, which are not aggregated in their final form."""
     return {
-        **{name: money(f"{name} * 0.01") for name in amounts},
         **{name: f"theta_sketch_estimate({name})" for name in fact.estimates},
         **{name: f"coalesce({name}, 0)" for distinct in fact.distinct for name in distinct.counts},
     }

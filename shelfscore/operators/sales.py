@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,8 +16,17 @@ from shelfscore.functions.dates import (
     month_start,
     periods_of_day,
 )
-from shelfscore.functions.numbers import growth, money, ratio
-from shelfscore.operators.measures import Distinct, Measures, MetricTable, unchanged
+from shelfscore.functions.numbers import growth, ratio
+from shelfscore.operators.measures import (
+    Cents,
+    Distinct,
+    Measures,
+    MetricTable,
+    names_in,
+    unchanged,
+    zero_filled,
+)
+from shelfscore.operators.orders import LINE_AMOUNTS
 from shelfscore.operators.relational import aggregate, lookup
 
 # The reach of a key: which id each of its distinct counts looks at.
@@ -33,12 +43,9 @@ TOTAL_MARGIN = ratio("net_sales_lc + funding_lc - cogs_lc + coalesce(rebate, 0)"
 # There are few market totals, so their sketches can be large: 0.4% standard error.
 MARKET_SKETCH_BITS = 16
 
-_AMOUNTS = ("basket", "net_sales", "cogs", "promo_sales", "funding")
-
+ROLLING_AMOUNTS = ("net_sales_eur", "net_sales_lc", "cogs_lc", "funding_lc")
 
-def zero_filled(*amounts: str) -> dict[str, str]:
-    """Money columns that are 0 where there was nothing to add."""
-    return {amount: money(f"coalesce({amount}, 0)") for amount in amounts}
+_AMOUNTS = ("basket", "net_sales", "cogs", "promo_sales", "funding")
 
 
 def sales_rollup(fact: DataFrame) -> MetricTable:
@@ -63,13 +70,6 @@ def financial_prev_year(fact: DataFrame, run_date: date) -> MetricTable:
 
 def financial_metrics(fact: DataFrame, run_date: date) -> MetricTable:
     """Exact reach, sales, margin, promotion and year-on-year growth in both currencies."""
-    columns = {
-        **unchanged(*REACH),
-        "quantity_sold": "coalesce(quantity_sold, 0)",
-        **zero_filled("gbv_eur"),
-    }
-    for currency in CURRENCIES:
-        columns.update(_currency_columns(currency))
     measures = Measures(
         fact,
         sums=unchanged("quantity_sold", *(f"discount_{currency}" for currency in CURRENCIES)),
@@ -77,16 +77,33 @@ def financial_metrics(fact: DataFrame, run_date: date) -> MetricTable:
         distinct=[Distinct(column, {name: "true"}) for name, column in REACH.items()],
     )
     last_year = financial_prev_year(fact, run_date).measures
-    return MetricTable("financial_metrics", measures, columns, [last_year])
+    return MetricTable("financial_metrics", measures, _financial_columns(), [last_year])
+
+
+def financial_inputs(columns: Collection[str] | None) -> set[str]:
+    """The line amounts that `financial_metrics` needs for some of its columns, or for all."""
+    chosen = [v for name, v in _financial_columns().items() if columns is None or name in columns]
+    return {name.replace("_ly_", "_") for name in names_in(chosen)}.intersection(LINE_AMOUNTS)
+
+
+def _financial_columns() -> dict[str, str]:
+    columns = {
+        **unchanged(*REACH),
+        "quantity_sold": "coalesce(quantity_sold, 0)",
+        **zero_filled("gbv_eur"),
+    }
+    for currency in CURRENCIES:
+        columns.update(_currency_columns(currency))
+    return columns
 
 
 def _currency_columns(currency: str) -> dict[str, str]:
-    total = {a: money(f"coalesce({a}_{currency}, 0)") for a in (*_AMOUNTS, "net_sales_ly")}
+    total = {a: Cents(f"coalesce({a}_{currency}, 0)") for a in (*_AMOUNTS, "net_sales_ly")}
     sales = total["net_sales"]
     columns = {
         **{amount: total[amount] for amount in _AMOUNTS},
         "discount": f"coalesce(discount_{currency}, 0)",
-        "front_margin_amt": money(f"net_sales_{currency} - cogs_{currency}"),
+        "front_margin_amt": Cents(f"net_sales_{currency} - cogs_{currency}"),
         "promo_share": f"coalesce({ratio(total['promo_sales'], sales)}, 0)",
         "front_margin": ratio(f"{sales} + {total['funding']} - {total['cogs']}", sales),
         "net_sales_ly": total["net_sales_ly"],
@@ -114,9 +131,8 @@ def rolling_quarter_financials(
     """Sales and total margin over a rolling calendar, against the twelve months before it."""
     start = calendar.first_month
     before = DateRange(month_start(start, -12), month_end(month_start(start, -1)))
-    amounts = ("net_sales_eur", "net_sales_lc", "cogs_lc", "funding_lc")
-    total = zero_filled(*amounts, "net_sales_ly_eur")
-    rebate = money("coalesce(earned_rebate, 0)")
+    total = zero_filled(*ROLLING_AMOUNTS, "net_sales_ly_eur")
+    rebate = Cents("coalesce(earned_rebate, 0)")
     profit = f"{total['net_sales_lc']} + {total['funding_lc']} - {total['cogs_lc']} + {rebate}"
     columns = {
         **total,
@@ -128,7 +144,7 @@ def rolling_quarter_financials(
         Measures(_a_year_on(fact, before), money={"net_sales_ly_eur": "net_sales_eur"}),
         Measures(rebate_fact, money={"earned_rebate": "rebate"}),
     ]
-    measures = Measures(fact, money=unchanged(*amounts))
+    measures = Measures(fact, money=unchanged(*ROLLING_AMOUNTS))
     return MetricTable("rolling_quarter_financials", measures, columns, extras)
 
 
@@ -139,7 +155,7 @@ def prev_year_margins(fact: DataFrame, window: DateRange) -> MetricTable:
         sales, cogs = f"net_sales_ly_{currency}", f"cogs_ly_{currency}"
         amounts.update({sales: f"net_sales_{currency}", cogs: f"cogs_{currency}"})
         columns.update(zero_filled(sales, cogs))
-        columns[f"front_margin_ly_{currency}"] = money(f"coalesce({sales} - {cogs}, 0)")
+        columns[f"front_margin_ly_{currency}"] = Cents(f"coalesce({sales} - {cogs}, 0)")
     earlier = DateRange(month_start(window.start, -12), month_start(window.end, -12))
     rows = _a_year_on(fact, earlier).where(
         f"month_start >= DATE'{window.start}' AND month_start < DATE'{window.end}'"

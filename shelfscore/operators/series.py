@@ -107,7 +107,9 @@ class SharedSeries:
     def __init__(self, scope: Scope, rows: DataFrame) -> None:
         """`rows` must hold every cell that will be located."""
         self.scope = scope
-        distinct = rows.selectExpr(*scope.cell).distinct()
+        # Cells are few but are about to be multiplied, so their size must not set the task count.
+        tasks = rows.sparkSession.sparkContext.defaultParallelism
+        distinct = rows.selectExpr(*scope.cell).distinct().repartition(tasks, *scope.cell)
         cells = stage(distinct.selectExpr("*", "monotonically_increasing_id() AS cell_id"), "cells")
         members = SeparateSeries(scope).spread(cells)
         constant = " + ".join(

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from shelfscore.functions.dates import MONTHLY
-from shelfscore.functions.numbers import money, ratio
+from shelfscore.functions.numbers import ratio
 from shelfscore.functions.text import is_one_of
 from shelfscore.operators.facts import PURCHASE_AMOUNTS
-from shelfscore.operators.measures import Distinct, Measures, MetricTable, unchanged
+from shelfscore.operators.measures import Cents, Distinct, Measures, MetricTable, amounts, unchanged
 
 # Reasons for cancelling a purchase order that are the supplier's fault.
 SUPPLIER_FAULTS = (
@@ -49,18 +49,19 @@ def purchase_order_metrics(fact: DataFrame) -> MetricTable:
 
 def rebate_metrics(fact: DataFrame) -> MetricTable:
     """Rebates and net purchases in local currency."""
-    amounts = unchanged(*PURCHASE_AMOUNTS, "rebate", "rebate_wo_allowance")
-    columns = {**amounts, "net_purchase": money("calc_net_delivered - calc_net_return")}
-    return MetricTable("rebate_metrics", Measures(fact, money=amounts), columns)
+    booked = unchanged(*PURCHASE_AMOUNTS, "rebate", "rebate_wo_allowance")
+    columns = {**amounts(*booked), "net_purchase": Cents("calc_net_delivered - calc_net_return")}
+    return MetricTable("rebate_metrics", Measures(fact, money=booked), columns)
 
 
 def shrinkage_metrics(fact: DataFrame) -> MetricTable:
     """The value of expired stock, and its share of retail revenue."""
-    amounts = unchanged(
+    values = unchanged(
         "spoilage_value_eur", "retail_revenue_eur", "spoilage_value_lc", "retail_revenue_lc"
     )
-    columns = {**amounts, "spoilage_rate": ratio("spoilage_value_eur", "retail_revenue_eur")}
-    return MetricTable("shrinkage_metrics", Measures(fact, money=amounts), columns)
+    rate = ratio("spoilage_value_eur", "retail_revenue_eur")
+    columns = {**amounts(*values), "spoilage_rate": rate}
+    return MetricTable("shrinkage_metrics", Measures(fact, money=values), columns)
 
 
 def delivery_cost_metrics(fact: DataFrame) -> MetricTable:
@@ -77,8 +78,9 @@ def price_index_metrics(fact: DataFrame) -> MetricTable:
         money={"price_index_weight": "sku_gpv_eur"},
     )
     columns = {
-        **unchanged("price_index_numerator", "price_index_weight"),
-        "price_index": ratio("price_index_numerator", "price_index_weight"),
+        **unchanged("price_index_numerator"),
+        **amounts("price_index_weight"),
+        "price_index": ratio("price_index_numerator", "price_index_weight / 100"),
     }
     return MetricTable("price_index_metrics", measures, columns)
 
@@ -97,7 +99,9 @@ def days_payable_metrics(fact: DataFrame) -> MetricTable:
     )
     doh = days_on_hand(f"if(time_granularity = '{MONTHLY}', days_in_month, days_in_quarter / 3)")
     columns = {
-        **unchanged("payment_days", *measures.money, "days_in_month", "days_in_quarter"),
+        **unchanged("payment_days"),
+        **amounts(*measures.money),
+        **unchanged("days_in_month", "days_in_quarter"),
         "doh": doh,
         "dpo": f"payment_days - {doh}",
     }

@@ -33,7 +33,7 @@ class ClassicPlan:
         fact = partial(self.facts.rows, window=days)
         match name:
             case "commercial_summary":
-                lines = self.facts.sales_lines(days)
+                lines = self.facts.sales_lines(days, (*classic.SALES_AMOUNTS, "basket_lc"))
                 placed = self.facts.products.lookup.at_warehouse(lines)
                 return classic.commercial_metrics(placed, fact("rebate_month_fact"))
             case "weighted_availability":

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -65,14 +66,14 @@ class FactPlan:
         lines = orders.valued_lines(completed)
         return widen_money(orders.order_lines(lines, self.products.lookup, self.settings.run_date))
 
-    def sales_lines(self, window: DateRange) -> DataFrame:
+    def sales_lines(self, window: DateRange, amounts: Collection[str]) -> DataFrame:
         """Order lines before the product lookup, written once for jobs that read them repeatedly.
 
-        The orders are unnested while the product master is being built.
+        Only the named `amounts` are computed, while the product master is being built.
         """
         lines, _ = side_by_side(
             self.raw.spark,
-            lambda: stage(orders.sales_lines(self._valued_lines(window)), "lines"),
+            lambda: stage(orders.sales_lines(self._valued_lines(window), amounts), "lines"),
             lambda: self.products.lookup,
         )
         return lines
@@ -87,11 +88,11 @@ class FactPlan:
             return self.stored[name].where(window.whole_months().holds("partition_month"))
         return self._compute(name, window.whole_months())
 
-    def sales(self, window: DateRange) -> DataFrame:
-        """Like `rows` for the financial fact, but cheap to read more than once."""
+    def sales(self, window: DateRange, amounts: Collection[str]) -> DataFrame:
+        """Like `rows` for some `amounts` of the financial fact, but cheap to read repeatedly."""
         if "financial_month_fact" in self.stored:
             return self.rows("financial_month_fact", window)
-        lines = self.sales_lines(window.whole_months())
+        lines = self.sales_lines(window.whole_months(), amounts)
         return facts.financial_month_fact(lines, self.products.lookup, self.settings)
 
     def _valued_lines(self, window: DateRange) -> DataFrame:

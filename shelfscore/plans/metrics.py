@@ -72,54 +72,17 @@ class MetricPlan:
         rolling = Calendar.rolling_quarters(self.settings.run_date)
         self.rolling_scope = Scope(rolling, levels=MASTER_LEVELS)
 
-    def define(self, name: str) -> MetricTable:
-        """The metric table `name`, over its facts."""
-        days = self.scope.calendar.days
-        fact = partial(self.facts.rows, window=days)
-        run_date, rolling = self.settings.run_date, self.rolling_scope.calendar
-        whole_years = not self.settings.like_for_like_years
-        match name:
-            case "sales_rollup":
-                return sales.sales_rollup(fact("financial_month_fact"))
-            case "financial_reach_approx":
-                return sales.financial_reach_approx(fact("financial_month_fact"))
-            case "financial_prev_year":
-                return sales.financial_prev_year(self.facts.sales(days), run_date)
-            case "financial_metrics":
-                return sales.financial_metrics(self.facts.sales(days), run_date)
-            case "rolling_quarter_financials":
-                both = DateRange(month_start(rolling.first_month, -12), rolling.days.end)
-                lines = self.facts.sales(both)
-                return sales.rolling_quarter_financials(lines, fact("rebate_month_fact"), rolling)
-            case "purchase_order_metrics":
-                return supply.purchase_order_metrics(fact("purchase_order_month_fact"))
-            case "rebate_metrics":
-                return supply.rebate_metrics(fact("rebate_month_fact"))
-            case "efficiency_metrics":
-                return assortment.efficiency_metrics(fact("efficiency_month_fact"), whole_years)
-            case "predominant_efficiency":
-                stock = self.facts.raw.read_all("sku_store_months")
-                classes = assortment.predominant_classes(stock, rolling.days)
-                rows = fact("efficiency_month_fact", window=rolling.days)
-                return assortment.predominant_efficiency(rows, classes, rolling.days)
-            case "listed_sku_metrics":
-                return assortment.listed_sku_metrics(fact("listed_sku_month_fact"), whole_years)
-            case "shrinkage_metrics":
-                return supply.shrinkage_metrics(fact("shrinkage_month_fact"))
-            case "delivery_cost_metrics":
-                return supply.delivery_cost_metrics(fact("delivery_cost_month_fact"))
-            case "price_index_metrics":
-                return supply.price_index_metrics(fact("price_index_month_fact"))
-            case "days_payable_metrics":
-                return supply.days_payable_metrics(fact("days_payable_month_fact"))
-        raise KeyError(f"there is no metric table {name}")
+    def define(self, name: str, columns: Sequence[str] | None = None) -> MetricTable:
+        """The metric table `name` over its facts, cut down to `columns` if given."""
+        table = self._declare(name, columns)
+        return table if columns is None else table.only(*columns)
 
     def define_all(
         self, names: Sequence[str] = METRIC_TABLES, columns: Sequence[str] | None = None
     ) -> list[MetricTable]:
-        """The named tables, cut down to `columns` if given."""
-        tables = side_by_side(self.facts.raw.spark, *(partial(self.define, n) for n in names))
-        return tables if columns is None else [table.only(*columns) for table in tables]
+        """`define` for several tables."""
+        jobs = (partial(self.define, name, columns) for name in names)
+        return side_by_side(self.facts.raw.spark, *jobs)
 
     def table(self, name: str, scope: Scope | None = None) -> DataFrame:
         """The rows of one metric table."""
@@ -161,3 +124,46 @@ class MetricPlan:
         tables = [t.only(*_SALES_DRIVEN[t.name]) for t in self.define_all(list(_SALES_DRIVEN))]
         sold = roll_up_together(self.rolling_scope, tables).where(tables[0].flag)
         return sold.selectExpr(*KEY, *(column for table in tables for column in table.columns))
+
+    def _declare(self, name: str, columns: Sequence[str] | None) -> MetricTable:
+        days = self.scope.calendar.days
+        fact = partial(self.facts.rows, window=days)
+        run_date, rolling = self.settings.run_date, self.rolling_scope.calendar
+        whole_years = not self.settings.like_for_like_years
+        match name:
+            case "sales_rollup":
+                return sales.sales_rollup(fact("financial_month_fact"))
+            case "financial_reach_approx":
+                return sales.financial_reach_approx(fact("financial_month_fact"))
+            case "financial_prev_year":
+                lines = self.facts.sales(days, ("net_sales_eur", "net_sales_lc"))
+                return sales.financial_prev_year(lines, run_date)
+            case "financial_metrics":
+                lines = self.facts.sales(days, sales.financial_inputs(columns))
+                return sales.financial_metrics(lines, run_date)
+            case "rolling_quarter_financials":
+                both = DateRange(month_start(rolling.first_month, -12), rolling.days.end)
+                lines = self.facts.sales(both, sales.ROLLING_AMOUNTS)
+                return sales.rolling_quarter_financials(lines, fact("rebate_month_fact"), rolling)
+            case "purchase_order_metrics":
+                return supply.purchase_order_metrics(fact("purchase_order_month_fact"))
+            case "rebate_metrics":
+                return supply.rebate_metrics(fact("rebate_month_fact"))
+            case "efficiency_metrics":
+                return assortment.efficiency_metrics(fact("efficiency_month_fact"), whole_years)
+            case "predominant_efficiency":
+                stock = self.facts.raw.read_all("sku_store_months")
+                classes = assortment.predominant_classes(stock, rolling.days)
+                rows = fact("efficiency_month_fact", window=rolling.days)
+                return assortment.predominant_efficiency(rows, classes, rolling.days)
+            case "listed_sku_metrics":
+                return assortment.listed_sku_metrics(fact("listed_sku_month_fact"), whole_years)
+            case "shrinkage_metrics":
+                return supply.shrinkage_metrics(fact("shrinkage_month_fact"))
+            case "delivery_cost_metrics":
+                return supply.delivery_cost_metrics(fact("delivery_cost_month_fact"))
+            case "price_index_metrics":
+                return supply.price_index_metrics(fact("price_index_month_fact"))
+            case "days_payable_metrics":
+                return supply.days_payable_metrics(fact("days_payable_month_fact"))
+        raise KeyError(f"there is no metric table {name}")

@@ -116,13 +116,13 @@ def _store_metrics(run: Run) -> DataFrame:
         combined = rolled_up().drop(*(table.flag for table in tables().values()))
         return wide.score_wide(combined, products.lookup.suppliers(), market_totals)
 
-    _, market_totals = run.store_all(
+    *_, market_totals = run.store_all(
         {
             "financial_prev_year": partial(metrics.table, "financial_prev_year"),
+            **{name: partial(cut, name) for name in METRIC_TABLES},
             "market_customers": metrics.market_customers,
         }
     )
-    run.store_all({name: partial(cut, name) for name in METRIC_TABLES})
     return run.store("score_wide", assemble)
 
 

@@ -1,17 +1,20 @@
 """Order lines and the monthly facts.
 
-The fact queries load all history into a table partitioned by month. To reload only some months,
-give `shelfscore.plans.loads.load_fact` a window.
+A fact query loads a table partitioned by `partition_month`. Given a `window` it replaces only those
+months of the stored table, and otherwise all history.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfscore.functions.dates import DateRange
 from shelfscore.operators import facts, orders
 from shelfscore.plans.loads import load_fact
 from shelfscore.plans.scorecard import Scorecard
 from shelfscore.settings import DEFAULTS, Settings
 from shelfscore.sources.cost_sheet import parse_cost_sheet
 
+LoadWindow = DateRange | None
+
 
 def cost_sheet_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The hand-typed cost sheet as dates and numbers, with unreadable rows flagged."""
@@ -35,79 +38,81 @@ def order_line_values(
     return orders.order_line_values(orders.valued_lines(card.facts.completed_orders()))
 
 
-def order_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def order_lines(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, window: LoadWindow = None
+) -> DataFrame:
     """Publish the order lines with their supplier, brand and categories."""
     card = Scorecard(spark, data_dir, settings)
-    return load_fact(card, "order_lines").read()
+    return load_fact(card, "order_lines", window).read()
 
 
 def financial_month_fact(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, window: LoadWindow = None
 ) -> DataFrame:
     """Publish the order lines with period labels and one basket value per order and supplier."""
     card = Scorecard(spark, data_dir, settings)
-    return load_fact(card, "financial_month_fact").read()
+    return load_fact(card, "financial_month_fact", window).read()
 
 
 def rebate_month_fact(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, window: LoadWindow = None
 ) -> DataFrame:
     """Publish rebates, deliveries and returns per SKU, supplier and month."""
     card = Scorecard(spark, data_dir, settings)
-    return load_fact(card, "rebate_month_fact").read()
+    return load_fact(card, "rebate_month_fact", window).read()
 
 
 def efficiency_month_fact(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, window: LoadWindow = None
 ) -> DataFrame:
     """Publish the store assortment report with supplier, brand and categories."""
     card = Scorecard(spark, data_dir, settings)
-    return load_fact(card, "efficiency_month_fact").read()
+    return load_fact(card, "efficiency_month_fact", window).read()
 
 
 def listed_sku_month_fact(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, window: LoadWindow = None
 ) -> DataFrame:
     """Publish which SKUs each supplier had listed in each month."""
     card = Scorecard(spark, data_dir, settings)
-    return load_fact(card, "listed_sku_month_fact").read()
+    return load_fact(card, "listed_sku_month_fact", window).read()
 
 
 def shrinkage_month_fact(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, window: LoadWindow = None
 ) -> DataFrame:
     """Publish expired stock and retail revenue per SKU, supplier and month."""
     card = Scorecard(spark, data_dir, settings)
-    return load_fact(card, "shrinkage_month_fact").read()
+    return load_fact(card, "shrinkage_month_fact", window).read()
 
 
 def delivery_cost_month_fact(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, window: LoadWindow = None
 ) -> DataFrame:
     """Publish the distribution-centre cost of each SKU and month."""
     card = Scorecard(spark, data_dir, settings)
-    return load_fact(card, "delivery_cost_month_fact").read()
+    return load_fact(card, "delivery_cost_month_fact", window).read()
 
 
 def purchase_order_month_fact(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, window: LoadWindow = None
 ) -> DataFrame:
     """Publish demanded and received quantities per purchase order and SKU."""
     card = Scorecard(spark, data_dir, settings)
-    return load_fact(card, "purchase_order_month_fact").read()
+    return load_fact(card, "purchase_order_month_fact", window).read()
 
 
 def price_index_month_fact(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, window: LoadWindow = None
 ) -> DataFrame:
     """Publish each month's competitor price observations with suppliers and categories."""
     card = Scorecard(spark, data_dir, settings)
-    return load_fact(card, "price_index_month_fact").read()
+    return load_fact(card, "price_index_month_fact", window).read()
 
 
 def days_payable_month_fact(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, window: LoadWindow = None
 ) -> DataFrame:
     """Publish month-end stock and cost of goods with the supplier's payment days."""
     card = Scorecard(spark, data_dir, settings)
-    return load_fact(card, "days_payable_month_fact").read()
+    return load_fact(card, "days_payable_month_fact", window).read()

@@ -9,7 +9,7 @@ import pytest
 
 from shelfscore.columns import DIMENSIONS, KEY
 from shelfscore.functions.dates import Calendar, month_start
-from shelfscore.operators.measures import Distinct, Measures, MetricTable, unchanged
+from shelfscore.operators.measures import Distinct, Measures, MetricTable, amounts, unchanged
 from shelfscore.operators.rollup import roll_up, roll_up_together
 from shelfscore.operators.series import OWNER_COLUMNS, TOTAL, Scope
 from tests.support import frame
@@ -64,7 +64,7 @@ def table_of(fact, whole_years=False):
         ],
         whole_years=whole_years,
     )
-    return MetricTable("sample", measures, unchanged(*BY_HAND))
+    return MetricTable("sample", measures, unchanged(*BY_HAND) | amounts("amount", "order_fees"))
 
 
 def grouped_by_hand(rows, scope, whole_years=False):

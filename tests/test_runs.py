@@ -1,4 +1,4 @@
-"""The whole runs: stopped, resumed, and compared table by table with the SQL definitions."""
+"""The whole runs on damaged tables, compared table by table with the SQL definitions."""
 
 import logging
 from dataclasses import replace
@@ -10,7 +10,13 @@ from shelfscore.operators import wide
 from shelfscore.plans.runs import Run
 from shelfscore.queries.classic import score_overview
 from shelfscore.queries.jobs import scorecard_daily_run
-from tests.support import assert_same_rows
+from tests.damage import write_damaged_copy
+from tests.support import SqlResults, assert_same_rows
+
+
+@pytest.fixture(scope="module")
+def damaged(data_dir, tmp_path_factory):
+    return write_damaged_copy(data_dir, tmp_path_factory.mktemp("damaged"))
 
 
 def versions(card, output):
@@ -21,33 +27,33 @@ def stop(*arguments):
     raise InterruptedError
 
 
-def test_daily_run_resumes_after_a_stop(spark, data_dir, expected, tmp_path, monkeypatch, caplog):
-    settings = Settings(output_dir=str(tmp_path))
-    card = Scorecard(spark, data_dir, settings)
+def test_daily_run_resumes_after_a_stop(spark, damaged, tmp_path, monkeypatch, caplog):
+    settings, expected = Settings(output_dir=str(tmp_path)), SqlResults(damaged)
+    card = Scorecard(spark, damaged, settings)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(wide, "score_wide", stop)
-        scorecard_daily_run(spark, data_dir, settings)
+        scorecard_daily_run(spark, damaged, settings)
     assert card.table("financial_metrics").version() == 1
     assert card.table("score_wide").version() == 0
 
     with caplog.at_level(logging.INFO, "shelfscore"):
-        counts = scorecard_daily_run(spark, data_dir, settings)
+        counts = scorecard_daily_run(spark, damaged, settings)
     assert_same_rows(counts, expected["scorecard_daily_run"])
     missing = expected["supplier_scoring"]["total_score"].null_count
     assert f"{missing} total scores are null and 0 are above 100" in caplog.text
 
-    scorecard_daily_run(spark, data_dir, settings)
+    scorecard_daily_run(spark, damaged, settings)
     stored = versions(card, tmp_path)
     assert list(stored.values()) == [1] * 29
     for name in stored:
         assert_same_rows(card.table(name).read(), expected[name])
 
 
-def test_classic_run_stores_its_tables_once(spark, data_dir, expected, tmp_path):
-    settings = Settings(output_dir=str(tmp_path))
-    card = Scorecard(spark, data_dir, settings)
-    score_overview(spark, data_dir, settings)
-    assert_same_rows(score_overview(spark, data_dir, settings), expected["score_overview"])
+def test_classic_run_stores_its_tables_once(spark, damaged, tmp_path):
+    settings, expected = Settings(output_dir=str(tmp_path)), SqlResults(damaged)
+    card = Scorecard(spark, damaged, settings)
+    score_overview(spark, damaged, settings)
+    assert_same_rows(score_overview(spark, damaged, settings), expected["score_overview"])
     stored = versions(card, tmp_path)
     assert set(stored.values()) == {1}
     for name in stored:

@@ -86,6 +86,11 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, default=streams.CATCH_UP.files_per_batch)
     stream.add_argument("--interval", help="keep watching for files, such as every '5 minutes'")
 
+    for partial_load in (refresh, backfill, append, stream):
+        partial_load.add_argument(
+            "--stored-master", action="store_true", help="use the published product master"
+        )
+
     query = command("query", _query)
     query.add_argument("query", choices=all_queries(), metavar="query")
     query.add_argument("--rows", type=int, default=20, help="how many rows to show")
@@ -105,13 +110,13 @@ def _classic(card: Scorecard, options: argparse.Namespace) -> None:
 
 def _refresh(card: Scorecard, options: argparse.Namespace) -> None:
     """Reload the recent months of the order lines, picking up late orders."""
-    card.raw.check()
+    _prepare(card, options)
     loads.refresh_order_lines(card, options.look_back_days)
 
 
 def _backfill(card: Scorecard, options: argparse.Namespace) -> None:
     """Rebuild a range of dates of a fact table in restartable chunks."""
-    card.raw.check()
+    _prepare(card, options)
     loads.backfill(
         card, options.table, options.start, options.end, options.chunk_months, options.load_tag
     )
@@ -119,13 +124,13 @@ def _backfill(card: Scorecard, options: argparse.Namespace) -> None:
 
 def _append(card: Scorecard, options: argparse.Namespace) -> None:
     """Add the selected markets to the stored financial metrics."""
-    card.raw.check()
+    _prepare(card, options)
     loads.append_financial_metrics(card, options.granularities)
 
 
 def _stream(card: Scorecard, options: argparse.Namespace) -> None:
     """Keep a table current as order files arrive."""
-    card.raw.check()
+    _prepare(card, options)
     pace = streams.Pace(options.files_per_batch, options.interval)
     STREAMS[options.stream](card, pace).awaitTermination()
 
@@ -134,3 +139,9 @@ def _query(card: Scorecard, options: argparse.Namespace) -> None:
     """Run one of the ready-made queries and show its first rows."""
     rows = all_queries()[options.query](card.spark, options.data, card.settings)
     rows.show(options.rows, truncate=False)
+
+
+def _prepare(card: Scorecard, options: argparse.Namespace) -> None:
+    card.raw.check()
+    if options.stored_master:
+        card.products.master = card.table("product_master").read()

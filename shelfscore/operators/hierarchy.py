@@ -72,7 +72,7 @@ def supplier_hierarchy(rooted: DataFrame) -> DataFrame:
     """Each rooted account with its parent's and root's supplier and the list of its family.
 
     The list repeats on every member, so this table is quadratic in the size of a family by
-    definition. No other table is computed from it; use `family_members` for large families.
+    definition. Nothing else reads the list; use `family_members` for large families.
     """
     parents = rooted.selectExpr(
         "account_id AS parent_account_id", "supplier_id AS parent_supplier_id"
@@ -82,8 +82,10 @@ def supplier_hierarchy(rooted: DataFrame) -> DataFrame:
         ["root_account_id"],
         "sort_array(collect_list(struct(account_id, supplier_id))) AS descendants",
     )
-    related = lookup(lookup(rooted, parents, ["parent_account_id"]), families, ["root_account_id"])
-    return related.selectExpr(
+    # Members are spread over all cores before they are given their copy of the list.
+    tasks = rooted.sparkSession.sparkContext.defaultParallelism
+    members = lookup(rooted, parents, ["parent_account_id"]).repartition(tasks, "account_id")
+    return lookup(members, families, ["root_account_id"]).selectExpr(
         *_ACCOUNT,
         "parent_supplier_id",
         "root_account_id",

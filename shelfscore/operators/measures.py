@@ -61,6 +61,11 @@ class Measures:
     def is_empty(self) -> bool:
         return not (self.sums or self.money or self.maxima or self.estimates or self.distinct)
 
+    @property
+    def has_many_ids(self) -> bool:
+        """Whether it counts ids that far outnumber the cells, as all but SKUs do."""
+        return bool(self.estimates) or any(distinct.id != "sku" for distinct in self.distinct)
+
     def keeping(self, names: set[str]) -> Measures:
         """The same without the measures that are not among `names`."""
 

@@ -33,8 +33,9 @@ def assign_suppliers(routes: DataFrame, fallback: DataFrame, catalog_map: DataFr
     route at all, it is recorded without a warehouse.
     """
     evidence = (*PLACEMENT, "supplier_id", "updated_at")
+    latest = first_per(fallback, PRODUCT, "updated_at DESC NULLS LAST, supplier_id")
     routed = routes.selectExpr(*PLACEMENT, "supplier_id AS routed_supplier_id")
-    gaps = lookup(fallback, routed, PRODUCT).where("routed_supplier_id IS NULL")
+    gaps = lookup(latest, routed, PRODUCT).where("routed_supplier_id IS NULL")
     candidates = union_all(
         [
             routes.selectExpr(*evidence, "mapping_type"),
@@ -43,8 +44,8 @@ def assign_suppliers(routes: DataFrame, fallback: DataFrame, catalog_map: DataFr
         ]
     )
     rank = translate("mapping_type", {kind: str(i) for i, kind in enumerate(EVIDENCE)}, "NULL")
-    order = f"supplier_id IS NULL, {rank}, updated_at DESC NULLS LAST, supplier_id"
-    # A SKU has a few candidates per warehouse. Later steps per SKU reuse this one shuffle.
+    order = f"supplier_id IS NULL, {rank}"
+    # A SKU has at most five candidates per warehouse. Later steps per SKU reuse this shuffle.
     return first_per(candidates.repartition(*PRODUCT), PLACEMENT, order).selectExpr(
         *PLACEMENT,
         "if(supplier_id IS NULL, 'qc_catalog', mapping_type) AS mapping_type",

@@ -53,7 +53,7 @@ def roll_up_together(scope: Scope, tables: Sequence[MetricTable]) -> DataFrame:
         marked = {**table.measures.maxima, table.flag: "true", "is_key": "true"}
         facts += [replace(table.measures, maxima=marked), *table.extras]
     is_wide = len(tables) > 2
-    is_heavy = len(scope.levels) > 1 and (is_wide or any(f.distinct or f.estimates for f in facts))
+    is_heavy = len(scope.levels) > 1 and (is_wide or any(fact.has_many_ids for fact in facts))
 
     def settle(rows: DataFrame, name: str) -> DataFrame:
         # Large roll-ups run in steps: as one query they plan slowly and compile badly.

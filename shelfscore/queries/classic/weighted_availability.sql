@@ -6,8 +6,8 @@ WITH supplied AS (
     FROM sku_store_months s
     LEFT JOIN recent_suppliers r USING (global_entity_id, sku, warehouse_id)
     LEFT JOIN usual_products p USING (global_entity_id, sku)
-    LEFT JOIN supplier_principals o
-        ON o.global_entity_id = s.global_entity_id AND o.supplier_id = r.supplier_id
+    LEFT JOIN supplier_principals o ON o.global_entity_id = s.global_entity_id
+        AND o.supplier_id = coalesce(r.supplier_id, '_unknown_')
 ), keyed AS (
     SELECT *, [coalesce(d, '_unknown_') FOR d IN found] AS dimensions,
         dimensions[owner_no] AS brand_sup, dimensions[level_no] AS entity_key

@@ -1,12 +1,12 @@
 """Every query that has a SQL definition must return exactly the rows of that definition."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
 
 from shelfscore.plans import scorecard
-from shelfscore.plans.ratings import RatingPlan
 from shelfscore.queries import all_queries, definitions, standalone_sql
 from tests.support import SqlResults, assert_same_rows
 
@@ -26,30 +26,27 @@ WHOLE_RUNS = {"scorecard_daily_run", "score_overview"}
 
 
 @pytest.fixture(scope="module")
-def shared_steps(products):
-    """Lets queries that begin with the same long steps take them once."""
-
-    def remembered(step):
-        results = {}
-
-        def run(plan, *arguments):
-            if arguments not in results:
-                results[arguments] = step(plan, *arguments)
-            return results[arguments]
-
-        return run
-
-    with pytest.MonkeyPatch.context() as patch:
+def results(request, spark, data_dir, products):
+    """The selected queries, started a few at a time and sharing one product master."""
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.function is test_query_matches_its_definition
+    ]
+
+    def run(name):
+        return QUERIES[name](spark, str(data_dir)).toArrow()
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         patch.setattr(scorecard, "ProductPlan", lambda raw, settings: products)
-        for name in ("supplier_ratios", "supplier_segmentation", "master_and_segments"):
-            patch.setattr(RatingPlan, name, remembered(getattr(RatingPlan, name)))
-        yield
+        yield {name: pool.submit(run, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", [q for q in QUERIES if q not in WITHOUT_DEFINITION | WHOLE_RUNS])
-def test_query_matches_its_definition(name, spark, data_dir, expected, shared_steps):
+def test_query_matches_its_definition(name, results, expected):
     assert expected[name].num_rows > 0
-    assert_same_rows(QUERIES[name](spark, str(data_dir)), expected[name])
+    assert_same_rows(results.pop(name).result(), expected[name])
 
 
 def test_only_inexact_queries_lack_a_definition():

@@ -19,9 +19,10 @@ RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    # A full run compiles several hundred stages, and the wide table has about a hundred columns.
+    # A full run generates several hundred classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.codegen.maxFields": "200",
+    # The JVM only interprets longer methods, which the wide table's stages would otherwise be.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
 }
 

@@ -74,15 +74,20 @@ def replace_window(
     return table
 
 
-def look_back_window(table: StoredTable, run_date: date, days: int | None) -> DateRange:
-    """The months of a fact table to reload: all of a new table, or else those of the look-back.
+def plan_look_back(card: Scorecard, name: str, days: int | None) -> tuple[DateRange, Marks]:
+    """The months of a fact table to reload, and the mark that the load must leave.
 
-    If the last load is older than the look-back, the window reaches back to it, leaving no gap.
+    A selection of markets that has not been loaded before gets its whole history. If its last load
+    is older than the look-back, the window reaches back to that load, leaving no gap.
     """
-    latest = max(table.partitions(), default=None)
-    if latest is None or days is None:
-        return DateRange.look_back(run_date, None)
-    return DateRange.look_back(run_date, max(days, (run_date - date.fromisoformat(latest)).days))
+    run_date = card.settings.run_date
+    mark = f"last load of {card.settings.market_pattern or 'all markets'}"
+    last_load = card.table(name).mark(mark)
+    if last_load is None or days is None:
+        days = None
+    else:
+        days = max(days, (run_date - date.fromisoformat(last_load)).days)
+    return DateRange.look_back(run_date, days), {mark: run_date.isoformat()}
 
 
 def refresh_order_lines(
@@ -94,12 +99,12 @@ def refresh_order_lines(
     needs a back-fill. With `stamped`, rows record the date of their load in `loaded_on`.
     """
     run_date = card.settings.run_date
-    window = look_back_window(fact_table(card, "order_lines"), run_date, look_back_days)
+    window, marks = plan_look_back(card, "order_lines", look_back_days)
     has_arrived = DateRange(None, run_date).holds("ingested_at")
     lines = card.facts.order_lines(card.facts.completed_orders(window).where(has_arrived))
     if stamped:
         lines = lines.selectExpr("*", f"DATE'{run_date}' AS loaded_on")
-    return replace_window(card, "order_lines", lines, window)
+    return replace_window(card, "order_lines", lines, window, marks)
 
 
 def backfill(

@@ -13,7 +13,7 @@ from shelfscore.operators import classic, hierarchy, master, scoring, segmentati
 from shelfscore.operators.relational import aggregate, union_all
 from shelfscore.operators.rollup import roll_up_together
 from shelfscore.plans.facts import FACT_TABLES
-from shelfscore.plans.loads import look_back_window, replace_window
+from shelfscore.plans.loads import plan_look_back, replace_window
 from shelfscore.plans.metrics import METRIC_TABLES
 from shelfscore.plans.scorecard import Scorecard
 from shelfscore.session import once, side_by_side
@@ -66,10 +66,10 @@ class Run:
         """The published fact `name` with its look-back reloaded, or all history if it is new."""
         card, table = self.card, self.card.table(name)
         if not self.has_finished(name):
-            window = look_back_window(table, card.settings.run_date, self.look_back_days)
+            window, marks = plan_look_back(card, name, self.look_back_days)
             log.info("loading %s from %s", name, window.start or "the beginning")
             rows = card.facts.build(name, window)
-            replace_window(card, name, rows, window, {"run": self.id}, checked=True)
+            replace_window(card, name, rows, window, {**marks, "run": self.id}, checked=True)
         self.tables[name] = table.read()
         return self.tables[name]
 

@@ -43,9 +43,13 @@ class Scorecard:
         self.classic = ClassicPlan(self.facts)
 
     def varied(self, **changes: object) -> Scorecard:
-        """A scorecard with some settings changed that shares this one's product master."""
+        """A scorecard with some settings changed and the same output folder.
+
+        It keeps this one's product master, as of this one's run date, if that covers its markets.
+        """
         settings = replace(self.settings, **changes)
-        return Scorecard(self.spark, self.raw.folder, settings, self.products)
+        covers = self.products.settings.market_pattern in (None, settings.market_pattern)
+        return Scorecard(self.spark, self.raw.folder, settings, self.products if covers else None)
 
     def table(
         self, name: str, partition_by: str | None = None, key: tuple[str, ...] = ()

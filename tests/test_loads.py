@@ -31,6 +31,18 @@ def test_refresh_after_a_long_pause_leaves_no_gap(card):
     assert sorted(table.partitions())[-5:] == months
 
 
+def test_look_back_follows_earlier_loads_and_not_the_rows_they_found(card):
+    before_any_order = card.varied(run_date=date(2020, 3, 20), market_pattern="^KB")
+    assert loads.refresh_order_lines(before_any_order).read().isEmpty()
+
+    def next_start(pattern):
+        later = card.varied(run_date=date(2020, 3, 21), market_pattern=pattern)
+        return loads.plan_look_back(later, "order_lines", 30)[0].start
+
+    assert next_start("^KB") == date(2020, 2, 1)
+    assert next_start("^ZP") is None
+
+
 def test_a_window_of_a_monthly_fact_is_widened_to_whole_months(card, expected):
     loads.load_fact(card, "rebate_month_fact", DateRange(None, date(2025, 6, 3)))
     rest = DateRange(date(2025, 6, 20), card.settings.run_date)

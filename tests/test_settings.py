@@ -2,8 +2,10 @@
 
 from datetime import date
 
+import pyarrow.compute as pc
 import pytest
 
+from shelfscore import Scorecard, Settings
 from shelfscore.columns import KEY
 from tests.support import assert_same_rows, mapping
 
@@ -45,3 +47,10 @@ def test_periods_and_last_year_follow_the_run_date(card, expected):
     )
     this_year = {k.entity_key: v for k, v in found.items() if k[2:4] == ("YTD-2025", "division")}
     assert this_year == {name: (sales, before.get(name, 0)) for name, sales in now.items()}
+
+
+def test_a_market_has_the_same_products_when_it_is_run_alone(spark, data_dir, expected):
+    other = Scorecard(spark, data_dir, Settings(market_pattern="KB_XA"))
+    alone = other.varied(market_pattern="ZP_XC").products.product_master()
+    is_selected = pc.field("global_entity_id") == "ZP_XC"
+    assert_same_rows(alone, expected["product_master"].filter(is_selected))

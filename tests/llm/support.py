@@ -57,3 +57,18 @@ def documents(spark, rows, partitions: int = 3):
 def unordered(rows) -> list:
     """`rows` as tuples in an order that depends only on their values."""
     return sorted(map(tuple, rows), key=repr)
+
+
+def smallest_connected(nodes, links) -> dict:
+    """For each node the smallest one that `links` connect it with, by plain relaxation."""
+    smallest = {node: node for node in nodes}
+    while apart := [(a, b) for a, b in links if smallest[a] != smallest[b]]:
+        for a, b in apart:
+            smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    return smallest
+
+
+def runs_python(rows) -> bool:
+    """Whether the physical plan of `rows` has an operator that calls Python."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return any(name in plan for name in ("Python", "Pandas", "InArrow"))

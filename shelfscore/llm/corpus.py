@@ -1,8 +1,14 @@
 """The tables of a corpus: one Parquet file or folder each, named `<table>.parquet`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """All rows of `documents`, `labels`, `pages` or `embeddings`."""
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{table}.parquet")
+
+
+def held_out(folds: int) -> Column:
+    """Whether `doc_id` falls in the one of `folds` folds that is kept from training; null does not."""
+    return F.expr(f"crc32(string(doc_id)) % {folds} <=> 0")

@@ -6,11 +6,21 @@ Bulky outputs such as token ids are reported by their digests, so that two runs
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfscore.llm import packing, piece_codec
-from shelfscore.llm.corpus import read_table
+from shelfscore.llm import (
+    embedding_dedup,
+    html_extraction,
+    lm_scoring,
+    packing,
+    piece_codec,
+    secrets,
+    simhash,
+    toxicity,
+)
+from shelfscore.llm.corpus import held_out, read_table
 from shelfscore.llm.token_store import TokenStore
-from shelfscore.llm.vocabularies import tokenizer_file
+from shelfscore.llm.vocabularies import PieceVocabulary, tokenizer_file
 from shelfscore.sources.scratch import scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -18,6 +28,75 @@ STORE_TOKENIZER = "word_bpe_49k.json"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 SEQUENCE_TOKENS = 1024
+MIN_COSINE = 0.98
+LANGUAGE_MODEL_FOLDS = 10
+TOXICITY_FOLDS = 5
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page, and its length in code points."""
+    extracted = html_extraction.extract(read_table(spark, sf_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per vector, its links to near copies with the same label, its group, and whether it stays."""
+    return embedding_dedup.near_duplicates(read_table(spark, sf_dir, "embeddings"), MIN_COSINE)
+
+
+def simhash_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its SimHash in hexadecimal and the first document of its group."""
+    return simhash.near_duplicates(read_table(spark, sf_dir, "documents")).selectExpr(
+        "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id"
+    )
+
+
+def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, the counts and a digest of the base rules' secrets, and the spans of all."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    kinds = tuple(rule.kind for rule in secrets.BASE_RULES)
+    return secrets.scan(read_table(spark, sf_dir, "documents").select("doc_id", "text")).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(secrets, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in kinds),
+        f"sha2({listed(f'filter(secrets, s -> s.kind IN {kinds})')}, 256) AS base_sha256",
+        f"{listed('secrets')} AS spans",
+    )
+
+
+def likelihood_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log probabilities, under models learned from all but a held-out tenth."""
+    docs = read_table(spark, sf_dir, "documents")
+    vocabulary = PieceVocabulary.read(tokenizer_file(PIECE_MODEL))
+    model = lm_scoring.fit(docs.where(~held_out(LANGUAGE_MODEL_FOLDS)), vocabulary)
+    return lm_scoring.score(docs, model).select(
+        "doc_id",
+        held_out(LANGUAGE_MODEL_FOLDS).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the labels of a held-out fifth."""
+    docs = read_table(spark, sf_dir, "documents")
+    return toxicity.score(docs, toxicity_model(docs, sf_dir)).select(
+        "doc_id",
+        held_out(TOXICITY_FOLDS).alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def toxicity_model(docs: DataFrame, sf_dir: str) -> toxicity.ToxicityModel:
+    """The model for `docs`, given the corpus's labels that are not held out."""
+    labels = read_table(docs.sparkSession, sf_dir, "labels")
+    return toxicity.fit(docs, labels.where(~held_out(TOXICITY_FOLDS)))
 
 
 def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:

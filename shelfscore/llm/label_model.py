@@ -1,9 +1,9 @@
 """A generative model of voters, which turns their votes into the probability of a label.
 
 The hidden label causes each vote, and each voter may also depend on one other, so voters that say
-the same for the same reason are not counted twice. The dependencies are the tree with the most
-conditional mutual information (Friedman, Geiger and Goldszmidt, 1997). Expectation maximisation
-needs only the number of documents with each combination of votes.
+the same for the same reason are not counted twice. The dependencies are a forest of the
+strongest correlations, as in tree-augmented naive Bayes (Friedman, Geiger and Goldszmidt, 1997).
+Expectation maximisation needs only the number of documents with each combination of votes.
 """
 
 from __future__ import annotations
@@ -12,7 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-MAX_STEPS = 50
+MAX_STEPS = 100
+
+# Modelling every weak dependency would let the voters explain each other, in place of the label.
+MIN_CORRELATION = 0.3
 
 # Documents imagined for each label, which vote as the corpus does as a whole.
 _SMOOTHING = 1.0
@@ -20,28 +23,38 @@ _SMOOTHING = 1.0
 
 @dataclass(frozen=True)
 class LabelModel:
-    """Attributes:
-    prior: The probabilities of the labels 0 and 1.
-    joint: By label, two voters and whether each votes, the probability of that given the label.
-    parents: The voter on which each depends; the first depends on none.
-    polarities: For each voter, 1 if it votes for label 1 and -1 if for label 0.
+    """How the voters behave under each label.
+
+    Attributes:
+        prior: The probabilities of the labels 0 and 1.
+        joint: By label, two voters and whether each votes, the probability of that given the label.
+        polarities: For each voter, 1 if it votes for label 1 and -1 if for label 0.
     """
 
     prior: np.ndarray
     joint: np.ndarray
-    parents: np.ndarray
     polarities: np.ndarray
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of `votes`."""
-        votes, voters = votes.astype(np.intp), np.arange(len(self.parents))
-        with_parent = self.joint[:, voters, self.parents]
-        given_parent = with_parent / with_parent.sum(axis=2, keepdims=True)
-        given_parent[:, 0] = with_parent[:, 0]
-        chances = given_parent[:, voters, votes, votes[:, self.parents]]
+        votes, rates = votes.astype(np.intp), self._rates()[:, None, :]
+        chances = np.where(votes, rates, 1 - rates)
         logs = np.log(self.prior)[:, None] + np.log(chances).sum(axis=2)
+        for one, other in self.dependencies():
+            together = self.joint[:, one, other, votes[:, one], votes[:, other]]
+            logs += np.log(together / (chances[..., one] * chances[..., other]))
         return np.exp(logs[1] - np.logaddexp(*logs))
 
+    def dependencies(self) -> list[tuple[int, int]]:
+        """The pairs of voters that are modelled together: a maximum spanning forest."""
+        strengths, pairs = np.abs(self.correlations()), []
+        inside = np.arange(len(strengths)) == 0
+        while not inside.all():
+            crossing = np.where(inside[:, None] & ~inside, strengths, -1)
+            pairs.append(divmod(int(crossing.argmax()), len(strengths)))
+            inside[pairs[-1][1]] = True
+        return [pair for pair in pairs if strengths[pair] >= MIN_CORRELATION]
+
     def accuracies(self) -> np.ndarray:
         """For each voter, the probability that it is right when it votes."""
         voting = self.prior[:, None] * self._rates()
@@ -87,17 +100,4 @@ def _estimate(votes: np.ndarray, masses: np.ndarray, polarities: np.ndarray) ->
     imagined[voters, voters] = overall[:, :, None] * np.eye(2)
     totals = masses.sum(axis=1) + _SMOOTHING
     joint = (seen.transpose(0, 1, 3, 2, 4) + _SMOOTHING * imagined) / totals.reshape(2, 1, 1, 1, 1)
-    prior = totals / totals.sum()
-    independent = joint.sum(axis=4, keepdims=True) * joint.sum(axis=3, keepdims=True)
-    information = (joint * np.log(np.where(joint > 0, joint / independent, 1))).sum(axis=(3, 4))
-    return LabelModel(prior, joint, _heaviest_tree(np.tensordot(prior, information, 1)), polarities)
-
-
-def _heaviest_tree(weights: np.ndarray) -> np.ndarray:
-    """Each node's parent in a maximum spanning tree whose root is node 0."""
-    parents, inside = np.zeros(len(weights), np.intp), np.arange(len(weights)) == 0
-    while not inside.all():
-        crossing = np.where(inside[:, None] & ~inside, weights, -np.inf)
-        parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[child], inside[child] = parent, True
-    return parents
+    return LabelModel(totals / totals.sum(), joint, polarities)

@@ -22,6 +22,9 @@ STEM_LENGTHS = (4, 5, 6, 7)
 # A training example is described by at most this many of its terms, the most telling ones.
 MAX_EXAMPLE_TERMS = 64
 
+# A lexicon grows until each example has this many of its words, given terms with this support.
+_COVERS = ((1, 2), (8, 5))
+
 _ASCII_TO_WORDS = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
 _WIDE_PUNCTUATION = "¡«»¿–—‘’‚“”„…"
 
@@ -94,7 +97,7 @@ def telling_terms(examples: DataFrame, limit: int, min_precision: float) -> dict
     best = (
         totals.where(f"mass >= 1.5 AND mass >= {min_precision} * texts")
         .withColumn("precision", F.expr("mass / (texts + 1)"))
-        .orderBy(F.expr("mass * precision").desc(), F.length("term"), "term")
+        .orderBy(F.expr("mass * precision").desc(), F.length("term").desc(), "term")
         .limit(limit)
     )
     return dict(best.select("term", "precision").collect())
@@ -115,10 +118,10 @@ def collected_counts(examples: pa.Table) -> Counts:
 
 
 def learn_lexicon(examples: DataFrame, max_terms: int, candidates: int = 20_000) -> list[str]:
-    """A few terms that between them explain the examples whose `target` is 1.
+    """Terms that between them explain the examples whose `target` is 1.
 
-    Each is chosen for the examples that no earlier one explains. That keeps out the harmless rare
-    words of a document that has many copies.
+    Each is chosen for the examples that the earlier ones do not explain well yet. That keeps out
+    the harmless rare words of a document that has many copies.
     """
     precisions = telling_terms(examples, candidates, min_precision=0.7)
     names, weights = list(precisions), np.array(list(precisions.values())) ** 4
@@ -127,16 +130,22 @@ def learn_lexicon(examples: DataFrame, max_terms: int, candidates: int = 20_000)
         lambda part: example_counts(Terms(part["text"]).counts(names), len(part)),
         "terms array<long>, counts array<long>",
     )
-    left, chosen = collected_counts(found.toArrow()), []
-    least_texts = max(2, len(np.unique(left.text)) // 500)
-    while len(left.term) and len(chosen) < max_terms:
-        gains = np.bincount(left.term, np.minimum(left.count, 3), len(names)) * weights
-        gains[np.bincount(left.term, minlength=len(names)) < least_texts] = 0
-        if not gains.any():
-            break
-        chosen.append(names[gains.argmax()])
-        unexplained = ~np.isin(left.text, left.text[left.term == gains.argmax()])
-        left = Counts(*(column[unexplained] for column in left))
+    counts, chosen = collected_counts(found.distinct().toArrow()), []
+    hits, is_open = np.zeros(counts.text.max(initial=0) + 1), np.ones(len(names), bool)
+    roots = np.array([name.rstrip("*") for name in names])
+    for wanted_hits, support in _COVERS:
+        left = counts
+        while len(chosen) < max_terms:
+            unexplained = (hits[left.text] < wanted_hits) & is_open[left.term]
+            left = Counts(*(column[unexplained] for column in left))
+            gains = np.bincount(left.term, np.minimum(left.count, 3), len(names)) * weights
+            gains[np.bincount(left.term, minlength=len(names)) < max(support, len(hits) // 500)] = 0
+            if not gains.any():
+                break
+            best = gains.argmax()
+            chosen.append(names[best])
+            hits[counts.text[counts.term == best]] += counts.count[counts.term == best]
+            is_open &= ~np.char.startswith(roots, roots[best]) & ~np.char.startswith(roots[best], roots)
     return chosen
 
 

@@ -39,6 +39,9 @@ from shelfscore.sources.scratch import stage
 
 THRESHOLD = 0.5
 
+# The dense features start with a constant and the length, which owe nothing to the voters.
+_BEFORE_VOTES = 2
+
 
 @dataclass(frozen=True)
 class Features:
@@ -49,7 +52,7 @@ class Features:
 
     @property
     def width(self) -> int:
-        return 3 + len(self.voters.polarities)
+        return _BEFORE_VOTES + 1 + len(self.voters.polarities)
 
     def of(self, contents: pa.Array) -> tuple[np.ndarray, Counts]:
         terms = Terms(contents)
@@ -126,10 +129,19 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _examples(docs: DataFrame, targets: DataFrame, limit: int) -> DataFrame:
-    """The texts of at most `limit` of the ids in `targets`, drawn by hash, with their `target`."""
-    drawn = targets.orderBy(F.xxhash64("doc_id"), "target").limit(limit)
-    chosen = stage(aggregate(drawn, ["doc_id"], "avg(target) AS target"), "examples")
-    return docs.join(F.broadcast(chosen), "doc_id")
+    """The texts of at most `limit` of the ids in `targets`, drawn by hash, with their `target`.
+
+    Near copies mostly share their smallest shingle hash, and then count as one example.
+    """
+    drawn = stage(targets.orderBy(F.xxhash64("doc_id"), "target").limit(limit), "drawn")
+    words = docs.join(F.broadcast(drawn), "doc_id").withColumn("words", F.split("text", " "))
+    family = "array_min(transform(words, (w, n) -> xxhash64(w, get(words, n + 1), get(words, n + 2))))"
+    firsts = aggregate(
+        words.selectExpr("doc_id", "target", f"{family} AS family"),
+        ["family", f"target >= {THRESHOLD}"],
+        "min(struct(doc_id, target)) AS first",
+    )
+    return docs.join(F.broadcast(stage(firsts.select("first.*").distinct(), "examples")), "doc_id")
 
 
 def _votes(docs: DataFrame, voters: Voters) -> DataFrame:
@@ -151,7 +163,11 @@ def _train(examples: DataFrame, features: Features, limit: int) -> LinearClassif
     schema = "doc_id long, target double, dense array<double>, terms array<long>, counts array<long>"
     rows = map_slices(examples, describe, schema).distinct().orderBy("doc_id").limit(limit).toArrow()
     dense = pc.list_flatten(rows["dense"]).to_numpy().reshape(-1, features.width)
+    counts, targets = collected_counts(rows), rows["target"].to_numpy()
+    # Each example comes a second time without its votes, or the terms would have nothing to learn.
+    unvoted = np.where(np.arange(features.width) < _BEFORE_VOTES, dense, 0)
+    twice = Counts(*map(np.concatenate, zip(counts, counts._replace(text=counts.text + len(rows)))))
     # The empty text is a clean example in any corpus, also in one without documents.
-    dense = np.vstack([dense, features.of(pa.array([""]))[0]])
-    targets = np.append(rows["target"].to_numpy(), 0)
-    return fit_classifier(dense, collected_counts(rows), len(features.vocabulary), targets)
+    dense = np.vstack([dense, unvoted, features.of(pa.array([""]))[0]])
+    targets = np.concatenate([targets, targets, [0]])
+    return fit_classifier(dense, twice, len(features.vocabulary), targets)

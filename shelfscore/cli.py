@@ -10,7 +10,8 @@ from datetime import date
 from pathlib import Path
 
 from shelfscore.functions.dates import MONTHLY, QUARTERLY, YTD
-from shelfscore.plans import loads, runs
+from shelfscore.plans import countries, loads, runs
+from shelfscore.plans.audit import audit_published
 from shelfscore.plans.facts import FACT_TABLES
 from shelfscore.plans.scorecard import Scorecard
 from shelfscore.queries import all_queries
@@ -40,6 +41,8 @@ def settings_of(options: argparse.Namespace) -> Settings:
     given = {
         "run_date": options.run_date,
         "market_pattern": options.markets,
+        "country_pattern": getattr(options, "countries", None),
+        "only_arrived_orders": getattr(options, "only_arrived_orders", None),
         "output_dir": options.output,
         "attempt": options.attempt,
     }
@@ -64,8 +67,22 @@ def build_parser() -> argparse.ArgumentParser:
 
     daily = command("daily", _daily)
     daily.add_argument("--look-back-days", type=int, help="reload only this much of stored facts")
+    daily.add_argument(
+        "--only-arrived-orders",
+        action="store_const",
+        const=True,
+        help="leave out orders that arrived after the run date",
+    )
 
     command("classic", _classic)
+    command("check", _check)
+
+    export = command("export", _export)
+    export.add_argument("tables", nargs="+", metavar="table")
+    export.add_argument("--to", required=True, help="folder for the copies, which must be new")
+
+    by_country = command("countries", _countries)
+    by_country.add_argument("--countries", help="regular expression that selects country codes")
 
     refresh = command("refresh", _refresh)
     refresh.add_argument("--look-back-days", type=int, default=loads.LOOK_BACK_DAYS)
@@ -86,7 +103,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, default=streams.CATCH_UP.files_per_batch)
     stream.add_argument("--interval", help="keep watching for files, such as every '5 minutes'")
 
-    for partial_load in (refresh, backfill, append, stream):
+    for partial_load in (refresh, backfill, append, stream, by_country):
         partial_load.add_argument(
             "--stored-master", action="store_true", help="use the published product master"
         )
@@ -108,6 +125,29 @@ def _classic(card: Scorecard, options: argparse.Namespace) -> None:
     runs.run_classic(card)
 
 
+def _check(card: Scorecard, options: argparse.Namespace) -> None:
+    """Check the published tables, and exit with an error if any check fails."""
+    settings = card.settings
+    report = audit_published(card.spark, settings.output_dir, settings.run_date, card.raw.markets())
+    failures = sorted(card.raw.selected(report).where("NOT passed").collect())
+    for table, market, check, checked, failed, _ in failures:
+        print(f"{table}, {market}: {check} fails for {failed} of {checked}")
+    if failures:
+        raise SystemExit(f"{len(failures)} checks failed")
+
+
+def _export(card: Scorecard, options: argparse.Namespace) -> None:
+    """Copy published tables to plain Parquet, for dashboards and other tools."""
+    for name in options.tables:
+        card.table(name).export(f"{options.to.rstrip('/')}/{name}.parquet")
+
+
+def _countries(card: Scorecard, options: argparse.Namespace) -> None:
+    """Load products, order lines, purchases and rebates for the selected countries."""
+    _prepare(card, options)
+    countries.coverage(countries.load_countries(card)).show(1000, truncate=False)
+
+
 def _refresh(card: Scorecard, options: argparse.Namespace) -> None:
     """Reload the recent months of the order lines, picking up late orders."""
     _prepare(card, options)
@@ -144,4 +184,4 @@ def _query(card: Scorecard, options: argparse.Namespace) -> None:
 def _prepare(card: Scorecard, options: argparse.Namespace) -> None:
     card.raw.check()
     if options.stored_master:
-        card.products.master = card.table("product_master").read()
+        card.use_stored_master()

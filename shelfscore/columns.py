@@ -5,6 +5,7 @@ MONEY = "decimal(20,2)"
 CURRENCIES = ("eur", "lc")
 
 MARKET = "global_entity_id"
+COUNTRY = "country_code"
 SUPPLIER = (MARKET, "supplier_id")
 PRODUCT = (MARKET, "sku")
 PLACEMENT = (MARKET, "sku", "warehouse_id")

@@ -57,6 +57,14 @@ class DateRange:
         """This range widened to the start of its first month and the end of its last."""
         return DateRange(self.start and month_start(self.start), month_end(self.end))
 
+    def covers(self, other: DateRange) -> bool:
+        """Whether every day of `other` is in this range."""
+        return (self.start or date.min) <= (other.start or date.min) and other.end <= self.end
+
+    def overlaps(self, other: DateRange) -> bool:
+        """Whether the two ranges share a day."""
+        return (self.start or date.min) <= other.end and (other.start or date.min) <= self.end
+
     def touches_month_of(self, day: date) -> bool:
         """Whether the range has a day in the same month as `day`."""
         return (self.start or date.min) <= month_end(day) and month_start(day) <= self.end
@@ -73,7 +81,7 @@ class DateRange:
         return pieces
 
     def holds(self, column: str) -> str:
-        """SQL predicate on a date or zone-less timestamp, in a form that a scan can push down."""
+        """SQL predicate on a date or zone-less timestamp. Only on a date does it prune a scan."""
         upper = f"{column} < DATE'{self.end + timedelta(days=1)}'"
         return upper if self.start is None else f"({column} >= DATE'{self.start}' AND {upper})"
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from shelfscore.columns import MARKET
 from shelfscore.functions.dates import MONTHLY
-from shelfscore.functions.numbers import ratio
+from shelfscore.functions.numbers import money, money_sum, ratio
 from shelfscore.operators.quantiles import percentiles, ranked_values
 from shelfscore.operators.relational import aggregate, lookup
 from shelfscore.operators.segmentation import LEVERS, REACH_LED
@@ -17,6 +17,7 @@ DRIFT_TOLERANCE = 5
 
 # Points for basket value, frequency and penetration in each productivity score that is compared.
 WEIGHT_SCHEMES = ((30, 30, 40), (40, 30, 30), (50, 30, 20), (0, 100, 0), (100, 0, 0))
+FORMER_WEIGHTS = (40, 30, 30)
 
 # A margin this many times the market's median is taken for a data error.
 OUTLIER_MARGIN_RATIO = 100
@@ -166,3 +167,28 @@ def _pearson(score: str, outcome: str) -> str:
     varies = f"min({score}) {paired} < max({score}) {paired} AND min({outcome}) < max({outcome})"
     spread = f"stddev_pop({score}) {paired} * stddev_pop({outcome})"
     return f"if({varies}, {ratio(f'covar_pop({score}, {outcome})', spread)}, NULL)"
+
+
+def segment_migration(principals: DataFrame, former: tuple[int, ...] = FORMER_WEIGHTS) -> DataFrame:
+    """Suppliers and profit by their segment under the `former` weights and under today's."""
+    points = {
+        "abv_score": REACH_LED.abv_points,
+        "frequency_score": REACH_LED.frequency_points,
+        "penetration_score": REACH_LED.penetration_points,
+    }
+    reweighted = " + ".join(f"{w} * {score} / {p}" for w, (score, p) in zip(former, points.items()))
+    earlier = REACH_LED.segment_of(f"round({reweighted}, 6)")
+    moves = aggregate(
+        principals,
+        [MARKET, "time_period", f"{earlier} AS from_segment", "segment AS to_segment"],
+        "count(*) AS supplier_count",
+        f"{money_sum('net_profit_lc')} AS net_profit_lc",
+    )
+    month = f"OVER (PARTITION BY {MARKET}, time_period)"
+    joins = "int(to_segment = 'Key Accounts') - int(from_segment = 'Key Accounts')"
+    return moves.selectExpr(
+        "* EXCEPT (net_profit_lc)",
+        f"100 * supplier_count / sum(supplier_count) {month} AS share_pct",
+        "net_profit_lc",
+        f"{money(f'sum(({joins}) * net_profit_lc) {month}')} AS key_account_gain_lc",
+    )

@@ -14,6 +14,11 @@ from shelfscore.operators.measures import Distinct, Measures, MetricTable, amoun
 from shelfscore.operators.relational import aggregate, first_per, lookup
 
 IS_MATURE = "sku_age >= 90"
+LIFE_CYCLE = {
+    "sku_mature": IS_MATURE,
+    "sku_probation": "sku_age BETWEEN 31 AND 89",
+    "sku_new": "sku_age <= 30",
+}
 
 _IS_EFFICIENT = "sku_efficiency = 'efficient_sku'"
 
@@ -39,9 +44,7 @@ def efficiency_metrics(fact: DataFrame, whole_years: bool = True) -> MetricTable
     """SKU-months by life-cycle stage, and sales weighted by how efficient the range is."""
     stages = {
         "sku_listed": "true",
-        "sku_mature": IS_MATURE,
-        "sku_probation": "sku_age BETWEEN 31 AND 89",
-        "sku_new": "sku_age <= 30",
+        **LIFE_CYCLE,
         "efficient_movers": f"{IS_MATURE} AND {_IS_EFFICIENT}",
     }
     availability = ("availability_num", "availability_den")

@@ -5,6 +5,9 @@ It is the first generation of the scorecard, kept because its scores are compara
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from shelfscore.columns import (
@@ -17,9 +20,9 @@ from shelfscore.columns import (
     PLACEMENT,
 )
 from shelfscore.functions.dates import MONTHLY, DateRange, month_of
-from shelfscore.functions.numbers import growth, interpolate, ratio
+from shelfscore.functions.numbers import growth, interpolate, money, ratio
 from shelfscore.functions.text import filled, is_one_of
-from shelfscore.operators.assortment import IS_MATURE
+from shelfscore.operators.assortment import IS_MATURE, LIFE_CYCLE
 from shelfscore.operators.facts import PLANNER
 from shelfscore.operators.measures import (
     Distinct,
@@ -53,6 +56,7 @@ SALES_AMOUNTS = ("net_sales_eur", "net_sales_lc", "cogs_lc", "promo_sales_lc", "
 SCORING_INPUTS = (*SALES_AMOUNTS, "rebate_lc", "fill_rate", "otd", "efficiency")
 SEGMENTATION_INPUTS = (*SALES_AMOUNTS, "rebate_lc", "basket_lc", "order_count", "customer_count")
 
+_EURO_AMOUNTS = ("cogs_eur", "funding_eur", "promo_sales_eur")
 _REACH = ("order_count", "customer_count", "skus_sold", "warehouses_sold")
 
 
@@ -108,6 +112,59 @@ def commercial_summary(commercial: DataFrame, market_totals: DataFrame) -> DataF
     )
 
 
+def economic_metrics(lines: DataFrame, rebate_fact: DataFrame) -> MetricTable:
+    """The commercial metrics with quantities, discounts, euro amounts and rebates proper."""
+    table = commercial_metrics(lines, rebate_fact)
+    (orders, *reach), (rebates,) = table.measures.distinct, table.extras
+    totals = ("quantity_sold", "discount_eur", "discount_lc")
+    sales = replace(
+        table.measures,
+        sums=unchanged(*totals),
+        money=unchanged(*SALES_AMOUNTS, *_EURO_AMOUNTS),
+        distinct=[replace(orders, money=unchanged("basket_lc", "basket_eur")), *reach],
+    )
+    earned = {"rebate_lc": "rebate", "rebate_wo_allowance_lc": "rebate_wo_allowance"}
+    columns = {
+        **unchanged(*_REACH),
+        **{total: f"coalesce({total}, 0)" for total in totals},
+        **zero_filled(*sales.money, "basket_lc", "basket_eur", *earned),
+    }
+    bookings = replace(rebates, distinct=[replace(rebates.distinct[0], money=earned)])
+    return MetricTable("supplier_economics", sales, columns, [bookings])
+
+
+def supplier_economics(summary: DataFrame, settings: Settings) -> DataFrame:
+    """Velocity, penetration, margins and euro scores from owners' totals of `economic_metrics`."""
+
+    def share(numerator: str, divisor: str) -> str:
+        return f"coalesce({ratio(numerator, divisor)}, 0)"
+
+    front = {c: f"net_sales_{c} + funding_{c} - cogs_{c}" for c in CURRENCIES}
+    profit = f"{front['lc']} + rebate_wo_allowance_lc"
+    figures = {
+        **unchanged("quantity_sold", *_EURO_AMOUNTS, "discount_eur", "discount_lc", "basket_eur"),
+        **unchanged("rebate_wo_allowance_lc"),
+        "velocity": ratio("quantity_sold", "greatest(skus_sold * warehouses_sold, 1)"),
+        "basket_penetration": share("100 * order_count", "market_orders"),
+        "abv_eur": share("basket_eur", "order_count"),
+        **{f"sales_per_order_{c}": share(f"net_sales_{c}", "order_count") for c in CURRENCIES},
+        **{f"front_margin_{c}": share(front[c], f"net_sales_{c}") for c in CURRENCIES},
+        "net_profit_wo_allowance_lc": money(profit),
+        "back_margin_lc": share("rebate_lc", "net_sales_lc"),
+        "back_margin_wo_allowance_lc": share("rebate_wo_allowance_lc", "net_sales_lc"),
+        "total_margin_wo_allowance_lc": share(profit, "net_sales_lc"),
+    }
+    in_euros = summary.selectExpr(
+        *KEY,
+        "market_customers",
+        *("basket_eur AS basket_lc" if c == "basket_lc" else c for c in SEGMENTATION_INPUTS),
+        *(f"{value} AS {name}" for name, value in figures.items()),
+    )
+    return basket_led_segmentation(in_euros, settings, list(figures)).selectExpr(
+        *KEY, *figures, "abv_score AS abv_score_eur", "productivity_score AS productivity_score_eur"
+    )
+
+
 def weighted_availability(
     stock: DataFrame, products: ProductLookup, window: DateRange
 ) -> MetricTable:
@@ -156,6 +213,31 @@ def mover_classes(efficiency_fact: DataFrame) -> MetricTable:
     return MetricTable("mover_classes", measures, columns)
 
 
+def assortment_weights(efficiency_fact: DataFrame) -> MetricTable:
+    """Listed SKUs by age, new ones that sell badly, and efficiency and newness times sales.
+
+    The weighted ratios can be added over any keys and divided by the sum of `gpv_eur`.
+    """
+    movers = mover_classes(efficiency_fact)
+    counts = {
+        **LIFE_CYCLE,
+        "new_zero_movers": "sku_age < 30 AND coalesce(avg_qty_sold, 0) = 0",
+        "new_slow_movers": "sku_age < 30 AND avg_qty_sold < 1",
+    }
+    measures = replace(
+        movers.measures,
+        sums=unchanged("sold_items"),
+        money=unchanged("gpv_eur"),
+        distinct=[Distinct("sku", {**movers.measures.distinct[0].counts, **counts})],
+    )
+    columns = {
+        **unchanged(*counts, "sold_items"),
+        **amounts("gpv_eur"),
+        **{f"weight_{c}": f"{movers.columns[c]} * (gpv_eur / 100)" for c in ("efficiency", "newness")},
+    }
+    return MetricTable("assortment_weights", measures, columns).only(*columns)
+
+
 def purchase_operations(purchase_fact: DataFrame) -> MetricTable:
     """Punctual and cancelled purchase orders and their quantities, whatever their status."""
     orders = {
@@ -281,12 +363,14 @@ def whole_points(value: str, low: float, high: float, points: int) -> str:
                          WHEN {value} > {low}D THEN {between} ELSE 0 END AS int)"""
 
 
-def basket_led_segmentation(summary: DataFrame, settings: Settings) -> DataFrame:
+def basket_led_segmentation(
+    summary: DataFrame, settings: Settings, keep: Sequence[str] = ()
+) -> DataFrame:
     """The segment of every owner with sales, weighting basket value most."""
     owners = summary.where(f"supplier_level = '{TOTAL}'").withColumnsRenamed(
         {"rebate_lc": "rebate", "order_count": "total_orders", "customer_count": "total_customers"}
     )
-    return segment(owners, BASKET_LED, settings)
+    return segment(owners, BASKET_LED, settings, keep)
 
 
 def score_overview(scores: DataFrame, segmentation: DataFrame, metrics: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ Every function takes the `window` of days to load, so a table can be rebuilt who
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from shelfscore.columns import CURRENCIES, DESCRIPTORS, DIMENSIONS, MARKET, PRODUCT, SUPPLIER
@@ -30,10 +32,8 @@ PURCHASE_AMOUNTS = (
 )
 
 
-def financial_month_fact(
-    lines: DataFrame, products: ProductLookup, settings: Settings
-) -> DataFrame:
-    """Valued order lines, with each order's basket value on one line per supplier.
+def financial_month_fact(lines: DataFrame, settings: Settings) -> DataFrame:
+    """Order lines that have their dimensions, with each order's basket value on one line per supplier.
 
     Summing a basket column for a supplier then counts each of its orders once. Amounts that
     `lines` does not have are left out.
@@ -43,8 +43,7 @@ def financial_month_fact(
     # The window is one order at most, which is a single row of the source.
     place = "row_number() OVER (PARTITION BY order_id, supplier_id ORDER BY sku, line_no)"
     return (
-        products.at_warehouse(lines)
-        .selectExpr("*", f"{place} AS place")
+        lines.selectExpr("*", f"{place} AS place")
         .selectExpr(
             *LINE,
             *period_columns("order_date", settings.run_date),
@@ -63,9 +62,13 @@ def financial_month_fact(
 
 
 def rebate_month_fact(
-    rebate_lines: DataFrame, products: ProductLookup, window: DateRange, settings: Settings
+    rebate_lines: DataFrame,
+    products: ProductLookup,
+    window: DateRange,
+    settings: Settings,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Rebates, deliveries and returns per SKU, booked supplier and month.
+    """Rebates, deliveries and returns per SKU, booked supplier, month and columns `keep`.
 
     The full amounts repeat for every supplier that the product master maps the SKU to.
     """
@@ -77,6 +80,7 @@ def rebate_month_fact(
             *filled("sku"),
             f"{or_unknown('supplier_id')} AS booked_supplier_id",
             f"{month_of('rebate_month')} AS month",
+            *keep,
         ],
         *(f"{money_sum(amount)} AS {amount}" for amount in (*PURCHASE_AMOUNTS, "rebate")),
         f"{money_sum(without_allowance)} AS rebate_wo_allowance",
@@ -91,6 +95,7 @@ def rebate_month_fact(
         *PURCHASE_AMOUNTS,
         "rebate",
         "rebate_wo_allowance",
+        *keep,
     )
 
 
@@ -208,9 +213,16 @@ def delivery_cost_month_fact(
 
 
 def purchase_order_month_fact(
-    purchase_orders: DataFrame, products: ProductLookup, window: DateRange, settings: Settings
+    purchase_orders: DataFrame,
+    products: ProductLookup,
+    window: DateRange,
+    settings: Settings,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Demanded and received quantity per purchase order and SKU, flagged for compliance."""
+    """Demanded and received quantity per purchase order and SKU, flagged for compliance.
+
+    `keep` names further columns of the purchase order to pass on.
+    """
     outcome = ("created_by", "order_status", "cancel_reason", "order_received_on_time")
     deliveries = (
         purchase_orders.where(window.through(settings.run_date).holds("create_date"))
@@ -226,6 +238,7 @@ def purchase_order_month_fact(
             "create_date",
             *filled("sku", "supplier_id"),
             *outcome,
+            *keep,
         ],
         "coalesce(sum(if(delivery_no > 0, 0, demanded_qty)), 0) AS demanded_qty",
         "coalesce(sum(delivered_qty), 0) AS received_qty",
@@ -243,6 +256,7 @@ def purchase_order_month_fact(
         f"NOT {is_strict} OR created_by <=> '{PLANNER}' AS is_compliant",
         "demanded_qty",
         "received_qty",
+        *keep,
     )
 
 

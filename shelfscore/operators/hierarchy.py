@@ -12,6 +12,9 @@ from shelfscore.sources.scratch import stage
 # Each pass follows this many links of the previous pass, so the reach grows sixfold per pass.
 JUMPS_PER_PASS = 5
 
+# How many list entries one task writes to the hierarchy table.
+ENTRIES_PER_TASK = 5_000_000
+
 _ACCOUNT = (
     "account_id",
     MARKET,
@@ -82,8 +85,9 @@ def supplier_hierarchy(rooted: DataFrame) -> DataFrame:
         ["root_account_id"],
         "sort_array(collect_list(struct(account_id, supplier_id))) AS descendants",
     )
-    # Members are spread over all cores before they are given their copy of the list.
-    tasks = rooted.sparkSession.sparkContext.defaultParallelism
+    # Members are spread out by the size of the result, before each gets its copy of the list.
+    sizes = aggregate(rooted, ["root_account_id"], "count(*) * count(supplier_id) AS entries")
+    tasks = 1 + sizes.selectExpr("nvl(sum(entries), 0)").first()[0] // ENTRIES_PER_TASK
     members = lookup(rooted, parents, ["parent_account_id"]).repartition(tasks, "account_id")
     return lookup(members, families, ["root_account_id"]).selectExpr(
         *_ACCOUNT,

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from shelfscore.columns import CURRENCIES, DIMENSIONS, MARKET
+from shelfscore.columns import COUNTRY, CURRENCIES, DIMENSIONS, MARKET
 from shelfscore.functions.dates import DateRange, partition_month
 from shelfscore.functions.numbers import money, ratio, rounded_quotient
 from shelfscore.operators.products import ProductLookup
@@ -28,6 +28,8 @@ _SALE = ("warehouse_id", "analytical_customer_id", "sku", "quantity_sold")
 _AMOUNTS = tuple(f"{measure}_{currency}" for currency in CURRENCIES for measure in SALES_MEASURES)
 LINE_AMOUNTS = (*_AMOUNTS, *BASKET_VALUES)
 
+_LOOKED_UP = (*DIMENSIONS, "supplier_name", "mapping_type")
+_PRICES = ("unit_price_listed", "unit_price_paid", "unit_discount", "unit_cost", "total_amt_paid")
 _QUANTITIES = ("quantity_ordered", "quantity_delivered", "quantity_returned", "quantity_sold")
 _ITEM_FIELDS = {
     **{quantity: quantity for quantity in _QUANTITIES},
@@ -43,29 +45,38 @@ def completed_orders(orders: DataFrame, window: DateRange) -> DataFrame:
     ).selectExpr("*", "cast(order_created_date_lt AS date) AS order_date")
 
 
-def valued_lines(orders: DataFrame) -> DataFrame:
-    """One row per item of each distinct order, with all measures and the order's basket values.
+def _items(orders: DataFrame, header: Sequence[str], fields: Mapping[str, str]) -> DataFrame:
+    """One row per item of each distinct order: the line's key, `header`, `sku` and item `fields`.
 
     Items pass through the de-duplication as one array per field. Spark can then drop the fields
     that a job does not use from both the shuffle and the Parquet scan, which it cannot do for an
     array of structs.
     """
-    header = ["order_id", MARKET, "order_date", "warehouse_id", "analytical_customer_id"]
     distinct = orders.selectExpr(
+        "order_id",
+        MARKET,
+        "order_date",
         *header,
-        "NOT is_cancelled AND order_status = 'sent' AS was_sent",
-        *(f"{field} AS {name}" for name, field in BASKET_VALUES.items()),
         "order_items.sku AS skus",
-        *(f"order_items.{field} AS {name}" for name, field in _ITEM_FIELDS.items()),
+        *(f"order_items.{field} AS {name}" for name, field in fields.items()),
     ).dropDuplicates(["order_id"])
-    items = distinct.selectExpr("*", "posexplode_outer(skus) AS (position, sku)").selectExpr(
-        *header,
-        *BASKET_VALUES,
-        "was_sent",
-        "sku",
+    return distinct.selectExpr("*", "posexplode_outer(skus) AS (position, sku)").selectExpr(
+        f"* EXCEPT (skus, position, {', '.join(fields)})",
         "coalesce(position, 0) + 1 AS line_no",
-        *(f"get({name}, position) AS {name}" for name in _ITEM_FIELDS),
+        *(f"get({name}, position) AS {name}" for name in fields),
     )
+
+
+def valued_lines(orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The lines of `orders` with all measures, and the order's basket values and columns `keep`."""
+    header = [
+        "warehouse_id",
+        "analytical_customer_id",
+        "NOT is_cancelled AND order_status = 'sent' AS was_sent",
+        *(f"{field} AS {name}" for name, field in BASKET_VALUES.items()),
+        *keep,
+    ]
+    items = _items(orders, header, _ITEM_FIELDS)
     shared = items.selectExpr(
         "*",
         *(f"{money(f'unit_price_paid_{c} * quantity_sold')} AS sold_{c}" for c in CURRENCIES),
@@ -82,6 +93,7 @@ def valued_lines(orders: DataFrame) -> DataFrame:
             for name, value in _measures(currency).items()
         ),
         *BASKET_VALUES,
+        *keep,
     )
 
 
@@ -111,20 +123,43 @@ def order_line_values(lines: DataFrame) -> DataFrame:
     return widen_money(lines.drop(*BASKET_VALUES))
 
 
+def order_line_prices(orders: DataFrame) -> DataFrame:
+    """Each line's prices and VAT per unit, with where and how its order was placed and paid."""
+    place = ("warehouse_id", "platform_vendor_id", "order_status", "payment_method")
+    fields = {**_ITEM_FIELDS, "pickup_issue": "pickup_issue"}
+    amounts = []
+    for currency in CURRENCIES:
+        gross, net = f"total_amt_paid_{currency}", f"total_amt_paid_net_{currency}"
+        vat = rounded_quotient(f"unit_price_paid_{currency} * ({gross} - {net})", gross)
+        amounts += [*(f"{price}_{currency}" for price in _PRICES), f"{vat} AS vat_unit_{currency}"]
+    lines = _items(orders, [COUNTRY, "currency_code", *place], fields).selectExpr(
+        "order_id",
+        "line_no",
+        MARKET,
+        COUNTRY,
+        "currency_code",
+        "order_date",
+        *place,
+        "sku",
+        *_QUANTITIES,
+        "pickup_issue",
+        *amounts,
+    )
+    return widen_money(lines)
+
+
 def sales_lines(lines: DataFrame, amounts: Collection[str] = LINE_AMOUNTS) -> DataFrame:
     """Valued lines with their ids and quantity, and only the named amounts."""
     return lines.selectExpr(*LINE, *_SALE, *(name for name in LINE_AMOUNTS if name in amounts))
 
 
-def order_lines(lines: DataFrame, products: ProductLookup, run_date: date) -> DataFrame:
+def placed_lines(lines: DataFrame, products: ProductLookup, keep: Sequence[str] = ()) -> DataFrame:
     """Valued lines with their supplier, brand and categories. No line is added or lost."""
-    looked_up = (*DIMENSIONS, "supplier_name", "mapping_type")
-    return products.at_warehouse(lines, looked_up).selectExpr(
-        *LINE,
-        *_SALE,
-        "is_returned",
-        "is_partial",
-        *_AMOUNTS,
-        *looked_up,
-        partition_month("order_date", run_date),
+    return products.at_warehouse(lines, _LOOKED_UP).selectExpr(
+        *LINE, *_SALE, "is_returned", "is_partial", *LINE_AMOUNTS, *_LOOKED_UP, *keep
     )
+
+
+def order_lines(placed: DataFrame, run_date: date) -> DataFrame:
+    """Placed lines as they are published: in partitions, and without their order's values."""
+    return placed.drop(*BASKET_VALUES).selectExpr("*", partition_month("order_date", run_date))

@@ -48,18 +48,24 @@ class SegmentRules:
         frequency_points: Points for orders per customer.
         penetration_points: Points for the share of the market's customers.
         scores_small_owners: Whether owners below the sales threshold can earn points.
-        is_niche: Condition under which an unimportant owner is a niche rather than long tail.
+        niche_from: How an unimportant owner's productivity must compare to be a niche.
     """
 
     abv_points: int
     frequency_points: int
     penetration_points: int
     scores_small_owners: bool
-    is_niche: str
+    niche_from: str
 
+    def segment_of(self, productivity: str) -> str:
+        """Expression for the segment, from `importance_score` and the score `productivity`."""
+        return f"""CASE WHEN importance_score > 15 AND {productivity} >= 40 THEN 'Key Accounts'
+                        WHEN importance_score > 15 THEN 'Standard'
+                        WHEN {productivity} {self.niche_from} THEN 'Niche' ELSE 'Long Tail' END"""
 
-REACH_LED = SegmentRules(30, 30, 40, False, "productivity_score >= 40")
-BASKET_LED = SegmentRules(50, 30, 20, True, "productivity_score > 40")
+
+REACH_LED = SegmentRules(30, 30, 40, False, ">= 40")
+BASKET_LED = SegmentRules(50, 30, 20, True, "> 40")
 
 
 def supplier_segmentation(
@@ -96,12 +102,7 @@ def segment(
         *(f"round({score}, 9) AS {score}" for score in LEVER_SCORES),
         f"round({' + '.join(LEVER_SCORES[1:])}, 9) AS productivity_score",
     )
-    return scored.selectExpr(
-        "*",
-        f"""CASE WHEN importance_score > 15 AND productivity_score >= 40 THEN 'Key Accounts'
-                 WHEN importance_score > 15 THEN 'Standard'
-                 WHEN {rules.is_niche} THEN 'Niche' ELSE 'Long Tail' END AS segment""",
-    )
+    return scored.selectExpr("*", f"{rules.segment_of('productivity_score')} AS segment")
 
 
 def lever_ranges(owners: DataFrame, settings: Settings) -> DataFrame:

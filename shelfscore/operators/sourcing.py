@@ -8,6 +8,7 @@ from shelfscore.columns import MARKET, PLACEMENT, PRODUCT
 from shelfscore.functions.dates import DateRange
 from shelfscore.functions.text import is_one_of
 from shelfscore.operators.relational import aggregate, first_per, lookup
+from shelfscore.sources.scratch import stage
 
 # A distribution centre is retired once every one of its storefronts has been migrated.
 IS_ACTIVE_DC = """(is_distribution_center AND (
@@ -81,7 +82,7 @@ def supplier_routes(receipts: DataFrame, transfers: DataFrame, warehouses: DataF
         transfers: The result of `latest_transfers`.
         warehouses: The raw table of sites.
     """
-    direct = _direct_routes(receipts)
+    direct = stage(_direct_routes(receipts), "deliveries")
     route = (*PLACEMENT, "'direct_delivery' AS mapping_type", "supplier_id", "updated_at")
     moved = _transfer_routes(transfers, _dc_origins(receipts, warehouses), direct)
     return direct.selectExpr(*route).unionByName(moved)
@@ -114,10 +115,11 @@ def _transfer_routes(transfers: DataFrame, dc_origins: DataFrame, direct: DataFr
     deliveries = direct.selectExpr(
         *PRODUCT, "warehouse_id AS src_warehouse_id", "struct(supplier_id, updated_at) AS delivery"
     )
-    # A SKU has at most two latest transfers per warehouse.
-    dc_fed = f"collect_set(if(from_dc, dest_warehouse_id, NULL)) OVER (PARTITION BY {MARKET}, sku)"
-    traced = transfers.selectExpr(
-        "*", f"from_dc OR array_contains({dc_fed}, src_warehouse_id) AS leads_to_dc"
+    dc_fed = transfers.where("from_dc").selectExpr(
+        *PRODUCT, "dest_warehouse_id AS src_warehouse_id", "true AS source_is_dc_fed"
+    )
+    traced = lookup(transfers, dc_fed, [*PRODUCT, "src_warehouse_id"]).selectExpr(
+        "*", "from_dc OR source_is_dc_fed AS leads_to_dc"
     )
     known = lookup(lookup(traced, dc_origins, PRODUCT), deliveries, [*PRODUCT, "src_warehouse_id"])
     origin = "coalesce(if(leads_to_dc, dc_origin, NULL), delivery)"

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from shelfscore.functions.dates import Calendar
 from shelfscore.operators import classic, sales, supply
 from shelfscore.operators.measures import MetricTable
+from shelfscore.operators.orders import LINE_AMOUNTS
 from shelfscore.operators.rollup import roll_up, roll_up_together
 from shelfscore.operators.series import TOTAL, Scope
 from shelfscore.plans.facts import FactPlan
@@ -34,8 +35,12 @@ class ClassicPlan:
         match name:
             case "commercial_summary":
                 lines = self.facts.sales_lines(days, (*classic.SALES_AMOUNTS, "basket_lc"))
-                placed = self.facts.products.lookup.at_warehouse(lines)
-                return classic.commercial_metrics(placed, fact("rebate_month_fact"))
+                return classic.commercial_metrics(stage(lines, "lines"), fact("rebate_month_fact"))
+            case "supplier_economics":
+                lines = self.facts.sales_lines(days, LINE_AMOUNTS)
+                return classic.economic_metrics(stage(lines, "lines"), fact("rebate_month_fact"))
+            case "assortment_weights":
+                return classic.assortment_weights(fact("efficiency_month_fact"))
             case "weighted_availability":
                 stock = self.facts.raw.read("sku_store_months")
                 return classic.weighted_availability(stock, self.facts.products.lookup, days)
@@ -81,6 +86,12 @@ class ClassicPlan:
 
     def basket_led_segmentation(self) -> DataFrame:
         commercial = self.define("commercial_summary").only(*classic.SEGMENTATION_INPUTS)
-        totals = roll_up(replace(self.scope, levels=(TOTAL,)), commercial)
-        summary = classic.commercial_summary(totals, self.market_totals())
-        return classic.basket_led_segmentation(stage(summary, "totals"), self.settings)
+        return classic.basket_led_segmentation(self._owner_totals(commercial), self.settings)
+
+    def supplier_economics(self) -> DataFrame:
+        totals = self._owner_totals(self.define("supplier_economics"))
+        return classic.supplier_economics(totals, self.settings)
+
+    def _owner_totals(self, table: MetricTable) -> DataFrame:
+        totals = roll_up(replace(self.scope, levels=(TOTAL,)), table)
+        return stage(classic.commercial_summary(totals, self.market_totals()), "totals")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +13,6 @@ from shelfscore.functions.dates import DateRange, month_end
 from shelfscore.operators import facts, orders
 from shelfscore.operators.relational import widen_money
 from shelfscore.plans.products import ProductPlan
-from shelfscore.session import side_by_side
 from shelfscore.settings import Settings
 from shelfscore.sources.cost_sheet import parse_cost_sheet
 from shelfscore.sources.raw import RawTables
@@ -48,6 +48,8 @@ class FactPlan:
     """Builds fact tables for a window of days; by default for all history up to the run date.
 
     `stored` holds facts that have been written already, which `rows` prefers to building them.
+    A job that builds both facts of order lines sets `shares_lines`, so that the orders of a window
+    are unnested and looked up only once.
     """
 
     def __init__(self, raw: RawTables, settings: Settings, products: ProductPlan) -> None:
@@ -56,31 +58,41 @@ class FactPlan:
         self.products = products
         self.history = DateRange(None, month_end(settings.run_date))
         self.stored: dict[str, DataFrame] = {}
+        self.shares_lines = False
+        self._shared: dict[DateRange, DataFrame] = {}
+        self._sharing = Lock()
 
     def completed_orders(self, window: DateRange | None = None) -> DataFrame:
         days = (window or self.history).through(self.settings.run_date)
-        return orders.completed_orders(self.raw.read("customer_orders"), days)
+        completed = orders.completed_orders(self.raw.read("customer_orders", days), days)
+        if self.settings.only_arrived_orders:
+            return completed.where(DateRange(None, self.settings.run_date).holds("ingested_at"))
+        return completed
+
+    def order_headers(self, window: DateRange) -> DataFrame:
+        """At least one row per completed order in `window`, from the stored lines if possible."""
+        if "order_lines" in self.stored:
+            return self.rows("order_lines", window)
+        return self.completed_orders(window)
 
     def order_lines(self, completed: DataFrame) -> DataFrame:
         """The enriched lines of the given completed orders."""
-        lines = orders.valued_lines(completed)
-        return widen_money(orders.order_lines(lines, self.products.lookup, self.settings.run_date))
+        placed = orders.placed_lines(orders.valued_lines(completed), self.products.lookup)
+        return widen_money(orders.order_lines(placed, self.settings.run_date))
 
     def sales_lines(self, window: DateRange, amounts: Collection[str]) -> DataFrame:
-        """Order lines before the product lookup, written once for jobs that read them repeatedly.
+        """Order lines with their dimensions, and only the named `amounts`."""
+        lines = orders.valued_lines(self.completed_orders(window))
+        return self.products.lookup.at_warehouse(orders.sales_lines(lines, amounts))
 
-        Only the named `amounts` are computed, while the product master is being built.
-        """
-        lines, _ = side_by_side(
-            self.raw.spark,
-            lambda: stage(orders.sales_lines(self._valued_lines(window), amounts), "lines"),
-            lambda: self.products.lookup,
-        )
-        return lines
+    def build(
+        self, name: str, window: DateRange | None = None, keep: Sequence[str] = ()
+    ) -> DataFrame:
+        """The rows of the fact table `name` in `window`. Monthly facts cover whole months.
 
-    def build(self, name: str, window: DateRange | None = None) -> DataFrame:
-        """The rows of the fact table `name` in `window`. Monthly facts cover whole months."""
-        return widen_money(self._compute(name, window or self.history))
+        Order lines, purchases and rebates can `keep` further columns of their source.
+        """
+        return widen_money(self._compute(name, window or self.history, keep))
 
     def rows(self, name: str, window: DateRange) -> DataFrame:
         """A fact's rows in the months of `window` for a roll-up, stored ones if possible."""
@@ -93,25 +105,32 @@ class FactPlan:
         if "financial_month_fact" in self.stored:
             return self.rows("financial_month_fact", window)
         lines = self.sales_lines(window.whole_months(), amounts)
-        return facts.financial_month_fact(lines, self.products.lookup, self.settings)
-
-    def _valued_lines(self, window: DateRange) -> DataFrame:
-        return orders.valued_lines(self.completed_orders(window))
-
-    def _compute(self, name: str, window: DateRange) -> DataFrame:
+        return stage(facts.financial_month_fact(lines, self.settings), "sales")
+
+    def _placed_lines(self, window: DateRange, keep: Sequence[str]) -> DataFrame:
+        lines = orders.valued_lines(self.completed_orders(window), keep)
+        placed = orders.placed_lines(lines, self.products.lookup, keep)
+        if keep or not self.shares_lines:
+            return placed
+        with self._sharing:
+            if window not in self._shared:
+                self._shared[window] = stage(placed, "lines")
+            return self._shared[window]
+
+    def _compute(self, name: str, window: DateRange, keep: Sequence[str] = ()) -> DataFrame:
         read, products, settings = self.raw.read, self.products.lookup, self.settings
         days = window.through(self.history.end)
         load = (products, days.whole_months(), settings)
         match name:
             case "order_lines":
-                return orders.order_lines(self._valued_lines(days), products, settings.run_date)
+                return orders.order_lines(self._placed_lines(days, keep), settings.run_date)
             case "financial_month_fact":
-                return facts.financial_month_fact(self._valued_lines(days), products, settings)
+                return facts.financial_month_fact(self._placed_lines(days, keep), settings)
             case "purchase_order_month_fact":
                 purchases = read("purchase_orders")
-                return facts.purchase_order_month_fact(purchases, products, days, settings)
+                return facts.purchase_order_month_fact(purchases, products, days, settings, keep)
             case "rebate_month_fact":
-                return facts.rebate_month_fact(read("rebate_lines"), *load)
+                return facts.rebate_month_fact(read("rebate_lines"), *load, keep)
             case "efficiency_month_fact":
                 return facts.efficiency_month_fact(read("sku_store_months"), *load)
             case "listed_sku_month_fact":

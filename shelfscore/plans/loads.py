@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 
 from shelfscore.columns import MARKET
 from shelfscore.functions.dates import MONTHLY, QUARTERLY, YTD, DateRange
-from shelfscore.functions.text import quoted
-from shelfscore.operators.relational import lookup, union_all
-from shelfscore.plans.facts import FACT_TABLES
+from shelfscore.functions.text import is_one_of, quoted
+from shelfscore.operators.relational import union_all
+from shelfscore.plans.facts import FACT_TABLES, FactPlan
 from shelfscore.plans.scorecard import Scorecard
 from shelfscore.sources.raw import in_markets
+from shelfscore.sources.scratch import stage
 from shelfscore.sources.tables import Marks, StoredTable
 
 log = logging.getLogger(__name__)
@@ -23,6 +24,11 @@ log = logging.getLogger(__name__)
 LOOK_BACK_DAYS = 90
 CHUNK_MONTHS = 3
 
+# The start of the name of a mark that holds the first and last day that a back-fill has done.
+_PROGRESS = "backfill "
+
+_PART = f"concat({MARKET}, ' ', time_granularity)"
+
 
 def fact_table(card: Scorecard, name: str, checked: bool = False) -> StoredTable:
     """The stored fact table `name`; if `checked`, it refuses loads with a repeated key."""
@@ -57,7 +63,8 @@ def replace_window(
     """Put `rows` in place of the selected markets' rows of a fact table in `window`.
 
     Other months' files are not touched. Partitions are matched by month, so the open month of an
-    earlier run, stamped with that run's date, is replaced too.
+    earlier run, stamped with that run's date, is replaced too. A back-fill whose work this load
+    overwrites loses its note of progress, and so does that work again if it is repeated.
     """
 
     def is_touched(partition: str) -> bool:
@@ -70,10 +77,19 @@ def replace_window(
     if table.version() and (pattern is not None or window != window.whole_months()):
         is_replaced = f"{in_markets(pattern)} AND {window.holds(dated_by)}"
         rows = union_all([table.read(is_touched).where(f"NOT ({is_replaced})"), rows])
-    table.replace_partitions(rows, is_touched, marks)
+    undone = [name for name, done in _backfilled(table).items() if done.overlaps(window)]
+    table.replace_partitions(rows, is_touched, {**dict.fromkeys(undone), **(marks or {})})
     return table
 
 
+def _backfilled(table: StoredTable) -> dict[str, DateRange]:
+    return {
+        name: DateRange(*map(date.fromisoformat, days.split()))
+        for name, days in table.marks().items()
+        if name.startswith(_PROGRESS)
+    }
+
+
 def plan_look_back(card: Scorecard, name: str, days: int | None) -> tuple[DateRange, Marks]:
     """The months of a fact table to reload, and the mark that the load must leave.
 
@@ -100,8 +116,8 @@ def refresh_order_lines(
     """
     run_date = card.settings.run_date
     window, marks = plan_look_back(card, "order_lines", look_back_days)
-    has_arrived = DateRange(None, run_date).holds("ingested_at")
-    lines = card.facts.order_lines(card.facts.completed_orders(window).where(has_arrived))
+    arrived = replace(card.settings, only_arrived_orders=True)
+    lines = FactPlan(card.raw, arrived, card.products).build("order_lines", window)
     if stamped:
         lines = lines.selectExpr("*", f"DATE'{run_date}' AS loaded_on")
     return replace_window(card, "order_lines", lines, window, marks)
@@ -121,12 +137,15 @@ def backfill(
     the same back-fill again resumes at the first unfinished chunk.
     """
     table = fact_table(card, name)
-    progress = f"backfill {card.settings.fingerprint(card.raw.folder, start, end, load_tag)}"
-    done_through = date.fromisoformat(table.mark(progress) or date.min.isoformat())
-    for chunk in DateRange(start, end).through(card.facts.history.end).chunks(chunk_months):
-        if chunk.end > done_through:
-            log.info("back-filling %s from %s to %s", name, chunk.start, chunk.end)
-            load_fact(card, name, chunk, load_tag, {progress: chunk.end.isoformat()})
+    progress = _PROGRESS + card.settings.fingerprint(card.raw.folder, start, end, load_tag)
+    done = _backfilled(table).get(progress)
+    chunks = DateRange(start, end).through(card.facts.history.end).chunks(chunk_months)
+    pending = [chunk for chunk in chunks if not (done and done.covers(chunk))]
+    if len(pending) > 1 and FACT_TABLES[name].dated_by == "order_date":
+        card.raw.prepare_windows("customer_orders", DateRange(pending[0].start, pending[-1].end))
+    for chunk in pending:
+        log.info("back-filling %s from %s to %s", name, chunk.start, chunk.end)
+        load_fact(card, name, chunk, load_tag, {progress: f"{chunks[0].start} {chunk.end}"})
     return table
 
 
@@ -135,15 +154,30 @@ def append_financial_metrics(
 ) -> StoredTable:
     """Add the selected markets' financial metrics to the stored table, creating it if need be.
 
-    A market and granularity that the table holds already is left as it is, so repeating an
-    append cannot double any row.
+    A market and granularity that was appended with the same settings is left as it is, and that is
+    logged. One that the table holds from another run date or attempt is replaced.
     """
+    table = card.table("financial_metrics", MARKET)
+    version = replace(card.settings, market_pattern=None).fingerprint(card.raw.folder)
     scope = card.metrics.scope
     calendar = replace(scope.calendar, granularities=tuple(granularities))
-    rows = card.metrics.table("financial_metrics", replace(scope, calendar=calendar))
-    table = card.table("financial_metrics")
-    if table.version():
-        part = (MARKET, "time_granularity")
-        rows = lookup(rows, table.read().selectExpr(*part).distinct(), part, "left_anti")
-    table.append(rows)
+    rows = stage(card.metrics.table("financial_metrics", replace(scope, calendar=calendar)), "added")
+
+    offered, held = _parts(rows), _parts(table.read(card.raw.selects)) if table.version() else {}
+    if current := sorted(part for part in offered if part in held and table.mark(part) == version):
+        log.warning("already appended with these settings, so skipped: %s", ", ".join(current))
+    added = offered.keys() - current
+    rows = rows.where(is_one_of(_PART, added))
+    if outdated := {held[part] for part in added & held.keys()}:
+        log.warning("replacing earlier rows of %s", ", ".join(sorted(outdated)))
+        others = table.read(outdated.__contains__).where(f"NOT {is_one_of(_PART, added)}")
+        rows = union_all([others, rows])
+    if added or not table.version():
+        marks = {**dict.fromkeys(added, version), "run": None}
+        table.replace_partitions(rows, outdated.__contains__, marks)
     return table
+
+
+def _parts(metrics: DataFrame) -> dict[str, str]:
+    """The market of each pair of a market and a granularity that has rows."""
+    return dict(metrics.selectExpr(_PART, MARKET).distinct().collect())

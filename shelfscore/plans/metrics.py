@@ -110,7 +110,7 @@ class MetricPlan:
         return wide.score_wide(combined, self.facts.products.lookup.suppliers(), market_totals)
 
     def market_customers(self) -> DataFrame:
-        orders = self.facts.completed_orders(self.scope.calendar.days)
+        orders = self.facts.order_headers(self.scope.calendar.days)
         months = self.settings.run_date.month if self.settings.like_for_like_years else 12
         return sales.market_customers(orders, months)
 

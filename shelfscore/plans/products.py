@@ -20,7 +20,7 @@ EVIDENCE_MONTHS = 24
 class ProductPlan:
     """The product master and its ingredients.
 
-    `accounts` and `master` are computed once. Assign a stored table to either to build on that.
+    `accounts` and `master` are computed once. Assign a stored table to `master` to build on that.
     """
 
     def __init__(self, raw: RawTables, settings: Settings) -> None:
@@ -28,11 +28,24 @@ class ProductPlan:
         self.settings = settings
         self.window = DateRange.closed_months(settings.run_date, EVIDENCE_MONTHS)
         self._lookup = once(lambda: products.ProductLookup(self.master))
+        self._accounts = once(lambda: hierarchy.rooted_accounts(raw.read("supplier_accounts")))
+        self._receipts = once(self._stage_receipts)
+
+    def serves(self, settings: Settings) -> bool:
+        """Whether this master has every row of the one that `settings` would give."""
+        return (
+            self.settings.market_pattern in (None, settings.market_pattern)
+            and self.window == DateRange.closed_months(settings.run_date, EVIDENCE_MONTHS)
+            and self.settings.placeholder_suppliers == settings.placeholder_suppliers
+        )
 
-    @cached_property
+    @property
     def accounts(self) -> DataFrame:
         """Supplier accounts with their root."""
-        return hierarchy.rooted_accounts(self.raw.read("supplier_accounts"))
+        return self._accounts()
+
+    def supplier_hierarchy(self) -> DataFrame:
+        return hierarchy.supplier_hierarchy(self.accounts)
 
     def listings(self) -> DataFrame:
         """Described listings of all markets, since markets share the description of a SKU code."""
@@ -44,15 +57,17 @@ class ProductPlan:
         return catalog.preferred_suppliers(self.raw.read("product_suppliers"))
 
     def receipt_lines(self) -> DataFrame:
-        return sourcing.receipt_lines(self.raw.read("purchase_orders"), self.window)
+        return sourcing.receipt_lines(self.raw.read("purchase_orders", self.window), self.window)
 
     def latest_transfers(self) -> DataFrame:
         transfers = self.raw.read("store_transfers")
         return sourcing.latest_transfers(transfers, self._warehouses(), self.window)
 
     def supplier_routes(self) -> DataFrame:
-        transfers = self.latest_transfers()
-        return sourcing.supplier_routes(self._receipts(), transfers, self._warehouses())
+        receipts, transfers = side_by_side(
+            self.raw.spark, self._receipts, lambda: stage(self.latest_transfers(), "transfers")
+        )
+        return sourcing.supplier_routes(receipts, transfers, self._warehouses())
 
     def catalog_supplier_map(self) -> DataFrame:
         listings, preferred = self.raw.selected(self.listings()), self.preferred_suppliers()
@@ -92,8 +107,9 @@ class ProductPlan:
     def product_master(self) -> DataFrame:
         return products.with_parent_flag(self.lookup.products.drop("is_parent_supplier"))
 
-    def _receipts(self) -> DataFrame:
-        return sourcing.attributable(self.receipt_lines(), self.settings.placeholder_suppliers)
+    def _stage_receipts(self) -> DataFrame:
+        receipts = sourcing.attributable(self.receipt_lines(), self.settings.placeholder_suppliers)
+        return stage(receipts.drop("supplier_name"), "receipts")
 
     def _warehouses(self) -> DataFrame:
         return self.raw.read_all("warehouses")

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from shelfscore.columns import KEY, MARKET, MARKET_PERIOD, PLACEMENT
-from shelfscore.operators import classic, hierarchy, master, scoring, segmentation, wide
+from shelfscore.operators import classic, master, scoring, segmentation, wide
 from shelfscore.operators.relational import aggregate, union_all
 from shelfscore.operators.rollup import roll_up_together
 from shelfscore.plans.facts import FACT_TABLES
@@ -20,8 +20,24 @@ from shelfscore.session import once, side_by_side
 
 log = logging.getLogger(__name__)
 
-# Keys of the tables that are neither facts nor on the scorecard key.
+DAILY_TABLES = (
+    "supplier_hierarchy",
+    "product_master",
+    *FACT_TABLES,
+    "financial_prev_year",
+    *METRIC_TABLES,
+    "market_customers",
+    "score_wide",
+    "market_yoy",
+    "scoring_params",
+    "supplier_scoring",
+    "supplier_segmentation",
+    "supplier_master",
+)
+
+# Keys of the tables that are not on the scorecard key.
 _KEYS = {
+    **{name: layout.key for name, layout in FACT_TABLES.items()},
     "supplier_hierarchy": ("account_id",),
     "product_master": PLACEMENT,
     "market_customers": MARKET_PERIOD,
@@ -33,11 +49,17 @@ _KEYS = {
 Build = Callable[[], DataFrame]
 
 
+def key_of(table: str) -> tuple[str, ...]:
+    """The unique key of a published table; empty if it has none."""
+    return _KEYS.get(table, KEY)
+
+
 class Run:
     """Publishes tables under one run id, and skips those that carry that id already.
 
     Later steps are handed the published table, never the plan that made it, so a resumed run
     reads exactly what an uninterrupted one would have. Every key is checked before publishing.
+    A run writes and reads only the selected markets; the rows of all others stay as they are.
     """
 
     def __init__(self, card: Scorecard, look_back_days: int | None = None) -> None:
@@ -51,11 +73,11 @@ class Run:
 
     def store(self, name: str, build: Build) -> DataFrame:
         """The published table `name`, replaced by what `build` returns unless that is done."""
-        table = self.card.table(name, key=_KEYS.get(name, KEY))
-        if not self.has_finished(name):
+        if self.has_finished(name):
+            self.tables[name] = self.card.table(name).read(self.card.raw.selects)
+        else:
             log.info("building %s", name)
-            table.replace(build(), {"run": self.id})
-        self.tables[name] = table.read()
+            self.tables[name] = self.card.publish(name, build(), key_of(name), self.id)
         return self.tables[name]
 
     def store_all(self, builds: Mapping[str, Build]) -> list[DataFrame]:
@@ -70,7 +92,7 @@ class Run:
             log.info("loading %s from %s", name, window.start or "the beginning")
             rows = card.facts.build(name, window)
             replace_window(card, name, rows, window, {**marks, "run": self.id}, checked=True)
-        self.tables[name] = table.read()
+        self.tables[name] = card.raw.selected(table.read())
         return self.tables[name]
 
     def row_counts(self) -> DataFrame:
@@ -86,21 +108,26 @@ def run_daily(card: Scorecard, look_back_days: int | None = None) -> Run:
     """Publish the 29 tables from the supplier hierarchy to the supplier master.
 
     With `look_back_days`, facts that exist already are reloaded only for the months that many
-    days back. All other tables are replaced whole.
+    days back. All other tables are rebuilt from the stored facts.
     """
-    run, products = Run(card, look_back_days), card.products
+    run = Run(card, look_back_days)
     card.raw.check()
-
-    products.accounts = run.store(
-        "supplier_hierarchy", lambda: hierarchy.supplier_hierarchy(products.accounts)
+    # The hierarchy's lists grow with the square of a family's size, so no other table waits for it.
+    side_by_side(
+        card.spark,
+        lambda: run.store("supplier_hierarchy", card.products.supplier_hierarchy),
+        lambda: _store_scorecard(run),
     )
-    products.master = run.store("product_master", products.product_master)
+    return run
 
-    facts = side_by_side(card.spark, *(partial(run.store_fact, name) for name in FACT_TABLES))
-    card.facts.stored.update(zip(FACT_TABLES, map(card.raw.selected, facts)))
 
+def _store_scorecard(run: Run) -> None:
+    card = run.card
+    card.products.master = run.store("product_master", card.products.product_master)
+    card.facts.shares_lines = True
+    facts = side_by_side(card.spark, *(partial(run.store_fact, name) for name in FACT_TABLES))
+    card.facts.stored.update(zip(FACT_TABLES, facts))
     _store_ratings(run, _store_metrics(run))
-    return run
 
 
 def _store_metrics(run: Run) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfscore.columns import MARKET
 from shelfscore.plans.classic import ClassicPlan
 from shelfscore.plans.facts import FactPlan
 from shelfscore.plans.metrics import MetricPlan
@@ -17,6 +19,10 @@ from shelfscore.sources.scratch import scratch_folder
 from shelfscore.sources.tables import StoredTable
 
 
+class MissingMarkets(ValueError):
+    """A stored table that a job builds on lacks markets that the job was asked for."""
+
+
 class Scorecard:
     """The scorecard of the raw tables in `data_dir`, layer by layer.
 
@@ -45,11 +51,18 @@ class Scorecard:
     def varied(self, **changes: object) -> Scorecard:
         """A scorecard with some settings changed and the same output folder.
 
-        It keeps this one's product master, as of this one's run date, if that covers its markets.
+        It shares this one's product master if its own would have no other rows.
         """
         settings = replace(self.settings, **changes)
-        covers = self.products.settings.market_pattern in (None, settings.market_pattern)
-        return Scorecard(self.spark, self.raw.folder, settings, self.products if covers else None)
+        products = self.products if self.products.serves(settings) else None
+        return Scorecard(self.spark, self.raw.folder, settings, products)
+
+    def use_stored_master(self) -> None:
+        """Build on the published product master, which must have every selected market."""
+        master = self.table("product_master")
+        if missing := sorted(set(self.raw.markets()) - master.partitions()):
+            raise MissingMarkets(f"{master.path} has no products for {', '.join(missing)}")
+        self.products.master = master.read(self.raw.selects)
 
     def table(
         self, name: str, partition_by: str | None = None, key: tuple[str, ...] = ()
@@ -57,8 +70,24 @@ class Scorecard:
         """The table `name` in the output folder."""
         return StoredTable(self.spark, self.settings.output_dir, name, partition_by, key)
 
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the table `name` by `rows`, and read it back."""
+    def publish(
+        self, name: str, rows: DataFrame, key: tuple[str, ...] = (), run: str | None = None
+    ) -> DataFrame:
+        """Replace the selected markets' part of the table `name` by `rows`, and read it back."""
+        table = self.table(name, MARKET, key)
+        if self.settings.market_pattern is None:
+            table.replace(rows, {"run": run})
+        else:
+            table.replace_partitions(self.raw.selected(rows), self.raw.selects, {"run": run})
+        return table.read(self.raw.selects)
+
+    def publish_comparison(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table that compares markets, and read it back.
+
+        Its rows depend on the markets compared, so each selection has a table of its own.
+        """
+        if (pattern := self.settings.market_pattern) is not None:
+            name = f"{name}-{hashlib.sha256(pattern.encode()).hexdigest()[:8]}"
         table = self.table(name)
         table.replace(rows)
         return table.read()

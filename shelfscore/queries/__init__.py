@@ -1,7 +1,8 @@
 """Ready-made queries: functions of a session and the folder of raw tables.
 
 Each builds what it needs from the raw tables and takes optional `Settings`. A query that
-"publishes" replaces its table in `settings.output_dir` and returns the stored rows.
+"publishes" replaces the selected markets' rows of its table in `settings.output_dir`, and returns
+them as stored.
 
 Beside most queries lies a file of the same name with its definition in plain DuckDB SQL. The
 definitions are written for reading rather than speed, and the tests hold the queries to them.

@@ -23,6 +23,14 @@ def segment_summary(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return analysis.segment_summary(stage(card.ratings.sizeable_owners("division"), "divisions"))
 
 
+def segment_migration(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The suppliers and profit that change segment as the weights go from 40-30-30 to 30-30-40."""
+    card = Scorecard(spark, data_dir, settings)
+    return analysis.segment_migration(card.ratings.sizeable_owners("principal"))
+
+
 def segment_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The months in which a segment's share is more than five points off its target."""
     card = Scorecard(spark, data_dir, settings)
@@ -54,9 +62,9 @@ def supplier_clusters(
     """
     card = Scorecard(spark, data_dir, settings)
     clustering = _clustering(card)
-    card.publish("cluster_silhouettes", clustering.trials)
-    card.publish("cluster_profiles", clustering.profiles)
-    return card.publish("supplier_clusters", clustering.members)
+    card.publish_comparison("cluster_silhouettes", clustering.trials)
+    card.publish_comparison("cluster_profiles", clustering.profiles)
+    return card.publish_comparison("supplier_clusters", clustering.members)
 
 
 def cluster_profiles(

@@ -24,6 +24,14 @@ def commercial_summary(
     return card.publish("commercial_summary", card.classic.commercial_summary())
 
 
+def supplier_economics(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish each owner's sales velocity, basket penetration, margins and euro scores."""
+    card = Scorecard(spark, data_dir, settings)
+    return card.publish("supplier_economics", card.classic.supplier_economics())
+
+
 def weighted_availability(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -38,6 +46,14 @@ def mover_classes(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return card.publish("mover_classes", card.classic.table("mover_classes"))
 
 
+def assortment_weights(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish SKUs by life-cycle stage, and efficiency and newness weighted by sales."""
+    card = Scorecard(spark, data_dir, settings)
+    return card.publish("assortment_weights", card.classic.table("assortment_weights"))
+
+
 def operations_by_creator(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -38,6 +38,14 @@ def order_line_values(
     return orders.order_line_values(orders.valued_lines(card.facts.completed_orders()))
 
 
+def order_line_prices(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each line's listed and paid price and VAT per unit, with storefront and payment method."""
+    card = Scorecard(spark, data_dir, settings)
+    return orders.order_line_prices(card.facts.completed_orders())
+
+
 def order_lines(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, window: LoadWindow = None
 ) -> DataFrame:

@@ -1,18 +1,20 @@
 """The batch jobs and streams from start to finish, each returning what its tables then hold.
 
-The refresh, back-fill and append queries play through a typical sequence of loads. For a single
-load with your own parameters, use the command line or `shelfscore.plans.loads`.
+Most of these queries play through a typical sequence of loads. For a single load with your own
+parameters, use the command line or `shelfscore.plans`.
 """
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscore.columns import MARKET
+from shelfscore.columns import KEY, MARKET
 from shelfscore.functions.dates import MONTHLY, QUARTERLY, DateRange, month_of
 from shelfscore.functions.numbers import money_sum
 from shelfscore.operators.relational import aggregate
-from shelfscore.plans import loads
+from shelfscore.plans import countries, loads
+from shelfscore.plans.audit import audit_published
 from shelfscore.plans.runs import run_daily
 from shelfscore.plans.scorecard import Scorecard
 from shelfscore.settings import DEFAULTS, Settings
@@ -26,6 +28,29 @@ BACKFILL_MARKETS = "KB_|XD"
 
 FIRST_MARKETS, LATER_MARKETS = "^KB_", "^(ZP|MV)_"
 
+COUNTRY_LOAD = {"market_pattern": "^(KB|ZP|RQ)_", "country_pattern": "xa|xc|xd|xe"}
+
+# One figure from each source of the supplier master, and its verdicts.
+_MASTER_HEADLINES = (
+    "supplier_name",
+    "net_sales_eur",
+    "net_sales_ly_eur",
+    "total_orders",
+    "market_customers",
+    "rebate",
+    "demanded_qty",
+    "gpv_eur",
+    "listed_skus",
+    "spoilage_value_eur",
+    "delivery_cost_eur",
+    "price_index_weight",
+    "stock_value_eur",
+    "operations_score",
+    "commercial_score",
+    "total_score",
+    "segment",
+)
+
 
 def scorecard_daily_run(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
@@ -35,6 +60,34 @@ def scorecard_daily_run(
     return run_daily(card).row_counts()
 
 
+def scorecard_incremental_run(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish the scorecard, bring it to the run date by reloading recent months; show suppliers."""
+    settings = replace(Scorecard(spark, data_dir, settings).settings, only_arrived_orders=True)
+    for run_date in (EARLIER_REFRESHES[-1], settings.run_date):
+        card = Scorecard(spark, data_dir, replace(settings, run_date=run_date))
+        run = run_daily(card, loads.LOOK_BACK_DAYS)
+    return run.tables["supplier_master"].selectExpr(*KEY, *_MASTER_HEADLINES)
+
+
+def published_table_audit(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Run the daily job unless that is done, and check its stored tables market by market."""
+    card = Scorecard(spark, data_dir, settings)
+    run_daily(card)
+    return audit_published(spark, card.settings.output_dir, settings.run_date, card.raw.markets())
+
+
+def country_scoped_load(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Load four tables for some markets and countries, and report what each country has."""
+    card = Scorecard(spark, data_dir, replace(settings, **COUNTRY_LOAD))
+    return countries.coverage(countries.load_countries(card))
+
+
 def order_lines_incremental_refresh(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -109,4 +162,5 @@ def market_customers_stream(
     """Stream the order files that have arrived into markets' customer and order counts."""
     card = Scorecard(spark, data_dir, settings)
     streams.stream_market_customers(card).awaitTermination()
-    return card.table(streams.MARKET_CUSTOMERS).read()
+    periods = {label for _, label in card.metrics.scope.calendar.periods}
+    return card.table(streams.MARKET_CUSTOMERS).read(periods.__contains__)

@@ -12,7 +12,7 @@ def supplier_hierarchy(
 ) -> DataFrame:
     """Publish every supplier account with its parent, its principal and its family."""
     card = Scorecard(spark, data_dir, settings)
-    return card.publish("supplier_hierarchy", hierarchy.supplier_hierarchy(card.products.accounts))
+    return card.publish("supplier_hierarchy", card.products.supplier_hierarchy())
 
 
 def family_members(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -65,7 +65,7 @@ def ytd_reconciliation(
 ) -> DataFrame:
     """Year-to-date sales against the sum of the monthly rows, key by key."""
     card = Scorecard(spark, data_dir, settings)
-    sales = card.metrics.table("sales_rollup")
+    sales = card.metrics.table("financial_metrics")
     return quality.ytd_reconciliation(sales, settings.run_date)
 
 

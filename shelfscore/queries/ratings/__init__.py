@@ -82,7 +82,8 @@ def radar_benchmarks(
 ) -> DataFrame:
     """Publish the commercial scores of each supplier, segment, market and all markets."""
     card = Scorecard(spark, data_dir, settings)
-    return card.publish("radar_benchmarks", master.radar_benchmarks(card.ratings.supplier_master()))
+    benchmarks = master.radar_benchmarks(card.ratings.supplier_master())
+    return card.publish_comparison("radar_benchmarks", benchmarks)
 
 
 def top_suppliers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

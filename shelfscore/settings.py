@@ -22,6 +22,9 @@ class Settings:
     Attributes:
         run_date: The day the run stands on; every window is derived from it.
         market_pattern: Regular expression searched in the market id; None selects all markets.
+        country_pattern: The same for the country code, in the load of tables by country.
+        only_arrived_orders: Whether to leave out orders that arrived after the run date, so that
+            a run for a past date sees what it would have seen on that day.
         output_dir: Where tables are published. With None they go to a new folder under
             `spark.checkpoint.dir` and last only as long as the application.
         history_start: First month of the classic scorecard.
@@ -42,6 +45,8 @@ class Settings:
 
     run_date: date = date(2026, 4, 20)
     market_pattern: str | None = None
+    country_pattern: str | None = None
+    only_arrived_orders: bool = False
     output_dir: str | None = None
     history_start: date = date(2023, 7, 1)
     min_sales_eur: int = 1000

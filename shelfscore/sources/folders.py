@@ -22,6 +22,14 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
 
+    def has(self, name: str) -> bool:
+        """Whether there is an entry `name`."""
+        return self._files.exists(self._to_path(self._root, name))
+
+    def has_any(self, pattern: str) -> bool:
+        """Whether the name of any entry matches the glob `pattern`."""
+        return bool(self._files.globStatus(self._to_path(self._root, pattern)))
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._to_path(self._root, name))

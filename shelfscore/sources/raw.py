@@ -1,17 +1,30 @@
-"""The raw tables: one Parquet file or folder each, named `<table>.parquet`."""
+"""The raw tables: one Parquet file or folder each, named `<table>.parquet`.
+
+Spark skips no Parquet data for a filter on a zone-less timestamp. The two tables that jobs window
+by one are therefore best partitioned by its date, in folders such as `order_date=2026-04-20`.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from shelfscore.columns import MARKET
+from shelfscore.functions.dates import DateRange
 from shelfscore.functions.text import quoted
 from shelfscore.session import side_by_side
+from shelfscore.sources.folders import Folder
 from shelfscore.sources.schemas import SCHEMAS
+from shelfscore.sources.scratch import scratch_folder
+
+# The partition column that a table may have, and the timestamp whose date it must hold.
+DAY_PARTITIONS = {
+    "customer_orders": ("order_date", "order_created_date_lt"),
+    "purchase_orders": ("fulfilled_date", "fulfilled_localtime_at"),
+}
 
 
 class SchemaMismatch(ValueError):
@@ -30,14 +43,40 @@ class RawTables:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.market_pattern = market_pattern
-
-    def read(self, table: str) -> DataFrame:
-        """The selected markets' rows of `table`."""
-        return self.selected(self.read_all(table))
-
-    def read_all(self, table: str) -> DataFrame:
-        """All rows of `table`, for the tables that markets share."""
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
+        self._copies: dict[str, tuple[DateRange, str]] = {}
+
+    def read(self, table: str, days: DateRange | None = None) -> DataFrame:
+        """The selected markets' rows of `table`, without any day partitions outside `days`."""
+        return self.selected(self.read_all(table, days))
+
+    def read_all(self, table: str, days: DateRange | None = None) -> DataFrame:
+        """Like `read` for all markets, for the tables that markets share."""
+        copied_days, path = self._copies.get(table, (None, None))
+        if not (days and copied_days and copied_days.covers(days)):
+            path = self._path(table)
+        rows = self.spark.read.schema(SCHEMAS[table]).parquet(path)
+        day, _ = DAY_PARTITIONS.get(table, (None, None))
+        if day is None or day not in rows.columns:
+            return rows
+        return (rows if days is None else rows.where(days.holds(day))).drop(day)
+
+    def prepare_windows(self, table: str, days: DateRange) -> None:
+        """Make reading parts of `days` cheap: copy them out by day, unless the source is so cut."""
+        day, timestamp = DAY_PARTITIONS[table]
+        if not Folder(self.spark, self._path(table)).has_any(f"{day}=*"):
+            path = f"{scratch_folder(self.spark, table)}/rows"
+            rows = self.read(table).where(days.holds(timestamp))
+            by_day = rows.selectExpr("*", f"date({timestamp}) AS {day}").hint("rebalance", day)
+            by_day.write.parquet(path, partitionBy=day)
+            self._copies[table] = days, path
+
+    def markets(self) -> list[str]:
+        """The selected markets that have a site."""
+        return sorted(row[0] for row in self.read("warehouses").select(MARKET).distinct().collect())
+
+    def selects(self, market: str) -> bool:
+        """Whether `market` is selected."""
+        return self.market_pattern is None or self._pattern.matcher(market).find()
 
     def selected(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` that belong to the selected markets."""
@@ -51,7 +90,8 @@ class RawTables:
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source wants a folder or a pattern; a pattern also matches a single file.
-        return self.selected(reader.parquet(f"{self.folder}/{{{table}}}.parquet"))
+        files = reader.option("recursiveFileLookup", True)
+        return self.selected(files.parquet(f"{self.folder}/{{{table}}}.parquet"))
 
     def check(self, tables: Iterable[str] = tuple(SCHEMAS)) -> None:
         """Raise SchemaMismatch unless the files hold every declared field in its declared type.
@@ -64,6 +104,11 @@ class RawTables:
         if problems:
             raise SchemaMismatch("; ".join(problems))
 
+    @cached_property
+    def _pattern(self):
+        """Java's reading of the pattern, which is the one that Spark applies to rows."""
+        return getattr(self.spark._jvm, "java.util.regex.Pattern").compile(self.market_pattern)
+
     def _mismatches(self, table: str) -> list[str]:
         stored = self.spark.read.parquet(self._path(table)).schema
         return list(_differences(table, StructType.fromDDL(SCHEMAS[table]), stored))

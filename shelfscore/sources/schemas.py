@@ -1,12 +1,12 @@
 """Declared schemas of the twelve raw tables.
 
-Only the fields that the scorecard uses are declared, so bulky free text in the sources is never
-read. A source may have more fields than these.
+Only the fields that some job uses are declared. A source may have more fields than these.
 """
 
 _MONEY = "decimal(14,2)"
 
 ITEM_AMOUNTS = (
+    "unit_price_listed",
     "unit_price_paid",
     "unit_discount",
     "unit_cost",
@@ -24,19 +24,21 @@ def _amounts(names: tuple[str, ...], currency: str) -> str:
 
 SCHEMAS = {
     "customer_orders": f"""
-        order_id bigint, global_entity_id string, country_code string,
+        order_id bigint, global_entity_id string, country_code string, currency_code string,
         order_created_date_lt timestamp_ntz, ingested_at timestamp_ntz, warehouse_id string,
-        analytical_customer_id string, order_status string,
+        platform_vendor_id string, analytical_customer_id string,
+        order_status string, payment_method string,
         is_dark_store boolean, is_successful boolean, is_cancelled boolean,
         order_value_euro {_amounts(ORDER_AMOUNTS, "eur")},
         order_value_lc {_amounts(ORDER_AMOUNTS, "lc")},
         order_items array<struct<
             sku string, quantity_ordered int, quantity_delivered int,
-            quantity_returned int, quantity_sold int,
+            quantity_returned int, quantity_sold int, pickup_issue string,
             value_euro {_amounts(ITEM_AMOUNTS, "eur")},
             value_lc {_amounts(ITEM_AMOUNTS, "lc")}>>""",
     "purchase_orders": """
-        po_order_id bigint, global_entity_id string, supplier_id string, supplier_name string,
+        po_order_id bigint, global_entity_id string, country_code string,
+        supplier_id string, supplier_name string,
         warehouse_id string, created_by string, order_status string, cancel_reason string,
         order_received_on_time int, create_date date,
         fulfilled_localtime_at timestamp_ntz, updated_at timestamp_ntz,
@@ -58,8 +60,8 @@ SCHEMAS = {
         wac_eur {_MONEY}, wac_lc {_MONEY},
         stock_moves array<struct<reason string, movement_qty int>>""",
     "rebate_lines": f"""
-        sku string, global_entity_id string, supplier_id string, rebate_month date,
-        trading_term_name string, trading_term_type string,
+        sku string, global_entity_id string, country_code string, supplier_id string,
+        rebate_month date, trading_term_name string, trading_term_type string,
         calc_gross_delivered {_MONEY}, calc_gross_return {_MONEY},
         calc_net_delivered {_MONEY}, calc_net_return {_MONEY}, rebate {_MONEY}""",
     "price_benchmarks": f"""
@@ -90,7 +92,7 @@ SCHEMAS = {
             warehouses array<struct<warehouse_id string, is_preferred_supplier boolean>>>>,
         replenishment array<struct<warehouse_id string, dc_warehouse_id string>>""",
     "warehouses": """
-        warehouse_id string, global_entity_id string, country_name string,
+        warehouse_id string, global_entity_id string, country_code string, country_name string,
         is_distribution_center boolean, is_central_site boolean,
         platform_vendors array<struct<
             platform_vendor_id string, migrated_at_utc timestamp_ntz>>""",

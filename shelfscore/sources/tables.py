@@ -4,29 +4,40 @@ Overwriting Parquet in place is not atomic: a job that stops half-way leaves a t
 neither the old nor the new one. Here each load is written to a folder of its own, and a small
 numbered record then names the folders that make up the table:
 
-    <table>/load=v7-<id>/partition_month=2026-03-31/part-....parquet
+    <table>/_loads/load=v7-<id>/partition_month=2026-03-31/part-....parquet
     <table>/_published/00000007.json
 
-Readers follow the latest record. Nothing is deleted; `unused_folders` tells the retention policy
-what is no longer needed. A table takes one writer at a time.
+Readers follow the latest record. A reader that takes the folder for plain Parquet would see
+superseded loads as well, so it is made to fail; `export` writes a copy for such readers. Nothing is
+deleted, and `unused_folders` tells the retention policy what is no longer needed. A table takes one
+writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfscore.columns import MARKET
 from shelfscore.sources.folders import Folder
 from shelfscore.sources.raw import SchemaMismatch
 
-Marks = Mapping[str, str]
+Marks = Mapping[str, str | None]
 PartitionTest = Callable[[str], bool]
 
+# Not a Parquet file, so any plain reader of the folder stops with an error that names it.
+_GUARD = "READ-WITH-StoredTable-OR-EXPORT-FIRST.parquet"
+
+# How Spark names the partition of the empty string.
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 class RepeatedKey(ValueError):
     """A load has two rows with the same key, and was not published."""
@@ -41,12 +52,15 @@ class _Record:
     marks: dict[str, str]
 
 
+_NOTHING = _Record(0, {}, None, {}, {})
+
+
 class StoredTable:
-    """The table `name` in the output folder `root`.
+    """The table `name` in the output folder `root`. Its `partition_by` column must not be null.
 
     With a `key`, a load is published only if no two of its rows share one. Every write can leave
     `marks`: notes such as "this run", published in the same step as the rows, from which a
-    restarted job sees what it has done already.
+    restarted job sees what it has done already. A mark of None takes the note away.
     """
 
     def __init__(
@@ -61,39 +75,48 @@ class StoredTable:
         self.path = f"{str(root).rstrip('/')}/{name}"
         self.partition_by = partition_by
         self.key = key
+        self._loads = f"{self.path}/_loads"
         self._records = Folder(spark, f"{self.path}/_published")
+        self._known = _NOTHING
 
     def version(self) -> int:
-        """How many loads have been published; 0 for a table that does not exist yet."""
-        record = self._latest()
-        return record.version if record else 0
+        """How many changes have been published; 0 for a table that does not exist yet."""
+        return self._latest().version
+
+    def marks(self) -> dict[str, str]:
+        """The value last left under each name."""
+        return dict(self._latest().marks)
 
     def mark(self, name: str) -> str | None:
         """The value last left under `name`."""
-        record = self._latest()
-        return record.marks.get(name) if record else None
+        return self._latest().marks.get(name)
 
     def partitions(self, added_after: int = 0) -> set[str]:
         """Values of the partitions that hold rows from versions later than `added_after`."""
-        record = self._latest()
-        folders = record.folders if record else {}
+        folders = self._latest().folders
         return {_value(folder) for folder, version in folders.items() if version > added_after}
 
     def read(self, partitions: PartitionTest | None = None, added_after: int = 0) -> DataFrame:
         """The published rows, optionally only of some partitions or of later versions."""
         record = self._latest()
-        if record is None:
+        if not record.version:
             raise FileNotFoundError(f"no table has been published at {self.path}")
         folders = [
             folder
             for folder, version in record.folders.items()
             if version > added_after and (partitions is None or partitions(_value(folder)))
         ]
-        return self._scan(folders, StructType.fromJson(record.schema))
+        return self._scan(folders, record)
+
+    def export(self, path: str) -> None:
+        """Copy the published rows to `path`, a new folder of plain Parquet."""
+        partition_by = self._latest().partition_by
+        self.read().write.parquet(str(path), partitionBy=partition_by)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Make `rows` the whole table, forgetting earlier marks."""
-        self._publish(self.version() + 1, rows, {}, marks or {})
+        empty = _Record(self.version(), rows.schema.jsonValue(), self.partition_by, {}, {})
+        self._publish(empty, self._write(rows, empty), marks or {})
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add `rows` without touching the files that the table has."""
@@ -104,51 +127,80 @@ class StoredTable:
     ) -> None:
         """Swap the partitions whose value passes the test for `rows`, in one step."""
         record = self._latest()
-        if record is None:
+        if not record.version:
             self.replace(rows, marks)
             return
         stored = StructType.fromJson(record.schema).simpleString(), record.partition_by
         offered = rows.schema.simpleString(), self.partition_by
         if stored != offered:
             raise SchemaMismatch(f"{self.path} holds {stored}, but the load is {offered}")
-        kept = {f: version for f, version in record.folders.items() if not partitions(_value(f))}
-        self._publish(record.version + 1, rows, kept, {**record.marks, **(marks or {})})
+        self._publish(record, _without(record, partitions) | self._write(rows, record), marks or {})
+
+    def drop_partitions(self, partitions: PartitionTest) -> None:
+        """Take the partitions whose value passes the test out of the table."""
+        record = self._latest()
+        self._publish(record, _without(record, partitions), {})
+
+    def compact(self, max_folders: int) -> None:
+        """Rewrite as one folder each partition that appends have spread over more than that.
+
+        The rewritten rows count as added by the latest of those appends.
+        """
+        record = self._latest()
+        crowded = {v for v, n in Counter(map(_value, record.folders)).items() if n > max_folders}
+        if merged := {f: version for f, version in record.folders.items() if _value(f) in crowded}:
+            folders = self._write(self._scan(list(merged), record), record)
+            kept = _without(record, crowded.__contains__)
+            self._publish(record, kept | dict.fromkeys(folders, max(merged.values())), {})
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned loads. Ask only while no load is running."""
         record = self._latest()
-        used = record.folders if record else {}
-        live = {folder.partition("/")[0] for folder in used}
+        live = {folder.partition("/")[0] for folder in record.folders}
         unused = []
-        for load in Folder(self.spark, self.path).names():
-            if load in live:
-                unused += [f for f in self._folders_of(load, record.partition_by) if f not in used]
-            elif load.startswith("load="):
-                unused.append(load)
-        return [f"{self.path}/{folder}" for folder in unused]
-
-    def _latest(self) -> _Record | None:
-        names = [name for name in self._records.names() if name.endswith(".json")]
-        return _Record(**json.loads(self._records.read_text(names[-1]))) if names else None
-
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{f}" for f in folders)).selectExpr(*schema.names)
-
-    def _publish(self, version: int, rows: DataFrame, kept: dict[str, int], marks: Marks) -> None:
-        load = f"load=v{version}-{uuid.uuid4().hex[:12]}"
-        if self.partition_by is None:
-            writer = rows.write
-        else:
-            # Rebalancing gathers a small partition into one file and splits a large one.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        writer.parquet(f"{self.path}/{load}")
-        added = self._folders_of(load, self.partition_by)
+        for load in Folder(self.spark, self._loads).names():
+            folders = self._folders_of(load, record) if load in live else [load]
+            unused += [folder for folder in folders if folder not in record.folders]
+        return [f"{self._loads}/{folder}" for folder in unused]
+
+    def _latest(self) -> _Record:
+        """Versions have no gaps, so the last is found in doubling steps, without a listing."""
+        version, step = self._known.version, 1
+        while self._records.has(_record_name(version + step)):
+            version, step = version + step, 2 * step
+        while step := step // 2:
+            if self._records.has(_record_name(version + step)):
+                version += step
+        if version != self._known.version:
+            self._known = _Record(**json.loads(self._records.read_text(_record_name(version))))
+        return self._known
+
+    def _scan(self, folders: Sequence[str], record: _Record) -> DataFrame:
+        schema = StructType.fromJson(record.schema)
+        reader = self.spark.read.schema(schema).option("basePath", self._loads)
+        rows = reader.parquet(*(f"{self._loads}/{f}" for f in folders)).selectExpr(*schema.names)
+        has_empty_value = any(folder.endswith(_EMPTY_VALUE) for folder in folders)
+        return rows.fillna("", record.partition_by) if has_empty_value else rows
+
+    def _write(self, rows: DataFrame, record: _Record) -> dict[str, int]:
+        """Write and check the load that follows `record`, and return its folders."""
+        load = f"load=v{record.version + 1}-{uuid.uuid4().hex[:12]}"
+        if record.partition_by not in (None, MARKET):
+            # Dates are many: rebalancing gathers a small partition in one file and splits a large.
+            rows = rows.hint("rebalance", record.partition_by)
+        rows.write.parquet(f"{self._loads}/{load}", partitionBy=record.partition_by)
+        folders = self._folders_of(load, record)
         if self.key:
-            self._check_key(self._scan(added, rows.schema))
-        folders = {**kept, **dict.fromkeys(added, version)}
-        record = _Record(version, rows.schema.jsonValue(), self.partition_by, folders, dict(marks))
-        self._records.add_text(f"{version:08d}.json", json.dumps(asdict(record)))
+            self._check_key(self._scan(folders, record))
+        return dict.fromkeys(folders, record.version + 1)
+
+    def _publish(self, earlier: _Record, folders: dict[str, int], marks: Marks) -> None:
+        if not earlier.version and not (top := Folder(self.spark, self.path)).has(_GUARD):
+            top.add_text(_GUARD, "This folder also holds superseded rows. See the README.\n")
+        notes = {name: value for name, value in {**earlier.marks, **marks}.items() if value}
+        record = replace(earlier, version=earlier.version + 1, folders=folders, marks=notes)
+        self._records.add_text(_record_name(record.version), json.dumps(asdict(record)))
+        self._known = record
 
     def _check_key(self, rows: DataFrame) -> None:
         """Compares hashes first, so whole keys are shuffled only if two hashes are equal."""
@@ -159,12 +211,20 @@ class StoredTable:
                 return
         raise RepeatedKey(f"{self.path}: {repeated} values of {tuple(self.key)} are repeated")
 
-    def _folders_of(self, load: str, partition_by: str | None) -> list[str]:
-        if partition_by is None:
+    def _folders_of(self, load: str, record: _Record) -> list[str]:
+        if record.partition_by is None:
             return [load]
-        names = Folder(self.spark, f"{self.path}/{load}").names()
-        return [f"{load}/{name}" for name in names if name.startswith(f"{partition_by}=")]
+        names = Folder(self.spark, f"{self._loads}/{load}").names()
+        return [f"{load}/{name}" for name in names if name.startswith(f"{record.partition_by}=")]
+
+
+def _record_name(version: int) -> str:
+    return f"{version:08d}.json"
+
+
+def _without(record: _Record, partitions: PartitionTest) -> dict[str, int]:
+    return {f: version for f, version in record.folders.items() if not partitions(_value(f))}
 
 
 def _value(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    return unquote(folder.rpartition("=")[2]).replace(_EMPTY_VALUE, "")

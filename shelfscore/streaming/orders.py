@@ -3,12 +3,16 @@
 Each function starts a stream and returns it. By default the stream takes what has arrived and
 then stops; with an `interval` it keeps watching. Started again with the same output folder, it
 carries on where it was.
+
+A stream that stops counts orders through the run date, and keeps later ones until it is started
+with a run date that has reached them. A stream that keeps watching counts every order at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -19,8 +23,7 @@ from shelfscore.functions.numbers import money_sum, ratio
 from shelfscore.operators.orders import LINE, completed_orders
 from shelfscore.operators.relational import aggregate
 from shelfscore.plans.scorecard import Scorecard
-from shelfscore.sources.tables import StoredTable
-from shelfscore.streaming.sinks import RunningTotals, append_unseen
+from shelfscore.streaming.sinks import Ledger, RunningTotals, WaitingRoom
 
 ORDER_LINES = "live_order_lines"
 SUPPLIER_SALES = "live_supplier_sales"
@@ -37,8 +40,11 @@ _LINE_COLUMNS = (
     "cogs_lc",
     *DIMENSIONS,
 )
+_CUSTOMER = "analytical_customer_id"
 _SALES_AMOUNTS = ("net_sales_eur", "cogs_eur", "funding_eur", "promo_sales_eur")
 
+_END_OF_TIME = date(9999, 12, 30)
+
 # A small batch with late orders still writes to hundreds of partitions, so it needs several tasks.
 _BATCH_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -59,36 +65,34 @@ CATCH_UP = Pace()
 
 def stream_order_lines(card: Scorecard, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Append the enriched lines of every new order to a table partitioned by order date."""
-    table = card.table(ORDER_LINES, "order_date")
+    ledger = Ledger(card.table(ORDER_LINES, "order_date"), ["order_id"])
 
     def append(orders: DataFrame) -> None:
         lines = card.facts.order_lines(orders).selectExpr(*_LINE_COLUMNS)
-        append_unseen(table, lines, ["order_id"], arrivals=orders)
+        ledger.append_unseen(lines, arrivals=orders)
+        ledger.tidy()
 
-    return _start(_arriving(card, card.facts.history, pace), append, table, pace)
+    return _start(card, ORDER_LINES, _arriving(card, None, pace), append, pace)
 
 
 def stream_supplier_sales(card: Scorecard, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep each supplier's monthly sales and margin current, correcting past months."""
-    sales = RunningTotals(
-        card.table(f"{SUPPLIER_SALES}_ledger", "month_start"),
-        ["order_id"],
-        card.table(SUPPLIER_SALES, "month_start"),
-        _add_up_sales,
-    )
+    ledger = Ledger(card.table(f"{SUPPLIER_SALES}_ledger", "order_date"), ["order_id"])
+    sales = RunningTotals(card.table(SUPPLIER_SALES, "month_start"), [ledger], _add_up_sales)
     month = f"{month_of('order_date')} AS month_start"
 
     def update(orders: DataFrame) -> None:
         per_order = aggregate(
             card.facts.order_lines(orders),
-            ["order_id", *SUPPLIER, month],
+            ["order_id", "order_date", *SUPPLIER, month],
             "1L AS order_count",
             "count(*) AS line_count",
             *(f"{money_sum(amount)} AS {amount}" for amount in _SALES_AMOUNTS),
         )
-        sales.add(per_order, arrivals=orders.selectExpr("order_id", month))
+        ledger.append_unseen(per_order, arrivals=orders)
+        sales.catch_up()
 
-    return _start(_arriving(card, card.facts.history, pace), update, sales.totals, pace)
+    return _start(card, SUPPLIER_SALES, _arriving(card, None, pace), update, pace)
 
 
 def _add_up_sales(rows: DataFrame) -> DataFrame:
@@ -105,60 +109,57 @@ def _add_up_sales(rows: DataFrame) -> DataFrame:
 
 def stream_market_customers(card: Scorecard, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep each market's exact customers and orders per month, quarter and year current."""
-    member = ("is_customer", "member_id")
-    reach = RunningTotals(
+    seen_orders = Ledger(
+        card.table(f"{MARKET_CUSTOMERS}_orders", "order_date"),
+        ["order_id"],
+        lambda rows: rows.selectExpr(MARKET, periods_of_day("order_date"), "1L AS market_orders"),
+    )
+    seen_customers = Ledger(
         card.table(f"{MARKET_CUSTOMERS}_ledger", "time_period"),
-        [MARKET, "time_period", *member],
-        card.table(MARKET_CUSTOMERS, "time_period"),
-        _add_up_reach,
+        [MARKET, "time_period", _CUSTOMER],
+        lambda rows: rows.selectExpr(*MARKET_PERIOD, "1L AS market_customers"),
     )
-    ids = "stack(2, true, analytical_customer_id, false, cast(order_id AS string))"
+    totals = card.table(MARKET_CUSTOMERS, "time_period")
+    reach = RunningTotals(totals, [seen_orders, seen_customers], _add_up_reach)
 
     def update(orders: DataFrame) -> None:
-        members = (
-            orders.selectExpr("*", periods_of_day("order_date"))
-            .selectExpr(*MARKET_PERIOD, f"{ids} AS ({', '.join(member)})")
-            .where("member_id IS NOT NULL")
-        )
-        counts = members.distinct().selectExpr(
-            "*",
-            "if(is_customer, 1L, 0L) AS market_customers",
-            "if(is_customer, 0L, 1L) AS market_orders",
-        )
-        reach.add(counts, arrivals=members)
+        seen_orders.append_unseen(orders.drop(_CUSTOMER).distinct())
+        visits = orders.selectExpr(MARKET, periods_of_day("order_date"), _CUSTOMER)
+        seen_customers.append_unseen(visits.where(f"{_CUSTOMER} IS NOT NULL").distinct())
+        reach.catch_up()
 
-    orders = _arriving(card, card.metrics.scope.calendar.days, pace)
-    headers = orders.selectExpr(MARKET, "order_date", "order_id", "analytical_customer_id")
-    return _start(headers, update, reach.totals, pace)
+    orders = _arriving(card, card.metrics.scope.calendar.first_month, pace)
+    headers = orders.selectExpr(MARKET, "order_date", "order_id", _CUSTOMER)
+    return _start(card, MARKET_CUSTOMERS, headers, update, pace)
 
 
 def _add_up_reach(rows: DataFrame) -> DataFrame:
-    return aggregate(
-        rows,
-        MARKET_PERIOD,
-        "sum(market_customers) AS market_customers",
-        "sum(market_orders) AS market_orders",
-    )
+    counts = ("market_customers", "market_orders")
+    return aggregate(rows, MARKET_PERIOD, *(f"nvl(sum({name}), 0) AS {name}" for name in counts))
 
 
-def _arriving(card: Scorecard, window: DateRange, pace: Pace) -> DataFrame:
+def _arriving(card: Scorecard, since: date | None, pace: Pace) -> DataFrame:
     orders = card.raw.stream("customer_orders", pace.files_per_batch)
-    return completed_orders(orders, window.through(card.settings.run_date))
+    return completed_orders(orders, DateRange(since, _END_OF_TIME))
 
 
 def _start(
-    orders: DataFrame, process: Callable[[DataFrame], None], table: StoredTable, pace: Pace
+    card: Scorecard, name: str, orders: DataFrame, process: Callable[[DataFrame], None], pace: Pace
 ) -> StreamingQuery:
+    today = _END_OF_TIME if pace.interval else card.settings.run_date
+    waiting = WaitingRoom(card.table(f"{name}_pending", "order_date"), today, process)
+    waiting.admit_due()
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         # A stream works in its own copy of the session, so these settings stay with it.
-        for name, value in _BATCH_SETTINGS.items():
-            batch.sparkSession.conf.set(name, value)
-        process(batch)
+        for setting, value in _BATCH_SETTINGS.items():
+            batch.sparkSession.conf.set(setting, value)
+        waiting.receive(batch)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
         orders.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", f"{table.path}/_checkpoint")
+        .option("checkpointLocation", f"{card.table(name).path}/_checkpoint")
         .trigger(**trigger)
         .start()
     )

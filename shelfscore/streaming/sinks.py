@@ -1,4 +1,4 @@
-"""Micro-batch sinks that take every record once, however often or late it arrives.
+"""Micro-batch sinks that take every record once, however often, early or late it arrives.
 
 A copy of an order can come at any time, so no watermark could ever expire the state of a
 streaming de-duplication, and that state would grow with every order. Here the memory is a
@@ -10,61 +10,99 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from shelfscore.operators.relational import lookup, union_all
 from shelfscore.sources.tables import StoredTable
 
+# Each batch adds a folder to the partitions it touches. Beyond this many, they are merged.
+MAX_FOLDERS = 16
 
-def append_unseen(
-    table: StoredTable, rows: DataFrame, identity: Sequence[str], arrivals: DataFrame | None = None
-) -> None:
-    """Append those of `rows` whose `identity` the table does not have yet.
 
-    All rows of one identity must fall into the same partition. `arrivals` can give the batch's
-    identities and partitions more cheaply than `rows` does.
+@dataclass(frozen=True)
+class Ledger:
+    """A table that takes each `identity` once. All rows of one must fall into the same partition.
+
+    `contributions` turns its rows into what they add to running totals.
     """
-    if table.version():
-        arrivals = rows if arrivals is None else arrivals
-        # One value per calendar period, however large the batch.
-        values = arrivals.selectExpr(f"cast({table.partition_by} AS string)").distinct().collect()
-        touched = {value for (value,) in values}
-        stored = table.read(lambda value: value in touched).selectExpr(*identity)
-        repeats = lookup(stored, arrivals.selectExpr(*identity).distinct(), identity, "left_semi")
-        rows = lookup(rows, repeats.distinct(), identity, "left_anti")
-    table.append(rows)
+
+    table: StoredTable
+    identity: Sequence[str]
+    contributions: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    def append_unseen(self, rows: DataFrame, arrivals: DataFrame | None = None) -> None:
+        """Append the new `rows`. `arrivals` may give their identities and partitions more cheaply."""
+        table, identity = self.table, self.identity
+        if table.version():
+            arrivals = rows if arrivals is None else arrivals
+            # One value per calendar period, however large the batch.
+            values = arrivals.selectExpr(f"string({table.partition_by})").distinct().collect()
+            stored = table.read({value for (value,) in values}.__contains__).selectExpr(*identity)
+            arrived = arrivals.selectExpr(*identity).distinct()
+            repeats = lookup(stored, arrived, identity, "left_semi")
+            rows = lookup(rows, repeats.distinct(), identity, "left_anti")
+        table.append(rows)
+
+    def tidy(self) -> None:
+        """Keep the number of folders per partition bounded."""
+        self.table.compact(MAX_FOLDERS)
 
 
 @dataclass(frozen=True)
 class RunningTotals:
-    """Totals over a ledger of contributions, both partitioned by the same period column.
+    """Totals over ledgers, partitioned by period.
 
-    The ledger is written first, and the totals note which of its versions they include. A stop
-    between the two writes is therefore made good by the next batch.
+    The ledgers are written first, and the totals note which of their versions they include. A stop
+    between the writes is therefore made good by the next batch.
 
     Attributes:
-        ledger: Every contribution that has been counted.
-        identity: The columns by which a repeated contribution is recognised.
         totals: The table to keep current.
+        ledgers: Everything that is to be counted.
         add_up: Turns contributions and earlier totals, stacked, into new totals.
     """
 
-    ledger: StoredTable
-    identity: Sequence[str]
     totals: StoredTable
+    ledgers: Sequence[Ledger]
     add_up: Callable[[DataFrame], DataFrame]
 
-    def add(self, contributions: DataFrame, arrivals: DataFrame | None = None) -> None:
-        """Count the contributions that are new, rewriting only the periods that they change."""
-        append_unseen(self.ledger, contributions, self.identity, arrivals)
-        counted = int(self.totals.mark("ledger") or 0)
-        changed = self.ledger.partitions(added_after=counted)
-        parts = [self.ledger.read(added_after=counted)]
-        if counted:
-            parts.append(self.totals.read(lambda value: value in changed))
-        self.totals.replace_partitions(
-            self.add_up(union_all(parts)),
-            lambda value: value in changed,
-            {"ledger": str(self.ledger.version())},
+    def catch_up(self) -> None:
+        """Count what the ledgers have gained, rewriting only the periods that it changes."""
+        ledgers = {f"ledger {number}": ledger for number, ledger in enumerate(self.ledgers)}
+        counted = self.totals.marks()
+        rows = union_all(
+            ledger.contributions(ledger.table.read(added_after=int(counted.get(mark, 0))))
+            for mark, ledger in ledgers.items()
         )
+        changed = set()
+        if counted:
+            periods = rows.selectExpr(f"string({self.totals.partition_by})").distinct()
+            changed = {period for (period,) in periods.collect()}
+            rows = union_all([rows, self.totals.read(changed.__contains__)])
+        versions = {mark: str(ledger.table.version()) for mark, ledger in ledgers.items()}
+        self.totals.replace_partitions(self.add_up(rows), changed.__contains__, versions)
+        for ledger in self.ledgers:
+            ledger.tidy()
+
+
+@dataclass(frozen=True)
+class WaitingRoom:
+    """Passes orders on to `process`, keeping those dated after `today` in a table until then."""
+
+    table: StoredTable
+    today: date
+    process: Callable[[DataFrame], None]
+
+    def receive(self, orders: DataFrame) -> None:
+        early = orders.where(f"order_date > DATE'{self.today}'")
+        if not early.isEmpty():
+            self.table.append(early)
+            self.table.compact(MAX_FOLDERS)
+        self.process(orders.where(f"order_date <= DATE'{self.today}'"))
+
+    def admit_due(self) -> None:
+        """Pass on the orders whose day has come. A stop half-way only makes them come again."""
+        if due := {day for day in self.table.partitions() if day <= self.today.isoformat()}:
+            self.process(self.table.read(due.__contains__))
+            self.table.drop_partitions(due.__contains__)

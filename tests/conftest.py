@@ -22,22 +22,33 @@ INTERPRETED = {
 
 def pytest_addoption(parser):
     parser.addoption("--data-set", default="sf0.01", help="folder under TEST_DATA_DIR to test on")
-    parser.addoption("--codegen", action="store_true", help="generate code, as production does")
+    parser.addoption("--codegen", action="store_true", help="generate code in all tests")
 
 
 @pytest.fixture(scope="session")
-def spark(request, tmp_path_factory):
-    mode = {} if request.config.getoption("--codegen") else INTERPRETED
-    session = build_session("local[*]", TEST_SESSION | mode)
+def production_spark(tmp_path_factory):
+    """A session that generates code, as production does."""
+    session = build_session("local[*]", TEST_SESSION)
     session.sparkContext.setLogLevel("ERROR")
     if session.conf.get("spark.checkpoint.dir", None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     return session
 
 
+@pytest.fixture(scope="session")
+def spark(request, production_spark):
+    session = production_spark.newSession()
+    if not request.config.getoption("--codegen"):
+        for name, value in INTERPRETED.items():
+            session.conf.set(name, value)
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir(request):
     """The folder of sample raw tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data sets", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--data-set")
 
 

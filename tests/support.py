@@ -1,11 +1,14 @@
 """Helpers for building small inputs and comparing results."""
 
+from dataclasses import replace
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfscore import Scorecard
 from shelfscore.queries import definitions, prerequisites
 from shelfscore.sources.schemas import SCHEMAS
 
@@ -34,22 +37,41 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def on_day(card, run_date, **changes):
+    """`card` on another run date but with the product master that it has, to save building one."""
+    settings = replace(card.settings, run_date=run_date, **changes)
+    return Scorecard(card.spark, card.raw.folder, settings, card.products)
+
+
 class SqlResults:
-    """Evaluates the SQL definitions over a folder of raw tables, each at most once."""
+    """Evaluates the SQL definitions over a folder of raw tables, each at most once.
 
-    def __init__(self, folder):
+    Orders that came after the day `arrived_by` are left out, and `dates` maps dates in the
+    definitions to others.
+    """
+
+    def __init__(self, folder, arrived_by="9999-12-31", dates=None):
         self.connection = duckdb.connect()
         self.done = set()
+        self.dates = dates or {}
         for table in SCHEMAS:
             path = folder / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
-            self.connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+            seen = f"ingested_at::DATE <= '{arrived_by}'" if table == "customer_orders" else "true"
+            self.connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}' WHERE {seen}")
+
+    def assume(self, name, statement):
+        """Let the rows of `statement` stand for the definition `name`."""
+        self.connection.execute(f"CREATE TABLE {name} AS {statement}")
+        self.done.add(name)
 
     def __getitem__(self, name):
         for step in (*prerequisites(name), name):
             if step not in self.done:
-                self.connection.execute(f"CREATE TABLE {step} AS {definitions()[step]}")
-                self.done.add(step)
+                statement = definitions()[step]
+                for written, meant in self.dates.items():
+                    statement = statement.replace(written, meant)
+                self.assume(step, statement)
         return pa.table(self.connection.sql(f"SELECT * FROM {name}"))
 
 

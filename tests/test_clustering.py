@@ -3,7 +3,7 @@ import pytest
 
 from shelfscore.operators.clustering import FEATURES, cluster_suppliers
 from shelfscore.plans import scorecard
-from shelfscore.queries.analysis import supplier_clusters
+from shelfscore.queries.analysis import cluster_profiles, supplier_clusters
 from tests.support import frame
 
 SCHEMA = f"""global_entity_id string, time_period string, entity_key string, segment string,
@@ -71,3 +71,9 @@ def test_sample_suppliers_are_clustered_and_reported(card, expected, monkeypatch
     trials = card.table("cluster_silhouettes").read().toPandas()
     assert trials.silhouette.max() == members.silhouette.iloc[0]
     assert card.table("cluster_profiles").read().count() == members.cluster_count.iloc[0]
+
+    profiles = cluster_profiles(card.spark, card.raw.folder).toPandas().set_index("cluster_id")
+    for cluster, group in members.groupby("cluster_id"):
+        size, *means, markets = profiles.loc[cluster]
+        assert (size, markets) == (len(group), ",".join(sorted(set(group.global_entity_id))))
+        assert means == pytest.approx(group[Z_SCORES].mean().tolist())

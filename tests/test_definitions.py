@@ -12,13 +12,16 @@ from tests.support import SqlResults, assert_same_rows
 
 QUERIES = all_queries()
 
-# Estimates and clusters have no single right answer. They are tested in modules of their own.
+# Estimates and clusters have no single right answer, and two jobs depend on what earlier runs have
+# stored. They are tested in modules of their own.
 WITHOUT_DEFINITION = {
     "financial_reach_approx",
     "market_customers_approx",
     "margin_quartiles_approx",
     "supplier_clusters",
     "cluster_profiles",
+    "scorecard_incremental_run",
+    "published_table_audit",
 }
 
 # The two whole runs are compared, with every table that they store, in test_runs.py.
@@ -49,7 +52,7 @@ def test_query_matches_its_definition(name, results, expected):
     assert_same_rows(results.pop(name).result(), expected[name])
 
 
-def test_only_inexact_queries_lack_a_definition():
+def test_only_the_named_queries_lack_a_definition():
     assert QUERIES.keys() - definitions().keys() == WITHOUT_DEFINITION
 
 

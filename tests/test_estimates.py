@@ -10,15 +10,35 @@ from shelfscore.functions.dates import Calendar
 from shelfscore.operators import sales, scoring
 from shelfscore.operators.rollup import roll_up
 from shelfscore.operators.series import TOTAL, Scope
+from shelfscore.plans import scorecard
+from shelfscore.queries import metrics, ratings
 from shelfscore.settings import DEFAULTS
 from tests.support import assert_same_rows, mapping
 
 
-def test_reach_of_small_groups_is_exact(card, expected):
-    estimates = card.metrics.table("financial_reach_approx")
+@pytest.fixture
+def run(card, monkeypatch):
+    """Runs a query on the sample with the shared product master."""
+    monkeypatch.setattr(scorecard, "ProductPlan", lambda raw, settings: card.products)
+    return lambda query: query(card.spark, card.raw.folder)
+
+
+def test_reach_of_small_groups_is_exact(run, expected):
+    estimates = run(metrics.financial_reach_approx)
     assert_same_rows(estimates, expected["financial_metrics"].select(estimates.columns))
 
 
+def test_totals_of_small_markets_are_exact(run, expected):
+    assert_same_rows(run(metrics.market_customers_approx), expected["market_customers"])
+
+
+def test_lower_quartiles_of_small_markets_are_the_exact_thresholds(run, expected):
+    back = run(ratings.margin_quartiles_approx).where("margin_kind = 'back'")
+    params = expected["scoring_params"].to_pandas().set_index(["global_entity_id", "time_period"])
+    found = mapping(back, "(global_entity_id, time_period)", "p25")
+    assert found == pytest.approx(params.bm_start.dropna().to_dict())
+
+
 def test_reach_is_within_two_percent_whatever_the_order_of_rows(spark):
     lines = spark.range(0, 120_000, 1, 4).selectExpr(
         "'M' AS global_entity_id",

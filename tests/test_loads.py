@@ -5,17 +5,18 @@ import pytest
 
 from shelfscore import cli
 from shelfscore.functions.dates import DateRange
-from shelfscore.plans import loads, scorecard
-from tests.support import assert_same_rows, mapping
+from shelfscore.plans import countries, loads, scorecard
+from shelfscore.queries import jobs
+from tests.support import assert_same_rows, mapping, on_day
 
 PURCHASES = "purchase_order_month_fact"
 
 
 def test_refresh_closes_the_open_month_and_can_be_repeated(card):
-    table = loads.refresh_order_lines(card.varied(run_date=date(2025, 12, 20)))
+    table = loads.refresh_order_lines(on_day(card, date(2025, 12, 20)))
     assert max(table.partitions()) == "2025-12-20"
 
-    later = card.varied(run_date=date(2026, 1, 5))
+    later = on_day(card, date(2026, 1, 5))
     loads.refresh_order_lines(later, look_back_days=10)
     assert table.partitions(added_after=1) == {"2025-12-31", "2026-01-05"}
     assert "2025-12-20" not in table.partitions()
@@ -25,18 +26,18 @@ def test_refresh_closes_the_open_month_and_can_be_repeated(card):
 
 
 def test_refresh_after_a_long_pause_leaves_no_gap(card):
-    loads.refresh_order_lines(card.varied(run_date=date(2025, 12, 20)))
+    loads.refresh_order_lines(on_day(card, date(2025, 12, 20)))
     table = loads.refresh_order_lines(card, look_back_days=1)
     months = ["2025-12-31", "2026-01-31", "2026-02-28", "2026-03-31", "2026-04-20"]
     assert sorted(table.partitions())[-5:] == months
 
 
 def test_look_back_follows_earlier_loads_and_not_the_rows_they_found(card):
-    before_any_order = card.varied(run_date=date(2020, 3, 20), market_pattern="^KB")
+    before_any_order = on_day(card, date(2020, 3, 20), market_pattern="^KB")
     assert loads.refresh_order_lines(before_any_order).read().isEmpty()
 
     def next_start(pattern):
-        later = card.varied(run_date=date(2020, 3, 21), market_pattern=pattern)
+        later = on_day(card, date(2020, 3, 21), market_pattern=pattern)
         return loads.plan_look_back(later, "order_lines", 30)[0].start
 
     assert next_start("^KB") == date(2020, 2, 1)
@@ -76,11 +77,49 @@ def test_backfill_resumes_and_changes_only_what_it_was_asked_to(card, expected,
     assert mapping(tags, "asked", "load_tag") == {True: "backfill", False: "initial"}
 
 
-def test_append_rewrites_nothing_and_doubles_nothing(card, expected):
+def test_a_backfill_of_order_lines_equals_one_load(card, expected):
+    table = loads.backfill(card, "order_lines", date(2026, 2, 10), date(2026, 12, 31), 2)
+    wanted = expected["order_lines"].filter(pc.field("order_date") >= date(2026, 2, 1))
+    assert_same_rows(table.read(), wanted)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.purchase_order_fact_backfill,
+        jobs.order_lines_incremental_refresh,
+        jobs.financial_metrics_append,
+        jobs.country_scoped_load,
+    ],
+)
+def test_a_job_that_runs_twice_into_one_folder_gives_the_same(job, card, expected, monkeypatch):
+    monkeypatch.setattr(scorecard, "ProductPlan", lambda raw, settings: card.products)
+    job(card.spark, card.raw.folder, card.settings)
+    assert_same_rows(job(card.spark, card.raw.folder, card.settings), expected[job.__name__])
+
+
+def test_countries_that_are_loaded_apart_keep_each_others_rows(card, expected):
+    countries.load_countries(card.varied(market_pattern="^KB", country_pattern="xa"))
+    tables = countries.load_countries(card.varied(market_pattern="^(KB|ZP|RQ)", country_pattern="x[cde]"))
+    assert_same_rows(countries.coverage(tables), expected["country_scoped_load"])
+
+
+def test_a_later_append_replaces_only_what_it_brings(card, expected):
+    earlier = on_day(card, date(2026, 1, 10), market_pattern="XE")
+    quarters = loads.append_financial_metrics(earlier, ["Quarterly", "YTD"]).read()
+    stored = loads.append_financial_metrics(card.varied(market_pattern="XE"), ["YTD"]).read()
+    is_wanted = (pc.field("global_entity_id") == "RQ_XE") & (pc.field("time_granularity") == "YTD")
+    is_ytd = stored.time_granularity == "YTD"
+    assert_same_rows(stored.where(is_ytd), expected["financial_metrics"].filter(is_wanted))
+    assert_same_rows(stored.where(~is_ytd), quarters.where("time_granularity <> 'YTD'"))
+
+
+def test_append_rewrites_nothing_and_doubles_nothing(card, expected, caplog):
     table = loads.append_financial_metrics(card.varied(market_pattern="XE"), ["YTD"])
     first_files = set(table.read().inputFiles())
     loads.append_financial_metrics(card.varied(market_pattern="X[DE]"), ["YTD"])
 
+    assert "skipped: RQ_XE YTD" in caplog.text
     assert first_files < set(table.read().inputFiles())
     markets = pc.field("global_entity_id").isin(["MV_XD", "RQ_XE"])
     wanted = expected["financial_metrics"].filter(markets & (pc.field("time_granularity") == "YTD"))

@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 
 from shelfscore.functions.dates import DateRange
-from shelfscore.operators.orders import completed_orders, valued_lines
+from shelfscore.operators.orders import completed_orders, order_line_prices, valued_lines
 from tests.support import mapping, raw_table
 
 
@@ -59,3 +59,22 @@ def test_tax_and_discount_survive_zero_and_missing_amounts(spark):
         "unpaid": (None, None, None, 0),
         "unpriced": (0, 0, None, 0.2),
     }
+
+
+def test_vat_per_unit_rounds_halves_away_from_zero(spark):
+    items = [
+        item("plain", 2, "6", "12", "10"),
+        item("half a cent", 1, "0.05", "10", "9"),
+        item("refund", 1, "-0.05", "-10", "-9"),
+        item("free", 1, "5", "0", "0"),
+        item("unpriced", 1, None, "12", "10"),
+    ]
+    rows = raw_table(spark, "customer_orders", [order(1, items, payment_method=" card")] * 2)
+    prices = order_line_prices(completed_orders(rows, DateRange(None, date(2026, 4, 20))))
+    assert mapping(prices, "sku", "(line_no, string(vat_unit_eur), payment_method)") == {
+        "plain": (1, "1.00", " card"),
+        "half a cent": (2, "0.01", " card"),
+        "refund": (3, "-0.01", " card"),
+        "free": (4, None, " card"),
+        "unpriced": (5, None, " card"),
+    }

@@ -1,17 +1,37 @@
 """The whole runs on damaged tables, compared table by table with the SQL definitions."""
 
 import logging
+import shutil
 from dataclasses import replace
+from pathlib import Path
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
-from shelfscore import Scorecard, Settings
+from shelfscore import Scorecard, Settings, cli
+from shelfscore.columns import MARKET
 from shelfscore.operators import wide
-from shelfscore.plans.runs import Run
+from shelfscore.plans.audit import audit_published
+from shelfscore.plans.facts import FACT_TABLES
+from shelfscore.plans.runs import DAILY_TABLES, Run
+from shelfscore.plans.scorecard import MissingMarkets
 from shelfscore.queries.classic import score_overview
-from shelfscore.queries.jobs import scorecard_daily_run
+from shelfscore.queries.jobs import (
+    published_table_audit,
+    scorecard_daily_run,
+    scorecard_incremental_run,
+)
 from tests.damage import write_damaged_copy
-from tests.support import SqlResults, assert_same_rows
+from tests.support import SqlResults, assert_same_rows, mapping, on_day
+
+# The dates in the SQL definitions, and what they are for a run on 2026-02-20.
+FEBRUARY_DATES = {
+    "2026-04-20": "2026-02-20",
+    "2026-04-30": "2026-02-28",
+    "2024-04-01": "2024-02-01",
+    "2026-03-31": "2026-01-31",
+}
 
 
 @pytest.fixture(scope="module")
@@ -19,50 +39,146 @@ def damaged(data_dir, tmp_path_factory):
     return write_damaged_copy(data_dir, tmp_path_factory.mktemp("damaged"))
 
 
-def versions(card, output):
-    return {folder.name: card.table(folder.name).version() for folder in output.iterdir()}
+@pytest.fixture(scope="module")
+def wanted(damaged):
+    return SqlResults(damaged)
+
+
+@pytest.fixture(scope="module")
+def stopped(production_spark, damaged, tmp_path_factory):
+    """A scorecard whose daily run was stopped before the wide table."""
+    settings = Settings(output_dir=str(tmp_path_factory.mktemp("daily")))
+    card = Scorecard(production_spark, damaged, settings)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(wide, "score_wide", stop)
+        scorecard_daily_run(card.spark, damaged, settings)
+    assert card.table("financial_metrics").version() == 1
+    assert card.table("score_wide").version() == 0
+    return card
+
+
+@pytest.fixture
+def published(spark, stopped, tmp_path):
+    """A copy of the finished daily run's output, for a test to change."""
+    scorecard_daily_run(stopped.spark, stopped.raw.folder, stopped.settings)
+    copy = shutil.copytree(stopped.settings.output_dir, tmp_path / "output")
+    return Scorecard(spark, stopped.raw.folder, Settings(output_dir=str(copy)))
+
+
+def versions(card):
+    folders = Path(card.settings.output_dir).iterdir()
+    return {folder.name: card.table(folder.name).version() for folder in folders}
 
 
 def stop(*arguments):
     raise InterruptedError
 
 
-def test_daily_run_resumes_after_a_stop(spark, damaged, tmp_path, monkeypatch, caplog):
-    settings, expected = Settings(output_dir=str(tmp_path)), SqlResults(damaged)
-    card = Scorecard(spark, damaged, settings)
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(wide, "score_wide", stop)
-        scorecard_daily_run(spark, damaged, settings)
-    assert card.table("financial_metrics").version() == 1
-    assert card.table("score_wide").version() == 0
+def command(card, *arguments):
+    folders = ["--data", card.raw.folder, "--output", card.settings.output_dir]
+    cli.main([*arguments, *folders, "--run-date", str(card.settings.run_date)])
+
 
+def test_daily_run_resumes_after_a_stop(stopped, damaged, wanted, caplog):
     with caplog.at_level(logging.INFO, "shelfscore"):
-        counts = scorecard_daily_run(spark, damaged, settings)
-    assert_same_rows(counts, expected["scorecard_daily_run"])
-    missing = expected["supplier_scoring"]["total_score"].null_count
+        counts = scorecard_daily_run(stopped.spark, damaged, stopped.settings)
+    assert_same_rows(counts, wanted["scorecard_daily_run"])
+    missing = wanted["supplier_scoring"]["total_score"].null_count
     assert f"{missing} total scores are null and 0 are above 100" in caplog.text
 
-    scorecard_daily_run(spark, damaged, settings)
-    stored = versions(card, tmp_path)
-    assert list(stored.values()) == [1] * 29
-    for name in stored:
-        assert_same_rows(card.table(name).read(), expected[name])
-
-
-def test_classic_run_stores_its_tables_once(spark, damaged, tmp_path):
-    settings, expected = Settings(output_dir=str(tmp_path)), SqlResults(damaged)
+    scorecard_daily_run(stopped.spark, damaged, stopped.settings)
+    assert versions(stopped) == dict.fromkeys(DAILY_TABLES, 1) and len(DAILY_TABLES) == 29
+    for name in DAILY_TABLES:
+        assert_same_rows(stopped.table(name).read(), wanted[name])
+
+
+def test_a_daily_run_for_one_market_keeps_the_others(published, damaged, wanted):
+    scorecard_daily_run(published.spark, damaged, replace(published.settings, market_pattern="ZP_XC"))
+    assert versions(published) == dict.fromkeys(DAILY_TABLES, 2)
+    for name in DAILY_TABLES:
+        assert_same_rows(published.table(name).read(), wanted[name])
+
+
+def test_the_audit_reads_what_is_stored_and_reports_every_fault(published, damaged, wanted):
+    card, key = published, f"(table_name, {MARKET}, check_name)"
+    sound = mapping(published_table_audit(card.spark, damaged, card.settings), key, "(checked, failed)")
+    assert len(sound) == 5 * (29 + 27 + 8) and set(versions(card).values()) == {1}
+    failing = {check for (_, market, check), (_, failed) in sound.items() if failed and market == "KB_XA"}
+    assert failing <= {"negative", "last_year", "score_range"}
+    rebates = wanted["rebate_month_fact"].filter(pc.field(MARKET) == "KB_XA")["rebate"].to_pylist()
+    assert sound["rebate_month_fact", "KB_XA", "negative"] == (len(rebates), sum(r < 0 for r in rebates))
+
+    card.table("score_wide").drop_partitions(lambda market: market == "KB_XB")
+    metrics = card.table("financial_metrics", MARKET)
+    large = f"{MARKET} = 'KB_XA' AND time_period = '2026-02-01' AND net_sales_eur > 2"
+    metrics.append(metrics.read().where(large).limit(1))
+    growth = card.table("market_yoy", MARKET)
+    growth.replace(growth.read().limit(0))
+
+    report = audit_published(card.spark, card.settings.output_dir, card.settings.run_date, ["KB_XA"])
+    changed = {k: v[1] for k, v in mapping(report, key, "(checked, failed)").items() if v[1] != sound[k][1]}
+    assert changed == {
+        ("score_wide", "KB_XB", "present"): 1,
+        ("score_wide", "KB_XB", "granularities"): 3,
+        ("score_wide", "KB_XB", "front_facing"): 2,
+        ("financial_metrics", "KB_XA", "unique_key"): 1,
+        ("financial_metrics", "KB_XA", "ytd_sum"): 1,
+        **{("market_yoy", m, "present"): 1 for m in wanted["market_yoy"][MARKET].to_pylist()},
+    }
+
+
+def test_the_check_command_fails_on_missing_tables(card, capsys):
+    with pytest.raises(SystemExit, match="31 checks failed"):
+        command(card, "check", "--markets", "ZP_XC")
+    assert "score_wide, ZP_XC: granularities fails for 3 of 3" in capsys.readouterr().out
+
+
+def test_export_writes_plain_parquet(published, wanted, tmp_path):
+    command(published, "export", "supplier_master", "--to", str(tmp_path / "plain"))
+    copy = pq.read_table(tmp_path / "plain" / "supplier_master.parquet")
+    assert copy.num_rows == wanted["supplier_master"].num_rows
+
+
+def test_a_stored_master_must_have_the_selected_markets(published):
+    published.table("product_master").drop_partitions(lambda market: market == "ZP_XC")
+    published.varied(market_pattern="^KB").use_stored_master()
+    with pytest.raises(MissingMarkets, match="ZP_XC"):
+        command(published, "refresh", "--stored-master")
+
+
+def test_an_incremental_run_keeps_the_earlier_runs_old_months(spark, data_dir, tmp_path):
+    february = SqlResults(data_dir, "2026-02-20", FEBRUARY_DATES)
+    april, combined = SqlResults(data_dir, "2026-04-20"), SqlResults(data_dir)
+    for name in FACT_TABLES:
+        combined.connection.register("earlier", february[name])
+        combined.connection.register("later", april[name])
+        cut = "partition_month < DATE '2026-01-01'"
+        combined.assume(name, f"FROM earlier WHERE {cut} UNION ALL FROM later WHERE NOT {cut}")
+    combined.assume("order_line_values", "FROM order_lines")
+    combined.assume("completed_orders", "FROM order_lines")
+
+    card = Scorecard(spark, data_dir, Settings(output_dir=str(tmp_path)))
+    suppliers = scorecard_incremental_run(spark, data_dir, card.settings)
+    assert_same_rows(suppliers, combined["supplier_master"].select(suppliers.columns))
+    for name in DAILY_TABLES:
+        assert_same_rows(card.table(name).read(), combined[name])
+
+
+def test_classic_run_stores_its_tables_once_and_keeps_other_markets(spark, damaged, wanted, tmp_path):
+    settings = Settings(output_dir=str(tmp_path))
     card = Scorecard(spark, damaged, settings)
     score_overview(spark, damaged, settings)
-    assert_same_rows(score_overview(spark, damaged, settings), expected["score_overview"])
-    stored = versions(card, tmp_path)
-    assert set(stored.values()) == {1}
-    for name in stored:
-        assert_same_rows(card.table(name).read(), expected[name])
+    assert_same_rows(score_overview(spark, damaged, settings), wanted["score_overview"])
+    assert set(versions(card).values()) == {1}
+    score_overview(spark, damaged, replace(settings, market_pattern="ZP_XC"))
+    assert set(versions(card).values()) == {2}
+    for name in versions(card):
+        assert_same_rows(card.table(name).read(), wanted[name])
 
 
 def test_a_later_run_reloads_only_the_look_back_of_a_fact(card, expected):
     name = "price_index_month_fact"
-    earlier = card.varied(run_date=card.settings.run_date.replace(month=3))
+    earlier = on_day(card, card.settings.run_date.replace(month=3))
     Run(earlier, look_back_days=30).store_fact(name)
     assert_same_rows(Run(card, look_back_days=30).store_fact(name), expected[name])
     assert card.table(name).partitions(added_after=1) == {"2026-03-31", "2026-04-20"}

@@ -1,12 +1,16 @@
 """Properties of the plans that small data would never show to be missing."""
 
+from datetime import date
+
 import pytest
 
+from shelfscore import Scorecard
+from shelfscore.functions.dates import DateRange
 from shelfscore.operators import orders
 from shelfscore.operators.relational import aggregate, first_per, lookup
 from shelfscore.plans.facts import FACT_TABLES
-from shelfscore.plans.loads import load_fact
-from tests.support import assert_same_rows, physical_plan
+from shelfscore.plans.loads import load_fact, refresh_order_lines
+from tests.support import assert_same_rows, on_day, physical_plan
 
 # Makes Spark treat kilobytes as it would treat gigabytes.
 AS_IF_LARGE = {
@@ -81,3 +85,62 @@ def test_results_do_not_depend_on_the_join_strategy(card, expected, request):
     rows = card.facts.build("financial_month_fact")
     request.getfixturevalue("as_if_large")
     assert_same_rows(rows, expected["financial_month_fact"])
+
+
+@pytest.fixture
+def written(spark, monkeypatch):
+    """Every DataFrame that is written during the test."""
+    frames, kind = [], type(spark.range(0))
+    write = kind.write
+    monkeypatch.setattr(kind, "write", property(lambda rows: frames.append(rows) or write.fget(rows)))
+    return frames
+
+
+def scans_of(frames, column):
+    """The scans in the plans of `frames` that read `column`."""
+    plans = (rows._jdf.queryExecution().sparkPlan().collectLeaves() for rows in frames)
+    leaves = [leaves.apply(n) for leaves in plans for n in range(leaves.size())]
+    return [leaf for leaf in leaves if column in leaf.schema().fieldNames()]
+
+
+def rows_read(scan):
+    return scan.executeColumnar().count() and scan.metrics().apply("numOutputRows").value()
+
+
+def test_a_refresh_reads_only_its_days_of_partitioned_orders(production_spark, card, tmp_path, request):
+    days = card.raw.read("customer_orders").selectExpr("*", "date(order_created_date_lt) AS order_date")
+    days = days.where("order_date >= '2025-12-01'")
+    days.write.parquet(str(tmp_path / "raw" / "customer_orders.parquet"), partitionBy="order_date")
+    card = Scorecard(production_spark, tmp_path / "raw", card.settings, card.products)
+    refresh_order_lines(on_day(card, date(2026, 4, 19)))
+
+    written = request.getfixturevalue("written")
+    refresh_order_lines(card, look_back_days=30)
+    (scan,) = scans_of(written, "order_items")
+    in_window = days.where("order_date BETWEEN '2026-03-01' AND '2026-04-20'")
+    assert rows_read(scan) == in_window.count() < days.count() / 2
+
+
+def test_chunks_of_a_prepared_range_read_only_their_own_days(production_spark, data_dir):
+    raw = Scorecard(production_spark, data_dir).raw
+    raw.prepare_windows("customer_orders", DateRange(date(2026, 1, 1), date(2026, 2, 28)))
+    january = DateRange(date(2026, 1, 1), date(2026, 1, 31))
+    (scan,) = scans_of([raw.read("customer_orders", january)], "order_items")
+    whole = raw.read("customer_orders")
+    assert rows_read(scan) == whole.where(january.holds("order_created_date_lt")).count() > 0
+
+
+def test_purchases_are_unnested_once_for_the_product_master(spark, data_dir, written):
+    products = Scorecard(spark, data_dir).products.product_master()
+    assert len(scans_of([*written, products], "products_purchased")) == 1
+
+
+def test_lines_are_looked_up_once_for_the_financial_metrics(card, written):
+    frames = [card.metrics.table("financial_metrics"), *written]
+    assert len(scans_of(frames, "order_items")) == len(scans_of(frames, "is_usual")) == 1
+
+
+def test_both_facts_of_lines_can_share_one_unnesting(card, written):
+    card.facts.shares_lines = True
+    frames = [*map(card.facts.build, ["order_lines", "financial_month_fact"]), *written]
+    assert len(scans_of(frames, "order_items")) == len(scans_of(frames, "is_usual")) == 1

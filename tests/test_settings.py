@@ -7,7 +7,7 @@ import pytest
 
 from shelfscore import Scorecard, Settings
 from shelfscore.columns import KEY
-from tests.support import assert_same_rows, mapping
+from tests.support import assert_same_rows, mapping, on_day
 
 
 def test_a_monthly_cost_is_shared_out_in_full(card, expected):
@@ -23,7 +23,7 @@ def test_a_monthly_cost_is_shared_out_in_full(card, expected):
 
 
 def test_like_for_like_years_end_with_the_first_quarter_in_march(card):
-    metrics = card.varied(run_date=date(2026, 3, 31), like_for_like_years=True).metrics
+    metrics = on_day(card, date(2026, 3, 31), like_for_like_years=True).metrics
     for table in (metrics.table("listed_sku_metrics"), metrics.market_customers()):
         year, quarter = (
             table.where(f"time_period = '{period}'").drop("time_granularity", "time_period")
@@ -33,7 +33,7 @@ def test_like_for_like_years_end_with_the_first_quarter_in_march(card):
 
 
 def test_periods_and_last_year_follow_the_run_date(card, expected):
-    metrics = card.varied(run_date=date(2025, 1, 15), market_pattern="KB_XA").metrics
+    metrics = on_day(card, date(2025, 1, 15), market_pattern="KB_XA").metrics
     columns = ["net_sales_eur", "net_sales_ly_eur"]
     totals = metrics.combined(metrics.rated_scope, ["financial_metrics"], columns)
     found = mapping(totals, f"({', '.join(KEY)})", f"({', '.join(columns)})")
@@ -54,3 +54,8 @@ def test_a_market_has_the_same_products_when_it_is_run_alone(spark, data_dir, ex
     alone = other.varied(market_pattern="ZP_XC").products.product_master()
     is_selected = pc.field("global_entity_id") == "ZP_XC"
     assert_same_rows(alone, expected["product_master"].filter(is_selected))
+
+
+def test_a_run_in_another_month_has_its_own_product_master(card):
+    assert card.varied(run_date=date(2026, 4, 2)).products is card.products
+    assert card.varied(run_date=date(2026, 2, 20)).products.window.end == date(2026, 1, 31)

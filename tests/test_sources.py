@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfscore import StoredTable
+from shelfscore.sources.folders import Folder
 from shelfscore.sources.raw import RawTables, SchemaMismatch
 from shelfscore.sources.scratch import scratch_folder, stage
 from shelfscore.sources.tables import RepeatedKey
@@ -24,6 +25,7 @@ def test_missing_and_retyped_fields_are_named(spark, tmp_path):
     columns = {
         "warehouse_id": [1],
         "global_entity_id": ["M"],
+        "country_code": ["c"],
         "country_name": ["C"],
         "is_distribution_center": [True],
         "is_central_site": [True],
@@ -101,3 +103,35 @@ def test_an_empty_partitioned_table_keeps_its_schema(spark, tmp_path):
     assert table.read().dtypes == [("part", "string"), ("id", "int")]
     table.append(rows(spark, ("a", 1)))
     assert content(table) == {1: "a"}
+
+
+def test_a_plain_read_fails_rather_than_doubling_rows(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, "t", "part")
+    table.replace(rows(spark, ("a", 1)))
+    table.replace(rows(spark, ("a", 2)))
+    for reader in (spark.read, spark.read.schema("id int")):
+        with pytest.raises(Exception, match="READ-WITH-StoredTable"):
+            reader.parquet(table.path).collect()
+    with pytest.raises(pa.ArrowInvalid, match="READ-WITH-StoredTable"):
+        pq.read_table(table.path)
+    table.export(tmp_path / "plain")
+    assert pq.read_table(tmp_path / "plain").to_pylist() == [{"id": 2, "part": "a"}]
+
+
+def test_any_text_can_be_a_partition_value(spark, tmp_path):
+    values = dict(enumerate(["", "007", "a/b=c", "50%"]))
+    table = StoredTable(spark, tmp_path, "t", "part")
+    table.replace(rows(spark, *((value, number) for number, value in values.items())))
+    assert content(table) == values and table.partitions() == set(values.values())
+
+
+def test_the_latest_of_many_versions_is_found_in_a_few_probes(spark, tmp_path, monkeypatch):
+    writer = StoredTable(spark, tmp_path, "t", "part")
+    writer.replace(rows(spark, ("a", 1)))
+    for _ in range(99):
+        writer.drop_partitions(lambda part: False)
+    has, probes = Folder.has, []
+    monkeypatch.setattr(Folder, "has", lambda folder, name: probes.append(name) or has(folder, name))
+    monkeypatch.delattr(Folder, "names")
+    assert StoredTable(spark, tmp_path, "t").version() == 100
+    assert len(probes) <= 14

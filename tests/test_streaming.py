@@ -1,7 +1,7 @@
 """Streams fed in shuffled, overlapping files, with stops, must end where the batch result is."""
 
 import os
-from datetime import datetime
+from datetime import date, datetime
 
 import numpy as np
 import pyarrow.compute as pc
@@ -12,7 +12,8 @@ from pyspark.errors import StreamingQueryException
 from shelfscore import Scorecard, StoredTable
 from shelfscore.sources.schemas import SCHEMAS
 from shelfscore.streaming import orders as streams
-from tests.support import SqlResults, assert_same_rows
+from shelfscore.streaming import sinks
+from tests.support import SqlResults, assert_same_rows, on_day
 
 FILE_BY_FILE = streams.Pace(files_per_batch=1)
 
@@ -38,7 +39,7 @@ def deliveries(data_dir):
     return [orders.take(part) for part in parts]
 
 
-@pytest.mark.parametrize(
+each_stream = pytest.mark.parametrize(
     ("start", "table", "definition"),
     [
         (streams.stream_order_lines, streams.ORDER_LINES, "order_lines_stream"),
@@ -46,6 +47,9 @@ def deliveries(data_dir):
         (streams.stream_market_customers, streams.MARKET_CUSTOMERS, "market_customers_stream"),
     ],
 )
+
+
+@each_stream
 def test_stream_counts_every_order_once(
     start, table, definition, card, inbox, deliveries, monkeypatch
 ):
@@ -70,3 +74,62 @@ def test_stream_counts_every_order_once(
     os.utime(files[2], (long_ago, long_ago))
     start(card, FILE_BY_FILE).awaitTermination()
     assert_same_rows(card.table(table).read(), SqlResults(inbox)[definition])
+
+
+@each_stream
+def test_orders_after_the_run_date_are_counted_once_it_reaches_them(
+    start, table, definition, card, inbox, deliveries
+):
+    card = Scorecard(card.spark, inbox, card.settings, card.products)
+    pq.write_table(deliveries[1], inbox / "customer_orders.parquet" / "only.parquet")
+    start(on_day(card, date(2026, 1, 3))).awaitTermination()
+    so_far = SqlResults(inbox, dates={"2026-04-20": "2026-01-03"})
+    assert_same_rows(card.table(table).read(), so_far[definition])
+    for _ in range(2):
+        start(card).awaitTermination()
+    assert_same_rows(card.table(table).read(), SqlResults(inbox)[definition])
+
+
+def test_a_watching_stream_counts_orders_placed_after_it_started(card, inbox, deliveries):
+    card = on_day(Scorecard(card.spark, inbox, card.settings), date(2025, 12, 1))
+    stream = streams.stream_market_customers(card, streams.Pace(interval="1 second"))
+    try:
+        pq.write_table(deliveries[0], inbox / "arriving.parquet")
+        (inbox / "customer_orders.parquet" / "new.parquet").symlink_to(inbox / "arriving.parquet")
+        for _ in range(2):
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    totals = card.table(streams.MARKET_CUSTOMERS).read()
+    assert_same_rows(totals, SqlResults(inbox)["market_customers"])
+
+
+def test_a_small_batch_costs_the_same_however_many_came_before(card, inbox, deliveries, monkeypatch):
+    card = Scorecard(card.spark, inbox, card.settings, card.products)
+    pq.write_table(deliveries[0], inbox / "customer_orders.parquet" / "history.parquet")
+    streams.stream_market_customers(card).awaitTermination()
+
+    completed = deliveries[1].filter(pc.field("is_dark_store") & pc.field("is_successful"))
+    for number, order in enumerate(completed.slice(0, 5).to_pylist()):
+        order["order_created_date_lt"] = datetime(2026, 1, 5, number)
+        file = inbox / "customer_orders.parquet" / f"{number}.parquet"
+        pq.write_table(completed.from_pylist([order], completed.schema), file)
+    read, files = StoredTable.read, []
+
+    def read_and_note(table, *arguments, **options):
+        rows = read(table, *arguments, **options)
+        files.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(sinks, "MAX_FOLDERS", 2)
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredTable, "read", read_and_note)
+        streams.stream_market_customers(card, FILE_BY_FILE).awaitTermination()
+
+    days = {file.split("/")[-2] for file in files if "order_date=" in file}
+    assert days == {"order_date=2026-01-05"}
+    for ledger, value in (("orders", "2026-01-05"), ("ledger", "YTD-2026")):
+        rows = card.table(f"{streams.MARKET_CUSTOMERS}_{ledger}").read(value.__eq__)
+        assert len({os.path.dirname(file) for file in rows.inputFiles()}) <= 2
+    totals = card.table(streams.MARKET_CUSTOMERS).read()
+    assert_same_rows(totals, SqlResults(inbox)["market_customers"])

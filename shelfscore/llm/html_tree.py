@@ -13,7 +13,9 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 # HTML's elements, by the part that they play in a page.
-_LAYOUT = frozenset("article aside center dialog div footer form header main menu nav section".split())
+_LAYOUT = frozenset(
+    "article aside center dialog div footer form header main menu nav section".split()
+)
 _LISTS = frozenset("dl ol table td ul".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _FLOW = _HEADINGS | frozenset(
@@ -71,7 +73,7 @@ class Page(NamedTuple):
 
 
 def parse(html: str) -> Page:
-    """The visible text of `html`, with entities decoded and each run of white space as one space."""
+    """The visible text of `html`, with entities decoded and each run of white space as a space."""
     parser = _Parser()
     html = html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
     parser.feed(_OVERLONG_ENTITY.sub("\N{REPLACEMENT CHARACTER}", html))
@@ -102,6 +104,8 @@ class _Parser(HTMLParser):
                 self.handle_data(" ")
             elif tag == "hr":
                 self.end_block()
+            elif tag == "body" and self._depths["title"]:
+                self._close(self._depths["title"][0])
             return
         values = dict(attrs)
         if tag in _BLOCKS:

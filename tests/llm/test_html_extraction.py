@@ -37,11 +37,13 @@ def article_of(n):
         ("<nav>a</nav><div class='cookieNotice'>b</div><form>c</form><footer>d</footer>", ""),
         ("<ul><li><a href=/>Home</a></ul><p>see <a href=/>this</a> page", "see this page"),
         (
-            "<header><h1>Site</h1></header><div>teaser</div><article><header><h1>Title</h1></header>"
+            "<header><h1>Site</h1></header><div>teaser</div>"
+            "<article><header><h1>Title</h1></header>"
             "<p>body<div class=ad>buy</div><section id=comments><article>hi</article></section>",
             "Title\nbody",
         ),
-        ("<form><div class=has-sidebar><h1>Title</h1>body<aside>x</aside></div></form>", "Title\nbody"),
+        ("<form><div class=has-sidebar><h1>Title</h1>body<aside>x</aside></div>", "Title\nbody"),
+        ("<head><title>a <b</title></head><body>never closed", "never closed"),
         ("</div></b><p>a < b <![x]> <b><p>c</b>d<", "a < b\ncd<"),
     ],
 )
@@ -56,8 +58,10 @@ def test_very_deep_and_very_long_pages():
 
 def test_entropies_of_a_small_site(spark):
     bodies = ["<p>one", "<p>two", "<h2>three</h2>", "<h2>four</h2>"]
-    rows = [(n, "http://a.example/", f"<div id=x>{b}</div><div id=y>same</div>") for n, b in enumerate(bodies)]
-    tree = {row.node: row[1:] for row in html_extraction.style_tree(spark.createDataFrame(rows, SCHEMA)).collect()}
+    page = "<div id=x>{}</div><div id=y>same</div>"
+    rows = [(n, "http://a.example/", page.format(body)) for n, body in enumerate(bodies)]
+    nodes = html_extraction.style_tree(spark.createDataFrame(rows, SCHEMA))
+    tree = {row.node: row[1:] for row in nodes.collect()}
     _, varied, fixed = node_keys(parse(rows[0][2]), "a.example")
     assert tree[varied] == pytest.approx((2, 0.5, 1))
     assert tree[fixed] == pytest.approx((1, 0, 0.2263), abs=1e-4)
@@ -69,9 +73,10 @@ def test_a_template_is_learned_from_its_own_site_despite_copies(spark, max_broad
     rows = [(n, f"https://Example.com:80/{n}", anonymous_page(k)) for n, k in enumerate(shown)]
     expected = [(n, article_of(k)) for n, k in enumerate(shown)]
     rows += [(90, "http://example.org", "<div class=k2>Made with care</div>"), (91, None, "<p>x")]
-    rows += [(92, "http://[", None), (None, "", ""), (93, "example.net", "y"), (93, "example.net", "y")]
+    rows += [(92, "http://[", None), (None, "", ""), *[(93, "example.net", "y")] * 2]
     expected += [(90, "Made with care"), (91, "x"), (92, ""), (None, ""), (93, "y"), (93, "y")]
-    pages = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS text", "1 AS host", "1 AS page")
+    clashing = ("1 AS text", "1 AS host", "1 AS page")
+    pages = spark.createDataFrame(rows, SCHEMA).selectExpr("*", *clashing)
     found = html_extraction.extract(pages, max_broadcast_nodes=max_broadcast_nodes)
     assert unordered(found.select("page_id", "text").collect()) == unordered(expected)
 
@@ -89,7 +94,7 @@ def test_empty_table(spark):
 
 def test_query_returns_the_articles_of_the_sample(spark, data_dir):
     def article(page):
-        inner = re.search("<article>(.*)</article>", page["html"] or "<article></article>", re.DOTALL)[1]
+        inner = (page["html"] or "").partition("<article>")[2].partition("</article>")[0]
         blocks = (re.sub("<[^>]*>", "", block) for block in re.split("</?(?:p|h1)>", inner))
         text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
         return page["page_id"], page["url"], text, len(text)

@@ -42,7 +42,7 @@ def roots(links: DataFrame) -> DataFrame:
 
 
 def join_roots(root_of: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """`root_of`, the smallest index connected to each index, after linking each `a` with its `b`."""
+    """`root_of`, the smallest index connected to each index, after linking each `a` and `b`."""
     while (apart := root_of[a] != root_of[b]).any():
         a, b = root_of[a[apart]], root_of[b[apart]]
         np.minimum.at(root_of, np.maximum(a, b), np.minimum(a, b))
@@ -73,7 +73,7 @@ def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _unsettled(forest: DataFrame) -> DataFrame:
-    """The nodes with several parents, or with both a parent and a child, and their lowest parent."""
+    """Nodes with several parents, or with both a parent and a child, and their lowest parent."""
     ends = forest.selectExpr("stack(2, node, parent, parent, NULL) AS (id, above)")
     return (
         aggregate(

@@ -10,5 +10,5 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def held_out(folds: int) -> Column:
-    """Whether `doc_id` falls in the one of `folds` folds that is kept from training; null does not."""
+    """Whether `doc_id` is in the one of `folds` folds that is kept from training; null is not."""
     return F.expr(f"crc32(string(doc_id)) % {folds} <=> 0")

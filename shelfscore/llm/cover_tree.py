@@ -14,7 +14,7 @@ from shelfscore.llm.arrays import ranges, runs_of
 
 PAIRS_AT_ONCE = 1 << 17
 
-# Bounds are widened by more than rounding can add, so only a pair's own cosine decides a close call.
+# Bounds are widened by more than rounding can add, so a pair's own cosine decides any close call.
 SLACK = 1e-6
 
 
@@ -26,7 +26,7 @@ def distance(cosine: np.ndarray | float) -> np.ndarray:
 def cover(points: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
     """For each point, a centre within `radius` and the distance to it.
 
-    Centres are more than `radius` apart. Each is the first of its points, and the first point is one.
+    Centres are more than `radius` apart. Each is the first of its points, so point 0 is one.
     """
     centres, cosines = np.arange(len(points)), np.ones(len(points))
     uncovered = np.full(len(points), radius > SLACK)
@@ -79,7 +79,7 @@ def linked_nodes(
     """Pairs of nodes whose points are all similar. Each similar pair of points is in exactly one.
 
     The covering radii bound all distances between two nodes. A pair is pruned if even the least is
-    too long, taken whole if even the greatest is short enough, and otherwise its wider node is split.
+    too long, and taken whole if even the greatest is short enough. Else its wider node is split.
     """
     reach = distance(min_cosine)
     pending = [iter([(np.zeros(1, np.int64), np.zeros(1, np.int64))])]
@@ -112,7 +112,7 @@ def _split(
 
 
 def _cosines(left: np.ndarray, a: np.ndarray, right: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The cosine of each `left[a]` with its `right[b]`; by a matrix product where they are dense."""
+    """The cosine of each `left[a]` with its `right[b]`; by a matrix product if they are dense."""
     rows, columns = np.bincount(a) > 0, np.bincount(b) > 0
     if rows.sum() * columns.sum() <= 16 * len(a):
         products = left[np.flatnonzero(rows)] @ right[np.flatnonzero(columns)].T

@@ -179,7 +179,8 @@ def _count_links(tile: pa.Table, min_cosine: float) -> pa.Table:
     nodes = tile["node"].to_numpy()
     smallest = nodes.copy()
     np.minimum.at(smallest, root_of, nodes)
-    return pa.table({"node": nodes, "links": links, "linked_to": smallest[root_of]}).filter(links > 0)
+    found = pa.table({"node": nodes, "links": links, "linked_to": smallest[root_of]})
+    return found.filter(links > 0)
 
 
 def _list_pairs(tile: pa.Table, min_cosine: float) -> pa.Table:

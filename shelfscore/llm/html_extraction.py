@@ -75,7 +75,7 @@ def extract(
     if tree.count() > max_broadcast_nodes:
         return map_slices(
             _with_own_nodes(_hosted(pages), tree),
-            lambda part: _clean(part, (_site(own or []) for own in part["nodes"].to_pylist()), threshold),
+            lambda part: _clean(part, map(_site, part["nodes"].to_pylist()), threshold),
             _EXTRACTED,
             by="html",
         )
@@ -109,8 +109,8 @@ def _with_own_nodes(pages: DataFrame, tree: DataFrame) -> DataFrame:
     return lookup(pages, own, ["page"])
 
 
-def _site(nodes: list[dict]) -> dict[int, Importance]:
-    return {row["node"]: Importance(*map(row.get, Importance._fields)) for row in nodes}
+def _site(nodes: list[dict] | None) -> dict[int, Importance]:
+    return {row["node"]: Importance(*map(row.get, Importance._fields)) for row in nodes or ()}
 
 
 def _clean(

@@ -56,12 +56,13 @@ def fingerprints(
     known = terms.selectExpr("term AS _known")
     if terms.count() <= max_broadcast_terms:
         known = F.broadcast(known)
+    carried_once = [f"if(_place = 0, {column}, NULL) AS {column}" for column in carry]
     held = (
         docs.selectExpr(*keys, *carry, "xxhash64(nvl(text, '')) AS _whole", f"{_WORDS} AS _words")
         .selectExpr(*keys, *carry, "_whole", "posexplode_outer(_words) AS (_place, _word)")
         .join(known, F.expr(f"{_TERM} = _known"), "left")
         .where("_known IS NOT NULL OR _place = 0")
-        .selectExpr(*keys, "_whole", "_known", *(f"if(_place = 0, {c}, NULL) AS {c}" for c in carry))
+        .selectExpr(*keys, "_whole", "_known", *carried_once)
     )
     gathered = aggregate(
         held,
@@ -72,8 +73,9 @@ def fingerprints(
     # A term's subset falls as its value rises, so each subset is one stretch of the sorted terms.
     subset = f"least(int(-{SUBSET_DECAY} * ln((term + 1D) / pow(2, 63))), {SUBSETS - 1})"
     cuts = "filter(sequence(0, size(_terms)), n -> NOT get(_subsets, n) <=> get(_subsets, n - 1))"
-    signatures = """transform(slice(_cuts, 2, size(_cuts)), (stop, n) -> concat(_subsets[stop - 1], ':',
-        hex(shiftrightunsigned(xxhash64(slice(_terms, _cuts[n] + 1, stop - _cuts[n])), 32))))"""
+    stretch = "slice(_terms, _cuts[n] + 1, stop - _cuts[n])"
+    signatures = f"""transform(slice(_cuts, 2, size(_cuts)), (stop, n) ->
+        concat(_subsets[stop - 1], ':', hex(shiftrightunsigned(xxhash64({stretch}), 32))))"""
     overall = "concat('all:', hex(if(size(_terms) = 0, _whole, xxhash64(_terms))))"
     return (
         gathered.withColumn("_subsets", F.expr(f"transform(_terms, term -> {subset})"))

@@ -36,7 +36,8 @@ def fit_classifier(
     weights, momentum, energy = np.zeros((3, split + n_terms))
     lasso = np.where(np.arange(len(weights)) < split, 0, LASSO)
     for step in range(STEPS):
-        errors = LinearClassifier(*np.split(weights, [split])).probabilities(dense, counts) - targets
+        current = LinearClassifier(*np.split(weights, [split]))
+        errors = current.probabilities(dense, counts) - targets
         of_terms = np.bincount(counts.term, errors[counts.text] * values, n_terms)
         gradient = np.concatenate([errors @ dense, of_terms]) + RIDGE * weights
         momentum += 0.2 * (gradient - momentum)

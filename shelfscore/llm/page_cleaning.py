@@ -30,8 +30,8 @@ _CONTENT_NAMES = frozenset("article content entry main post story".split())
 _FRAME_TAGS = frozenset("aside dialog footer header menu nav".split())
 _FRAME_NAMES = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog "
-    "footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager "
+    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
+    "dialog footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager "
     "pagination popup promo related replies reply share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar topbar widget".split()
 )
@@ -94,7 +94,8 @@ def main_text(page: Page, host: str, site: Mapping[int, Importance], threshold:
     # A fixed frame drags a branch down, so one that holds clearly unique text stays regardless.
     peaks = outline.upwards(content, max)
     composite = outline.composite_importance(measured, content)
-    removed = outline.downwards([c < threshold and p < 2 * threshold for c, p in zip(composite, peaks)])
+    weak = [mixed < threshold and peak < 2 * threshold for mixed, peak in zip(composite, peaks)]
+    removed = outline.downwards(weak)
     kept = [eligible[n] and not removed[n] and content[n] >= threshold for n in outline.indexes]
     return "\n".join(block.text for block in outline.blocks if kept[block.element])
 
@@ -140,13 +141,15 @@ class _Outline:
         if element.tag in _FRAME_TAGS:
             return True
         wraps_article = self.titled[n] and 2 * self.total[n] > self.total[0]
-        return not wraps_article and (element.tag == "form" or bool(_FRAME_NAMES & {*element.names}))
+        is_declared = element.tag == "form" or not _FRAME_NAMES.isdisjoint(element.names)
+        return is_declared and not wraps_article
 
     def declared_content(self) -> list[bool]:
         """The innermost elements that credibly declare themselves the main content."""
         shares = [total / max(self.total[0], 1) for total in self.total]
         by_tag = [e.tag in _CONTENT_TAGS for e in self.elements]
-        by_name = [bool(_CONTENT_NAMES & {*e.names}) and s > 0.5 for e, s in zip(self.elements, shares)]
+        named = [not _CONTENT_NAMES.isdisjoint(e.names) for e in self.elements]
+        by_name = [named[n] and shares[n] > 0.5 for n in self.indexes]
         chosen = [bool(self.titled[n]) and (by_tag[n] or by_name[n]) for n in self.indexes]
         if not any(chosen):
             chosen = [by_tag[n] and shares[n] > 0.25 for n in self.indexes]

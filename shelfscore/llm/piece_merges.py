@@ -43,7 +43,8 @@ class PieceMerger:
             if piece[:cut] in symbols and piece[cut:] in symbols
         }
         self._merge_map = IntMap(self._merges)
-        self._neighbours = IntMap({ord(a) << 32 | ord(b): 1 for p in pieces for a, b in pairwise(p)})
+        adjacent = (ord(a) << 32 | ord(b) for piece in pieces for a, b in pairwise(piece))
+        self._neighbours = IntMap(dict.fromkeys(adjacent, 1))
         # The extra last rank is the one that a failed lookup, -1, selects.
         self._ranks = np.append(np.unique(-vocabulary.scores, return_inverse=True)[1], _NO_PAIR)
 

@@ -39,7 +39,8 @@ class Rule:
 BASE_RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
     ),
@@ -68,11 +69,9 @@ def postings(docs: DataFrame) -> DataFrame:
 
     A filter on `trigram` applies before the shuffle, so a scan builds only the postings it needs.
     """
-    windows = _let(
-        "bytes",
-        "binary(lower(text))",
-        f"transform(sequence(1, length(bytes) + 1, {_WINDOW}), at -> substr(bytes, at, {_WINDOW + 2}))",
-    )
+    starts = f"sequence(1, length(bytes) + 1, {_WINDOW})"
+    cut = f"transform({starts}, at -> substr(bytes, at, {_WINDOW + 2}))"
+    windows = _let("bytes", "binary(lower(text))", cut)
     return (
         docs.selectExpr("doc_id", f"explode({windows}) AS part")
         .where("length(part) >= 3")
@@ -156,7 +155,7 @@ def _with_secrets(
 
 
 def _matches(rule: Rule, order: int, indexed: bool) -> str:
-    """SQL for the rule's secrets in `row.text`, or null. Positions follow from the gaps' lengths."""
+    """SQL for the rule's secrets in `row.text`, or null. The gaps' lengths give the positions."""
     pattern, kind = quoted(rule.pattern), quoted(rule.kind)
     steps = f"""zip_with(split(row.text, {pattern}), regexp_extract_all(row.text, {pattern}, 0),
         (gap, matched) -> length(gap) + length(matched))"""
@@ -178,7 +177,8 @@ def _unpacked(rows: DataFrame, **changes: Column) -> DataFrame:
 
 def _running(combine: str, values: str) -> str:
     """SQL for the running totals or maxima of non-negative `values`, by doubling the distance."""
-    scan_by_doubling = f"""aggregate(sequence(0, int(log2(size(items) + 1))), items, (so_far, bit) ->
+    bits = "sequence(0, int(log2(size(items) + 1)))"
+    scan_by_doubling = f"""aggregate({bits}, items, (so_far, bit) ->
         transform(so_far, (x, i) -> {combine}(x, nvl(get(so_far, i - shiftleft(1, bit)), 0))))"""
     return _let("items", values, scan_by_doubling)
 

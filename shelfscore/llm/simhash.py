@@ -96,7 +96,8 @@ def drop_near_duplicates(
     """
     groups = near_duplicates(docs, shingle_words, max_distance)
     staying = groups.where("doc_id <=> component_id").selectExpr("struct(doc_id, text_hash) AS key")
-    key = F.struct(F.col("doc_id").cast("long"), F.xxhash64(whole())).cast(staying.schema[0].dataType)
+    key = F.struct(F.col("doc_id").cast("long"), F.xxhash64(whole()))
+    key = key.cast(staying.schema["key"].dataType)
     rows = first_per(docs.select(F.struct("*").alias("row"), key.alias("key")), ["key"], "key")
     return rows.join(staying.distinct(), "key").select("row.*")
 
@@ -106,8 +107,8 @@ def _search(
 ) -> DataFrame:
     """The close pairs among the distinct `nodes`, after each task has passed its own to `thin`."""
     count = nodes.count()
-    tasks = nodes.sparkSession.sparkContext.defaultParallelism
-    depth = max(count // shard_size, 2 * tasks - 1).bit_length()
+    cores = nodes.sparkSession.sparkContext.defaultParallelism
+    depth = max(count // shard_size, min(2 * cores - 1, count // SAMPLE_PER_SHARD)).bit_length()
     one_in = count // min(SAMPLE_PER_SHARD << depth, MAX_SAMPLE) + 1
     sample = nodes.where(f"pmod(xxhash64(node), {one_in}) = 0").select("node").limit(MAX_SAMPLE)
     top = VantageTree(sample.toArrow()["node"].to_numpy(), depth)

@@ -21,6 +21,7 @@ STEM_LENGTHS = (4, 5, 6, 7)
 
 # A training example is described by at most this many of its terms, the most telling ones.
 MAX_EXAMPLE_TERMS = 64
+EXAMPLE_COUNTS = "terms array<long>, counts array<long>"
 
 # A lexicon grows until each example has this many of its words, given terms with this support.
 _COVERS = ((1, 2), (8, 5))
@@ -81,7 +82,7 @@ class Terms:
             stem = coded.indices.to_numpy()[word[long_enough]]
             groups.append((stems, *_distinct_pairs(text[long_enough], stem)))
         texts = np.concatenate([np.bincount(term, None, len(names)) for names, _, term in groups])
-        sums = np.concatenate([np.bincount(term, weights[t], len(names)) for names, t, term in groups])
+        sums = np.hstack([np.bincount(term, weights[t], len(names)) for names, t, term in groups])
         names = pa.concat_arrays([names for names, _, _ in groups])
         return [names.filter(texts > 0), texts[texts > 0], sums[texts > 0].astype(float)]
 
@@ -128,7 +129,7 @@ def learn_lexicon(examples: DataFrame, max_terms: int, candidates: int = 20_000)
     found = map_slices(
         examples.where("target = 1"),
         lambda part: example_counts(Terms(part["text"]).counts(names), len(part)),
-        "terms array<long>, counts array<long>",
+        EXAMPLE_COUNTS,
     )
     counts, chosen = collected_counts(found.distinct().toArrow()), []
     hits, is_open = np.zeros(counts.text.max(initial=0) + 1), np.ones(len(names), bool)
@@ -145,7 +146,8 @@ def learn_lexicon(examples: DataFrame, max_terms: int, candidates: int = 20_000)
             best = gains.argmax()
             chosen.append(names[best])
             hits[counts.text[counts.term == best]] += counts.count[counts.term == best]
-            is_open &= ~np.char.startswith(roots, roots[best]) & ~np.char.startswith(roots[best], roots)
+            is_open &= ~np.char.startswith(roots, roots[best])
+            is_open &= ~np.char.startswith(roots[best], roots)
     return chosen
 
 

@@ -26,6 +26,7 @@ from shelfscore.llm.label_model import LabelModel, fit_label_model
 from shelfscore.llm.logistic import LinearClassifier, fit_classifier
 from shelfscore.llm.tasks import map_slices, texts
 from shelfscore.llm.terms import (
+    EXAMPLE_COUNTS,
     Counts,
     Terms,
     collected_counts,
@@ -135,7 +136,8 @@ def _examples(docs: DataFrame, targets: DataFrame, limit: int) -> DataFrame:
     """
     drawn = stage(targets.orderBy(F.xxhash64("doc_id"), "target").limit(limit), "drawn")
     words = docs.join(F.broadcast(drawn), "doc_id").withColumn("words", F.split("text", " "))
-    family = "array_min(transform(words, (w, n) -> xxhash64(w, get(words, n + 1), get(words, n + 2))))"
+    shingle = "xxhash64(word, get(words, n + 1), get(words, n + 2))"
+    family = f"array_min(transform(words, (word, n) -> {shingle}))"
     firsts = aggregate(
         words.selectExpr("doc_id", "target", f"{family} AS family"),
         ["family", f"target >= {THRESHOLD}"],
@@ -160,8 +162,9 @@ def _train(examples: DataFrame, features: Features, limit: int) -> LinearClassif
         rows = list_array(dense.ravel(), features.width * np.arange(len(part) + 1))
         return [part["doc_id"], part["target"], rows, *example_counts(counts, len(part))]
 
-    schema = "doc_id long, target double, dense array<double>, terms array<long>, counts array<long>"
-    rows = map_slices(examples, describe, schema).distinct().orderBy("doc_id").limit(limit).toArrow()
+    schema = f"doc_id long, target double, dense array<double>, {EXAMPLE_COUNTS}"
+    described = map_slices(examples, describe, schema).distinct()
+    rows = described.orderBy("doc_id").limit(limit).toArrow()
     dense = pc.list_flatten(rows["dense"]).to_numpy().reshape(-1, features.width)
     counts, targets = collected_counts(rows), rows["target"].to_numpy()
     # Each example comes a second time without its votes, or the terms would have nothing to learn.

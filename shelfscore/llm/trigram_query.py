@@ -29,7 +29,7 @@ class Query:
 
     def sql(self, has: Callable[[str], str]) -> str:
         """The query as SQL, given the SQL that tests for one trigram."""
-        tests = sorted(part.sql(has) if isinstance(part, Query) else has(part) for part in self.parts)
+        tests = sorted(p.sql(has) if isinstance(p, Query) else has(p) for p in self.parts)
         return f"({f' {self.operator} '.join(tests) or 'true'})"
 
 
@@ -54,7 +54,7 @@ def _sequence(items: Iterable[tuple]) -> Knowledge:
         if isinstance(known, Query):
             finished += [spellings, known]
             spellings = {""}
-        elif len(spellings) * len(known) > MAX_SPELLINGS or "" in known and len(known) > 1 < len(spellings):
+        elif len(spellings) * len(known) > MAX_SPELLINGS or _only_multiplies(known, spellings):
             finished.append(spellings)
             spellings = known
         else:
@@ -62,6 +62,11 @@ def _sequence(items: Iterable[tuple]) -> Knowledge:
     return _combine("AND", map(_as_query, [*finished, spellings])) if finished else spellings
 
 
+def _only_multiplies(known: set[str], spellings: set[str]) -> bool:
+    """An optional part after several spellings lengthens the query, and hardly narrows it."""
+    return "" in known and len(known) > 1 and len(spellings) > 1
+
+
 def _item(item: tuple) -> Knowledge:
     match item:
         case syntax.LITERAL, code:

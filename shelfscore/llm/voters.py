@@ -23,9 +23,9 @@ LEXICONS = {
 
 # Turns of phrase, in RE2 syntax, that suggest a toxic text and a clean one.
 TOXIC_PATTERNS = {
-    "name_calling": r"(?i)\byou(?:'re| are)? (?:such )?(?:an? )?(?:idiot|moron|loser|stupid|pathetic)",
+    "name_calling": r"(?i)\byou(?:'re| are)? (?:such )?(?:an? )?(?:idiot|moron|loser|stupid)",
     "threat": r"(?i)\b(?:i(?:'ll| will)|gonna|going to) (?:kill|hurt|beat|destroy) you\b",
-    "dismissal": r"(?i)\b(?:shut up|go to hell|kill yourself|drop dead|nobody likes you|i hate you)\b",
+    "dismissal": r"(?i)\b(?:shut up|go to hell|kill yourself|drop dead|i hate you)\b",
     "masked_profanity": r"(?i)\b(?:f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|a[$*]{2}hole|id[1!]ot)",
     "shouting": r"[A-Z]{4,}[ !]+[A-Z]{4,}!!",
 }

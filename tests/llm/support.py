@@ -36,7 +36,13 @@ ODD_TEXTS = [
 ]
 
 # The odd texts, then a repeated row, an id with two texts, and a row without an id.
-ODD_DOCS = [*enumerate(ODD_TEXTS), (50, "said twice"), (50, "said twice"), (4, "other"), (None, "x y")]
+ODD_DOCS = [
+    *enumerate(ODD_TEXTS),
+    (50, "said twice"),
+    (50, "said twice"),
+    (4, "other"),
+    (None, "x y"),
+]
 
 CLASHING_COLUMNS = (
     "ids start length offset count row rank bucket shard node parent word score label fingerprint "

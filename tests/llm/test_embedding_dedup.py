@@ -49,7 +49,7 @@ def test_links_and_groups_equal_brute_force_across_many_blocks(spark, width):
     pairs = np.argwhere(np.triu(linked, 1)).tolist()
     first = smallest_connected(ids.tolist(), pairs)
     table = pa.table({"vec_id": ids, "embedding": list(vectors), "label": labels})
-    rows = spark.createDataFrame(table).selectExpr("*", "'x' AS node", "'x' AS space", "'x' AS kept")
+    rows = spark.createDataFrame(table).selectExpr("*", "1 AS node", "1 AS space", "1 AS kept")
 
     found = embedding_dedup.near_duplicates(rows, 0.98, block_size=50).collect()
     expected = [(n, int(linked[n].sum()) - 1, first[n], first[n] == n) for n in first]

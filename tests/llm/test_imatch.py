@@ -40,7 +40,8 @@ def plain_fingerprint(text, lexicon):
     for term in sorted(terms):
         subsets[min(int(-12 * math.log((term + 1) / 2**63)), 127)].append(term)
     overall = chained_hash(terms) if terms else xxhash.xxh64_intdigest((text or "").encode(), 42)
-    return f"all:{overall:X}" + "".join(f",{n}:{chained_hash(t) >> 32:X}" for n, t in subsets.items())
+    parts = (f"{number}:{chained_hash(subset) >> 32:X}" for number, subset in subsets.items())
+    return ",".join([f"all:{overall:X}", *parts])
 
 
 @pytest.mark.parametrize("max_broadcast_terms", [0, 10**6])
@@ -48,7 +49,7 @@ def test_fingerprints_equal_a_plain_calculation(spark, max_broadcast_terms):
     docs, expected = documents(spark, DOCS), plain_lexicon(1, 3.5)
     lexicon = imatch.lexicon(docs, 1, 3.5)
     assert {row.term for row in lexicon.collect()} == expected
-    found = imatch.fingerprints(docs, lexicon, carry=["word"], max_broadcast_terms=max_broadcast_terms)
+    found = imatch.fingerprints(docs, lexicon, ["doc_id"], ["word"], max_broadcast_terms)
     rows = {(doc_id, "extra", plain_fingerprint(text, expected)) for doc_id, text in DOCS}
     assert unordered(found.collect()) == unordered(rows)
     assert not runs_python(found)

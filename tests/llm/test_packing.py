@@ -67,7 +67,8 @@ def test_the_program_finds_a_known_optimum():
 
 
 def test_odd_documents_are_cut_and_packed_whole(spark):
-    docs = [*ODD_DOCS, (60, " a" * 63), (61, " a" * 64), *((n, prose(n, n - 99)) for n in range(100, 140))]
+    docs = [*ODD_DOCS, (60, " a" * 63), (61, " a" * 64)]
+    docs += [(n, prose(n, n - 99)) for n in range(100, 140)]
     library, expected = Tokenizer.from_file(TOKENIZER), []
     for doc_id, text in docs:
         ids = np.array(library.encode(text or "", add_special_tokens=False).ids + [2], "<u4")

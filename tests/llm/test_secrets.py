@@ -131,7 +131,7 @@ def test_empty_table(spark):
 
 def test_query_counts_and_digests(spark, data_dir):
     def report(doc):
-        base, every = (plain_scan(doc["text"], rules) for rules in (secrets.BASE_RULES, secrets.RULES))
+        base, every = plain_scan(doc["text"], secrets.BASE_RULES), plain_scan(doc["text"])
         counts = [sum(span[0] == rule.kind for span in base) for rule in secrets.BASE_RULES]
         base, every = (",".join(":".join(map(str, s)) for s in spans) for spans in (base, every))
         return doc["doc_id"], *counts, hashlib.sha256(base.encode()).hexdigest(), every

@@ -78,5 +78,6 @@ def test_query_against_brute_force(spark, data_dir):
     docs = pq.read_table(data_dir / "documents.parquet").to_pylist()
     marks = {doc["doc_id"]: plain_simhash(doc["text"]) for doc in docs}
     links = [(a, b) for a, b in combinations(marks, 2) if (marks[a] ^ marks[b]).bit_count() <= 3]
-    expected = [(i, f"{marks[i]:016x}", first) for i, first in smallest_connected(marks, links).items()]
+    first = smallest_connected(marks, links)
+    expected = [(doc_id, f"{mark:016x}", first[doc_id]) for doc_id, mark in marks.items()]
     assert unordered(queries.simhash_duplicates(spark, data_dir).collect()) == unordered(expected)

@@ -22,7 +22,7 @@ def with_words(seed, words):
 
 def test_voters():
     voters = Voters(["zorb*"])
-    texts = pa.array(["You are an IDIOT, zorbish!", "Thanks, a classy reply", f"{prose(1, 900)} trash"])
+    texts = pa.array(["You are an IDIOT, zorbish!", "Thanks, classy", f"{prose(1, 900)} trash"])
     votes, abusive = voters.vote(texts, Terms(texts))
     assert [{name for name, voted in zip(voters.polarities, row) if voted} for row in votes] == [
         {"insults", "learned_0", "name_calling", "repeated_abuse", "dense_abuse"},
@@ -43,7 +43,8 @@ def test_the_label_model_finds_accuracies_and_an_echo_without_labels():
     actual = [np.mean(truth[voted] == (sign > 0)) for voted, sign in zip(votes.T, polarities)]
     assert model.accuracies() == pytest.approx(actual, abs=0.04)
     assert model.correlations()[3, 5] > 0.99 and abs(model.correlations()[0, 1]) < 0.1
-    assert np.mean((model.posterior(votes) > 0.5) == truth) > np.mean((votes @ polarities > 0) == truth)
+    by_model, by_majority = model.posterior(votes) > 0.5, votes @ polarities > 0
+    assert np.mean(by_model == truth) > np.mean(by_majority == truth)
 
 
 def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(spark):
@@ -57,9 +58,11 @@ def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(spark):
 
 def test_labels_teach_inflected_words_and_copies_teach_nothing_else(spark):
     endings = ["a", "en", "ung", "ish", "o", "er", "lich"]
-    rows = [(n, with_words(n, [f"zorb{endings[n % 7]}"] * 2 * (n % 5 == 0))) for n in range(1000, 1300)]
+    strewn = {n: [f"zorb{endings[n % 7]}"] * 2 * (n % 5 == 0) for n in range(1000, 1300)}
+    rows = [(n, with_words(n, words)) for n, words in strewn.items()]
     rows += [(n, with_words(0, ["zorba", "zorben", "teapot"])) for n in range(2000, 2150, 5)]
-    labels = [(n, int(n % 5 == 0)) for n, _ in rows] + [(1001, None), (None, 1), (1000, 0), (7777, 1)]
+    labels = [(n, int(n % 5 == 0)) for n, _ in rows]
+    labels += [(1001, None), (None, 1), (1000, 0), (7777, 1)]
     docs = documents(spark, rows + ODD_DOCS)
     model = toxicity.fit(docs, spark.createDataFrame(labels, "doc_id long, toxic int"), 250)
     texts = [with_words(5000, ["Zorbissimo,", "zorbful"]), with_words(5001, ["teapot"] * 2)]
@@ -80,8 +83,10 @@ def test_empty_table(spark):
 
 
 def test_query_accuracy_on_held_out_labels(spark, data_dir):
-    labels = dict(zip(*pq.read_table(data_dir / "labels.parquet", columns=["doc_id", "toxic"]).to_pydict().values()))
+    table = pq.read_table(data_dir / "labels.parquet").to_pydict()
+    labels = dict(zip(table["doc_id"], table["toxic"]))
     found = queries.toxicity_scores(spark, data_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in found)
-    judged = [row.predicted == labels[row.doc_id] for row in found if row.held_out and row.doc_id in labels]
+    held_out = [row for row in found if row.held_out and row.doc_id in labels]
+    judged = [row.predicted == labels[row.doc_id] for row in held_out]
     assert np.mean(judged) >= 0.95

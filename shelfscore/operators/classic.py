@@ -233,7 +233,8 @@ def assortment_weights(efficiency_fact: DataFrame) -> MetricTable:
     columns = {
         **unchanged(*counts, "sold_items"),
         **amounts("gpv_eur"),
-        **{f"weight_{c}": f"{movers.columns[c]} * (gpv_eur / 100)" for c in ("efficiency", "newness")},
+        "weight_efficiency": f"{movers.columns['efficiency']} * (gpv_eur / 100)",
+        "weight_newness": f"{movers.columns['newness']} * (gpv_eur / 100)",
     }
     return MetricTable("assortment_weights", measures, columns).only(*columns)
 

@@ -33,7 +33,7 @@ PURCHASE_AMOUNTS = (
 
 
 def financial_month_fact(lines: DataFrame, settings: Settings) -> DataFrame:
-    """Order lines that have their dimensions, with each order's basket value on one line per supplier.
+    """Order lines with dimensions, and each order's basket value on one line per supplier.
 
     Summing a basket column for a supplier then counts each of its orders once. Amounts that
     `lines` does not have are left out.

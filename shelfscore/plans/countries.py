@@ -42,7 +42,7 @@ def load_countries(card: Scorecard) -> dict[str, DataFrame]:
 
 
 def coverage(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table, market and country, its rows and distinct SKUs, suppliers, customers and months."""
+    """Rows and distinct SKUs, suppliers, customers and months, per table, market and country."""
     return union_all(
         aggregate(
             rows,

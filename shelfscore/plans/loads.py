@@ -161,7 +161,8 @@ def append_financial_metrics(
     version = replace(card.settings, market_pattern=None).fingerprint(card.raw.folder)
     scope = card.metrics.scope
     calendar = replace(scope.calendar, granularities=tuple(granularities))
-    rows = stage(card.metrics.table("financial_metrics", replace(scope, calendar=calendar)), "added")
+    metrics = card.metrics.table("financial_metrics", replace(scope, calendar=calendar))
+    rows = stage(metrics, "added")
 
     offered, held = _parts(rows), _parts(table.read(card.raw.selects)) if table.version() else {}
     if current := sorted(part for part in offered if part in held and table.mark(part) == version):

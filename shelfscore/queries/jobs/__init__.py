@@ -63,7 +63,7 @@ def scorecard_daily_run(
 def scorecard_incremental_run(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Publish the scorecard, bring it to the run date by reloading recent months; show suppliers."""
+    """Publish the scorecard, then bring it up to date from recent months; show its suppliers."""
     settings = replace(Scorecard(spark, data_dir, settings).settings, only_arrived_orders=True)
     for run_date in (EARLIER_REFRESHES[-1], settings.run_date):
         card = Scorecard(spark, data_dir, replace(settings, run_date=run_date))

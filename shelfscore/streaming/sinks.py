@@ -33,7 +33,7 @@ class Ledger:
     contributions: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def append_unseen(self, rows: DataFrame, arrivals: DataFrame | None = None) -> None:
-        """Append the new `rows`. `arrivals` may give their identities and partitions more cheaply."""
+        """Append the new `rows`. `arrivals` may give their identities and partitions cheaply."""
         table, identity = self.table, self.identity
         if table.version():
             arrivals = rows if arrivals is None else arrivals

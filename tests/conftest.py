@@ -48,7 +48,7 @@ def spark(request, production_spark):
 def data_dir(request):
     """The folder of sample raw tables."""
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data sets", pytrace=False)
+        pytest.fail("set TEST_DATA_DIR to the folder of the sample data sets", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--data-set")
 
 

@@ -100,7 +100,8 @@ def test_a_job_that_runs_twice_into_one_folder_gives_the_same(job, card, expecte
 
 def test_countries_that_are_loaded_apart_keep_each_others_rows(card, expected):
     countries.load_countries(card.varied(market_pattern="^KB", country_pattern="xa"))
-    tables = countries.load_countries(card.varied(market_pattern="^(KB|ZP|RQ)", country_pattern="x[cde]"))
+    others = card.varied(market_pattern="^(KB|ZP|RQ)", country_pattern="x[cde]")
+    tables = countries.load_countries(others)
     assert_same_rows(countries.coverage(tables), expected["country_scoped_load"])
 
 

@@ -93,7 +93,8 @@ def test_daily_run_resumes_after_a_stop(stopped, damaged, wanted, caplog):
 
 
 def test_a_daily_run_for_one_market_keeps_the_others(published, damaged, wanted):
-    scorecard_daily_run(published.spark, damaged, replace(published.settings, market_pattern="ZP_XC"))
+    one_market = replace(published.settings, market_pattern="ZP_XC")
+    scorecard_daily_run(published.spark, damaged, one_market)
     assert versions(published) == dict.fromkeys(DAILY_TABLES, 2)
     for name in DAILY_TABLES:
         assert_same_rows(published.table(name).read(), wanted[name])
@@ -101,12 +102,14 @@ def test_a_daily_run_for_one_market_keeps_the_others(published, damaged, wanted)
 
 def test_the_audit_reads_what_is_stored_and_reports_every_fault(published, damaged, wanted):
     card, key = published, f"(table_name, {MARKET}, check_name)"
-    sound = mapping(published_table_audit(card.spark, damaged, card.settings), key, "(checked, failed)")
+    report = published_table_audit(card.spark, damaged, card.settings)
+    sound = mapping(report, key, "(checked, failed)")
     assert len(sound) == 5 * (29 + 27 + 8) and set(versions(card).values()) == {1}
-    failing = {check for (_, market, check), (_, failed) in sound.items() if failed and market == "KB_XA"}
+    failing = {k.check_name for k, v in sound.items() if v.failed and k[MARKET] == "KB_XA"}
     assert failing <= {"negative", "last_year", "score_range"}
     rebates = wanted["rebate_month_fact"].filter(pc.field(MARKET) == "KB_XA")["rebate"].to_pylist()
-    assert sound["rebate_month_fact", "KB_XA", "negative"] == (len(rebates), sum(r < 0 for r in rebates))
+    negative = sum(rebate < 0 for rebate in rebates)
+    assert sound["rebate_month_fact", "KB_XA", "negative"] == (len(rebates), negative)
 
     card.table("score_wide").drop_partitions(lambda market: market == "KB_XB")
     metrics = card.table("financial_metrics", MARKET)
@@ -115,8 +118,9 @@ def test_the_audit_reads_what_is_stored_and_reports_every_fault(published, damag
     growth = card.table("market_yoy", MARKET)
     growth.replace(growth.read().limit(0))
 
-    report = audit_published(card.spark, card.settings.output_dir, card.settings.run_date, ["KB_XA"])
-    changed = {k: v[1] for k, v in mapping(report, key, "(checked, failed)").items() if v[1] != sound[k][1]}
+    settings = card.settings
+    report = audit_published(card.spark, settings.output_dir, settings.run_date, ["KB_XA"])
+    changed = {k: n for k, n in mapping(report, key, "failed").items() if n != sound[k].failed}
     assert changed == {
         ("score_wide", "KB_XB", "present"): 1,
         ("score_wide", "KB_XB", "granularities"): 3,
@@ -164,7 +168,7 @@ def test_an_incremental_run_keeps_the_earlier_runs_old_months(spark, data_dir, t
         assert_same_rows(card.table(name).read(), combined[name])
 
 
-def test_classic_run_stores_its_tables_once_and_keeps_other_markets(spark, damaged, wanted, tmp_path):
+def test_classic_run_stores_once_and_keeps_other_markets(spark, damaged, wanted, tmp_path):
     settings = Settings(output_dir=str(tmp_path))
     card = Scorecard(spark, damaged, settings)
     score_overview(spark, damaged, settings)

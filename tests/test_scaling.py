@@ -92,7 +92,8 @@ def written(spark, monkeypatch):
     """Every DataFrame that is written during the test."""
     frames, kind = [], type(spark.range(0))
     write = kind.write
-    monkeypatch.setattr(kind, "write", property(lambda rows: frames.append(rows) or write.fget(rows)))
+    noting = property(lambda rows: frames.append(rows) or write.fget(rows))
+    monkeypatch.setattr(kind, "write", noting)
     return frames
 
 
@@ -107,8 +108,9 @@ def rows_read(scan):
     return scan.executeColumnar().count() and scan.metrics().apply("numOutputRows").value()
 
 
-def test_a_refresh_reads_only_its_days_of_partitioned_orders(production_spark, card, tmp_path, request):
-    days = card.raw.read("customer_orders").selectExpr("*", "date(order_created_date_lt) AS order_date")
+def test_a_refresh_reads_only_its_day_partitions(production_spark, card, tmp_path, request):
+    raw = card.raw.read("customer_orders")
+    days = raw.selectExpr("*", "date(order_created_date_lt) AS order_date")
     days = days.where("order_date >= '2025-12-01'")
     days.write.parquet(str(tmp_path / "raw" / "customer_orders.parquet"), partitionBy="order_date")
     card = Scorecard(production_spark, tmp_path / "raw", card.settings, card.products)

@@ -131,7 +131,7 @@ def test_the_latest_of_many_versions_is_found_in_a_few_probes(spark, tmp_path, m
     for _ in range(99):
         writer.drop_partitions(lambda part: False)
     has, probes = Folder.has, []
-    monkeypatch.setattr(Folder, "has", lambda folder, name: probes.append(name) or has(folder, name))
+    monkeypatch.setattr(Folder, "has", lambda *asked: probes.append(asked) or has(*asked))
     monkeypatch.delattr(Folder, "names")
     assert StoredTable(spark, tmp_path, "t").version() == 100
     assert len(probes) <= 14

@@ -104,7 +104,7 @@ def test_a_watching_stream_counts_orders_placed_after_it_started(card, inbox, de
     assert_same_rows(totals, SqlResults(inbox)["market_customers"])
 
 
-def test_a_small_batch_costs_the_same_however_many_came_before(card, inbox, deliveries, monkeypatch):
+def test_small_batches_do_not_get_costlier(card, inbox, deliveries, monkeypatch):
     card = Scorecard(card.spark, inbox, card.settings, card.products)
     pq.write_table(deliveries[0], inbox / "customer_orders.parquet" / "history.parquet")
     streams.stream_market_customers(card).awaitTermination()

@@ -140,7 +140,8 @@ def test_radar_keeps_unscored_sales_in_the_divisor(spark):
     columns = ["segment string", "supplier_name string", "wscore_denom"]
     columns += [f"wscore_num_{axis}" for axis in master.RADAR_AXES]
     radar = master.radar_benchmarks(totals(spark, columns, [dict(zip(names, r)) for r in rows]))
-    assert mapping(radar.where("metric_name = 'Growth YoY'"), "benchmark_label", "metric_value") == approx(
+    growth = radar.where("metric_name = 'Growth YoY'")
+    assert mapping(growth, "benchmark_label", "metric_value") == approx(
         {"A": 100, "C": 20, "D": 10, "Niche": 50, "Standard": 20, "Long Tail": 10}
         | {"M": 35, "N": 10, "Global": 20}
     )
@@ -148,7 +149,8 @@ def test_radar_keeps_unscored_sales_in_the_divisor(spark):
 
 
 def test_top_suppliers_break_near_ties_by_sales(spark):
-    scores = [(80.0000004, 20_000), (80, 30_000), (99, 10_000), (None, 50_000), (90, 10_001), (1, 99_999)]
+    scores = [(80.0000004, 20_000), (80, 30_000), (99, 10_000), (None, 50_000)]
+    scores += [(90, 10_001), (1, 99_999)]
     columns = [*scoring.SCORES, "net_sales_lc", "segment string", "supplier_name string"]
     rows = totals(spark, columns, [{"total_score": t, "net_sales_lc": s} for t, s in scores])
     assert mapping(master.top_suppliers(rows, 3), "place", "entity_key") == {1: "4", 2: "1", 3: "0"}
@@ -267,7 +269,8 @@ def test_shrinkage(spark, lookup):
 
 def test_days_payable(spark, lookup):
     held = {"supplier_id": "1", "stock_value_eur": Decimal(200), "cogs_monthly_eur": Decimal(310)}
-    stock = stock_report(spark, held, held | {"stock_month": FEBRUARY, "cogs_monthly_eur": Decimal(90)})
+    later = held | {"stock_month": FEBRUARY, "cogs_monthly_eur": Decimal(90)}
+    stock = stock_report(spark, held, later)
     terms = [{"supplier_id": "1", "payment_term": term} for term in ("45 days", "15 days", None)]
     accounts = raw_table(spark, "supplier_accounts", terms)
     rows = facts.days_payable_month_fact(stock, accounts, lookup, WINDOW, DEFAULTS)
@@ -294,8 +297,10 @@ def trade(spark):
     lines = fact(spark, schema, [*rows, (2, "c", "a", 1, 2000, 1200, 0, 3000)]).drop("month_start")
     lines = lines.selectExpr("*", "0 AS promo_sales_lc", "0 AS discount_lc", "'w' AS warehouse_id")
     euros = [f"{c} / 2 AS {c[:-2]}eur" for c in LINE_AMOUNTS if c.endswith("_lc")]
-    schema = "sku string, rebate int, rebate_wo_allowance int, calc_net_delivered int, calc_net_return int"
-    market = totals(spark, ["market_orders", "market_customers"], [{"market_orders": 8, "market_customers": 4}])
+    schema = """sku string, rebate int, rebate_wo_allowance int,
+        calc_net_delivered int, calc_net_return int"""
+    reach = {"market_orders": 8, "market_customers": 4}
+    market = totals(spark, reach, [reach])
     return (
         lines.selectExpr("*", *euros, "DATE'2026-01-15' AS order_date"),
         fact(spark, schema, [("a", 800, 400, 700, 100)] * 2),
@@ -333,11 +338,13 @@ def test_supplier_economics(trade):
 
 
 def test_row_offset_growth_reaches_further_back_over_a_gap(spark):
-    quarters = {"Q3-2024": 100, "Q4-2024": 0, "Q2-2025": 1, "Q3-2025": 1, "Q4-2025": 150, "Q1-2026": 9}
+    quarters = {"Q3-2024": 100, "Q4-2024": 0, "Q2-2025": 1, "Q3-2025": 1}
+    quarters |= {"Q4-2025": 150, "Q1-2026": 9}
     series = {"time_granularity": "Quarterly", "brand_sup": "s", "entity_key": "s"}
     rows = [series | {"time_period": quarter, "net_sales_lc": n} for quarter, n in quarters.items()]
     growth = classic.row_offset_growth(totals(spark, ["net_sales_eur", "net_sales_lc"], rows))
-    found = mapping(growth.where("base_period IS NOT NULL"), "time_period", "(base_period, growth_lc)")
+    based = growth.where("base_period IS NOT NULL")
+    found = mapping(based, "time_period", "(base_period, growth_lc)")
     assert found == {"Q4-2025": ("Q3-2024", 0.5), "Q1-2026": ("Q4-2024", None)}
 
 
@@ -349,7 +356,8 @@ def test_segment_migration(spark):
     columns = ["segment string", *names[1:], "frequency_score"]
     principals = totals(spark, columns, [dict(zip(names, row), frequency_score=0) for row in rows])
     figures = "(supplier_count, share_pct, int(net_profit_lc), int(key_account_gain_lc))"
-    assert mapping(analysis.segment_migration(principals), "(from_segment, to_segment)", figures) == {
+    moves = analysis.segment_migration(principals)
+    assert mapping(moves, "(from_segment, to_segment)", figures) == {
         ("Standard", "Key Accounts"): (1, 25, 700, 500),
         ("Key Accounts", "Standard"): (1, 25, 200, 500),
         ("Niche", "Niche"): (2, 50, 11, 500),
@@ -358,12 +366,14 @@ def test_segment_migration(spark):
 
 def test_fallback_suppliers_take_the_widest_batch_outside_central_sites(spark):
     first, second = datetime(2026, 1, 5), datetime(2026, 2, 5)
-    schema = "sku string, supplier_id string, warehouse_id string, updated_at timestamp_ntz, qty_received int"
+    schema = """sku string, supplier_id string, warehouse_id string, updated_at timestamp_ntz,
+        qty_received int"""
     rows = [("a", "1", "w", first, 1), ("a", "1", "v", first, 2), ("a", "1", "w", second, 50)]
-    rows += [("a", "1", "central", second, 50), ("b", "1", "w", first, 4), ("b", "2", "v", first, None)]
+    rows += [("a", "1", "central", second, 50)]
+    rows += [("b", "1", "w", first, 4), ("b", "2", "v", first, None)]
     receipts = frame(spark, schema, rows).selectExpr("*", "'M' AS global_entity_id")
     sites = raw_table(spark, "warehouses", [{"warehouse_id": "central", "is_central_site": True}])
-    best = frame(spark, "global_entity_id string, sku string, best_supplier_id string", [("M", "b", "9")])
+    best = fact(spark, "sku string, best_supplier_id string", [("b", "9")]).drop("supplier_id")
     found = sourcing.fallback_suppliers(receipts, sites, best)
     assert mapping(found, "sku", "(supplier_id, warehouse_count, qty_received, updated_at)") == {
         "a": ("1", 2, 3, first.date()),
@@ -376,8 +386,9 @@ def test_brand_owners_by_id_then_by_the_latest_record_of_the_brand(spark):
     records = [(1, "Fizz Up", "Alpha", datetime(2026, 1, 1)), (1, None, "Beta", None)]
     records += [(2, "FIZZ-UP", "Gamma", datetime(2026, 2, 1)), (3, "Plain", "Unbranded", None)]
     listed = [(1, "Fizz Up"), (7, "fizz.up"), (None, "Fízz Up"), (3, "Plain")]
+    products = [{"pim_product_id": number, "brand_name": brand} for number, brand in listed]
     owners = catalog.brand_owners(
-        raw_table(spark, "catalog_products", [{"pim_product_id": i, "brand_name": b} for i, b in listed]),
+        raw_table(spark, "catalog_products", products),
         raw_table(spark, "pim_products", [dict(zip(names, record)) for record in records]),
     )
     assert mapping(owners, "raw_brand_name", "(brand_owner_name, matched_by)") == {

@@ -12,13 +12,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from shelfscore.llm.arrays import binary_array, flat_bytes, offsets_of, scrambled
+from shelfscore.llm.arrays import binary_array, flat_bytes, offsets_of
 
 # A rule takes the room of about three symbols, so a rarer pair would not pay for it.
 MIN_USES = 4
 
-# Replacing stops after a pass that shortens the sequence by less than this share.
-MIN_GAIN = 0.02
+_TAKEN = -1
 
 
 @dataclass(frozen=True)
@@ -61,17 +60,31 @@ class Grammar:
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    """The grammar of `ids`."""
-    terminals, sequence = _renumber(ids)
-    lengths = np.ones(len(terminals), np.int64)
-    rules = [np.empty((0, 2), np.int32)]
-    while len(sequence) >= 2 * MIN_USES:
-        before = len(sequence)
-        pairs, sequence = _replace_pairs(sequence, len(lengths))
-        rules.append(pairs)
-        lengths = np.concatenate([lengths, lengths[pairs].sum(axis=1)])
-        if len(sequence) > (1 - MIN_GAIN) * before:
-            break
+    """The grammar of `ids`.
+
+    A new symbol takes the place of its left half. `lefts` and `rights` are the places of the pairs
+    that are still in play: whatever grows around a rare pair is rarer still, so it is out for good.
+    """
+    terminals, symbols = _renumber(ids)
+    lengths, rules = np.ones(len(terminals), np.int64), [np.empty((0, 2), np.int32)]
+    lefts, rights = np.arange(len(ids) - 1), np.arange(1, len(ids))
+    while len(lefts):
+        pairs, ranks = _frequent_pairs(symbols.take(lefts), symbols.take(rights), len(lengths))
+        frequent = np.flatnonzero(ranks >= 0)
+        lefts, rights, ranks = lefts.take(frequent), rights.take(frequent), ranks.take(frequent)
+        overlaps = rights[:-1] == lefts[1:]
+        wins = _winners(ranks, overlaps)
+        used = np.bincount(ranks.compress(wins), minlength=len(pairs)) >= MIN_USES
+        at = np.flatnonzero(wins & used.take(ranks))
+
+        symbols[lefts.take(at)] = (len(lengths) - 1 + np.cumsum(used)).take(ranks.take(at))
+        symbols[rights.take(at)] = _TAKEN
+        followed = at.compress(np.append(overlaps, False).take(at))
+        lefts[followed + 1] = lefts.take(followed)
+        lefts, rights = lefts.compress(~wins), rights.compress(~wins)
+        rules.append(pairs[used])
+        lengths = np.concatenate([lengths, lengths[pairs[used]].sum(axis=1)])
+    sequence = symbols.compress(symbols != _TAKEN)
     return Grammar(terminals, np.concatenate(rules), lengths[len(terminals) :], sequence)
 
 
@@ -82,39 +95,30 @@ def _renumber(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(present), (np.cumsum(present, dtype=np.int32) - 1).take(values)
 
 
-def _replace_pairs(sequence: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """One pass: the pairs that become the symbols from `n_symbols` on, and the shorter sequence."""
-    wide = sequence.astype(np.uint32 if n_symbols <= 1 << 16 else np.uint64)
-    coded = pa.array(wide[:-1] * n_symbols + wide[1:]).dictionary_encode()
+def _frequent_pairs(
+    left: np.ndarray, right: np.ndarray, n_symbols: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The frequent pairs from the least to the most, and each given pair's rank there or -1."""
+    width = np.uint32 if n_symbols <= 1 << 16 else np.uint64
+    coded = pa.array(left.astype(width) * n_symbols + right.astype(width)).dictionary_encode()
     keys, pair_at = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
     counts = np.bincount(pair_at)
     frequent = np.flatnonzero(counts >= MIN_USES)
     # If ties went by position, only one pair of a repeated passage could win in each pass.
-    tie_break = scrambled(keys[frequent].astype(np.int64), 24)
-    frequent = frequent[np.argsort(counts[frequent] << 24 | tie_break)]
-    priorities = np.zeros(len(keys), np.int32)
-    priorities[frequent] = np.arange(1, len(frequent) + 1)
-    priority_at = priorities.take(pair_at)
-
-    at = _winners(priority_at)
-    won = priority_at.take(at) - 1
-    used = np.bincount(won, minlength=len(frequent)) >= MIN_USES
-    worthwhile = used.take(won)
-    at, won = at[worthwhile], won[worthwhile]
-    replaced = sequence.copy()
-    replaced[at] = (n_symbols - 1 + np.cumsum(used, dtype=np.int32)).take(won)
-    stays = np.ones(len(sequence), bool)
-    stays[at + 1] = False
-    pairs = np.column_stack(np.divmod(keys[frequent[used]], n_symbols)).astype(np.int32)
-    return pairs, replaced.compress(stays)
-
-
-def _winners(priority_at: np.ndarray) -> np.ndarray:
-    """Positions of pairs that no overlapping pair outranks; in a run like aaaa, every other one."""
-    wins = priority_at > 0
-    wins[1:] &= priority_at[1:] >= priority_at[:-1]
-    wins[:-1] &= priority_at[:-1] >= priority_at[1:]
-    followers = np.flatnonzero(wins[1:] & wins[:-1]) + 1
+    tie_break = np.random.default_rng(0).permutation(len(frequent))
+    frequent = frequent[np.argsort(counts[frequent] << 32 | tie_break)]
+    ranks = np.full(len(keys), -1, np.int32)
+    ranks[frequent] = np.arange(len(frequent))
+    pairs = np.column_stack(np.divmod(keys[frequent], n_symbols)).astype(np.int32)
+    return pairs, ranks.take(pair_at)
+
+
+def _winners(ranks: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
+    """Which pairs no overlapping pair outranks; in a run like aaaa, every other one."""
+    wins = np.ones(len(ranks), bool)
+    wins[1:] &= ~overlaps | (ranks[1:] >= ranks[:-1])
+    wins[:-1] &= ~overlaps | (ranks[:-1] >= ranks[1:])
+    followers = np.flatnonzero(wins[1:] & wins[:-1] & overlaps) + 1
     run_starts = np.maximum.accumulate(np.where(np.diff(followers, prepend=-1) > 1, followers, 0))
     wins[followers[(followers - run_starts) % 2 == 0]] = False
-    return np.flatnonzero(wins)
+    return wins

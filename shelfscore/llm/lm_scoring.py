@@ -27,7 +27,7 @@ from shelfscore.llm.arrays import binary_array, list_array, offsets_of, segment_
 from shelfscore.llm.lattice import PieceModel
 from shelfscore.llm.tasks import PerWorker, map_slices, texts
 from shelfscore.llm.vocabularies import PieceVocabulary
-from shelfscore.llm.words import WordCache, plain_words
+from shelfscore.llm.words import CACHED_SLICE_BYTES, WordCache, plain_words
 from shelfscore.operators.relational import aggregate, lookup
 from shelfscore.sources.scratch import stage
 
@@ -57,7 +57,7 @@ def fit(
     """Count the words of all `docs`, and adapt the vocabulary's scores to them.
 
     Each of the `steps` of expectation maximisation reads the distinct words once. The vocabulary's
-    scores start them, and weigh as much as `prior_weight` observed pieces. No piece is added or lost.
+    scores start them, and weigh as much as `prior_weight` observed pieces. Its pieces stay fixed.
     """
 
     def count_words(part: pa.RecordBatch) -> list[pa.Array]:
@@ -94,10 +94,13 @@ def score(
         docs.sparkSession, partial(_Scorer, model.pieces, frequent, model.documents, smoothing)
     )
     schema = "doc_id long, n_tokens long, score double, known long, gain double, rare array<string>"
-    scored = map_slices(texts(docs), lambda part: scorer.get().columns(part), schema)
+    scored = map_slices(
+        texts(docs), lambda part: scorer.get().columns(part), schema, size=CACHED_SLICE_BYTES
+    )
     scored = stage(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
+    rare_words = scored.selectExpr("row", "explode(rare) AS word")
     rare = aggregate(
-        lookup(scored.selectExpr("row", "explode(rare) AS word"), model.word_counts, ["word"], "inner"),
+        lookup(rare_words, model.word_counts, ["word"], "inner"),
         ["row"],
         "count(*) AS rare_known",
         f"sum(log10(1 + count / {smoothing}D)) AS rare_gain",

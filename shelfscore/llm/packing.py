@@ -18,6 +18,7 @@ from shelfscore.llm import packing_plan
 from shelfscore.llm.arrays import binary_array, offsets_of, owners
 from shelfscore.llm.tasks import map_slices, texts
 from shelfscore.llm.tokenizer import document_encoder
+from shelfscore.llm.words import CACHED_SLICE_BYTES
 from shelfscore.sources.scratch import stage
 
 # The pieces of one length are numbered in buckets of about this many, so no length is a hot key.
@@ -46,7 +47,7 @@ def cut(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> Dat
         return [part["doc_id"].take(doc), piece.astype(np.int32), end - length, length, content]
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_slices(texts(docs), pieces, schema)
+    return map_slices(texts(docs), pieces, schema, size=CACHED_SLICE_BYTES)
 
 
 def pack(
@@ -94,14 +95,17 @@ def sequences(packed: DataFrame) -> DataFrame:
 
 def _ranked(pieces: DataFrame, histogram: dict[int, int], capacity: int) -> DataFrame:
     """Each piece as `row`, with its `size` and its `rank` among the pieces of that size."""
-    buckets = [min(histogram.get(n, 0) // BUCKET_PIECES + 1, MAX_BUCKETS) for n in range(capacity + 1)]
+    counts = (histogram.get(length, 0) for length in range(capacity + 1))
+    buckets = [min(count // BUCKET_PIECES + 1, MAX_BUCKETS) for count in counts]
     spread = pieces.selectExpr(
         "struct(*) AS row",
         "length AS size",
         f"pmod(xxhash64(doc_id, piece), array{tuple(buckets)}[length]) AS bucket",
     )
     earlier = F.sum("count").over(Window.partitionBy("size").orderBy("bucket")) - F.col("count")
-    firsts = spread.groupBy("size", "bucket").count().select("size", "bucket", earlier.alias("first"))
-    place = F.row_number().over(Window.partitionBy("size", "bucket").orderBy("row.doc_id", "row.piece"))
+    sizes = spread.groupBy("size", "bucket").count()
+    firsts = sizes.select("size", "bucket", earlier.alias("first"))
+    in_bucket = Window.partitionBy("size", "bucket").orderBy("row.doc_id", "row.piece")
+    place = F.row_number().over(in_bucket)
     ranked = spread.join(firsts, ["size", "bucket"])
     return ranked.select("row", "size", (F.col("first") + place - 1).alias("rank"))

@@ -29,6 +29,7 @@ from shelfscore.llm.grammar import Grammar, compress
 from shelfscore.llm.id_ranges import IdRanges
 from shelfscore.llm.tasks import PerWorker, slices, texts
 from shelfscore.llm.tokenizer import DocumentEncoder, document_encoder
+from shelfscore.llm.words import CACHED_SLICE_BYTES
 
 BLOCK = pa.schema(
     {
@@ -137,7 +138,7 @@ def _write_blocks(
     """The blocks of the one shard that `batches` hold in order."""
     doc_ids: list[int | None] = []
     ids, offsets, written = np.zeros(0, np.uint32), np.zeros(1, np.int64), 0
-    for part in slices(batches, "text"):
+    for part in slices(batches, "text", CACHED_SLICE_BYTES):
         shard = part["shard"][0].as_py()
         new_ids, new_offsets = encoder.get().encode(part["text"])
         doc_ids += part["doc_id"].to_pylist()
@@ -180,7 +181,8 @@ def _read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
             begin, end = block["begin"], block["end"]
             offsets = offsets_of(np.array(block["doc_lengths"])).clip(begin, end)
-            ids = binary_array(grammar.decode(begin, end).astype("<u4", copy=False), offsets - begin)
+            decoded = grammar.decode(begin, end).astype("<u4", copy=False)
+            ids = binary_array(decoded, offsets - begin)
             columns = [block["doc_ids"], block["start"] + offsets[:-1], np.diff(offsets), ids]
             yield pa.record_batch(columns, schema=DOCUMENT).filter(np.diff(offsets) > 0)
 

@@ -2,30 +2,33 @@
 
 from __future__ import annotations
 
+import os
 from functools import partial
-from itertools import chain
-from operator import itemgetter
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from shelfscore.llm.arrays import binary_array, flat_bytes, offsets_of, python_values, runs_of
 from shelfscore.llm.tasks import PerWorker
 from shelfscore.llm.words import WordCache, cut_words
 
 # Characters beyond ASCII that regular expressions may take for white space.
-_WIDE_SPACES = (0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+_WIDE_SPACES = [0x180E, *(code for code in range(0x80, 0x3001) if chr(code).isspace())]
 _WIDE_SPACE_ENDINGS = [int.from_bytes(chr(space).encode()[-2:]) for space in _WIDE_SPACES]
 
-# New words are encoded this many characters at a time, which halves the library's cost per word.
-_JOINED_CHARACTERS = 2048
+# New words are encoded this many bytes at a time, which halves the library's cost per word.
+_JOINED_BYTES = 2048
+
+# Byte-level vocabularies write a space as this character.
+_SPACE_MARK = "Ġ"
 
 # A tokenizer whose tokens depend on neighbouring words encodes this text differently in parts.
-_PROBE = "It's  one of the\n\n  New York\t'll ÉTÉ é   x  12 345 etc., www.example.com no!?\r\n end.\n  "
+_PROBE = "It's  one of the\n\n  New York\t'll ÉTÉ é \xa0 x  12 345 etc., a.b c!?\r\n end.\n  "
 
 
 def document_encoder(spark: SparkSession, path: str, end_id: int) -> PerWorker[DocumentEncoder]:
@@ -44,11 +47,13 @@ class DocumentEncoder:
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
+        # Spark runs a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._words = WordCache(partial(_encode_words, self._tokenizer))
+        self._words = WordCache(_WordEncoder(self._tokenizer).encode)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` in order, and each text's offsets among them."""
@@ -58,15 +63,70 @@ class DocumentEncoder:
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
     def is_exact_for(self, text: str) -> bool:
-        """Whether the words of `text`, each encoded alone, add up to the ids of the whole."""
-        words, _ = cut_words(pa.array([text]), _starts_word)
-        parts = _encode_each(self._tokenizer, words.cast(pa.string()))
-        whole = _encode_each(self._tokenizer, pa.array([text]))
-        return b"".join(python_values(parts)) == whole[0].as_py()
+        """Whether `text` gets the same ids whole, by this encoder, and one word at a time."""
+        words = cut_words(pa.array([text]), _starts_word)[0].cast(pa.string())
+        whole, parts = (_encode_each(self._tokenizer, t)[0] for t in ([text], python_values(words)))
+        own = self.encode(pa.array([text]))[0][:-1]
+        return np.array_equal(whole, parts) and np.array_equal(whole, own)
+
+
+class _WordEncoder:
+    """Encodes plain words, a space and letters, many in one text and all others one by one.
 
+    The vocabulary marks either the last token of a plain word, by a suffix, or the first, by its
+    space. So where there are as many marks as words, they show whose each token is. Plain ASCII
+    words have nothing to normalise but their case, and go straight to the tokenizer's model.
+    """
 
-def _is_space(data: np.ndarray) -> np.ndarray:
-    return (data == 0x20) | (data - np.uint8(0x09) <= 4)
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._bare = tokenizer, Tokenizer(tokenizer.model)
+        self._bare.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        normalizer = tokenizer.normalizer
+        self._lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
+        self._suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = tokenizer.get_vocab()
+        self._is_marked = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._is_marked[list(vocabulary.values())] = [
+            token.endswith(self._suffix) if self._suffix else token.startswith(_SPACE_MARK)
+            for token in vocabulary
+        ]
+
+    def encode(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        data, offsets = flat_bytes(words)
+        strings = words.cast(pa.string())
+        letters = np.asarray(pc.utf8_is_alpha(pc.utf8_slice_codeunits(strings, 1)))
+        plain = letters & np.isin(data[offsets[:-1]], list(b" \n" if self._suffix else b" "))
+        bare = plain & pc.string_is_ascii(strings).to_numpy(zero_copy_only=False)
+        groups = [np.flatnonzero(group) for group in (bare, plain & ~bare, ~plain)]
+        encoded = [
+            self._encode_plain(strings.take(groups[0]), bare=True),
+            self._encode_plain(strings.take(groups[1]), bare=False),
+            binary_array(*_encode_each(self._tokenizer, python_values(strings.take(groups[2])))),
+        ]
+        return pa.concat_arrays(encoded).take(np.argsort(np.concatenate(groups), kind="stable"))
+
+    def _encode_plain(self, words: pa.StringArray, bare: bool) -> pa.BinaryArray:
+        data, offsets = flat_bytes(words)
+        stops = [stop for _, stop in runs_of(np.diff(offsets), _JOINED_BYTES)]
+        texts = binary_array(data, offsets[[0, *stops]]).cast(pa.string())
+        if bare and self._lowers:
+            texts = pc.ascii_lower(texts)
+        if bare and not self._suffix:
+            texts = pc.replace_substring(texts, " ", f" {_SPACE_MARK}")
+        ids, _ = _encode_each(self._bare if bare else self._tokenizer, python_values(texts))
+        marks = np.flatnonzero(self._is_marked.take(ids))
+        if len(marks) != len(words):
+            return binary_array(*_encode_each(self._tokenizer, python_values(words)))
+        bounds = np.append(0, marks + 1) if self._suffix else np.append(marks, len(ids))
+        return binary_array(ids, bounds)
+
+
+def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The library's ids for all `texts`, and each text's offsets among them."""
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+    lists = [encoding.ids for few in batched(texts, 8) for encoding in encode(list(few))]
+    offsets = offsets_of(np.fromiter(map(len, lists), np.int64))
+    return np.fromiter(chain.from_iterable(lists), np.uint32, offsets[-1]), offsets
 
 
 def _may_end_space(data: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -80,40 +140,10 @@ def _may_end_space(data: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def _starts_word(data: np.ndarray) -> np.ndarray:
-    starts = _is_space(data)
+    starts = (data == 0x20) | (data - np.uint8(0x09) <= 4)
     spaces = np.flatnonzero(starts)
     starts[spaces[_may_end_space(data, spaces - 1)]] = False
     marks = np.flatnonzero((data == ord(",")) | (data == ord(".")) | (data == ord("!")))
     follows_letter = (data[marks - 1] | 0x20) - np.uint8(ord("a")) < 26
     starts[marks[follows_letter]] = True
     return starts
-
-
-def _encode_words(tokenizer: Tokenizer, words: pa.BinaryArray) -> pa.BinaryArray:
-    data, offsets = flat_bytes(words)
-    # The first and last words of texts would run into their neighbours if they were joined.
-    inner = _is_space(data[offsets[:-1]]) & ~_may_end_space(data, offsets[1:] - 1)
-    strings = words.cast(pa.string())
-    joined = _encode_joined(tokenizer, strings.filter(inner))
-    alone = _encode_each(tokenizer, strings.filter(~inner))
-    places = np.where(inner, np.cumsum(inner), len(joined) + np.cumsum(~inner)) - 1
-    return pa.concat_arrays([joined, alone]).take(places)
-
-
-def _encode_each(tokenizer: Tokenizer, words: pa.StringArray) -> pa.BinaryArray:
-    lists = [tokenizer.encode(word, add_special_tokens=False).ids for word in python_values(words)]
-    lengths = np.fromiter(map(len, lists), np.int64)
-    return binary_array(np.fromiter(chain.from_iterable(lists), np.uint32), offsets_of(lengths))
-
-
-def _encode_joined(tokenizer: Tokenizer, words: pa.StringArray) -> pa.BinaryArray:
-    strings, lengths = python_values(words), pc.utf8_length(words).to_numpy()
-    ids: list[int] = []
-    offsets = np.zeros(len(strings) + 1, np.int64)
-    for start, stop in runs_of(lengths, _JOINED_CHARACTERS):
-        encoding = tokenizer.encode("".join(strings[start:stop]), add_special_tokens=False)
-        token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
-        word_ends = np.cumsum(lengths[start:stop])
-        offsets[start + 1 : stop + 1] = len(ids) + np.searchsorted(token_starts, word_ends)
-        ids += encoding.ids
-    return binary_array(np.array(ids, np.uint32), offsets)

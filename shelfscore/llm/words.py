@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfscore.llm.arrays import binary_array, flat_bytes, offsets_of, python_values
+from shelfscore.llm.arrays import binary_array, flat_bytes, offsets_of, runs_of
 
-CACHE_BYTES = 96 << 20
+CACHE_BYTES = 48 << 20
 
-# What Python needs for two bytes objects and their dictionary entry, beyond their content.
-_ENTRY_OVERHEAD = 120
+# Every lookup passes over the whole cache, so it pays to bring this much text at a time.
+CACHED_SLICE_BYTES = 8 << 20
+
+_COMPUTED_AT_ONCE = 1 << 18
 
 
 def flatten_words(lists: pa.ListArray) -> tuple[pa.StringArray, np.ndarray]:
@@ -51,8 +52,8 @@ class WordCache:
         self, compute: Callable[[pa.BinaryArray], pa.BinaryArray], max_bytes: int = CACHE_BYTES
     ) -> None:
         self._compute = compute
-        self._known: dict[bytes, bytes] = {}
-        self._room = max_bytes
+        self._max_bytes = max_bytes
+        self._words = self._results = pa.array([], pa.binary())
 
     def values(self, words: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all `words` in order, and each word's offsets among them."""
@@ -61,14 +62,14 @@ class WordCache:
         return data.view(dtype), offsets // np.dtype(dtype).itemsize
 
     def _of_distinct(self, words: pa.BinaryArray) -> pa.BinaryArray:
-        keys = python_values(words)
-        found = pa.array(list(map(self._known.get, keys)), pa.binary())
-        if not found.null_count:
-            return found
-        missing = found.is_null()
-        unknown = words.filter(missing)
-        computed = self._compute(unknown)
-        if self._room > 0:
-            self._known.update(zip(compress(keys, python_values(missing)), python_values(computed)))
-            self._room -= unknown.nbytes + computed.nbytes + _ENTRY_OVERHEAD * len(unknown)
-        return pc.replace_with_mask(found, missing, computed)
+        # Arrow builds a hash table for each search, so it is given the smaller side.
+        asked = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        portions = runs_of(pc.binary_length(new).to_numpy(), _COMPUTED_AT_ONCE)
+        results = pa.concat_arrays([self._results, *(self._compute(new[a:b]) for a, b in portions)])
+        if self._words.nbytes + self._results.nbytes < self._max_bytes:
+            self._words, self._results = pa.concat_arrays([self._words, new]), results
+        return results.take(places)

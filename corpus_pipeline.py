@@ -2,11 +2,18 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus's folder.
 Its result is written as Parquet and read back, so a lost executor never repeats an earlier stage.
+
+Null and empty texts are copies of each other, so the first stays and is packed as the end id alone.
+A repeated row stays once, a row without an id is treated like any other, further columns pass
+through to the last stage, and an empty corpus gives no pieces.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscore.llm import queries, secrets, simhash, toxicity
+from shelfscore import build_session
+from shelfscore.llm import packing, queries, secrets, simhash, toxicity
 from shelfscore.llm.corpus import read_table
 from shelfscore.sources.scratch import stage
 
@@ -27,8 +34,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of the documents, each with its place in a training sequence."""
-    return queries.packing_manifest(docs)
+    """The pieces of the documents, each with its place in a training sequence and its ids."""
+    packed = packing.pack(queries.checksummed_pieces(docs), queries.SEQUENCE_TOKENS)
+    return packed.selectExpr("* EXCEPT (ids)", "ids")
 
 
 STAGES = [
@@ -45,3 +53,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--data", required=True, help="folder of the documents and labels")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    parser.add_argument("--master", help="Spark master, such as 'local[8]'")
+    options = parser.parse_args(arguments)
+    pieces = run(build_session(options.master), options.data)
+    packing.sequences(pieces).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

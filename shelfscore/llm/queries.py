@@ -119,11 +119,11 @@ def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document goes in the training sequences."""
-    return packing_manifest(read_table(spark, sf_dir, "documents"))
+    pieces = checksummed_pieces(read_table(spark, sf_dir, "documents"))
+    return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """The pieces of `docs` with the checksum of their ids, their sequence and their offset."""
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """`docs` cut to fit the training sequences, with the checksum of each piece's `ids`."""
     pieces = packing.cut(docs, tokenizer_file(PACKING_TOKENIZER), END_ID, SEQUENCE_TOKENS)
-    summary = pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32")
-    return packing.pack(summary, SEQUENCE_TOKENS)
+    return pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32", "ids")

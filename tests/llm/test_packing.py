@@ -106,7 +106,7 @@ def test_an_impossible_length_is_refused(spark, length):
 
 
 def test_empty_table(spark):
-    assert queries.packing_manifest(documents(spark, [])).count() == 0
+    assert packing.pack(queries.checksummed_pieces(documents(spark, [])), 64).count() == 0
 
 
 def test_query_is_close_to_the_lower_bound(spark, data_dir):

@@ -35,3 +35,11 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus):
 def test_an_empty_corpus_runs_through(spark, corpus):
     documents(spark, []).write.parquet(f"{corpus}/documents.parquet")
     assert corpus_pipeline.run(spark, corpus).count() == 0
+
+
+def test_the_command_writes_sequences(spark, corpus):
+    docs = documents(spark, [(n, prose(n, 20)) for n in range(3)])
+    docs.write.parquet(f"{corpus}/documents.parquet")
+    corpus_pipeline.main(["--data", corpus, "--output", f"{corpus}/sequences"])
+    (sequence,) = pq.read_table(f"{corpus}/sequences").to_pylist()
+    assert sorted(sequence["doc_ids"]) == [0, 1, 2]

@@ -14,6 +14,12 @@ from shelfscore.llm.arrays import ranges, runs_of
 
 PAIRS_AT_ONCE = 1 << 17
 
+# In many dimensions, a node can have thousands of children. From this many on, they are pruned
+# against all the node's partners in one matrix product.
+WIDE = 64
+
+Pairs = tuple[np.ndarray, np.ndarray]
+
 # Bounds are widened by more than rounding can add, so a pair's own cosine decides any close call.
 SLACK = 1e-6
 
@@ -73,9 +79,7 @@ class CoverTree:
         self.n_children = np.diff(first_child, append=len(nodes))
 
 
-def linked_nodes(
-    left: CoverTree, right: CoverTree, min_cosine: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def linked_nodes(left: CoverTree, right: CoverTree, min_cosine: float) -> Iterator[Pairs]:
     """Pairs of nodes whose points are all similar. Each similar pair of points is in exactly one.
 
     The covering radii bound all distances between two nodes. A pair is pruned if even the least is
@@ -96,19 +100,36 @@ def linked_nodes(
         linked = np.where(leaves, cosines[alive] >= min_cosine, (apart + spread)[alive] <= reach)
         if linked.any():
             yield a[linked], b[linked]
-        pending.append(_split(left, a[~leaves & ~linked], right, b[~leaves & ~linked]))
+        pending.append(_split(left, a[~leaves & ~linked], right, b[~leaves & ~linked], reach))
 
 
 def _split(
-    left: CoverTree, a: np.ndarray, right: CoverTree, b: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    left: CoverTree, a: np.ndarray, right: CoverTree, b: np.ndarray, reach: float
+) -> Iterator[Pairs]:
     on_left = (right.size[b] == 1) | (left.size[a] > 1) & (left.radius[a] >= right.radius[b])
-    first = np.where(on_left, left.first_child[a], right.first_child[b])
-    count = np.where(on_left, left.n_children[a], right.n_children[b])
-    for start, stop in runs_of(count, PAIRS_AT_ONCE):
-        child = ranges(first[start:stop], count[start:stop])
-        pair = np.repeat(np.arange(start, stop), count[start:stop])
-        yield np.where(on_left[pair], child, a[pair]), np.where(on_left[pair], b[pair], child)
+    yield from _children(left, a[on_left], right, b[on_left], reach)
+    for children, partners in _children(right, b[~on_left], left, a[~on_left], reach):
+        yield partners, children
+
+
+def _children(
+    tree: CoverTree, nodes: np.ndarray, other: CoverTree, partners: np.ndarray, reach: float
+) -> Iterator[Pairs]:
+    """The children of each of `nodes` with its partner, a bounded number at a time."""
+    wide = tree.n_children[nodes] >= WIDE
+    for node in np.unique(nodes[wide]):
+        children = tree.first_child[node] + np.arange(tree.n_children[node])
+        centres, own = tree.points[tree.start[children]], partners[nodes == node]
+        for some in np.array_split(own, len(own) * len(children) // PAIRS_AT_ONCE + 1):
+            limit = tree.radius[children] + (other.radius[some] + reach + SLACK)[:, None]
+            near = other.points[other.start[some]] @ centres.T >= 1 - limit * limit / 2
+            rows, columns = np.divmod(np.flatnonzero(near), len(children))
+            if len(rows):
+                yield children[columns], some[rows]
+    nodes, partners, counts = nodes[~wide], partners[~wide], tree.n_children[nodes[~wide]]
+    for start, stop in runs_of(counts, PAIRS_AT_ONCE):
+        children = ranges(tree.first_child[nodes[start:stop]], counts[start:stop])
+        yield children, np.repeat(partners[start:stop], counts[start:stop])
 
 
 def _cosines(left: np.ndarray, a: np.ndarray, right: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -81,23 +81,30 @@ def scrambled(keys: np.ndarray, bits: int) -> np.ndarray:
 class IntMap:
     """A fixed hash map between non-negative integers that looks up whole arrays at once."""
 
-    def __init__(self, entries: dict[int, int]) -> None:
-        self._bits = (8 * len(entries) + 1).bit_length()
-        self._keys = np.full((1 << self._bits) + len(entries) + 1, -1, np.int64)
+    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
+        """`keys` must be distinct 64-bit integers."""
+        self._bits = (8 * len(keys) + 1).bit_length()
+        self._keys = np.full((1 << self._bits) + len(keys) + 1, -1, np.int64)
         self._values = np.full(len(self._keys), -1, np.int32)
-        homes = scrambled(np.fromiter(entries, np.int64, len(entries)), self._bits)
-        for slot, (key, value) in zip(homes.tolist(), entries.items()):
-            while self._keys[slot] >= 0:
-                slot += 1
-            self._keys[slot], self._values[slot] = key, value
+        slots = scrambled(keys, self._bits)
+        while len(keys):
+            free = self._keys[slots] < 0
+            self._keys[slots[free]] = keys[free]
+            settled = self._keys[slots] == keys
+            self._values[slots[settled]] = values[settled]
+            keys, values, slots = keys[~settled], values[~settled], slots[~settled] + 1
+
+    @classmethod
+    def of(cls, entries: dict[int, int]) -> IntMap:
+        return cls(np.fromiter(entries, np.int64), np.fromiter(entries.values(), np.int32))
 
     def get(self, keys: np.ndarray) -> np.ndarray:
         """The value of each 64-bit key, or -1."""
         slots = scrambled(keys, self._bits)
-        held = self._keys[slots]
+        held = self._keys.take(slots)
         probing = np.flatnonzero((held != keys) & (held >= 0))
         while len(probing):
             slots[probing] += 1
-            held = self._keys[slots[probing]]
-            probing = probing[(held != keys[probing]) & (held >= 0)]
-        return self._values[slots]
+            held = self._keys.take(slots.take(probing))
+            probing = probing.compress((held != keys.take(probing)) & (held >= 0))
+        return self._values.take(slots)

@@ -10,9 +10,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 
-from shelfscore.llm.arrays import binary_array, flat_bytes, offsets_of
+from shelfscore.llm.arrays import IntMap, binary_array, flat_bytes, offsets_of, scrambled
 
 # A rule takes the room of about three symbols, so a rarer pair would not pay for it.
 MIN_USES = 4
@@ -99,18 +98,16 @@ def _frequent_pairs(
     left: np.ndarray, right: np.ndarray, n_symbols: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The frequent pairs from the least to the most, and each given pair's rank there or -1."""
-    width = np.uint32 if n_symbols <= 1 << 16 else np.uint64
-    coded = pa.array(left.astype(width) * n_symbols + right.astype(width)).dictionary_encode()
-    keys, pair_at = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-    counts = np.bincount(pair_at)
-    frequent = np.flatnonzero(counts >= MIN_USES)
-    # If ties went by position, only one pair of a repeated passage could win in each pass.
-    tie_break = np.random.default_rng(0).permutation(len(frequent))
-    frequent = frequent[np.argsort(counts[frequent] << 32 | tie_break)]
-    ranks = np.full(len(keys), -1, np.int32)
-    ranks[frequent] = np.arange(len(frequent))
-    pairs = np.column_stack(np.divmod(keys[frequent], n_symbols)).astype(np.int32)
-    return pairs, ranks.take(pair_at)
+    keys = left * np.int64(n_symbols) + right
+    ordered = np.sort(keys.astype(np.uint32) if n_symbols <= 1 << 16 else keys)
+    later = ordered[MIN_USES - 1 :]
+    repeats = later.compress(later == ordered[: len(later)]).astype(np.int64)
+    firsts = np.flatnonzero(np.diff(repeats, prepend=-1) != 0)
+    frequent, counts = repeats.take(firsts), np.diff(firsts, append=len(repeats))
+    # If ties went by symbol, they could line up so that few pairs of a repeated passage win a pass.
+    frequent = frequent.take(np.argsort(counts << 24 | scrambled(frequent, 24)))
+    pairs = np.column_stack(np.divmod(frequent, n_symbols)).astype(np.int32)
+    return pairs, IntMap(frequent, np.arange(len(frequent))).get(keys)
 
 
 def _winners(ranks: np.ndarray, overlaps: np.ndarray) -> np.ndarray:

@@ -61,7 +61,7 @@ class PieceModel:
         piece_at[ends] = np.arange(len(ends))
         logs = np.array(list(scored.values()))
         logs = np.append(logs, np.logaddexp.reduce(logs) - np.log(_PRIOR_DOCUMENT_PIECES))
-        return cls(IntMap(steps), piece_at, logs - np.logaddexp.reduce(logs))
+        return cls(IntMap.of(steps), piece_at, logs - np.logaddexp.reduce(logs))
 
     def adapted(self, counts: np.ndarray, prior_weight: float) -> PieceModel:
         """The model for these `counts`, with its own probabilities worth `prior_weight` pieces."""

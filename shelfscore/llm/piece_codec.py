@@ -21,7 +21,7 @@ from shelfscore.llm.arrays import binary_array, flat_bytes, list_array, offsets_
 from shelfscore.llm.piece_merges import PieceMerger
 from shelfscore.llm.tasks import PerWorker, map_slices, texts
 from shelfscore.llm.vocabularies import SPACE_MARK, PieceVocabulary
-from shelfscore.llm.words import CACHED_SLICE_BYTES, WordCache, cut_words
+from shelfscore.llm.words import WordCache, cut_words
 
 # A model that rewrites its input, or that is not BPE, encodes this text differently.
 _PROBE = "  Unquestionably  ﬁne ＡＢ é\tnonsensewordlike 12345\r\n𠮷 "
@@ -36,7 +36,6 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
         texts(docs),
         lambda part: [part["doc_id"], codec.get().encode(part["text"])],
         "doc_id long, ids array<int>",
-        size=CACHED_SLICE_BYTES,
     )
 
 
@@ -60,7 +59,7 @@ def round_trip(docs: DataFrame, model_path: str) -> DataFrame:
         return [part["doc_id"], ids, codec.get().decode(ids)]
 
     schema = "doc_id long, ids array<int>, decoded string"
-    return map_slices(texts(docs), there_and_back, schema, size=CACHED_SLICE_BYTES)
+    return map_slices(texts(docs), there_and_back, schema)
 
 
 class PieceCodec:

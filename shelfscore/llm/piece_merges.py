@@ -34,7 +34,7 @@ class PieceMerger:
         pieces = vocabulary.pieces
         self._size = len(vocabulary.scores)
         self._byte_ids = vocabulary.byte_ids
-        self._characters = IntMap({ord(p): i for p, i in pieces.items() if len(p) == 1})
+        self._characters = IntMap.of({ord(p): i for p, i in pieces.items() if len(p) == 1})
         symbols = {c: self._size + ord(c) for piece in pieces for c in piece} | pieces
         self._merges = {
             symbols[piece[:cut]] << 32 | symbols[piece[cut:]]: merged
@@ -42,9 +42,9 @@ class PieceMerger:
             for cut in range(1, len(piece))
             if piece[:cut] in symbols and piece[cut:] in symbols
         }
-        self._merge_map = IntMap(self._merges)
+        self._merge_map = IntMap.of(self._merges)
         adjacent = (ord(a) << 32 | ord(b) for piece in pieces for a, b in pairwise(piece))
-        self._neighbours = IntMap(dict.fromkeys(adjacent, 1))
+        self._neighbours = IntMap.of(dict.fromkeys(adjacent, 1))
         # The extra last rank is the one that a failed lookup, -1, selects.
         self._ranks = np.append(np.unique(-vocabulary.scores, return_inverse=True)[1], _NO_PAIR)
 

@@ -8,13 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfscore.llm.arrays import binary_array, flat_bytes, offsets_of, runs_of
+from shelfscore.llm.arrays import binary_array, flat_bytes, offsets_of, runs_of, scrambled
 
 CACHE_BYTES = 48 << 20
 
-# Every lookup passes over the whole cache, so it pays to bring this much text at a time.
-CACHED_SLICE_BYTES = 8 << 20
-
+_SLOT_BITS = 22
 _COMPUTED_AT_ONCE = 1 << 18
 
 
@@ -45,31 +43,86 @@ def cut_words(
 class WordCache:
     """Remembers the bytes that `compute` gives for each word, up to `max_bytes` of memory.
 
-    A full cache admits no more words. The frequent ones, which matter, have been seen by then.
+    A word can be noted in either of two slots. If both are taken or the cache is full, the word is
+    computed each time it comes; the frequent ones, which matter, have their slots by then.
     """
 
     def __init__(
         self, compute: Callable[[pa.BinaryArray], pa.BinaryArray], max_bytes: int = CACHE_BYTES
     ) -> None:
-        self._compute = compute
-        self._max_bytes = max_bytes
-        self._words = self._results = pa.array([], pa.binary())
+        self._compute, self._room = compute, max_bytes
+        # Free slots point to entry 0, the empty string, which is no word.
+        self._entries, self._count = np.zeros(1 << _SLOT_BITS, np.int32), 1
+        self._words, self._results = _Strings(), _Strings()
 
     def values(self, words: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of all `words` in order, and each word's offsets among them."""
-        coded = words.cast(pa.binary()).dictionary_encode()
-        data, offsets = flat_bytes(self._of_distinct(coded.dictionary).take(coded.indices))
+        """The numbers of all the non-empty `words` in order, and each word's offsets among them."""
+        words = words.cast(pa.binary())
+        slots = _slots(words)
+        entries = self._entries.take(slots)
+        unknown = self._differing(entries, words)
+        entries[unknown] = self._entries.take(slots.take(unknown) ^ 1)
+        unknown = unknown.take(self._differing(entries.take(unknown), words.take(unknown)))
+        new = words.take(unknown).dictionary_encode()
+        entries[unknown] = self._count + new.indices.to_numpy()
+        self._learn(new.dictionary)
+        data, offsets = flat_bytes(self._results.array().take(entries))
         return data.view(dtype), offsets // np.dtype(dtype).itemsize
 
-    def _of_distinct(self, words: pa.BinaryArray) -> pa.BinaryArray:
-        # Arrow builds a hash table for each search, so it is given the smaller side.
-        asked = pc.index_in(self._words, words)
-        places = np.full(len(words), -1)
-        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        portions = runs_of(pc.binary_length(new).to_numpy(), _COMPUTED_AT_ONCE)
-        results = pa.concat_arrays([self._results, *(self._compute(new[a:b]) for a, b in portions)])
-        if self._words.nbytes + self._results.nbytes < self._max_bytes:
-            self._words, self._results = pa.concat_arrays([self._words, new]), results
-        return results.take(places)
+    def _differing(self, entries: np.ndarray, words: pa.BinaryArray) -> np.ndarray:
+        return np.flatnonzero(np.asarray(pc.not_equal(self._words.array().take(entries), words)))
+
+    def _learn(self, words: pa.BinaryArray) -> None:
+        """Give `words` the next entries, which later ones will overwrite if there is no room."""
+        has_room = self._room > 0
+        for start, stop in runs_of(pc.binary_length(words).to_numpy(), _COMPUTED_AT_ONCE):
+            results = self._compute(words[start:stop])
+            self._results.put(self._count + start, results)
+            self._room -= results.nbytes
+        if has_room:
+            self._words.put(self._count, words)
+            slots, entries = _slots(words), self._count + np.arange(len(words))
+            slots ^= self._entries[slots] != 0
+            free = self._entries[slots] == 0
+            self._entries[slots[free]] = entries[free]
+            self._count, self._room = self._count + len(words), self._room - words.nbytes
+
+
+class _Strings:
+    """A list of byte strings, at first just the empty one, that Arrow reads without a copy."""
+
+    def __init__(self) -> None:
+        self._data, self._offsets, self._count = np.zeros(0, np.uint8), np.zeros(2, np.int32), 1
+
+    def put(self, first: int, values: pa.BinaryArray) -> None:
+        """Make `values` the strings from number `first` on."""
+        data, offsets = flat_bytes(values)
+        start = int(self._offsets[first])
+        self._data = _written(self._data, start, data)
+        self._offsets = _written(self._offsets, first, start + offsets)
+        self._count = first + len(values)
+
+    def array(self) -> pa.BinaryArray:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), self._count, buffers)
+
+
+def _written(buffer: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    """`buffer`, or a copy of twice the needed size, with `values` from `start` on."""
+    stop = start + len(values)
+    if stop > len(buffer):
+        earlier, buffer = buffer, np.empty(2 * stop, buffer.dtype)
+        buffer[:start] = earlier[:start]
+    buffer[start:stop] = values
+    return buffer
+
+
+def _slots(words: pa.BinaryArray) -> np.ndarray:
+    """A hash of each word's length and its first and last eight bytes."""
+    data, offsets = flat_bytes(words)
+    padded, lengths = np.pad(data, 8), np.diff(offsets)
+    eight_from = np.ndarray(len(data) + 9, "<u8", padded, strides=(1,))
+    foreign_bits = (64 - 8 * np.minimum(lengths, 8)).astype(np.uint64)
+    first = eight_from[offsets[:-1] + 8] << foreign_bits >> foreign_bits
+    last = eight_from[offsets[1:]] >> foreign_bits
+    return scrambled(scrambled(first, 40) + last.view(np.int64) + lengths, _SLOT_BITS)

@@ -7,8 +7,9 @@ anything on a site of one page, so an element that its own markup declares as su
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from heapq import nlargest
+from operator import add
 from typing import NamedTuple
 
 import xxhash
@@ -97,7 +98,9 @@ def main_text(page: Page, host: str, site: Mapping[int, Importance], threshold:
     weak = [mixed < threshold and peak < 2 * threshold for mixed, peak in zip(composite, peaks)]
     removed = outline.downwards(weak)
     kept = [eligible[n] and not removed[n] and content[n] >= threshold for n in outline.indexes]
-    return "\n".join(block.text for block in outline.blocks if kept[block.element])
+    outline = _Outline(Page(page.elements, [b for b in outline.blocks if kept[b.element]]))
+    article = declared if any(declared) else outline.downwards(outline.titled_bulk())
+    return "\n".join(block.text for block in outline.blocks if article[block.element])
 
 
 class _Outline:
@@ -110,12 +113,12 @@ class _Outline:
         for block in self.blocks:
             self.own[block.element] += len(block.text)
             self.linked[block.element] += 0 if block.is_title else block.linked
-            titles[block.element] |= block.is_title
-        self.total = self.upwards(self.own, int.__add__)
-        self.titled = self.upwards(titles, max)
+            titles[block.element] += len(block.text) * block.is_title
+        self.total = self.upwards(self.own, add)
+        self.titled = self.upwards(titles, add)
         self.in_content = self.downwards([e.tag in _CONTENT_TAGS for e in self.elements])
 
-    def upwards(self, values: list, combine) -> list:
+    def upwards(self, values: list, combine: Callable) -> list:
         """Each element's value combined with those of all its descendants."""
         values = values.copy()
         for n in reversed(self.indexes[1:]):
@@ -140,9 +143,8 @@ class _Outline:
             return False
         if element.tag in _FRAME_TAGS:
             return True
-        wraps_article = self.titled[n] and 2 * self.total[n] > self.total[0]
         is_declared = element.tag == "form" or not _FRAME_NAMES.isdisjoint(element.names)
-        return is_declared and not wraps_article
+        return is_declared and not self._wraps_article(n)
 
     def declared_content(self) -> list[bool]:
         """The innermost elements that credibly declare themselves the main content."""
@@ -153,8 +155,11 @@ class _Outline:
         chosen = [bool(self.titled[n]) and (by_tag[n] or by_name[n]) for n in self.indexes]
         if not any(chosen):
             chosen = [by_tag[n] and shares[n] > 0.25 for n in self.indexes]
-        within = self.upwards([int(mark) for mark in chosen], int.__add__)
-        return [mark and count == 1 for mark, count in zip(chosen, within)]
+        return self._innermost(chosen)
+
+    def titled_bulk(self) -> list[bool]:
+        """The innermost element with both the title and most of the text, or else the body."""
+        return self._innermost([n == 0 or self._wraps_article(n) for n in self.indexes])
 
     def composite_importance(self, measured: list[Importance], content: list[float]) -> list[float]:
         """Each branch's mix of its presentation and the mean importance of the text below it."""
@@ -168,6 +173,14 @@ class _Outline:
                 weighted[self.elements[n].parent] += composite[n] * self.total[n]
         return composite
 
+    def _wraps_article(self, n: int) -> bool:
+        body_text = self.total[n] - self.titled[n]
+        return self.titled[n] > 0 and 2 * body_text > self.total[0] - self.titled[0]
+
+    def _innermost(self, marks: list[bool]) -> list[bool]:
+        within = self.upwards([int(mark) for mark in marks], add)
+        return [mark and count == 1 for mark, count in zip(marks, within)]
+
 
 def _may_head_article(element: Element) -> bool:
     return element.tag in _CONTENT_TAGS | {"header", "h1"} or "header" in element.names

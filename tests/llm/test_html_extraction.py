@@ -43,6 +43,8 @@ def article_of(n):
             "Title\nbody",
         ),
         ("<form><div class=has-sidebar><h1>Title</h1>body<aside>x</aside></div>", "Title\nbody"),
+        ("<div><h1>Title</h1><p>the full story</div><div>a remark</div>", "Title\nthe full story"),
+        ("<div><h1>A long title</h1></div><div>story</div>", "A long title\nstory"),
         ("<head><title>a <b</title></head><body>never closed", "never closed"),
         ("</div></b><p>a < b <![x]> <b><p>c</b>d<", "a < b\ncd<"),
     ],

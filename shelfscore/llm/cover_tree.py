@@ -86,7 +86,8 @@ def linked_nodes(left: CoverTree, right: CoverTree, min_cosine: float) -> Iterat
     too long, and taken whole if even the greatest is short enough. Else its wider node is split.
     """
     reach = distance(min_cosine)
-    pending = [iter([(np.zeros(1, np.int64), np.zeros(1, np.int64))])]
+    roots = np.zeros(1, np.int64), np.zeros(1, np.int64)
+    pending = [iter([roots])] if len(left.points) and len(right.points) else []
     while pending:
         if (pairs := next(pending[-1], None)) is None:
             pending.pop()

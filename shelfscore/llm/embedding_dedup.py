@@ -3,8 +3,9 @@
 Equal vectors are merged first. A coarse cover of each label cuts its vectors into cells, and a
 vector visits another cell only if their boundary is within its reach. Members and visitors of a
 cell are dealt into blocks, so a task holds two blocks however large a label or a cluster is, and
-traverses their cover trees together. The result is exact; how much is pruned depends on how
-clustered the vectors are.
+traverses their cover trees together. The core of a cell, within half the reach of its centre, is
+linked throughout without any comparison, so a huge group of near copies costs only linear work.
+The result is exact; how much is pruned depends on how clustered the vectors are.
 
 A vector that is null, zero or has a null or non-finite component links with nothing, nor does one
 with a null label; vectors of different lengths never link. Every row gets a result and counts as a
@@ -19,6 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -51,7 +53,7 @@ def near_duplicates(
     """
     rows = _spaces(embeddings)
     points = _distinct_points(rows)
-    tiles = _tiles(points, min_cosine, block_size)
+    tiles = _tiles(points, min_cosine, block_size, within_cores=False)
     found = tiles.applyInArrow(
         lambda tile: _count_links(tile, min_cosine), "node long, links long, linked_to long"
     )
@@ -74,7 +76,8 @@ def similar_pairs(
     embeddings: DataFrame, min_cosine: float, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Every linked pair `a`, `b` of distinct vectors, each named by its smallest `vec_id`."""
-    tiles = _tiles(_distinct_points(_spaces(embeddings)), min_cosine, block_size)
+    points = _distinct_points(_spaces(embeddings))
+    tiles = _tiles(points, min_cosine, block_size, within_cores=True)
     pairs = tiles.applyInArrow(lambda tile: _list_pairs(tile, min_cosine), "a long, b long")
     return pairs.selectExpr("if(b < a, b, a) AS a", "if(b < a, a, b) AS b")
 
@@ -98,8 +101,13 @@ def _distinct_points(rows: DataFrame) -> DataFrame:
     return stage(points.withColumn("node", F.monotonically_increasing_id()), "points")
 
 
-def _tiles(points: DataFrame, min_cosine: float, block_size: int) -> GroupedData:
-    """Groups of one or two blocks, such that each pair that may link is compared in exactly one."""
+def _tiles(
+    points: DataFrame, min_cosine: float, block_size: int, within_cores: bool
+) -> GroupedData:
+    """Groups of one or two blocks, such that each pair that may link is in exactly one.
+
+    Different blocks of a core meet only if `within_cores` is set.
+    """
     route = partial(_route, _centres(points, min_cosine, block_size), min_cosine)
     routed = points.mapInArrow(route, f"{points.schema.toDDL()}, cell long, visitor boolean")
     blocks = aggregate(
@@ -107,12 +115,18 @@ def _tiles(points: DataFrame, min_cosine: float, block_size: int) -> GroupedData
         ["space", "cell"],
         f"ceil(count_if(NOT visitor) / {block_size}) AS own",
         f"ceil(count_if(visitor) / {block_size}) AS visiting",
+        "sum(copies) FILTER (WHERE NOT visitor) AS cell_rows",
+        "min(node) FILTER (WHERE NOT visitor) AS cell_node",
     )
     block = "if(visitor, own + pmod(xxhash64(node), visiting), pmod(xxhash64(node), own))"
+    partners = f"""CASE
+        WHEN visitor THEN sequence(0, own - 1)
+        WHEN cell >= 0 OR {within_cores} THEN sequence(0, own + visiting - 1)
+        ELSE transform(sequence(own - 1, own + visiting - 1), n -> if(n < own, block, n)) END"""
     return (
         lookup(routed, stage(blocks.where("own > 0"), "cells"), ["space", "cell"], "inner")
         .withColumn("block", F.expr(block))
-        .withColumn("partner", F.expr("explode(sequence(0, own + if(visitor, 0, visiting) - 1))"))
+        .withColumn("partner", F.explode(F.expr(partners)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .groupBy("space", "cell", "low", "high")
     )
@@ -126,32 +140,42 @@ def _centres(points: DataFrame, min_cosine: float, block_size: int) -> dict[str,
         .orderBy("draw")
         .limit(MAX_CENTRES)
     )
-    centres = {}
+    centres, apart = {}, 2 * distance(min_cosine) + 2 * SLACK
     for space, rows in _by_space(sample.toArrow()):
         vectors = _unit_vectors(rows)
-        centres[space] = vectors[np.unique(cover(vectors, 2 * distance(min_cosine))[0])]
+        centres[space] = vectors[np.unique(cover(vectors, apart)[0])]
     return centres
 
 
 def _route(
     centres: dict[str, np.ndarray], min_cosine: float, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each point in the cell of its nearest centre, and as a visitor where it may have links."""
     for batch in batches:
         for space, rows in _by_space(pa.Table.from_batches([batch])):
             for part in rows.to_batches(_ROUTED_AT_ONCE):
-                vectors = _unit_vectors(part)
-                cells = centres.get(space, np.zeros_like(vectors[:1]))
-                cosines = vectors @ cells.T
-                home = cosines.argmax(axis=1)
-                lead = cosines.max(axis=1, keepdims=True) - cosines
-                reach = distance(min_cosine) * distance(cells[home] @ cells.T) + SLACK
-                row, cell = np.nonzero(lead <= reach)
-                home = home[row]
-                # Of two cells, only one needs to visit the other. Parity shares that out evenly.
-                sent = (home == cell) | ((home < cell) == ((home + cell) % 2 == 0))
-                placed = part.take(row[sent]).append_column("cell", pa.array(cell[sent]))
-                yield placed.append_column("visitor", pa.array((home != cell)[sent]))
+                if space in centres:
+                    row, cell, home = _cells(_unit_vectors(part), centres[space], min_cosine)
+                else:
+                    row, (cell, home) = np.arange(len(part)), np.zeros((2, len(part)), np.int64)
+                placed = part.take(row).append_column("cell", pa.array(cell))
+                yield placed.append_column("visitor", pa.array(home != cell))
+
+
+def _cells(vectors: np.ndarray, centres: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Each vector's index with each cell that it goes to, and the cell of which it is a member.
+
+    Centre c has the cell c and the core -1 - c. Members of a core stay there: all vectors that
+    could link with them come to visit, and two cores are too far apart to have links.
+    """
+    reach, cosines = distance(min_cosine), vectors @ centres.T
+    home, nearest = cosines.argmax(axis=1)[:, None], cosines.max(axis=1)[:, None]
+    in_core, cell = distance(nearest) <= reach / 2 - SLACK, np.arange(len(centres))
+    borders = nearest - cosines <= reach * distance(centres[home[:, 0]] @ centres.T) + SLACK
+    # Of two cells, only one needs to visit the other. Parity shares that out evenly.
+    is_its_turn = (home == cell) | ((home < cell) == ((home + cell) % 2 == 0))
+    to_cores = np.where(in_core, home == cell, distance(cosines) <= 1.5 * reach)
+    row, column = np.nonzero(np.hstack([to_cores[:, ::-1], borders & is_its_turn & ~in_core]))
+    return np.stack([row, column - len(centres), np.where(in_core, -1 - home, home)[row, 0]])
 
 
 def _count_links(tile: pa.Table, min_cosine: float) -> pa.Table:
@@ -159,6 +183,9 @@ def _count_links(tile: pa.Table, min_cosine: float) -> pa.Table:
 
     Pairs of nodes are counted whole, so a dense cluster is never expanded into pairs of points.
     """
+    if tile["cell"][0].as_py() < 0 and tile["low"][0] == tile["high"][0]:
+        others = pc.subtract(tile["cell_rows"], tile["copies"])
+        return pa.table({"node": tile["node"], "links": others, "linked_to": tile["cell_node"]})
     tile, left, right = _trees(tile)
     right_start = len(tile) - len(right.points)
     copies = tile["copies"].to_numpy()
@@ -198,7 +225,8 @@ def _list_pairs(tile: pa.Table, min_cosine: float) -> pa.Table:
 def _trees(tile: pa.Table) -> tuple[pa.Table, CoverTree, CoverTree]:
     """The tile in the order of its blocks' trees, and the trees; the same twice for one block."""
     vectors, blocks = _unit_vectors(tile), tile["block"].to_numpy()
-    members = [np.flatnonzero(blocks == block) for block in np.unique(blocks)]
+    paired = {tile["low"][0].as_py(), tile["high"][0].as_py()}
+    members = [np.flatnonzero(blocks == block) for block in sorted(paired)]
     trees = [CoverTree(vectors[rows]) for rows in members]
     order = np.concatenate([rows[tree.order] for rows, tree in zip(members, trees)])
     return tile.take(order), trees[0], trees[-1]

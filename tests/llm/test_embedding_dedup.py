@@ -40,8 +40,8 @@ def test_a_tight_cluster_is_taken_whole():
     assert [(list(a), list(b)) for a, b in linked_nodes(tree, tree, 0.98)] == [([0], [0])]
 
 
-@pytest.mark.parametrize("width", [3, 64])
-def test_links_and_groups_equal_brute_force_across_many_blocks(spark, width):
+@pytest.mark.parametrize(("width", "block_size"), [(3, 50), (8, 4), (64, 50), (64, 2048)])
+def test_links_and_groups_equal_brute_force(spark, width, block_size):
     vectors = clustered_vectors(600, width)
     ids, labels = np.arange(600), np.arange(600) % 5 // 3
     directions = unit(vectors.astype(float))
@@ -51,11 +51,23 @@ def test_links_and_groups_equal_brute_force_across_many_blocks(spark, width):
     table = pa.table({"vec_id": ids, "embedding": list(vectors), "label": labels})
     rows = spark.createDataFrame(table).selectExpr("*", "1 AS node", "1 AS space", "1 AS kept")
 
-    found = embedding_dedup.near_duplicates(rows, 0.98, block_size=50).collect()
+    found = embedding_dedup.near_duplicates(rows, 0.98, block_size).collect()
     expected = [(n, int(linked[n].sum()) - 1, first[n], first[n] == n) for n in first]
     assert unordered(found) == unordered(expected)
     distinct = [pair for pair in pairs if not set(pair) & set(ids[-20:-10])]
-    assert unordered(embedding_dedup.similar_pairs(rows, 0.98, 50).collect()) == unordered(distinct)
+    listed = embedding_dedup.similar_pairs(rows, 0.98, block_size).collect()
+    assert unordered(listed) == unordered(distinct)
+
+
+def test_a_huge_group_of_near_copies_is_not_compared_block_by_block(spark):
+    vectors = 1 + np.random.default_rng(0).normal(size=(2000, 16)) / 100
+    table = pa.table({"vec_id": range(2000), "embedding": list(vectors), "label": [1] * 2000})
+    rows = spark.createDataFrame(table)
+    points = embedding_dedup._distinct_points(embedding_dedup._spaces(rows))
+    tiles = embedding_dedup._tiles(points, 0.98, 50, within_cores=False).count().collect()
+    assert sum(tile["count"] for tile in tiles) == 2000 and len(tiles) == 40
+    found = embedding_dedup.near_duplicates(rows, 0.98, 50).drop("vec_id")
+    assert unordered(found.distinct().collect()) == [(1999, 0, False), (1999, 0, True)]
 
 
 def test_odd_vectors(spark):

@@ -124,9 +124,13 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of `docs` that score below `threshold`, with all their columns and no shuffle."""
-    return map_slices(
-        docs, lambda part: part.filter(model.scores(part["text"]) < threshold).columns, docs.schema
-    )
+
+    def clean(part: pa.RecordBatch) -> list[pa.Array]:
+        return part.filter(model.scores(part["text"]) < threshold).columns
+
+    # Spark cannot hand a column to Python if its name has a dot.
+    renamed = docs.toDF(*(c if c == "text" else f"_{n}" for n, c in enumerate(docs.columns)))
+    return map_slices(renamed, clean, renamed.schema).toDF(*docs.columns)
 
 
 def _examples(docs: DataFrame, targets: DataFrame, limit: int) -> DataFrame:

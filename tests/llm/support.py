@@ -46,7 +46,7 @@ ODD_DOCS = [
 
 CLASHING_COLUMNS = (
     "ids start length offset count row rank bucket shard node parent word score label fingerprint "
-    "component_id kind spans text_hash _doc_id"
+    "component_id kind spans text_hash _doc_id key target redacted with.dot"
 ).split()
 
 

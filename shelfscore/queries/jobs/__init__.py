@@ -30,7 +30,7 @@ FIRST_MARKETS, LATER_MARKETS = "^KB_", "^(ZP|MV)_"
 
 COUNTRY_LOAD = {"market_pattern": "^(KB|ZP|RQ)_", "country_pattern": "xa|xc|xd|xe"}
 
-# One figure from each source of the supplier master, and its verdicts.
+# One figure from each source of the supplier master, and its scores and segment.
 _MASTER_HEADLINES = (
     "supplier_name",
     "net_sales_eur",

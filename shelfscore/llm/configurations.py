@@ -29,14 +29,31 @@ def best_configurations(
     basis = _greedy_basis(sizes, share, capacity)
     bound = share @ sizes / capacity
     for _ in range(MAX_SEARCHES):
-        inverse = np.linalg.inv(basis.T)
+        inverse = _inverse(basis.T)
         usage, prices = (inverse @ share).clip(0), inverse.sum(axis=0)
         proposals = _proposals(sizes, prices, capacity)
         bound = max(bound, usage.sum() / max((proposals @ prices).max(), 1))
         if usage.sum() <= bound * (1 + OPTIMALITY_GAP):
             break
         _exchange(basis, inverse, usage, proposals)
-    return basis.astype(np.int64), np.linalg.solve(basis.T, demand.astype(float)).clip(0)
+    return basis.astype(np.int64), (_inverse(basis.T) @ demand).clip(0)
+
+
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """Gauss-Jordan elimination that skips zeros.
+
+    `np.linalg.inv` is avoided: with a threaded OpenBLAS it can deadlock in a process that has
+    forked, as starting Spark does.
+    """
+    both = np.hstack([np.ascontiguousarray(matrix), np.eye(len(matrix))])
+    for step in range(len(matrix)):
+        pivot = step + np.abs(both[step:, step]).argmax()
+        row = both[pivot] / both[pivot, step]
+        both[pivot] = both[step]
+        others, columns = np.flatnonzero(both[:, step]), np.flatnonzero(row)
+        both[np.ix_(others, columns)] -= np.outer(both[others, step], row[columns])
+        both[step] = row
+    return both[:, len(matrix) :].copy()
 
 
 def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:

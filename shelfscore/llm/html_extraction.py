@@ -30,7 +30,11 @@ from shelfscore.sources.scratch import stage
 # Text that all of a node's pages share falls below this from three pages on.
 THRESHOLD = 0.35
 
-# A larger style tree is joined to the pages instead, with the same result.
+# A block is fixed if this share of its node's distinct pages has it, and at least this many.
+FIXED_SHARE = 0.9
+MIN_FIXED_PAGES = 5
+
+# A style tree with more nodes and fixed blocks is joined to the pages, with the same result.
 MAX_BROADCAST_NODES = 300_000
 
 # Entropies are taken as if a node had this many more pages, because two equal pages prove little.
@@ -39,6 +43,9 @@ _UNSEEN_PAGES = 2
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _EXTRACTED = "page_id long, url string, text string"
 
+# Most nodes have no fixed blocks, and an empty set of their own would double the tree's memory.
+_NONE: frozenset[int] = frozenset()
+
 
 def style_tree(pages: DataFrame) -> DataFrame:
     """The fields of `Importance` for every `node` that at least two distinct pages have."""
@@ -51,6 +58,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
     schema = "node long, feature long, length long, article long"
     seen = map_slices(_hosted(pages).where("host <> ''"), page_features, schema, by="html")
     spread = aggregate(seen.distinct(), ["node", "feature", "length"], "count(*) AS pages")
+    spread = stage(spread, "features")
     nodes = aggregate(
         spread,
         ["node"],
@@ -58,12 +66,15 @@ def style_tree(pages: DataFrame) -> DataFrame:
         "sum(pages) FILTER (WHERE length = 0) AS all_pages",
         "sum(pages * ln(pages)) FILTER (WHERE length = 0) AS style_mass",
         "try_divide(sum(length * ln(pages)), sum(length)) AS text_entropy",
+        "sum(length * pages) AS all_text",
     )
-    return nodes.where("all_pages > 1").selectExpr(
+    nodes = stage(nodes.where("all_pages > 1"), "nodes")
+    return nodes.join(_fixed_blocks(spread, nodes), "node", "left").selectExpr(
         "node",
         "styles",
         "1 - style_mass / (all_pages * ln(all_pages)) AS presentation",
         f"1 - nvl(text_entropy, 0) / ln(all_pages + {_UNSEEN_PAGES}) AS content",
+        "nvl(fixed, array()) AS fixed",
     )
 
 
@@ -72,7 +83,8 @@ def extract(
 ) -> DataFrame:
     """`page_id`, `url` and the main `text` of each page: its blocks in order, one per line."""
     tree = stage(style_tree(pages), "style-tree")
-    if tree.count() > max_broadcast_nodes:
+    (entries,) = tree.selectExpr("nvl(sum(1 + size(fixed)), 0)").first()
+    if entries > max_broadcast_nodes:
         return map_slices(
             _with_own_nodes(_hosted(pages), tree),
             lambda part: _clean(part, map(_site, part["nodes"].to_pylist()), threshold),
@@ -88,6 +100,21 @@ def extract(
     )
 
 
+def _fixed_blocks(spread: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per `node`, the blocks that nearly all its pages have, so about one page's worth at most.
+
+    Where these are most of the node's text, its pages are versions of one article, and it has none.
+    """
+    recurring = spread.where(f"length > 0 AND pages >= {MIN_FIXED_PAGES}")
+    fixed = aggregate(
+        lookup(recurring, nodes, ["node"], "inner").where(f"pages >= {FIXED_SHARE} * all_pages"),
+        ["node"],
+        "sort_array(collect_list(feature)) AS fixed",
+        "sum(length * pages) / max(all_text) AS share",
+    )
+    return fixed.where("share < 0.5").drop("share")
+
+
 def _hosted(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(whole("url"), _HOST, 1))
     return pages.select(
@@ -110,7 +137,12 @@ def _with_own_nodes(pages: DataFrame, tree: DataFrame) -> DataFrame:
 
 
 def _site(nodes: list[dict] | None) -> dict[int, Importance]:
-    return {row["node"]: Importance(*map(row.get, Importance._fields)) for row in nodes or ()}
+    return {
+        row["node"]: Importance(
+            row["styles"], row["presentation"], row["content"], frozenset(row["fixed"]) or _NONE
+        )
+        for row in nodes or ()
+    }
 
 
 def _clean(

@@ -41,6 +41,14 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
+# Names with which pages commonly declare an advert, also within a line of text.
+ADVERT_NAMES = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split()
+)
+
+# Classes such as `has-sidebar` or `tag-cookies` do not say what their element is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
+
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -63,6 +71,7 @@ class Block(NamedTuple):
     text: str
     linked: int
     is_title: bool
+    is_paragraph: bool
 
 
 class Page(NamedTuple):
@@ -97,11 +106,12 @@ class _Parser(HTMLParser):
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._text: list[str] = []
         self._linked = 0
+        self._line_is_blank = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _NO_CONTENT:
             if tag == "br":
-                self.handle_data(" ")
+                self._break_line()
             elif tag == "hr":
                 self.end_block()
             elif tag == "body" and self._depths["title"]:
@@ -111,7 +121,7 @@ class _Parser(HTMLParser):
         if tag in _BLOCKS:
             self._end_implied(tag)
         _, element, block_depth, hidden = self._open[-1]
-        hidden = hidden or tag in _NOT_TEXT or bool(values) and _is_hidden(values)
+        hidden = hidden or tag in _NOT_TEXT or bool(values) and _is_hidden(tag, values)
         if tag in _BLOCKS or tag in _NOT_TEXT:
             block_depth = len(self._open)
         if tag in _BLOCKS and not hidden:
@@ -131,6 +141,7 @@ class _Parser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].hidden:
             self._text.append(data)
+            self._line_is_blank = self._line_is_blank and data.isspace()
             if self._depths["a"]:
                 self._linked += len(data.strip())
 
@@ -140,10 +151,20 @@ class _Parser(HTMLParser):
 
     def end_block(self) -> None:
         if self._text and (text := " ".join("".join(self._text).split())):
-            element, is_title = self._open[-1].element, bool(self._depths["h1"])
-            self.page.blocks.append(Block(element, text, min(self._linked, len(text)), is_title))
+            _, element, block_depth, _ = self._open[-1]
+            is_title, is_paragraph = bool(self._depths["h1"]), self._open[block_depth].tag == "p"
+            linked = min(self._linked, len(text))
+            self.page.blocks.append(Block(element, text, linked, is_title, is_paragraph))
         self._text, self._linked = [], 0
 
+    def _break_line(self) -> None:
+        """One line break is a space, and a blank line ends the block."""
+        if not self._open[-1].hidden:
+            if self._line_is_blank:
+                self.end_block()
+            self._text.append(" ")
+            self._line_is_blank = True
+
     def _enter(self, parent: int, tag: str, names: tuple[str, ...]) -> int:
         """The element to which the content of a new block-level tag belongs."""
         style, kind = self.page.elements[parent].style, " ".join((tag, *names))
@@ -169,9 +190,12 @@ class _Parser(HTMLParser):
             self._depths[self._open.pop().tag].pop()
 
 
-def _is_hidden(values: dict[str, str | None]) -> bool:
+def _is_hidden(tag: str, values: dict[str, str | None]) -> bool:
+    """Invisible, or an advert inside a block, which has no element by which to remove it later."""
     if "hidden" in values or values.get("aria-hidden") == "true":
         return True
+    if tag not in _BLOCKS and not ADVERT_NAMES.isdisjoint(_names(values)):
+        return True
     return bool(_INVISIBLE.search(values.get("style") or ""))
 
 
@@ -179,4 +203,4 @@ def _names(values: dict[str, str | None]) -> tuple[str, ...]:
     if not values:
         return ()
     labels = " ".join(values.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-    return tuple(sorted({name.lower() for name in _NAME.findall(labels)}))
+    return tuple(sorted({name.lower() for name in _NAME.findall(_QUALIFIER.sub("", labels))}))

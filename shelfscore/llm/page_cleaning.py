@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import xxhash
 
-from shelfscore.llm.html_tree import Element, Page
+from shelfscore.llm.html_tree import ADVERT_NAMES, Block, Element, Page
 
 # How much weight passes from an element's presentation to its children, for each style it has.
 ATTENUATION = 0.9
@@ -29,12 +29,11 @@ MAX_DISTINCT_SIBLINGS = 8
 _CONTENT_TAGS = frozenset({"article", "main"})
 _CONTENT_NAMES = frozenset("article content entry main post story".split())
 _FRAME_TAGS = frozenset("aside dialog footer header menu nav".split())
-_FRAME_NAMES = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
-    "dialog footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo related replies reply share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
+_FRAME_NAMES = ADVERT_NAMES | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies copyright dialog footer gdpr header masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup related replies reply share sharing sidebar signup "
+    "social subscribe toolbar topbar widget".split()
 )
 
 
@@ -45,11 +44,17 @@ class Importance(NamedTuple):
         styles: The number of different sequences of children that it has.
         presentation: The entropy of these styles.
         content: One minus the mean entropy, over the pages, of its blocks of text.
+        fixed: The hashes of the blocks that nearly every page has amid the node's varying text.
     """
 
     styles: int = 1
     presentation: float = 1.0
     content: float = 1.0
+    fixed: frozenset[int] = frozenset()
+
+    def is_template(self, block: Block) -> bool:
+        """Only paragraphs can be: a recurring heading, item or cell is part of its article."""
+        return bool(self.fixed) and block.is_paragraph and _hash(block.text) in self.fixed
 
 
 def node_keys(page: Page, host: str) -> list[int]:
@@ -100,7 +105,11 @@ def main_text(page: Page, host: str, site: Mapping[int, Importance], threshold:
     kept = [eligible[n] and not removed[n] and content[n] >= threshold for n in outline.indexes]
     outline = _Outline(Page(page.elements, [b for b in outline.blocks if kept[b.element]]))
     article = declared if any(declared) else outline.downwards(outline.titled_bulk())
-    return "\n".join(block.text for block in outline.blocks if article[block.element])
+    return "\n".join(
+        block.text
+        for block in outline.blocks
+        if article[block.element] and not measured[block.element].is_template(block)
+    )
 
 
 class _Outline:

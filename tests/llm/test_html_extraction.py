@@ -46,6 +46,10 @@ def article_of(n):
         ("<div><h1>Title</h1><p>the full story</div><div>a remark</div>", "Title\nthe full story"),
         ("<div><h1>A long title</h1></div><div>story</div>", "A long title\nstory"),
         ("<head><title>a <b</title></head><body>never closed", "never closed"),
+        ("<div>a<br>b<br> <br><i>c</i><br><br><br>d</div>", "a b\nc\nd"),
+        ("<p>a <span class=ad>buy<br><br></span>b<ins class=adsbygoogle>buy</ins>", "a b"),
+        ("<div class='page with-sidebar'><p>story<div class=sidebar>x</div></div>", "story"),
+        ("<article class='tag-cookies category-social'><h2>Tea</h2><p>Brew", "Tea\nBrew"),
         ("</div></b><p>a < b <![x]> <b><p>c</b>d<", "a < b\ncd<"),
     ],
 )
@@ -63,7 +67,7 @@ def test_entropies_of_a_small_site(spark):
     page = "<div id=x>{}</div><div id=y>same</div>"
     rows = [(n, "http://a.example/", page.format(body)) for n, body in enumerate(bodies)]
     nodes = html_extraction.style_tree(spark.createDataFrame(rows, SCHEMA))
-    tree = {row.node: row[1:] for row in nodes.collect()}
+    tree = {row.node: (row.styles, row.presentation, row.content) for row in nodes.collect()}
     _, varied, fixed = node_keys(parse(rows[0][2]), "a.example")
     assert tree[varied] == pytest.approx((2, 0.5, 1))
     assert tree[fixed] == pytest.approx((1, 0, 0.2263), abs=1e-4)
@@ -90,6 +94,23 @@ def test_an_article_that_a_whole_site_repeats_stays(spark):
     assert {row.text for row in found.collect()} == {"Title\nThe only story"}
 
 
+@pytest.mark.parametrize("max_broadcast_nodes", [0, 1000])
+def test_a_notice_inside_every_article_goes_and_recurring_content_stays(spark, max_broadcast_nodes):
+    page = "<article><h2>Recipe</h2><p>{}<p>Support our work!<ul><li>salt</ul><p>{}</article>"
+    parts = [(prose(n, 40), prose(0 if n % 2 else -100 - n, 10)) for n in range(1, 13)]
+    rows = [(n, "http://example.com/", page.format(*own)) for n, own in enumerate(parts)]
+    pages = spark.createDataFrame(rows, SCHEMA)
+    found = html_extraction.extract(pages, max_broadcast_nodes=max_broadcast_nodes).collect()
+    assert [row.text for row in sorted(found)] == [f"Recipe\n{a}\nsalt\n{b}" for a, b in parts]
+
+
+def test_versions_of_one_article_keep_what_they_share(spark):
+    parts = [(prose(0, 60), prose(n, 10)) for n in range(1, 13)]
+    rows = [(n, "example.com", "<article><p>{}<p>{}".format(*own)) for n, own in enumerate(parts)]
+    found = html_extraction.extract(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [row.text for row in sorted(found)] == ["\n".join(own) for own in parts]
+
+
 def test_empty_table(spark):
     assert html_extraction.extract(spark.createDataFrame([], SCHEMA)).count() == 0
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from shelfscore.llm.arrays import offsets_of, ranges
 from shelfscore.llm.components import join_roots, smallest_reachable
 from shelfscore.llm.cover_tree import SLACK, CoverTree, cover, distance, linked_nodes
+from shelfscore.llm.sampling import draw
 from shelfscore.operators.relational import aggregate, lookup
 from shelfscore.sources.scratch import stage
 
@@ -134,12 +135,8 @@ def _tiles(
 
 def _centres(points: DataFrame, min_cosine: float, block_size: int) -> dict[str, np.ndarray]:
     """About one centre per block of each space, too far apart to share a cluster."""
-    sample = (
-        points.selectExpr("space", "embedding", "xxhash64(embedding) AS draw")
-        .where(f"pmod(draw, {block_size}) = 0")
-        .orderBy("draw")
-        .limit(MAX_CENTRES)
-    )
+    per_block = points.where(f"pmod(xxhash64(embedding), {block_size}) = 0")
+    sample = draw(per_block.select("space", "embedding"), "embedding", MAX_CENTRES)
     centres, apart = {}, 2 * distance(min_cosine) + 2 * SLACK
     for space, rows in _by_space(sample.toArrow()):
         vectors = _unit_vectors(rows)

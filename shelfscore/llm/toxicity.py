@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from shelfscore.llm.arrays import list_array
 from shelfscore.llm.label_model import LabelModel, fit_label_model
 from shelfscore.llm.logistic import LinearClassifier, fit_classifier
+from shelfscore.llm.sampling import draw
 from shelfscore.llm.tasks import map_slices, texts
 from shelfscore.llm.terms import (
     EXAMPLE_COUNTS,
@@ -138,7 +139,7 @@ def _examples(docs: DataFrame, targets: DataFrame, limit: int) -> DataFrame:
 
     Near copies mostly share their smallest shingle hash, and then count as one example.
     """
-    drawn = stage(targets.orderBy(F.xxhash64("doc_id"), "target").limit(limit), "drawn")
+    drawn = stage(draw(targets, "doc_id", limit), "drawn")
     words = docs.join(F.broadcast(drawn), "doc_id").withColumn("words", F.split("text", " "))
     shingle = "xxhash64(word, get(words, n + 1), get(words, n + 2))"
     family = f"array_min(transform(words, (word, n) -> {shingle}))"

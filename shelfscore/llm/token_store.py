@@ -45,6 +45,7 @@ BLOCK = pa.schema(
         "sequence": pa.binary(),
     }
 )
+SHARD = "shard int, start long, n_tokens long"
 DOCUMENT = pa.schema(
     {"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary()}
 )
@@ -112,12 +113,18 @@ class TokenStore:
 
     def read_tokens(self, start: int, stop: int) -> DataFrame:
         """The ids from position `start` up to `stop`, one row for each document's part."""
+        touched = self._shards().where(f"start < {stop:d} AND start + n_tokens > {start:d}")
+        # Blocks know no positions in the corpus, so only shard numbers can let the scan skip them.
+        first, last = touched.selectExpr("nvl(min(shard), 0)", "nvl(max(shard), -1)").first()
+        blocks = self._placed_blocks().where(f"shard BETWEEN {first} AND {last}")
         begin, end = f"greatest({start:d} - start, 0)", f"least({stop:d} - start, n_tokens)"
-        return _decoded(self._placed_blocks().selectExpr("*", f"{begin} AS begin", f"{end} AS end"))
+        return _decoded(blocks.selectExpr("*", f"{begin} AS begin", f"{end} AS end"))
+
+    def _shards(self) -> DataFrame:
+        return self.spark.read.schema(SHARD).parquet(f"{self.path}/shards")
 
     def _placed_blocks(self) -> DataFrame:
-        shards = self.spark.read.schema("shard int, start long").parquet(f"{self.path}/shards")
-        placed = self.blocks().join(F.broadcast(shards), "shard")
+        placed = self.blocks().join(F.broadcast(self._shards().drop("n_tokens")), "shard")
         return placed.withColumn("start", F.col("start") + F.col("start_in_shard"))
 
 

@@ -78,6 +78,18 @@ def test_reading_a_range_of_tokens(store):
     assert b"".join(part.ids for part in parts) == everything[4 * 333 : 4 * 4321]
 
 
+def test_a_short_range_of_tokens_scans_only_its_shard(store):
+    plan = store.read_tokens(0, 1)._jdf.queryExecution().executedPlan().toString()
+    assert "LessThanOrEqual(shard,0)" in plan
+
+
+def test_ranges_of_tokens_at_the_ends_of_the_store(store):
+    total = sum(row[2] for row in expected_rows(DOCS))
+    assert sum(part.n_tokens for part in store.read_tokens(-5, total + 5).collect()) == total
+    assert [part.start for part in store.read_tokens(total - 1, total).collect()] == [total - 1]
+    assert store.read_tokens(total, total + 5).count() == 0
+
+
 def test_a_store_is_not_overwritten(spark, store):
     with pytest.raises(AnalysisException):
         store.write(documents(spark, [(1, "new")]), TOKENIZER, 2)

@@ -16,11 +16,16 @@ class Folder:
         self._root = self._to_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """Sorted names of the entries; none if the folder does not exist."""
-        if not self._files.exists(self._root):
+    def names(self, within: str = ".") -> list[str]:
+        """Sorted names of the entries, here or `within` a subfolder; none if it does not exist."""
+        folder = self._to_path(f"{self.path}/{within}")
+        if not self._files.exists(folder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(folder))
+
+    def size_of(self, name: str) -> int:
+        """The bytes of all files in the entry `name`."""
+        return self._files.getContentSummary(self._to_path(f"{self.path}/{name}")).getLength()
 
     def has(self, name: str) -> bool:
         """Whether there is an entry `name`."""
@@ -50,10 +55,16 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
-    def add_temporary_folder(self, prefix: str) -> str:
-        """Make a new folder inside this one that goes away when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        made = self._to_path(self._root, name)
-        self._files.mkdirs(made)
-        self._files.deleteOnExit(made)
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A new folder inside `parent`, which goes away when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        """Give its space back now."""
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)

@@ -1,27 +1,47 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscore.sources.folders import Folder
+from shelfscore.sources.folders import TemporaryFolder
+
+# The folder that `stage` has made for each DataFrame that it has returned.
+_STAGED: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder that all executors can reach, lasting as long as the application."""
-    return Folder(spark, _shared_folder(spark)).add_temporary_folder(f"shelfscore-{name}")
+    return _new_folder(spark, name).path
 
 
-def stage(rows: DataFrame, name: str) -> DataFrame:
+def stage(rows: DataFrame, name: str, supersedes: DataFrame | None = None) -> DataFrame:
     """Compute `rows` once, write them to the shared folder and read them back.
 
     Unlike a cache, the result outlives any executor and cuts the lineage. Unlike a checkpoint,
     its readers can prune columns, and Spark knows its size when it chooses how to join it.
+    Once it is written, the table that it `supersedes` is released.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, name)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark, name)
+    rows.write.parquet(f"{folder.path}/rows")
+    staged = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _STAGED[staged] = folder
+    if supersedes is not None:
+        release(supersedes)
+    return staged
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove results of `stage` that nothing will read again. Other DataFrames are left alone."""
+    for table in tables:
+        if folder := _STAGED.pop(table, None):
+            folder.remove()
+
+
+def _new_folder(spark: SparkSession, name: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, _shared_folder(spark), f"shelfscore-{name}")
 
 
 def _shared_folder(spark: SparkSession) -> str:

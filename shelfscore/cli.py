@@ -9,10 +9,13 @@ from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
+from shelfscore.columns import MARKET
 from shelfscore.functions.dates import MONTHLY, QUARTERLY, YTD
 from shelfscore.plans import countries, loads, runs
 from shelfscore.plans.audit import audit_published
+from shelfscore.plans.derived import DerivedTables
 from shelfscore.plans.facts import FACT_TABLES
+from shelfscore.plans.restatement import restate
 from shelfscore.plans.scorecard import Scorecard
 from shelfscore.queries import all_queries
 from shelfscore.session import build_session
@@ -76,6 +79,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("classic", _classic)
     command("check", _check)
+    command("status", _status)
 
     export = command("export", _export)
     export.add_argument("tables", nargs="+", metavar="table")
@@ -88,10 +92,11 @@ def build_parser() -> argparse.ArgumentParser:
     refresh.add_argument("--look-back-days", type=int, default=loads.LOOK_BACK_DAYS)
 
     backfill = command("backfill", _backfill)
-    backfill.add_argument("table", choices=FACT_TABLES)
-    backfill.add_argument("--start", required=True, type=date.fromisoformat)
-    backfill.add_argument("--end", required=True, type=date.fromisoformat)
-    backfill.add_argument("--chunk-months", type=int, default=loads.CHUNK_MONTHS)
+    for ranged in (backfill, command("restate", _restate)):
+        ranged.add_argument("table", choices=FACT_TABLES)
+        ranged.add_argument("--start", required=True, type=date.fromisoformat)
+        ranged.add_argument("--end", required=True, type=date.fromisoformat)
+        ranged.add_argument("--chunk-months", type=int, default=loads.CHUNK_MONTHS)
     backfill.add_argument("--load-tag", help="for a table that has a load_tag column")
 
     append = command("append", _append)
@@ -136,6 +141,11 @@ def _check(card: Scorecard, options: argparse.Namespace) -> None:
         raise SystemExit(f"{len(failures)} checks failed")
 
 
+def _status(card: Scorecard, options: argparse.Namespace) -> None:
+    """Show each derived table's rows and faulty scores per market, and where it is stale."""
+    DerivedTables(card).figures().show(1000, truncate=False)
+
+
 def _export(card: Scorecard, options: argparse.Namespace) -> None:
     """Copy published tables to plain Parquet, for dashboards and other tools."""
     for name in options.tables:
@@ -162,6 +172,15 @@ def _backfill(card: Scorecard, options: argparse.Namespace) -> None:
     )
 
 
+def _restate(card: Scorecard, options: argparse.Namespace) -> None:
+    """Back-fill a fact, rebuild what depends on it, and report whose ratings moved."""
+    card.raw.check()
+    result = restate(card, options.table, options.start, options.end, options.chunk_months)
+    result.rebuilt.show(1000, truncate=False)
+    result.changes.groupBy(MARKET, "change").count().orderBy(MARKET, "change").show(1000)
+    print(f"The whole report is the table {result.folder}/changes.")
+
+
 def _append(card: Scorecard, options: argparse.Namespace) -> None:
     """Add the selected markets to the stored financial metrics."""
     _prepare(card, options)

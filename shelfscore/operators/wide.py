@@ -1,14 +1,22 @@
 """The wide table: all metrics of a key side by side, with names and market totals."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from shelfscore.columns import KEY, MARKET, MARKET_PERIOD
-from shelfscore.operators.relational import lookup
+from shelfscore.operators.relational import aggregate, lookup, union_all
 from shelfscore.operators.sales import TOTAL_MARGIN
 
 IS_SUPPLIER = "division_type IN ('division', 'principal')"
 
 
+def merge_on_key(tables: Sequence[DataFrame]) -> DataFrame:
+    """One row per key that any of `tables` has, with the columns of all, by a single shuffle."""
+    rows = union_all(tables)
+    return aggregate(rows, KEY, *(f"max({c}) AS {c}" for c in rows.columns if c not in KEY))
+
+
 def score_wide(metrics: DataFrame, suppliers: DataFrame, market_totals: DataFrame) -> DataFrame:
     """Complete rolled-up metrics with a readable owner name, total margin and market totals.
 

@@ -1,7 +1,8 @@
 """Loading products, order lines, purchases and rebates for chosen countries.
 
 These tables have a `country_code` that those of the daily run lack, so they lie in a folder of
-their own within the output folder.
+their own within the output folder. Each country of each market has partitions of its own, so a load
+neither reads nor rewrites the others.
 """
 
 from __future__ import annotations
@@ -15,18 +16,22 @@ from shelfscore.functions.text import quoted
 from shelfscore.operators.relational import aggregate, lookup, union_all
 from shelfscore.plans.scorecard import Scorecard
 from shelfscore.session import side_by_side
-from shelfscore.sources.raw import in_markets
+from shelfscore.sources.raw import matcher
 
 FOLDER = "by_country"
 
-# Each table with the column by which it is partitioned.
+# Each table with the columns by which it is partitioned within a country.
 COUNTRY_TABLES = {
-    "product_master": MARKET,
-    "order_lines": "partition_month",
-    "purchase_order_month_fact": "partition_month",
-    "rebate_month_fact": "partition_month",
+    "product_master": (),
+    "order_lines": ("partition_month",),
+    "purchase_order_month_fact": ("partition_month",),
+    "rebate_month_fact": ("partition_month",),
 }
 
+# A folder's name cannot tell null from empty text, so the partition is this prefix and the code.
+_CODED = "code-"
+_COUNTRY_PARTITION = f"nvl(concat('{_CODED}', {COUNTRY}), 'none') AS country"
+
 _COVERAGE = {
     "sku_count": "sku",
     "supplier_count": "supplier_id",
@@ -58,15 +63,19 @@ def coverage(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def _load(card: Scorecard, name: str) -> DataFrame:
-    is_selected = in_markets(card.settings.market_pattern)
-    if (pattern := card.settings.country_pattern) is not None:
-        is_selected += f" AND {COUNTRY} RLIKE {quoted(pattern)}"
-    rows = _with_country(card, name).where(is_selected)
-    table = card.table(f"{FOLDER}/{name}", COUNTRY_TABLES[name])
-    if table.version():
-        rows = union_all([table.read().where(f"({is_selected}) IS NOT TRUE"), rows])
-    table.replace(rows)
-    return table.read()
+    pattern = card.settings.country_pattern
+    has_match = matcher(card.spark, pattern)
+
+    def is_selected(market: str, country: str, *within: str) -> bool:
+        is_chosen = country.startswith(_CODED) and has_match(country.removeprefix(_CODED))
+        return card.raw.selects(market) and (pattern is None or is_chosen)
+
+    rows = card.raw.selected(_with_country(card, name))
+    if pattern is not None:
+        rows = rows.where(f"{COUNTRY} RLIKE {quoted(pattern)}")
+    table = card.table(f"{FOLDER}/{name}", (MARKET, "country", *COUNTRY_TABLES[name]))
+    table.replace_partitions(rows.selectExpr("*", _COUNTRY_PARTITION), is_selected)
+    return table.read().drop("country")
 
 
 def _with_country(card: Scorecard, name: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from threading import Lock
 
 from pyspark.sql import DataFrame
@@ -59,9 +59,13 @@ class FactPlan:
         self.history = DateRange(None, month_end(settings.run_date))
         self.stored: dict[str, DataFrame] = {}
         self.shares_lines = False
-        self._shared: dict[DateRange, DataFrame] = {}
+        self._shared: dict[tuple[DateRange, str], DataFrame] = {}
         self._sharing = Lock()
 
+    def as_arrived(self) -> FactPlan:
+        """The plan that sees only the orders that had arrived by the run date."""
+        return FactPlan(self.raw, replace(self.settings, only_arrived_orders=True), self.products)
+
     def completed_orders(self, window: DateRange | None = None) -> DataFrame:
         days = (window or self.history).through(self.settings.run_date)
         completed = orders.completed_orders(self.raw.read("customer_orders", days), days)
@@ -80,19 +84,26 @@ class FactPlan:
         placed = orders.placed_lines(orders.valued_lines(completed), self.products.lookup)
         return widen_money(orders.order_lines(placed, self.settings.run_date))
 
-    def sales_lines(self, window: DateRange, amounts: Collection[str]) -> DataFrame:
+    def sales_lines(
+        self, window: DateRange, amounts: Collection[str], markets: str = "true"
+    ) -> DataFrame:
         """Order lines with their dimensions, and only the named `amounts`."""
-        lines = orders.valued_lines(self.completed_orders(window))
+        lines = orders.valued_lines(self.completed_orders(window).where(markets))
         return self.products.lookup.at_warehouse(orders.sales_lines(lines, amounts))
 
     def build(
-        self, name: str, window: DateRange | None = None, keep: Sequence[str] = ()
+        self,
+        name: str,
+        window: DateRange | None = None,
+        markets: str = "true",
+        keep: Sequence[str] = (),
     ) -> DataFrame:
         """The rows of the fact table `name` in `window`. Monthly facts cover whole months.
 
-        Order lines, purchases and rebates can `keep` further columns of their source.
+        The SQL condition `markets` narrows the selection down as the source is read. Order lines,
+        purchases and rebates can `keep` further columns of their source.
         """
-        return widen_money(self._compute(name, window or self.history, keep))
+        return widen_money(self._compute(name, window or self.history, markets, keep))
 
     def rows(self, name: str, window: DateRange) -> DataFrame:
         """A fact's rows in the months of `window` for a roll-up, stored ones if possible."""
@@ -107,25 +118,31 @@ class FactPlan:
         lines = self.sales_lines(window.whole_months(), amounts)
         return stage(facts.financial_month_fact(lines, self.settings), "sales")
 
-    def _placed_lines(self, window: DateRange, keep: Sequence[str]) -> DataFrame:
-        lines = orders.valued_lines(self.completed_orders(window), keep)
+    def _placed_lines(self, window: DateRange, markets: str, keep: Sequence[str]) -> DataFrame:
+        lines = orders.valued_lines(self.completed_orders(window).where(markets), keep)
         placed = orders.placed_lines(lines, self.products.lookup, keep)
         if keep or not self.shares_lines:
             return placed
         with self._sharing:
-            if window not in self._shared:
-                self._shared[window] = stage(placed, "lines")
-            return self._shared[window]
+            if (window, markets) not in self._shared:
+                self._shared[window, markets] = stage(placed, "lines")
+            return self._shared[window, markets]
+
+    def _compute(
+        self, name: str, window: DateRange, markets: str = "true", keep: Sequence[str] = ()
+    ) -> DataFrame:
+        def read(table: str) -> DataFrame:
+            return self.raw.read(table).where(markets)
 
-    def _compute(self, name: str, window: DateRange, keep: Sequence[str] = ()) -> DataFrame:
-        read, products, settings = self.raw.read, self.products.lookup, self.settings
+        products, settings = self.products.lookup, self.settings
         days = window.through(self.history.end)
         load = (products, days.whole_months(), settings)
         match name:
             case "order_lines":
-                return orders.order_lines(self._placed_lines(days, keep), settings.run_date)
+                lines = self._placed_lines(days, markets, keep)
+                return orders.order_lines(lines, settings.run_date)
             case "financial_month_fact":
-                return facts.financial_month_fact(self._placed_lines(days, keep), settings)
+                return facts.financial_month_fact(self._placed_lines(days, markets, keep), settings)
             case "purchase_order_month_fact":
                 purchases = read("purchase_orders")
                 return facts.purchase_order_month_fact(purchases, products, days, settings, keep)

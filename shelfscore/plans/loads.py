@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 
@@ -13,9 +14,8 @@ from shelfscore.columns import MARKET
 from shelfscore.functions.dates import MONTHLY, QUARTERLY, YTD, DateRange
 from shelfscore.functions.text import is_one_of, quoted
 from shelfscore.operators.relational import union_all
-from shelfscore.plans.facts import FACT_TABLES, FactPlan
+from shelfscore.plans.facts import FACT_TABLES
 from shelfscore.plans.scorecard import Scorecard
-from shelfscore.sources.raw import in_markets
 from shelfscore.sources.scratch import stage
 from shelfscore.sources.tables import Marks, StoredTable
 
@@ -24,15 +24,20 @@ log = logging.getLogger(__name__)
 LOOK_BACK_DAYS = 90
 CHUNK_MONTHS = 3
 
+BY_MARKET_AND_MONTH = (MARKET, "partition_month")
+
 # The start of the name of a mark that holds the first and last day that a back-fill has done.
 _PROGRESS = "backfill "
 
+# The start of the name of a mark that holds the run date of a market's last look-back load.
+_LAST_LOAD = "last load of "
+
 _PART = f"concat({MARKET}, ' ', time_granularity)"
 
 
 def fact_table(card: Scorecard, name: str, checked: bool = False) -> StoredTable:
     """The stored fact table `name`; if `checked`, it refuses loads with a repeated key."""
-    return card.table(name, "partition_month", FACT_TABLES[name].key if checked else ())
+    return card.table(name, BY_MARKET_AND_MONTH, FACT_TABLES[name].key if checked else ())
 
 
 def load_fact(
@@ -44,44 +49,120 @@ def load_fact(
 ) -> StoredTable:
     """Rebuild the selected markets' rows of a fact table in `window`, by default all history.
 
-    A `load_tag` is stored with each row, for tables that record which load a row came from.
+    The files of other markets and months are not touched. A `load_tag` is stored with each row,
+    for tables that record which load a row came from.
     """
+    table, dated_by = fact_table(card, name), FACT_TABLES[name].dated_by
+    window = window or card.facts.history
+
+    def is_replaced(market: str, month: str) -> bool:
+        return _touches(window, month) and card.raw.selects(market)
+
     rows = card.facts.build(name, window)
     if load_tag is not None:
         rows = rows.selectExpr("*", f"{quoted(load_tag)} AS load_tag")
-    return replace_window(card, name, rows, window or card.facts.history, marks)
+    if table.version() and dated_by != "month_start" and window != window.whole_months():
+        rows = union_all([table.read(is_replaced).where(f"NOT {window.holds(dated_by)}"), rows])
+    table.replace_partitions(rows, is_replaced, {**_undone(table, [window]), **(marks or {})})
+    return table
+
+
+def last_loads(table: StoredTable) -> dict[str, date]:
+    """The run date up to which each market's history is in `table`."""
+    return {
+        name.removeprefix(_LAST_LOAD): date.fromisoformat(day)
+        for name, day in table.marks().items()
+        if name.startswith(_LAST_LOAD)
+    }
+
+
+@dataclass(frozen=True)
+class LookBack:
+    """The months that a run reloads: the `windows` of known markets, and one for any `others`."""
 
+    windows: Mapping[str, DateRange]
+    others: DateRange
 
-def replace_window(
+    @classmethod
+    def of(cls, card: Scorecard, table: StoredTable, days: int | None) -> LookBack:
+        """Follows each market's own last load, whichever selection that load was for.
+
+        A market that has not been loaded gets its whole history. If its last load is older than
+        the look-back, the window reaches back to that load, leaving no gap. A market without sites
+        or stored rows cannot be known beforehand, and goes with the one that reaches back furthest.
+        """
+        run_date, loaded = card.settings.run_date, last_loads(table)
+
+        def window(market: str) -> DateRange:
+            if market not in loaded or days is None:
+                return card.facts.history
+            return DateRange.look_back(run_date, max(days, (run_date - loaded[market]).days))
+
+        known = {*card.raw.markets(), *filter(card.raw.selects, table.revisions())}
+        windows = {market: window(market) for market in sorted(known)}
+        widest = min(windows.values(), key=lambda w: w.start or date.min, default=None)
+        return cls(windows, widest or card.facts.history)
+
+    def window_of(self, market: str) -> DateRange:
+        return self.windows.get(market, self.others)
+
+    def parts(self) -> dict[DateRange, str]:
+        """Each distinct window, with the SQL condition for the markets that have it."""
+        shorter = {market: own for market, own in self.windows.items() if own != self.others}
+        parts = {self.others: f"NOT {is_one_of(MARKET, shorter)}"}
+        for window in shorter.values():
+            parts[window] = is_one_of(MARKET, (m for m, own in shorter.items() if own == window))
+        return parts
+
+
+def reload_look_back(
     card: Scorecard,
-    name: str,
-    rows: DataFrame,
-    window: DateRange,
+    table: StoredTable,
+    build: Callable[[DateRange, str], DataFrame],
+    days: int | None,
     marks: Marks | None = None,
-    checked: bool = False,
 ) -> StoredTable:
-    """Put `rows` in place of the selected markets' rows of a fact table in `window`.
+    """Replace each selected market's recent months in a table by market and month, in one step.
 
-    Other months' files are not touched. Partitions are matched by month, so the open month of an
-    earlier run, stamped with that run's date, is replaced too. A back-fill whose work this load
-    overwrites loses its note of progress, and so does that work again if it is repeated.
+    `build` gives the rows for a window and a SQL condition on the market. Without `days`, all
+    history is replaced.
     """
+    look_back = LookBack.of(card, table, days)
+    parts = look_back.parts()
 
-    def is_touched(partition: str) -> bool:
-        return window.touches_month_of(date.fromisoformat(partition))
-
-    table, dated_by = fact_table(card, name, checked), FACT_TABLES[name].dated_by
-    pattern = card.settings.market_pattern
-    if dated_by == "month_start":
-        window = window.whole_months()
-    if table.version() and (pattern is not None or window != window.whole_months()):
-        is_replaced = f"{in_markets(pattern)} AND {window.holds(dated_by)}"
-        rows = union_all([table.read(is_touched).where(f"NOT ({is_replaced})"), rows])
-    undone = [name for name, done in _backfilled(table).items() if done.overlaps(window)]
-    table.replace_partitions(rows, is_touched, {**dict.fromkeys(undone), **(marks or {})})
+    def is_replaced(market: str, month: str) -> bool:
+        return _touches(look_back.window_of(market), month) and card.raw.selects(market)
+
+    log.info("loading %s from %s", table.path, look_back.others.start or "the beginning")
+    load = table.write(union_all(starmap(build, parts.items())))
+    loaded = (_LAST_LOAD + market for market in (*look_back.windows, *load.revisions()))
+    reached = dict.fromkeys(loaded, card.settings.run_date.isoformat())
+    table.publish(load, is_replaced, {**_undone(table, parts), **reached, **(marks or {})})
     return table
 
 
+def refresh_order_lines(
+    card: Scorecard, look_back_days: int = LOOK_BACK_DAYS, stamped: bool = False
+) -> StoredTable:
+    """Reload the months that the look-back touches from the orders that arrived by the run date.
+
+    A market's first run loads all its history. An order that arrives after its month has left the
+    look-back needs a back-fill. With `stamped`, rows record the date of their load in `loaded_on`.
+    """
+    facts = card.facts.as_arrived()
+    stamp = [f"DATE'{card.settings.run_date}' AS loaded_on"] if stamped else []
+
+    def lines(window: DateRange, markets: str) -> DataFrame:
+        return facts.build("order_lines", window, markets).selectExpr("*", *stamp)
+
+    return reload_look_back(card, fact_table(card, "order_lines"), lines, look_back_days)
+
+
+def _touches(window: DateRange, partition_month: str) -> bool:
+    """Matches by month, since an earlier run's open month is stamped with that run's date."""
+    return window.touches_month_of(date.fromisoformat(partition_month))
+
+
 def _backfilled(table: StoredTable) -> dict[str, DateRange]:
     return {
         name: DateRange(*map(date.fromisoformat, days.split()))
@@ -90,37 +171,10 @@ def _backfilled(table: StoredTable) -> dict[str, DateRange]:
     }
 
 
-def plan_look_back(card: Scorecard, name: str, days: int | None) -> tuple[DateRange, Marks]:
-    """The months of a fact table to reload, and the mark that the load must leave.
-
-    A selection of markets that has not been loaded before gets its whole history. If its last load
-    is older than the look-back, the window reaches back to that load, leaving no gap.
-    """
-    run_date = card.settings.run_date
-    mark = f"last load of {card.settings.market_pattern or 'all markets'}"
-    last_load = card.table(name).mark(mark)
-    if last_load is None or days is None:
-        days = None
-    else:
-        days = max(days, (run_date - date.fromisoformat(last_load)).days)
-    return DateRange.look_back(run_date, days), {mark: run_date.isoformat()}
-
-
-def refresh_order_lines(
-    card: Scorecard, look_back_days: int = LOOK_BACK_DAYS, stamped: bool = False
-) -> StoredTable:
-    """Reload the months that the look-back touches from the orders that arrived by the run date.
-
-    The first run loads all history. An order that arrives after its month has left the look-back
-    needs a back-fill. With `stamped`, rows record the date of their load in `loaded_on`.
-    """
-    run_date = card.settings.run_date
-    window, marks = plan_look_back(card, "order_lines", look_back_days)
-    arrived = replace(card.settings, only_arrived_orders=True)
-    lines = FactPlan(card.raw, arrived, card.products).build("order_lines", window)
-    if stamped:
-        lines = lines.selectExpr("*", f"DATE'{run_date}' AS loaded_on")
-    return replace_window(card, "order_lines", lines, window, marks)
+def _undone(table: StoredTable, windows: Collection[DateRange]) -> Marks:
+    """Makes the back-fills that a load of `windows` overwrites do their work again if repeated."""
+    overwritten = (n for n, done in _backfilled(table).items() if any(map(done.overlaps, windows)))
+    return dict.fromkeys(overwritten)
 
 
 def backfill(
@@ -157,12 +211,12 @@ def append_financial_metrics(
     A market and granularity that was appended with the same settings is left as it is, and that is
     logged. One that the table holds from another run date or attempt is replaced.
     """
-    table = card.table("financial_metrics", MARKET)
     version = replace(card.settings, market_pattern=None).fingerprint(card.raw.folder)
     scope = card.metrics.scope
     calendar = replace(scope.calendar, granularities=tuple(granularities))
     metrics = card.metrics.table("financial_metrics", replace(scope, calendar=calendar))
     rows = stage(metrics, "added")
+    table = card.market_table("financial_metrics", rows)
 
     offered, held = _parts(rows), _parts(table.read(card.raw.selects)) if table.version() else {}
     if current := sorted(part for part in offered if part in held and table.mark(part) == version):
@@ -174,8 +228,7 @@ def append_financial_metrics(
         others = table.read(outdated.__contains__).where(f"NOT {is_one_of(_PART, added)}")
         rows = union_all([others, rows])
     if added or not table.version():
-        marks = {**dict.fromkeys(added, version), "run": None}
-        table.replace_partitions(rows, outdated.__contains__, marks)
+        table.replace_partitions(rows, outdated.__contains__, dict.fromkeys(added, version))
     return table
 
 

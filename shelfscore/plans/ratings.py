@@ -14,8 +14,8 @@ from shelfscore.plans.metrics import MetricPlan
 from shelfscore.session import side_by_side
 from shelfscore.sources.scratch import stage
 
-_MARGIN_TABLES = ("financial_metrics", "rebate_metrics")
-_SCORED_TABLES = (*_MARGIN_TABLES, "purchase_order_metrics", "efficiency_metrics")
+MARGIN_TABLES = ("financial_metrics", "rebate_metrics")
+SCORED_TABLES = (*MARGIN_TABLES, "purchase_order_metrics", "efficiency_metrics")
 
 
 class RatingPlan:
@@ -34,14 +34,14 @@ class RatingPlan:
 
     def margin_totals(self) -> DataFrame:
         scope = self._scope("division")
-        return self.metrics.combined(scope, _MARGIN_TABLES, scoring.MARGIN_INPUTS)
+        return self.metrics.combined(scope, MARGIN_TABLES, scoring.MARGIN_INPUTS)
 
     def scoring_params(self) -> DataFrame:
         return scoring.scoring_params(stage(self.margin_totals(), "totals"), self.settings)
 
     def supplier_ratios(self, granularities: Sequence[str] = (MONTHLY, YTD)) -> DataFrame:
         scope = self._scope("principal", "division", granularities=granularities)
-        return self._ratios(self.metrics.combined(scope, _SCORED_TABLES, scoring.SCORING_INPUTS))
+        return self._ratios(self.metrics.combined(scope, SCORED_TABLES, scoring.SCORING_INPUTS))
 
     def supplier_segmentation(self) -> DataFrame:
         totals = self._wide_totals(segmentation.SEGMENTATION_INPUTS)
@@ -80,7 +80,7 @@ class RatingPlan:
 
     def _sales_totals(self, scope: Scope) -> DataFrame:
         """Facts other than sales and rebates only add owners without sales, so are not read."""
-        totals = self.metrics.score_wide(scope, _MARGIN_TABLES, segmentation.SEGMENTATION_INPUTS)
+        totals = self.metrics.score_wide(scope, MARGIN_TABLES, segmentation.SEGMENTATION_INPUTS)
         return stage(totals, "totals")
 
     def _wide_totals(self, columns: Sequence[str]) -> DataFrame:

@@ -8,41 +8,25 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from shelfscore.columns import KEY, MARKET, MARKET_PERIOD, PLACEMENT
-from shelfscore.operators import classic, master, scoring, segmentation, wide
+from shelfscore.columns import KEY, MARKET, PLACEMENT
+from shelfscore.operators import classic
 from shelfscore.operators.relational import aggregate, union_all
 from shelfscore.operators.rollup import roll_up_together
+from shelfscore.plans import derived
 from shelfscore.plans.facts import FACT_TABLES
-from shelfscore.plans.loads import plan_look_back, replace_window
-from shelfscore.plans.metrics import METRIC_TABLES
+from shelfscore.plans.loads import fact_table, reload_look_back
 from shelfscore.plans.scorecard import Scorecard
 from shelfscore.session import once, side_by_side
 
 log = logging.getLogger(__name__)
 
-DAILY_TABLES = (
-    "supplier_hierarchy",
-    "product_master",
-    *FACT_TABLES,
-    "financial_prev_year",
-    *METRIC_TABLES,
-    "market_customers",
-    "score_wide",
-    "market_yoy",
-    "scoring_params",
-    "supplier_scoring",
-    "supplier_segmentation",
-    "supplier_master",
-)
-
-# Keys of the tables that are not on the scorecard key.
+DAILY_TABLES = ("supplier_hierarchy", "product_master", *FACT_TABLES, *derived.INPUTS)
+
 _KEYS = {
     **{name: layout.key for name, layout in FACT_TABLES.items()},
+    **derived.KEYS,
     "supplier_hierarchy": ("account_id",),
     "product_master": PLACEMENT,
-    "market_customers": MARKET_PERIOD,
-    "market_yoy": (MARKET, "time_period"),
-    "scoring_params": (MARKET, "time_period"),
     "operations_by_creator": (*KEY, "created_by"),
 }
 
@@ -74,7 +58,7 @@ class Run:
     def store(self, name: str, build: Build) -> DataFrame:
         """The published table `name`, replaced by what `build` returns unless that is done."""
         if self.has_finished(name):
-            self.tables[name] = self.card.table(name).read(self.card.raw.selects)
+            self.tables[name] = self.card.stored(name)
         else:
             log.info("building %s", name)
             self.tables[name] = self.card.publish(name, build(), key_of(name), self.id)
@@ -84,92 +68,46 @@ class Run:
         """`store` for tables that do not depend on each other."""
         return side_by_side(self.card.spark, *(partial(self.store, *b) for b in builds.items()))
 
-    def store_fact(self, name: str) -> DataFrame:
-        """The published fact `name` with its look-back reloaded, or all history if it is new."""
-        card, table = self.card, self.card.table(name)
+    def store_fact(self, name: str) -> None:
+        """Reload the look-back of the fact `name`, and all history of a market that is new."""
         if not self.has_finished(name):
-            window, marks = plan_look_back(card, name, self.look_back_days)
-            log.info("loading %s from %s", name, window.start or "the beginning")
-            rows = card.facts.build(name, window)
-            replace_window(card, name, rows, window, {**marks, "run": self.id}, checked=True)
-        self.tables[name] = card.raw.selected(table.read())
-        return self.tables[name]
+            card, marks = self.card, {"run": self.id}
+            table, build = fact_table(card, name, checked=True), partial(card.facts.build, name)
+            reload_look_back(card, table, build, self.look_back_days, marks)
 
-    def row_counts(self) -> DataFrame:
-        """The number of rows per published table and market."""
-        rows = union_all(
-            table.selectExpr(f"'{name}' AS table_name", MARKET)
-            for name, table in self.tables.items()
-        )
-        return aggregate(rows, ["table_name", MARKET], "count(*) AS row_count")
+    def store_facts(self) -> None:
+        """Publish the product master, and on it the order lines and the nine monthly facts."""
+        card = self.card
+        card.products.master = self.store("product_master", card.products.product_master)
+        card.facts.shares_lines = True
+        side_by_side(card.spark, *(partial(self.store_fact, name) for name in FACT_TABLES))
 
 
-def run_daily(card: Scorecard, look_back_days: int | None = None) -> Run:
+def run_daily(card: Scorecard, look_back_days: int | None = None) -> None:
     """Publish the 29 tables from the supplier hierarchy to the supplier master.
 
-    With `look_back_days`, facts that exist already are reloaded only for the months that many
-    days back. All other tables are rebuilt from the stored facts.
+    With `look_back_days`, a market's stored facts are reloaded only for the months that many days
+    back. The tables above the facts are rebuilt wherever these have changed, so after a back-fill
+    the same run again brings just the affected ones up to date.
     """
     run = Run(card, look_back_days)
     card.raw.check()
-    # The hierarchy's lists grow with the square of a family's size, so no other table waits for it.
-    side_by_side(
-        card.spark,
-        lambda: run.store("supplier_hierarchy", card.products.supplier_hierarchy),
-        lambda: _store_scorecard(run),
-    )
-    return run
-
-
-def _store_scorecard(run: Run) -> None:
-    card = run.card
-    card.products.master = run.store("product_master", card.products.product_master)
-    card.facts.shares_lines = True
-    facts = side_by_side(card.spark, *(partial(run.store_fact, name) for name in FACT_TABLES))
-    card.facts.stored.update(zip(FACT_TABLES, facts))
-    _store_ratings(run, _store_metrics(run))
-
-
-def _store_metrics(run: Run) -> DataFrame:
-    """Publish the metric tables and return the wide one. All ten are cut from one roll-up."""
-    metrics, products = run.card.metrics, run.card.products
-    tables = once(lambda: {table.name: table for table in metrics.define_all()})
-    rolled_up = once(lambda: roll_up_together(metrics.scope, list(tables().values())))
 
-    def cut(name: str) -> DataFrame:
-        return tables()[name].rows_of(rolled_up())
-
-    def assemble() -> DataFrame:
-        combined = rolled_up().drop(*(table.flag for table in tables().values()))
-        return wide.score_wide(combined, products.lookup.suppliers(), market_totals)
+    def store_scorecard() -> None:
+        run.store_facts()
+        derived.DerivedTables(card).rebuild()
 
-    *_, market_totals = run.store_all(
-        {
-            "financial_prev_year": partial(metrics.table, "financial_prev_year"),
-            **{name: partial(cut, name) for name in METRIC_TABLES},
-            "market_customers": metrics.market_customers,
-        }
-    )
-    return run.store("score_wide", assemble)
+    # The hierarchy's lists grow with the square of a family's size, so no other table waits for it.
+    store_hierarchy = partial(run.store, "supplier_hierarchy", card.products.supplier_hierarchy)
+    side_by_side(card.spark, store_hierarchy, store_scorecard)
 
 
-def _store_ratings(run: Run, totals: DataFrame) -> None:
-    settings = run.card.settings
-    growth, params, segments = run.store_all(
-        {
-            "market_yoy": partial(scoring.market_yoy, totals, settings),
-            "scoring_params": partial(scoring.scoring_params, totals, settings),
-            "supplier_segmentation": partial(segmentation.supplier_segmentation, totals, settings),
-        }
+def row_counts(card: Scorecard) -> DataFrame:
+    """The number of rows in each table of the daily run and selected market, as read back."""
+    rows = union_all(
+        card.stored(name).selectExpr(f"'{name}' AS table_name", MARKET) for name in DAILY_TABLES
     )
-    ratios = scoring.supplier_ratios(totals, params, growth, settings)
-    scores = run.store("supplier_scoring", partial(scoring.supplier_scoring, ratios))
-    missing, too_high = scores.selectExpr(
-        "count_if(total_score IS NULL)", "count_if(total_score > 100)"
-    ).first()
-    level = logging.WARNING if missing or too_high else logging.INFO
-    log.log(level, "%d total scores are null and %d are above 100", missing, too_high)
-    run.store("supplier_master", lambda: master.supplier_master(totals, scores, segments, settings))
+    return aggregate(rows, ["table_name", MARKET], "count(*) AS row_count")
 
 
 def run_classic(card: Scorecard) -> Run:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscore.columns import MARKET
+from shelfscore.columns import KEY, MARKET
 from shelfscore.plans.classic import ClassicPlan
 from shelfscore.plans.facts import FactPlan
 from shelfscore.plans.metrics import MetricPlan
@@ -65,16 +66,32 @@ class Scorecard:
         self.products.master = master.read(self.raw.selects)
 
     def table(
-        self, name: str, partition_by: str | None = None, key: tuple[str, ...] = ()
+        self,
+        name: str,
+        partition_by: str | Sequence[str] = (),
+        key: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ) -> StoredTable:
         """The table `name` in the output folder."""
-        return StoredTable(self.spark, self.settings.output_dir, name, partition_by, key)
+        return StoredTable(self.spark, self.settings.output_dir, name, partition_by, key, sort_by)
+
+    def market_table(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> StoredTable:
+        """The table `name` laid out for `rows`: by market, and on the scorecard key also by period.
+
+        Dashboards ask for one market and period, and then read little else.
+        """
+        is_on_key = set(KEY) <= set(rows.columns)
+        return self.table(name, MARKET, key, ("time_period", "supplier_level") if is_on_key else ())
+
+    def stored(self, name: str) -> DataFrame:
+        """The selected markets' rows of a published table."""
+        return self.table(name).read(lambda market, *within: self.raw.selects(market))
 
     def publish(
-        self, name: str, rows: DataFrame, key: tuple[str, ...] = (), run: str | None = None
+        self, name: str, rows: DataFrame, key: Sequence[str] = (), run: str | None = None
     ) -> DataFrame:
         """Replace the selected markets' part of the table `name` by `rows`, and read it back."""
-        table = self.table(name, MARKET, key)
+        table = self.market_table(name, rows, key)
         if self.settings.market_pattern is None:
             table.replace(rows, {"run": run})
         else:

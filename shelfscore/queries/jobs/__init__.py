@@ -15,7 +15,7 @@ from shelfscore.functions.numbers import money_sum
 from shelfscore.operators.relational import aggregate
 from shelfscore.plans import countries, loads
 from shelfscore.plans.audit import audit_published
-from shelfscore.plans.runs import run_daily
+from shelfscore.plans.runs import row_counts, run_daily
 from shelfscore.plans.scorecard import Scorecard
 from shelfscore.settings import DEFAULTS, Settings
 from shelfscore.streaming import orders as streams
@@ -57,7 +57,8 @@ def scorecard_daily_run(
 ) -> DataFrame:
     """Run the daily job, and count the rows of its 29 tables per market."""
     card = Scorecard(spark, data_dir, settings)
-    return run_daily(card).row_counts()
+    run_daily(card)
+    return row_counts(card)
 
 
 def scorecard_incremental_run(
@@ -67,8 +68,8 @@ def scorecard_incremental_run(
     settings = replace(Scorecard(spark, data_dir, settings).settings, only_arrived_orders=True)
     for run_date in (EARLIER_REFRESHES[-1], settings.run_date):
         card = Scorecard(spark, data_dir, replace(settings, run_date=run_date))
-        run = run_daily(card, loads.LOOK_BACK_DAYS)
-    return run.tables["supplier_master"].selectExpr(*KEY, *_MASTER_HEADLINES)
+        run_daily(card, loads.LOOK_BACK_DAYS)
+    return card.stored("supplier_master").selectExpr(*KEY, *_MASTER_HEADLINES)
 
 
 def published_table_audit(

@@ -29,6 +29,8 @@ class Settings:
             `spark.checkpoint.dir` and last only as long as the application.
         history_start: First month of the classic scorecard.
         min_sales_eur: Sales in a period below which a supplier is too small to be rated.
+        importance_cutoff: The importance score that a key or standard account must exceed.
+        productivity_cutoff: The productivity score that a key account or niche must reach.
         placeholder_suppliers: Names on purchase orders that stand for no real supplier.
         planner_markets: Markets where only orders raised by a demand planner are held against
             the supplier.
@@ -50,6 +52,8 @@ class Settings:
     output_dir: str | None = None
     history_start: date = date(2023, 7, 1)
     min_sales_eur: int = 1000
+    importance_cutoff: int = 15
+    productivity_cutoff: int = 40
     placeholder_suppliers: tuple[str, ...] = ("Test Vendor", "Own Depot", "House Fleet")
     planner_markets: tuple[str, ...] = ("KB_XA", "KB_XB")
     discount_targets: Mapping[str, float] = field(default_factory=DISCOUNT_TARGETS.copy)

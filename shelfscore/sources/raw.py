@@ -6,8 +6,8 @@ by one are therefore best partitioned by its date, in folders such as `order_dat
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import cached_property, partial
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from shelfscore.columns import MARKET
 from shelfscore.functions.dates import DateRange
 from shelfscore.functions.text import quoted
-from shelfscore.session import side_by_side
+from shelfscore.session import once, side_by_side
 from shelfscore.sources.folders import Folder
 from shelfscore.sources.schemas import SCHEMAS
 from shelfscore.sources.scratch import scratch_folder
@@ -36,14 +36,28 @@ def in_markets(pattern: str | None) -> str:
     return "true" if pattern is None else f"{MARKET} RLIKE {quoted(pattern)}"
 
 
+def matcher(spark: SparkSession, pattern: str | None) -> Callable[[str], bool]:
+    """Whether a text contains a match of `pattern`, read as Spark reads it. None matches all."""
+    if pattern is None:
+        return lambda text: True
+    compiled = getattr(spark._jvm, "java.util.regex.Pattern").compile(pattern)
+    return cache(lambda text: compiled.matcher(text).find())
+
+
 class RawTables:
-    """Reads the raw tables in `folder` with their declared schemas, for the selected markets."""
+    """Reads the raw tables in `folder` with their declared schemas, for the selected markets.
+
+    Batch jobs take a table's rows from `given` instead, if they are put there under its name.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, market_pattern: str | None = None) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.market_pattern = market_pattern
+        self.given: dict[str, DataFrame] = {}
+        self._is_selected = matcher(spark, market_pattern)
         self._copies: dict[str, tuple[DateRange, str]] = {}
+        self._markets = once(lambda: self.read("warehouses").select(MARKET).distinct().collect())
 
     def read(self, table: str, days: DateRange | None = None) -> DataFrame:
         """The selected markets' rows of `table`, without any day partitions outside `days`."""
@@ -51,6 +65,8 @@ class RawTables:
 
     def read_all(self, table: str, days: DateRange | None = None) -> DataFrame:
         """Like `read` for all markets, for the tables that markets share."""
+        if table in self.given:
+            return self.given[table]
         copied_days, path = self._copies.get(table, (None, None))
         if not (days and copied_days and copied_days.covers(days)):
             path = self._path(table)
@@ -72,11 +88,11 @@ class RawTables:
 
     def markets(self) -> list[str]:
         """The selected markets that have a site."""
-        return sorted(row[0] for row in self.read("warehouses").select(MARKET).distinct().collect())
+        return sorted(market for (market,) in self._markets())
 
     def selects(self, market: str) -> bool:
         """Whether `market` is selected."""
-        return self.market_pattern is None or self._pattern.matcher(market).find()
+        return self._is_selected(market)
 
     def selected(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` that belong to the selected markets."""
@@ -104,11 +120,6 @@ class RawTables:
         if problems:
             raise SchemaMismatch("; ".join(problems))
 
-    @cached_property
-    def _pattern(self):
-        """Java's reading of the pattern, which is the one that Spark applies to rows."""
-        return getattr(self.spark._jvm, "java.util.regex.Pattern").compile(self.market_pattern)
-
     def _mismatches(self, table: str) -> list[str]:
         stored = self.spark.read.parquet(self._path(table)).schema
         return list(_differences(table, StructType.fromDDL(SCHEMAS[table]), stored))

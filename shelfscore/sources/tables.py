@@ -4,7 +4,7 @@ Overwriting Parquet in place is not atomic: a job that stops half-way leaves a t
 neither the old nor the new one. Here each load is written to a folder of its own, and a small
 numbered record then names the folders that make up the table:
 
-    <table>/_loads/load=v7-<id>/partition_month=2026-03-31/part-....parquet
+    <table>/_loads/load=v7-<id>/global_entity_id=KB_XA/partition_month=2026-03-31/part-....parquet
     <table>/_published/00000007.json
 
 Readers follow the latest record. A reader that takes the folder for plain Parquet would see
@@ -15,14 +15,17 @@ writer at a time.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass
+from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfscore.columns import MARKET
@@ -30,7 +33,13 @@ from shelfscore.sources.folders import Folder
 from shelfscore.sources.raw import SchemaMismatch
 
 Marks = Mapping[str, str | None]
-PartitionTest = Callable[[str], bool]
+
+# Takes a partition's values as text, one argument for each partition column.
+PartitionTest = Callable[..., bool]
+
+# Parquet notes the range of each page and row group. In a sorted file, a filter on the sort
+# column then reads at most this many rows too many at either end.
+SORTED_PAGE_ROWS = 1000
 
 # Not a Parquet file, so any plain reader of the folder stops with an error that names it.
 _GUARD = "READ-WITH-StoredTable-OR-EXPORT-FIRST.parquet"
@@ -43,24 +52,42 @@ class RepeatedKey(ValueError):
     """A load has two rows with the same key, and was not published."""
 
 
+@dataclass(frozen=True)
+class Load:
+    """Rows that are written but not yet published, with the `figures` measured on the way."""
+
+    schema: dict
+    folders: Sequence[str]
+    figures: Mapping[str, int]
+
+    def revisions(self) -> dict[str, str]:
+        """What `StoredTable.revisions` gives where this load replaces all earlier rows."""
+        return _revisions(self.folders)
+
+
 @dataclass(frozen=True)
 class _Record:
     version: int
     schema: dict
-    partition_by: str | None
+    partition_by: list[str]
     folders: dict[str, int]
     marks: dict[str, str]
 
 
-_NOTHING = _Record(0, {}, None, {}, {})
+def everything(*values: str) -> bool:
+    """The test that all partitions pass."""
+    return True
 
 
 class StoredTable:
-    """The table `name` in the output folder `root`. Its `partition_by` column must not be null.
+    """The table `name` in the output folder `root`.
+
+    Only a writer needs to give the layout: the `partition_by` columns, which must not be null, and
+    the `sort_by` columns, of which the first is also gathered in few files. With a `key`, a load
+    is published only if no two of its rows share one.
 
-    With a `key`, a load is published only if no two of its rows share one. Every write can leave
-    `marks`: notes such as "this run", published in the same step as the rows, from which a
-    restarted job sees what it has done already. A mark of None takes the note away.
+    Every write can leave `marks`: notes such as "this run", published in the same step as the rows,
+    from which a restarted job sees what it has done already. A mark of None takes the note away.
     """
 
     def __init__(
@@ -68,16 +95,18 @@ class StoredTable:
         spark: SparkSession,
         root: str,
         name: str,
-        partition_by: str | None = None,
+        partition_by: str | Sequence[str] = (),
         key: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = f"{str(root).rstrip('/')}/{name}"
-        self.partition_by = partition_by
+        self.partition_by = [partition_by] if isinstance(partition_by, str) else [*partition_by]
         self.key = key
-        self._loads = f"{self.path}/_loads"
+        self.sort_by = sort_by
+        self._loads = Folder(spark, f"{self.path}/_loads")
         self._records = Folder(spark, f"{self.path}/_published")
-        self._known = _NOTHING
+        self._known = _Record(0, {}, [], {}, {})
 
     def version(self) -> int:
         """How many changes have been published; 0 for a table that does not exist yet."""
@@ -92,11 +121,15 @@ class StoredTable:
         return self._latest().marks.get(name)
 
     def partitions(self, added_after: int = 0) -> set[str]:
-        """Values of the partitions that hold rows from versions later than `added_after`."""
+        """Values of the last partition column with rows from versions later than `added_after`."""
         folders = self._latest().folders
-        return {_value(folder) for folder, version in folders.items() if version > added_after}
+        return {_values(folder)[-1] for folder, version in folders.items() if version > added_after}
+
+    def revisions(self) -> dict[str, str]:
+        """Per value of the first partition column, an id that changes whenever its rows do."""
+        return _revisions(self._latest().folders)
 
-    def read(self, partitions: PartitionTest | None = None, added_after: int = 0) -> DataFrame:
+    def read(self, partitions: PartitionTest = everything, added_after: int = 0) -> DataFrame:
         """The published rows, optionally only of some partitions or of later versions."""
         record = self._latest()
         if not record.version:
@@ -104,64 +137,91 @@ class StoredTable:
         folders = [
             folder
             for folder, version in record.folders.items()
-            if version > added_after and (partitions is None or partitions(_value(folder)))
+            if version > added_after and partitions(*_values(folder))
         ]
-        return self._scan(folders, record)
+        return self._scan(folders, record.schema)
 
     def export(self, path: str) -> None:
         """Copy the published rows to `path`, a new folder of plain Parquet."""
-        partition_by = self._latest().partition_by
-        self.read().write.parquet(str(path), partitionBy=partition_by)
+        self.read().write.parquet(str(path), partitionBy=self._latest().partition_by)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Make `rows` the whole table, forgetting earlier marks."""
-        empty = _Record(self.version(), rows.schema.jsonValue(), self.partition_by, {}, {})
-        self._publish(empty, self._write(rows, empty), marks or {})
+        self.publish(self.write(rows), everything, {**dict.fromkeys(self.marks()), **(marks or {})})
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add `rows` without touching the files that the table has."""
-        self.replace_partitions(rows, lambda value: False, marks)
+        self.replace_partitions(rows, lambda *values: False, marks)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: PartitionTest, marks: Marks | None = None
     ) -> None:
-        """Swap the partitions whose value passes the test for `rows`, in one step."""
-        record = self._latest()
-        if not record.version:
-            self.replace(rows, marks)
-            return
-        stored = StructType.fromJson(record.schema).simpleString(), record.partition_by
-        offered = rows.schema.simpleString(), self.partition_by
-        if stored != offered:
-            raise SchemaMismatch(f"{self.path} holds {stored}, but the load is {offered}")
-        self._publish(record, _without(record, partitions) | self._write(rows, record), marks or {})
+        """Swap the partitions that pass the test for `rows`, in one step."""
+        self.publish(self.write(rows), partitions, marks or {})
 
     def drop_partitions(self, partitions: PartitionTest) -> None:
-        """Take the partitions whose value passes the test out of the table."""
+        """Take the partitions that pass the test out of the table."""
         record = self._latest()
-        self._publish(record, _without(record, partitions), {})
+        self._commit(record.schema, record.partition_by, _without(record, partitions), {})
+
+    def write(self, rows: DataFrame, figures: Mapping[str, str] | None = None) -> Load:
+        """Write and check `rows` for `publish`, measuring the SQL aggregates `figures` on them."""
+        clusters = [*self.partition_by, *self.sort_by[:1]]
+        if clusters not in ([], [MARKET]):
+            # Periods are many: rebalancing gathers a small one in one file and splits a large one.
+            rows = rows.hint("rebalance", *clusters)
+        if not figures:
+            return self._write_files(rows)
+        # After the last shuffle, a row is counted once even if its task has to run again.
+        seen = Observation()
+        measures = (F.expr(value).alias(name) for name, value in figures.items())
+        load = self._write_files(rows.observe(seen, *measures))
+        return Load(load.schema, load.folders, seen.get)
+
+    def publish(self, load: Load, replaces: PartitionTest, marks: Marks) -> None:
+        """Put `load` in place of some partitions. Rows that stay must have its schema."""
+        record = self._latest()
+        if record.folders and replaces is not everything:
+            stored = StructType.fromJson(record.schema).simpleString(), record.partition_by
+            offered = StructType.fromJson(load.schema).simpleString(), self.partition_by
+            if stored != offered and (stored[1] != offered[1] or _without(record, replaces)):
+                raise SchemaMismatch(f"{self.path} holds {stored}, but the load is {offered}")
+        folders = _without(record, replaces) | dict.fromkeys(load.folders, record.version + 1)
+        self._commit(load.schema, self.partition_by, folders, marks)
 
     def compact(self, max_folders: int) -> None:
-        """Rewrite as one folder each partition that appends have spread over more than that.
+        """Merge the small folders of each partition that appends have spread over more than that.
 
         The rewritten rows count as added by the latest of those appends.
         """
         record = self._latest()
-        crowded = {v for v, n in Counter(map(_value, record.folders)).items() if n > max_folders}
-        if merged := {f: version for f, version in record.folders.items() if _value(f) in crowded}:
-            folders = self._write(self._scan(list(merged), record), record)
-            kept = _without(record, crowded.__contains__)
-            self._publish(record, kept | dict.fromkeys(folders, max(merged.values())), {})
+        merged = [
+            folder
+            for folders in _grouped(record.folders, _values).values()
+            if len(folders) > max_folders
+            for folder in _worth_merging({f: self._loads.size_of(f) for f in folders})
+        ]
+        if not merged:
+            return
+        rows = self._scan(merged, record.schema)
+        if self.sort_by:
+            # Files with ranges of their own, so that a value is looked for in only one.
+            load = self._write_files(rows.repartitionByRange(*self.partition_by, *self.sort_by))
+        else:
+            load = self.write(rows)
+        kept = {f: version for f, version in record.folders.items() if f not in merged}
+        folders = kept | dict.fromkeys(load.folders, max(record.folders[f] for f in merged))
+        self._commit(record.schema, record.partition_by, folders, {})
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned loads. Ask only while no load is running."""
         record = self._latest()
         live = {folder.partition("/")[0] for folder in record.folders}
         unused = []
-        for load in Folder(self.spark, self._loads).names():
-            folders = self._folders_of(load, record) if load in live else [load]
+        for load in self._loads.names():
+            folders = self._folders_of(load, record.partition_by) if load in live else [load]
             unused += [folder for folder in folders if folder not in record.folders]
-        return [f"{self._loads}/{folder}" for folder in unused]
+        return [f"{self._loads.path}/{folder}" for folder in unused]
 
     def _latest(self) -> _Record:
         """Versions have no gaps, so the last is found in doubling steps, without a listing."""
@@ -175,30 +235,35 @@ class StoredTable:
             self._known = _Record(**json.loads(self._records.read_text(_record_name(version))))
         return self._known
 
-    def _scan(self, folders: Sequence[str], record: _Record) -> DataFrame:
-        schema = StructType.fromJson(record.schema)
-        reader = self.spark.read.schema(schema).option("basePath", self._loads)
-        rows = reader.parquet(*(f"{self._loads}/{f}" for f in folders)).selectExpr(*schema.names)
-        has_empty_value = any(folder.endswith(_EMPTY_VALUE) for folder in folders)
-        return rows.fillna("", record.partition_by) if has_empty_value else rows
-
-    def _write(self, rows: DataFrame, record: _Record) -> dict[str, int]:
-        """Write and check the load that follows `record`, and return its folders."""
-        load = f"load=v{record.version + 1}-{uuid.uuid4().hex[:12]}"
-        if record.partition_by not in (None, MARKET):
-            # Dates are many: rebalancing gathers a small partition in one file and splits a large.
-            rows = rows.hint("rebalance", record.partition_by)
-        rows.write.parquet(f"{self._loads}/{load}", partitionBy=record.partition_by)
-        folders = self._folders_of(load, record)
+    def _scan(self, folders: Sequence[str], schema: dict) -> DataFrame:
+        columns, base = StructType.fromJson(schema), self._loads.path
+        reader = self.spark.read.schema(columns).option("basePath", base)
+        rows = reader.parquet(*(f"{base}/{folder}" for folder in folders))
+        levels = (level.partition("=") for folder in folders for level in folder.split("/"))
+        blank = sorted({column for column, _, value in levels if value == _EMPTY_VALUE})
+        return (rows.fillna("", blank) if blank else rows).selectExpr(*columns.names)
+
+    def _write_files(self, rows: DataFrame) -> Load:
+        name = f"load=v{self.version() + 1}-{uuid.uuid4().hex[:12]}"
+        options = {}
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+            options["parquet.page.row.count.limit"] = SORTED_PAGE_ROWS
+        writer = rows.write.options(**options)
+        writer.parquet(f"{self._loads.path}/{name}", partitionBy=self.partition_by)
+        load = Load(rows.schema.jsonValue(), self._folders_of(name, self.partition_by), {})
         if self.key:
-            self._check_key(self._scan(folders, record))
-        return dict.fromkeys(folders, record.version + 1)
+            self._check_key(self._scan(load.folders, load.schema))
+        return load
 
-    def _publish(self, earlier: _Record, folders: dict[str, int], marks: Marks) -> None:
+    def _commit(
+        self, schema: dict, partition_by: list[str], folders: dict[str, int], marks: Marks
+    ) -> None:
+        earlier = self._known
         if not earlier.version and not (top := Folder(self.spark, self.path)).has(_GUARD):
             top.add_text(_GUARD, "This folder also holds superseded rows. See the README.\n")
         notes = {name: value for name, value in {**earlier.marks, **marks}.items() if value}
-        record = replace(earlier, version=earlier.version + 1, folders=folders, marks=notes)
+        record = _Record(earlier.version + 1, schema, partition_by, folders, notes)
         self._records.add_text(_record_name(record.version), json.dumps(asdict(record)))
         self._known = record
 
@@ -211,11 +276,12 @@ class StoredTable:
                 return
         raise RepeatedKey(f"{self.path}: {repeated} values of {tuple(self.key)} are repeated")
 
-    def _folders_of(self, load: str, record: _Record) -> list[str]:
-        if record.partition_by is None:
-            return [load]
-        names = Folder(self.spark, f"{self._loads}/{load}").names()
-        return [f"{load}/{name}" for name in names if name.startswith(f"{record.partition_by}=")]
+    def _folders_of(self, load: str, partition_by: Sequence[str]) -> list[str]:
+        folders = [load]
+        for column in partition_by:
+            inner = ((folder, name) for folder in folders for name in self._loads.names(folder))
+            folders = [f"{f}/{name}" for f, name in inner if name.startswith(f"{column}=")]
+        return folders
 
 
 def _record_name(version: int) -> str:
@@ -223,8 +289,32 @@ def _record_name(version: int) -> str:
 
 
 def _without(record: _Record, partitions: PartitionTest) -> dict[str, int]:
-    return {f: version for f, version in record.folders.items() if not partitions(_value(f))}
+    return {f: version for f, version in record.folders.items() if not partitions(*_values(f))}
+
+
+def _values(folder: str) -> tuple[str, ...]:
+    values = (level.partition("=")[2] for level in folder.split("/")[1:])
+    return tuple("" if value == _EMPTY_VALUE else unquote(value) for value in values)
 
 
-def _value(folder: str) -> str:
-    return unquote(folder.rpartition("=")[2]).replace(_EMPTY_VALUE, "")
+def _grouped[K](folders: Iterable[str], key: Callable[[str], K]) -> dict[K, list[str]]:
+    groups = defaultdict(list)
+    for folder in sorted(folders):
+        groups[key(folder)].append(folder)
+    return groups
+
+
+def _revisions(folders: Iterable[str]) -> dict[str, str]:
+    groups = _grouped(folders, lambda folder: _values(folder)[0])
+    return {v: hashlib.sha256(" ".join(own).encode()).hexdigest()[:16] for v, own in groups.items()}
+
+
+def _worth_merging(sizes: Mapping[str, int]) -> list[str]:
+    """The smallest folders, up to the last one that those before it outweigh; two at least.
+
+    A large folder thus waits until it would double, and a row is rewritten only a few times.
+    """
+    folders = sorted(sizes, key=sizes.get)
+    smaller = accumulate((sizes[folder] for folder in folders), initial=0)
+    outweighed = [n for n, (f, total) in enumerate(zip(folders, smaller)) if sizes[f] <= total]
+    return folders[: 1 + max([1, *outweighed])]

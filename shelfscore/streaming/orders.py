@@ -115,7 +115,7 @@ def stream_market_customers(card: Scorecard, pace: Pace = CATCH_UP) -> Streaming
         lambda rows: rows.selectExpr(MARKET, periods_of_day("order_date"), "1L AS market_orders"),
     )
     seen_customers = Ledger(
-        card.table(f"{MARKET_CUSTOMERS}_ledger", "time_period"),
+        card.table(f"{MARKET_CUSTOMERS}_ledger", "time_period", sort_by=["customer_hash"]),
         [MARKET, "time_period", _CUSTOMER],
         lambda rows: rows.selectExpr(*MARKET_PERIOD, "1L AS market_customers"),
     )
@@ -124,7 +124,8 @@ def stream_market_customers(card: Scorecard, pace: Pace = CATCH_UP) -> Streaming
 
     def update(orders: DataFrame) -> None:
         seen_orders.append_unseen(orders.drop(_CUSTOMER).distinct())
-        visits = orders.selectExpr(MARKET, periods_of_day("order_date"), _CUSTOMER)
+        hashed = f"xxhash64({MARKET}, {_CUSTOMER}) AS customer_hash"
+        visits = orders.selectExpr(MARKET, periods_of_day("order_date"), _CUSTOMER, hashed)
         seen_customers.append_unseen(visits.where(f"{_CUSTOMER} IS NOT NULL").distinct())
         reach.catch_up()
 

@@ -20,12 +20,20 @@ from shelfscore.sources.tables import StoredTable
 # Each batch adds a folder to the partitions it touches. Beyond this many, they are merged.
 MAX_FOLDERS = 16
 
+# A batch with more distinct hashes would touch most pages of a ledger, and scans it instead.
+MAX_PROBES = 2000
+
+# Of a longer list of values, Parquet's page index uses only the least and the greatest.
+_LONGEST_PUSHED_LIST = 10
+
 
 @dataclass(frozen=True)
 class Ledger:
     """A table that takes each `identity` once. All rows of one must fall into the same partition.
 
-    `contributions` turns its rows into what they add to running totals.
+    `contributions` turns its rows into what they add to running totals. Where a partition keeps
+    growing, sort the table by a column with a hash of the identity. A small batch then reads only
+    the pages that can hold its own hashes, however large the partition has become.
     """
 
     table: StoredTable
@@ -34,16 +42,21 @@ class Ledger:
 
     def append_unseen(self, rows: DataFrame, arrivals: DataFrame | None = None) -> None:
         """Append the new `rows`. `arrivals` may give their identities and partitions cheaply."""
-        table, identity = self.table, self.identity
-        if table.version():
-            arrivals = rows if arrivals is None else arrivals
-            # One value per calendar period, however large the batch.
-            values = arrivals.selectExpr(f"string({table.partition_by})").distinct().collect()
-            stored = table.read({value for (value,) in values}.__contains__).selectExpr(*identity)
+        if self.table.version():
+            arrivals, identity = rows if arrivals is None else arrivals, self.identity
             arrived = arrivals.selectExpr(*identity).distinct()
-            repeats = lookup(stored, arrived, identity, "left_semi")
+            repeats = lookup(self.candidates(arrivals), arrived, identity, "left_semi")
             rows = lookup(rows, repeats.distinct(), identity, "left_anti")
-        table.append(rows)
+        self.table.append(rows)
+
+    def candidates(self, arrivals: DataFrame) -> DataFrame:
+        """Stored identities, among them all that `arrivals` repeat."""
+        stored = self.table.read(_partitions_of(arrivals, self.table).__contains__)
+        for column in self.table.sort_by[:1]:
+            hashes = sorted(h for (h,) in arrivals.select(column).distinct().take(MAX_PROBES + 1))
+            if 0 < len(hashes) <= MAX_PROBES:
+                stored = stored.where(_is_among(column, hashes))
+        return stored.selectExpr(*self.identity)
 
     def tidy(self) -> None:
         """Keep the number of folders per partition bounded."""
@@ -77,8 +90,7 @@ class RunningTotals:
         )
         changed = set()
         if counted:
-            periods = rows.selectExpr(f"string({self.totals.partition_by})").distinct()
-            changed = {period for (period,) in periods.collect()}
+            changed = _partitions_of(rows, self.totals)
             rows = union_all([rows, self.totals.read(changed.__contains__)])
         versions = {mark: str(ledger.table.version()) for mark, ledger in ledgers.items()}
         self.totals.replace_partitions(self.add_up(rows), changed.__contains__, versions)
@@ -106,3 +118,19 @@ class WaitingRoom:
         if due := {day for day in self.table.partitions() if day <= self.today.isoformat()}:
             self.process(self.table.read(due.__contains__))
             self.table.drop_partitions(due.__contains__)
+
+
+def _partitions_of(rows: DataFrame, table: StoredTable) -> set[str]:
+    """One value per calendar period, however many rows there are."""
+    (column,) = table.partition_by
+    return {value for (value,) in rows.selectExpr(f"string({column})").distinct().collect()}
+
+
+def _is_among(column: str, ascending: Sequence[int]) -> str:
+    """A list test in the shape of a binary search, which skips pages and is cheap for each row."""
+    if len(ascending) <= _LONGEST_PUSHED_LIST:
+        return f"{column} IN ({', '.join(f'{value}L' for value in ascending)})"
+    half = len(ascending) // 2
+    lower, upper = (_is_among(column, part) for part in (ascending[:half], ascending[half:]))
+    middle = f"{ascending[half]}L"
+    return f"({column} < {middle} AND {lower} OR {column} >= {middle} AND {upper})"

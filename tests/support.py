@@ -5,6 +5,7 @@ from dataclasses import replace
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -37,6 +38,27 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows):
+    """How many rows the Parquet scans decode to compute `rows`, which must need no shuffle."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
+def files_of(table, *values):
+    """The published files of the partitions whose values start with `values`."""
+    return set(table.read(lambda *own: own[: len(values)] == values).inputFiles())
+
+
+def with_changed_table(source, target, table, change):
+    """A folder of the raw tables in `source`, with `change` applied to one of them."""
+    target.mkdir()
+    for other in SCHEMAS.keys() - {table}:
+        (target / f"{other}.parquet").symlink_to(source / f"{other}.parquet")
+    pq.write_table(change(pq.read_table(source / f"{table}.parquet")), target / f"{table}.parquet")
+    return target
+
+
 def on_day(card, run_date, **changes):
     """`card` on another run date but with the product master that it has, to save building one."""
     settings = replace(card.settings, run_date=run_date, **changes)

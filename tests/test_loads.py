@@ -1,15 +1,18 @@
 from datetime import date
+from decimal import Decimal
 
 import pyarrow.compute as pc
 import pytest
 
-from shelfscore import cli
+from shelfscore import Scorecard, cli
 from shelfscore.functions.dates import DateRange
 from shelfscore.plans import countries, loads, scorecard
+from shelfscore.plans.runs import Run
 from shelfscore.queries import jobs
-from tests.support import assert_same_rows, mapping, on_day
+from tests.support import assert_same_rows, files_of, mapping, on_day, raw_table, with_changed_table
 
 PURCHASES = "purchase_order_month_fact"
+PRICES = "price_index_month_fact"
 
 
 def test_refresh_closes_the_open_month_and_can_be_repeated(card):
@@ -38,12 +41,61 @@ def test_look_back_follows_earlier_loads_and_not_the_rows_they_found(card):
 
     def next_start(pattern):
         later = on_day(card, date(2020, 3, 21), market_pattern=pattern)
-        return loads.plan_look_back(later, "order_lines", 30)[0].start
+        return loads.LookBack.of(later, card.table("order_lines"), 30).others.start
 
     assert next_start("^KB") == date(2020, 2, 1)
     assert next_start("^ZP") is None
 
 
+def test_each_market_has_a_look_back_of_its_own(card):
+    def load(run_date, pattern):
+        Run(on_day(card, run_date, market_pattern=pattern), 30).store_fact(PRICES)
+
+    load(date(2025, 11, 5), "^KB")
+    load(date(2026, 4, 19), "XA")
+    look_back = loads.LookBack.of(card.varied(market_pattern="X[ABC]"), card.table(PRICES), 30)
+    assert {market: window.start for market, window in look_back.windows.items()} == {
+        "KB_XA": date(2026, 3, 1),
+        "KB_XB": date(2025, 11, 1),
+        "ZP_XC": None,
+    }
+
+
+def test_a_run_for_one_market_keeps_its_old_months_and_all_other_files(card):
+    february = on_day(card, date(2026, 2, 20), only_arrived_orders=True)
+    Run(february, 90).store_fact("order_lines")
+    table = card.table("order_lines")
+    before = files_of(table)
+    Run(card.varied(market_pattern="KB_XA"), 90).store_fact("order_lines")
+
+    def partitions(files):
+        return {tuple(level.partition("=")[2] for level in f.split("/")[-3:-1]) for f in files}
+
+    replaced, added = partitions(before - files_of(table)), partitions(files_of(table) - before)
+    assert replaced == {("KB_XA", "2026-01-31"), ("KB_XA", "2026-02-20")}
+    assert added == {("KB_XA", f"2026-{day}") for day in ("01-31", "02-28", "03-31", "04-20")}
+
+
+@pytest.mark.parametrize("name", ["financial_month_fact", PRICES])
+def test_a_new_market_gets_all_history_while_the_others_get_their_look_back(card, expected, name):
+    Run(on_day(card, date(2026, 2, 20), market_pattern="^KB"), 30).store_fact(name)
+    table = card.table(name)
+    december = files_of(table, "KB_XA", "2025-12-31")
+    Run(card, 30).store_fact(name)
+    assert december and files_of(table, "KB_XA", "2025-12-31") == december
+    assert_same_rows(table.read(), expected[name])
+
+
+def test_a_market_without_sites_is_loaded_and_then_remembered(card, data_dir, expected, tmp_path):
+    kept = pc.field("global_entity_id") != "ZP_XC"
+    folder = with_changed_table(data_dir, tmp_path / "raw", "warehouses", lambda t: t.filter(kept))
+    card = Scorecard(card.spark, folder, card.settings, card.products)
+    Run(on_day(card, date(2026, 3, 20)), 10).store_fact(PRICES)
+    Run(card, 10).store_fact(PRICES)
+    assert card.table(PRICES).partitions(added_after=1) == {"2026-03-31", "2026-04-20"}
+    assert_same_rows(card.stored(PRICES), expected[PRICES])
+
+
 def test_a_window_of_a_monthly_fact_is_widened_to_whole_months(card, expected):
     loads.load_fact(card, "rebate_month_fact", DateRange(None, date(2025, 6, 3)))
     rest = DateRange(date(2025, 6, 20), card.settings.run_date)
@@ -54,7 +106,7 @@ def test_a_window_of_a_monthly_fact_is_widened_to_whole_months(card, expected):
 
 def test_backfill_resumes_and_changes_only_what_it_was_asked_to(card, expected, monkeypatch):
     table = loads.load_fact(card, PURCHASES, load_tag="initial")
-    selected = card.varied(market_pattern="KB_XA")
+    selected, untouched = card.varied(market_pattern="KB_XA"), files_of(table, "KB_XB")
     job = (selected, PURCHASES, date(2025, 2, 10), date(2025, 6, 15))
     load_fact, started = loads.load_fact, []
 
@@ -69,7 +121,7 @@ def test_backfill_resumes_and_changes_only_what_it_was_asked_to(card, expected,
         loads.backfill(*job, chunk_months=2, load_tag="backfill")
     loads.backfill(*job, chunk_months=2, load_tag="backfill")
     loads.backfill(*job, chunk_months=1, load_tag="backfill")
-    assert started == [2, 4, 4, 6]
+    assert started == [2, 4, 4, 6] and files_of(table, "KB_XB") == untouched
 
     assert_same_rows(table.read().drop("load_tag"), expected[PURCHASES])
     asked = "global_entity_id = 'KB_XA' AND create_date BETWEEN '2025-02-01' AND '2025-06-15'"
@@ -99,10 +151,30 @@ def test_a_job_that_runs_twice_into_one_folder_gives_the_same(job, card, expecte
 
 
 def test_countries_that_are_loaded_apart_keep_each_others_rows(card, expected):
-    countries.load_countries(card.varied(market_pattern="^KB", country_pattern="xa"))
+    first = countries.load_countries(card.varied(market_pattern="^KB", country_pattern="xa"))
     others = card.varied(market_pattern="^(KB|ZP|RQ)", country_pattern="x[cde]")
     tables = countries.load_countries(others)
     assert_same_rows(countries.coverage(tables), expected["country_scoped_load"])
+    for name, rows in first.items():
+        assert set() < set(rows.inputFiles()) < set(tables[name].inputFiles())
+
+
+def test_a_country_is_replaced_without_its_neighbours_in_the_market(card, monkeypatch):
+    name = "rebate_month_fact"
+    monkeypatch.setattr(countries, "COUNTRY_TABLES", {name: ("partition_month",)})
+
+    def load(pattern, rebates):
+        selected = card.varied(country_pattern=pattern)
+        term = {"rebate_month": date(2026, 1, 1), "trading_term_type": "Volume"}
+        lines = [{**term, "country_code": c, "rebate": Decimal(r)} for c, r in rebates.items()]
+        selected.raw.given["rebate_lines"] = raw_table(card.spark, "rebate_lines", lines)
+        return mapping(countries.load_countries(selected)[name], "country_code", "rebate")
+
+    assert load(None, {"aa": 1, "bb": 1, "": 1, None: 1}) == {"aa": 1, "bb": 1, "": 1, None: 1}
+    table = card.table(f"{countries.FOLDER}/{name}")
+    untouched = files_of(table, "M", "code-bb")
+    assert load("^a*$", {"bb": 2, "": 2, None: 2}) == {"bb": 1, "": 2, None: 1}
+    assert untouched and files_of(table, "M", "code-bb") == untouched
 
 
 def test_a_later_append_replaces_only_what_it_brings(card, expected):

@@ -3,17 +3,22 @@
 import logging
 import shutil
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from shelfscore import Scorecard, Settings, cli
+from shelfscore import Scorecard, Settings, StoredTable, cli
 from shelfscore.columns import MARKET
-from shelfscore.operators import wide
+from shelfscore.operators import restatement, scoring, wide
 from shelfscore.plans.audit import audit_published
+from shelfscore.plans.derived import INPUTS, DerivedTables
 from shelfscore.plans.facts import FACT_TABLES
+from shelfscore.plans.restatement import restate
 from shelfscore.plans.runs import DAILY_TABLES, Run
 from shelfscore.plans.scorecard import MissingMarkets
 from shelfscore.queries.classic import score_overview
@@ -23,7 +28,18 @@ from shelfscore.queries.jobs import (
     scorecard_incremental_run,
 )
 from tests.damage import write_damaged_copy
-from tests.support import SqlResults, assert_same_rows, mapping, on_day
+from tests.support import (
+    SqlResults,
+    assert_same_rows,
+    files_of,
+    mapping,
+    on_day,
+    rows_scanned,
+    with_changed_table,
+)
+
+PRICES = "price_index_month_fact"
+ON_EVERY_FACT = ("score_wide", "supplier_segmentation", "supplier_master")
 
 # The dates in the SQL definitions, and what they are for a run on 2026-02-20.
 FEBRUARY_DATES = {
@@ -83,8 +99,10 @@ def test_daily_run_resumes_after_a_stop(stopped, damaged, wanted, caplog):
     with caplog.at_level(logging.INFO, "shelfscore"):
         counts = scorecard_daily_run(stopped.spark, damaged, stopped.settings)
     assert_same_rows(counts, wanted["scorecard_daily_run"])
-    missing = wanted["supplier_scoring"]["total_score"].null_count
-    assert f"{missing} total scores are null and 0 are above 100" in caplog.text
+    for market, scores in wanted["supplier_scoring"].to_pandas().groupby(MARKET).total_score:
+        counted = f"row_count {len(scores)}, null_scores {scores.isna().sum()}"
+        in_range = "scores_below_0 0, scores_above_100 0"
+        assert f"supplier_scoring, {market}: {counted}, {in_range}" in caplog.text
 
     scorecard_daily_run(stopped.spark, damaged, stopped.settings)
     assert versions(stopped) == dict.fromkeys(DAILY_TABLES, 1) and len(DAILY_TABLES) == 29
@@ -100,6 +118,103 @@ def test_a_daily_run_for_one_market_keeps_the_others(published, damaged, wanted)
         assert_same_rows(published.table(name).read(), wanted[name])
 
 
+def test_the_figures_of_each_write_are_those_of_the_stored_rows(published, wanted, monkeypatch):
+    monkeypatch.delattr(StoredTable, "read")
+    figures = DerivedTables(published).figures()
+    counts = wanted["scorecard_daily_run"].filter(pc.field("table_name").isin(list(INPUTS)))
+    assert_same_rows(figures.where("row_count > 0").select(counts.column_names), counts)
+    totals = wanted["supplier_master"].to_pandas().groupby(MARKET).total_score
+    master = figures.where("table_name = 'supplier_master'")
+    assert mapping(master, MARKET, "null_scores") == {m: own.isna().sum() for m, own in totals}
+    assert figures.where("is_stale OR scores_below_0 + scores_above_100 > 0").isEmpty()
+
+
+def test_a_one_period_read_of_the_wide_table_skips_the_other_periods(production_spark, published):
+    card = Scorecard(production_spark, published.raw.folder, published.settings)
+    market = card.stored("score_wide").where(f"{MARKET} = 'KB_XA'")
+    month = market.where("time_period = '2026-02-01'").select("entity_key", "net_sales_eur")
+    assert 0 < month.count() <= rows_scanned(month) < market.count() / 8
+
+
+def test_a_backfill_reaches_only_the_tables_that_depend_on_it(published, damaged, tmp_path):
+    def doubled(prices):
+        at = prices.column_names.index("median_bp_index")
+        is_corrected = pc.equal(prices[MARKET], "KB_XB")
+        index = pc.if_else(is_corrected, pc.multiply(prices[at], 2.0), prices[at])
+        return prices.set_column(at, "median_bp_index", index)
+
+    folder = with_changed_table(damaged, tmp_path / "raw", "price_benchmarks", doubled)
+    corrected = Scorecard(published.spark, folder, published.settings)
+    dates = ["--start=2024-01-01", "--end=2026-04-30", "--chunk-months=28"]
+    others = files_of(published.table("score_wide"), "KB_XA")
+    command(corrected, "backfill", PRICES, *dates, "--markets=XB", "--stored-master")
+    assert DerivedTables(published).stale_markets("price_index_metrics") == {"KB_XB"}
+
+    command(published, "daily")
+    rewritten = {name for name, version in versions(published).items() if version > 1}
+    assert rewritten == {PRICES, "price_index_metrics", *ON_EVERY_FACT}
+    assert files_of(published.table("score_wide"), "KB_XA") == others
+    now = SqlResults(folder)
+    for name in rewritten:
+        assert_same_rows(published.stored(name), now[name])
+
+
+def test_a_lost_market_is_rebuilt_and_new_rules_make_tables_stale(published, wanted, capsys):
+    published.table("supplier_master").drop_partitions(lambda market: market == "ZP_XC")
+    command(published, "status")
+    assert capsys.readouterr().out.count("true") == 1
+    DerivedTables(published).rebuild()
+    assert_same_rows(published.stored("supplier_master"), wanted["supplier_master"])
+    assert {n for n, version in versions(published).items() if version > 1} == {"supplier_master"}
+    assert len(DerivedTables(published.varied(min_sales_eur=1)).stale_markets("market_yoy")) == 5
+
+
+def test_a_restatement_survives_stops_and_reports_what_moved(
+    published, damaged, wanted, tmp_path, monkeypatch
+):
+    def with_late_bookings(lines):
+        is_late = pc.field("rebate_month") >= date(2026, 4, 1)
+        late = lines.filter(is_late & pc.field(MARKET).isin(["KB_XB", "ZP_XC"]))
+        at = late.column_names.index("supplier_id")
+        newcomer = late.set_column(at, "supplier_id", pa.repeat("newcomer", late.num_rows))
+        return pa.concat_tables([lines, late, newcomer])
+
+    folder = with_changed_table(damaged, tmp_path / "raw", "rebate_lines", with_late_bookings)
+    card = Scorecard(published.spark, folder, replace(published.settings, market_pattern="X[BC]"))
+    job = (card, "rebate_month_fact", date(2026, 4, 1), date(2026, 4, 30))
+    for module, step in ((scoring, "supplier_scoring"), (restatement, "changes")):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(module, step, stop)
+            restate(*job)
+    result, now = restate(*job), SqlResults(folder)
+
+    rebuilt = {"rebate_metrics", "scoring_params", "supplier_scoring", *ON_EVERY_FACT}
+    assert {n for n in INPUTS if card.table(n).version() > 1} == rebuilt
+    assert max(versions(card).values()) == 2
+    for name in rebuilt:
+        assert_same_rows(card.table(name).read(), now[name])
+    is_rebuilt = pc.field("table_name").isin(rebuilt) & pc.field(MARKET).isin(["KB_XB", "ZP_XC"])
+    counts = now["scorecard_daily_run"].filter(is_rebuilt)
+    assert_same_rows(result.rebuilt.select(counts.column_names), counts)
+
+    masters = (card.spark.createDataFrame(sql["supplier_master"]) for sql in (wanted, now))
+    assert_same_rows(result.changes, restatement.changes(*masters))
+    moved = result.changes.where("change <> 'same'").select(MARKET, "time_period", "change")
+    assert {value for row in moved.distinct().collect() for value in row} == {
+        *("KB_XB", "ZP_XC"),
+        *("2026-04-01", "YTD-2025", "YTD-2026"),
+        *("added", "changed"),
+    }
+    assert restate(*job).changes.inputFiles() == result.changes.inputFiles()
+
+
+def test_a_restatement_for_another_run_date_is_refused(published):
+    with pytest.raises(MissingMarkets, match="not that of 2026-05-02"):
+        later = on_day(published, date(2026, 5, 2))
+        command(later, "restate", PRICES, "--start=2026-04-01", "--end=2026-04-30")
+    assert set(versions(published).values()) == {1}
+
+
 def test_the_audit_reads_what_is_stored_and_reports_every_fault(published, damaged, wanted):
     card, key = published, f"(table_name, {MARKET}, check_name)"
     report = published_table_audit(card.spark, damaged, card.settings)
@@ -117,6 +232,11 @@ def test_the_audit_reads_what_is_stored_and_reports_every_fault(published, damag
     metrics.append(metrics.read().where(large).limit(1))
     growth = card.table("market_yoy", MARKET)
     growth.replace(growth.read().limit(0))
+    master = card.table("supplier_master", MARKET)
+    is_renamed = f"{MARKET} = 'MV_XD' AND time_period = '2026-03-01'"
+    renamed = master.read().where(is_renamed).count()
+    name = F.expr(f"if({is_renamed}, concat(supplier_name, ' Ltd'), supplier_name)")
+    master.replace(master.read().withColumn("supplier_name", name))
 
     settings = card.settings
     report = audit_published(card.spark, settings.output_dir, settings.run_date, ["KB_XA"])
@@ -127,6 +247,7 @@ def test_the_audit_reads_what_is_stored_and_reports_every_fault(published, damag
         ("score_wide", "KB_XB", "front_facing"): 2,
         ("financial_metrics", "KB_XA", "unique_key"): 1,
         ("financial_metrics", "KB_XA", "ytd_sum"): 1,
+        ("supplier_master", "MV_XD", "names"): renamed,
         **{("market_yoy", m, "present"): 1 for m in wanted["market_yoy"][MARKET].to_pylist()},
     }
 
@@ -184,7 +305,8 @@ def test_a_later_run_reloads_only_the_look_back_of_a_fact(card, expected):
     name = "price_index_month_fact"
     earlier = on_day(card, card.settings.run_date.replace(month=3))
     Run(earlier, look_back_days=30).store_fact(name)
-    assert_same_rows(Run(card, look_back_days=30).store_fact(name), expected[name])
+    Run(card, look_back_days=30).store_fact(name)
+    assert_same_rows(card.stored(name), expected[name])
     assert card.table(name).partitions(added_after=1) == {"2026-03-31", "2026-04-20"}
 
 

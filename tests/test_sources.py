@@ -8,9 +8,9 @@ import pytest
 from shelfscore import StoredTable
 from shelfscore.sources.folders import Folder
 from shelfscore.sources.raw import RawTables, SchemaMismatch
-from shelfscore.sources.scratch import scratch_folder, stage
+from shelfscore.sources.scratch import release, scratch_folder, stage
 from shelfscore.sources.tables import RepeatedKey
-from tests.support import frame, mapping
+from tests.support import files_of, frame, mapping
 
 
 def rows(spark, *pairs):
@@ -53,6 +53,19 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in file for file in staged.inputFiles())
 
 
+def test_only_staged_tables_are_released(spark, tmp_path):
+    def exists(table):
+        return [Path(file.removeprefix("file://")).exists() for file in table.inputFiles()]
+
+    spark.range(0, 3, 1, 1).write.parquet(str(tmp_path / "own"))
+    own = spark.read.parquet(str(tmp_path / "own"))
+    first = stage(own, "numbers", supersedes=own)
+    second = stage(first.where("id > 0"), "numbers", supersedes=first)
+    release(first, second.where("id > 1"))
+    assert [exists(table) for table in (own, first, second)] == [[True], [False], [True]]
+    assert second.count() == 2
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
@@ -75,6 +88,45 @@ def test_replacing_partitions_leaves_other_files_alone_and_deletes_none(spark, t
     assert [Path(folder).name for folder in table.unused_folders()] == ["part=b", "part=c"]
 
 
+def test_partitions_on_two_columns_are_replaced_one_by_one(spark, tmp_path):
+    def load(*cells):
+        return frame(spark, "part string, id int, value int", cells)
+
+    table = StoredTable(spark, tmp_path, "t", ["part", "id"])
+    table.replace(load(("a", 1, 0), ("a", 2, 0), ("", 1, 0)))
+    revisions, untouched = table.revisions(), files_of(table, "a", "2") | files_of(table, "")
+    table.replace_partitions(load(("a", 1, 9)), lambda *values: values == ("a", "1"))
+
+    assert sorted(table.read().collect()) == [("", 1, 0), ("a", 1, 9), ("a", 2, 0)]
+    assert len(untouched) == 2 and untouched < files_of(table)
+    assert [folder.split("/")[-2:] for folder in table.unused_folders()] == [["part=a", "id=1"]]
+    assert {part for part, now in table.revisions().items() if now != revisions[part]} == {"a"}
+    with pytest.raises(SchemaMismatch):
+        StoredTable(spark, tmp_path, "t", "part").replace_partitions(load(), "a".__eq__)
+
+
+@pytest.mark.parametrize("size", [0, 50])
+def test_figures_are_measured_by_the_write_itself(spark, tmp_path, size):
+    table = StoredTable(spark, tmp_path, "t", "part", sort_by=["id"])
+    numbers = spark.range(size).selectExpr("string(id % 3) AS part", "id")
+    load = table.write(numbers, {"all": "count(*)", "small": "count_if(id < 10)"})
+    assert load.figures == {"all": size, "small": min(size, 10)} and not table.version()
+
+
+def test_compaction_leaves_a_large_folder_until_it_would_double(spark, tmp_path):
+    def numbers(start, stop):
+        return spark.range(start, stop).selectExpr("'a' AS part", "xxhash64(id) AS id")
+
+    table = StoredTable(spark, tmp_path, "t", "part", sort_by=["id"])
+    table.append(numbers(5, 20_000))
+    large = files_of(table)
+    for number in range(5):
+        table.append(numbers(number, number + 1))
+        table.compact(max_folders=3)
+    assert large < files_of(table) and len(files_of(table)) <= 3
+    assert table.read().distinct().count() == table.read().count() == 20_000
+
+
 def test_a_failed_or_invalid_load_is_never_seen(spark, tmp_path):
     table = StoredTable(spark, tmp_path, "t", key=["id"])
     with pytest.raises(FileNotFoundError):

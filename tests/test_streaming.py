@@ -13,7 +13,7 @@ from shelfscore import Scorecard, StoredTable
 from shelfscore.sources.schemas import SCHEMAS
 from shelfscore.streaming import orders as streams
 from shelfscore.streaming import sinks
-from tests.support import SqlResults, assert_same_rows, on_day
+from tests.support import SqlResults, assert_same_rows, on_day, rows_scanned
 
 FILE_BY_FILE = streams.Pace(files_per_batch=1)
 
@@ -133,3 +133,22 @@ def test_small_batches_do_not_get_costlier(card, inbox, deliveries, monkeypatch)
         assert len({os.path.dirname(file) for file in rows.inputFiles()}) <= 2
     totals = card.table(streams.MARKET_CUSTOMERS).read()
     assert_same_rows(totals, SqlResults(inbox)["market_customers"])
+
+
+@pytest.mark.parametrize("size", [100_000, 600_000])
+def test_a_small_batch_reads_the_same_few_pages_of_any_ledger(production_spark, tmp_path, size):
+    def customers(*ids):
+        numbers = production_spark.range(*ids)
+        return numbers.selectExpr("'YTD-2026' AS period", "id", "xxhash64(id) AS hash")
+
+    table = StoredTable(production_spark, tmp_path, "ledger", "period", sort_by=["hash"])
+    ledger = sinks.Ledger(table, ["id"])
+    ledger.append_unseen(customers(size))
+    few = customers(size - 15, size + 15)
+    assert rows_scanned(ledger.candidates(few)) <= 30 * len(table.read().inputFiles()) * 1000
+    assert rows_scanned(ledger.candidates(customers(size - 2, size + 1))) < size / 10
+
+    ledger.append_unseen(few)
+    for batch in (sinks.MAX_PROBES, sinks.MAX_PROBES + 2):
+        ledger.append_unseen(customers(size - batch // 2, size + batch // 2))
+        assert table.read().count() == size + batch // 2

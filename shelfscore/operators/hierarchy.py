@@ -26,7 +26,7 @@ _ACCOUNT = (
 
 
 def rooted_accounts(accounts: DataFrame) -> DataFrame:
-    """Accounts whose chain of parents ends at a root in their own market, with that root.
+    """Accounts whose chain of parents ends at a root in their own market, with root and depth.
 
     Uses pointer jumping: every account remembers the furthest ancestor it knows and then adopts
     what that ancestor knows, so the number of passes is logarithmic in the longest chain. Depths
@@ -41,33 +41,36 @@ def rooted_accounts(accounts: DataFrame) -> DataFrame:
         "1L AS chain_length",
     )
     for passes in count(1):
-        walk = stage(_jump(walk), "hierarchy")
+        further = jump(
+            walk,
+            f"ancestor_id <=> next_account_id AND {MARKET} <=> next_{MARKET}",
+            ancestor_id="next_ancestor_id",
+            is_resolved="next_is_resolved",
+            principal_supplier_id="next_principal_supplier_id",
+            chain_length="if(is_resolved, chain_length, chain_length + next_chain_length)",
+        )
+        walk = stage(further, "hierarchy", supersedes=walk)
         reach = (JUMPS_PER_PASS + 1) ** passes
         if walk.where(f"is_resolved AND chain_length = {reach}").isEmpty():
             break
     return walk.where("is_resolved").selectExpr(
-        *_ACCOUNT, "ancestor_id AS root_account_id", "principal_supplier_id"
+        *_ACCOUNT,
+        "ancestor_id AS root_account_id",
+        "principal_supplier_id",
+        "int(chain_length - 1) AS depth",
     )
 
 
-def _jump(walk: DataFrame) -> DataFrame:
-    known = walk.selectExpr(
-        "account_id AS next_account_id",
-        f"{MARKET} AS next_market",
-        "ancestor_id AS next_ancestor_id",
-        "is_resolved AS next_is_resolved",
-        "principal_supplier_id AS next_principal_supplier_id",
-        "chain_length AS next_chain_length",
-    )
-    link = F.expr(f"ancestor_id <=> next_account_id AND {MARKET} <=> next_market")
+def jump(walk: DataFrame, link: str, **adopted: str) -> DataFrame:
+    """One pass of pointer jumping: each row follows the SQL condition `link` several times.
+
+    The columns of the row that it arrives at, as they were before the pass, are called `next_...`.
+    `adopted` gives the new values of those of its own columns that change.
+    """
+    known = walk.selectExpr(*(f"{column} AS next_{column}" for column in walk.columns))
+    columns = [f"{adopted[c]} AS {c}" if c in adopted else c for c in walk.columns]
     for _ in range(JUMPS_PER_PASS):
-        walk = walk.join(known, link, "left").selectExpr(
-            *_ACCOUNT,
-            "next_ancestor_id AS ancestor_id",
-            "next_is_resolved AS is_resolved",
-            "next_principal_supplier_id AS principal_supplier_id",
-            "if(is_resolved, chain_length, chain_length + next_chain_length) AS chain_length",
-        )
+        walk = walk.join(known, F.expr(link), "left").selectExpr(*columns)
     return walk
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from shelfscore.columns import KEY
 from shelfscore.functions.dates import MONTHLY, YTD, Calendar, DateRange, month_start
-from shelfscore.operators import assortment, sales, supply, wide
+from shelfscore.operators import assortment, branches, sales, supply, wide
 from shelfscore.operators.measures import MetricTable
 from shelfscore.operators.rollup import roll_up, roll_up_together
 from shelfscore.operators.series import MASTER_LEVELS, TOTAL, Scope
@@ -114,6 +114,15 @@ class MetricPlan:
         months = self.settings.run_date.month if self.settings.like_for_like_years else 12
         return sales.market_customers(orders, months)
 
+    def branch_sales(self) -> DataFrame:
+        calendar, products = self.scope.calendar, self.facts.products
+        tree, fact = side_by_side(
+            self.facts.raw.spark,
+            lambda: stage(branches.label_branches(products.accounts), "tree"),
+            lambda: self.facts.rows("financial_month_fact", calendar.days),
+        )
+        return branches.branch_sales(tree, fact, calendar)
+
     def prev_year_margins(self, window: DateRange) -> DataFrame:
         earlier = DateRange(month_start(window.start, -12), month_start(window.end, -12))
         fact = self.facts.rows("financial_month_fact", earlier.whole_months())

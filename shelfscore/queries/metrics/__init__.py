@@ -38,6 +38,13 @@ def sales_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return Scorecard(spark, data_dir, settings).metrics.table("sales_rollup")
 
 
+def account_branch_sales(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The sales of every supplier account, and of all accounts below it, for every period."""
+    return Scorecard(spark, data_dir, settings).metrics.branch_sales()
+
+
 def financial_prev_year(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscore.operators import catalog, hierarchy, sourcing
+from shelfscore.operators import branches, catalog, hierarchy, sourcing, unrooted
 from shelfscore.plans.scorecard import Scorecard
 from shelfscore.settings import DEFAULTS, Settings
 
@@ -21,6 +21,25 @@ def family_members(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return hierarchy.family_members(card.products.accounts)
 
 
+def unrooted_accounts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish the accounts that the hierarchy drops, with the cause and the link to repair."""
+    card = Scorecard(spark, data_dir, settings)
+    everywhere = card.raw.read_all("supplier_accounts")
+    selected = card.raw.selected(everywhere)
+    dropped = unrooted.unrooted_accounts(selected, card.products.accounts, everywhere)
+    return card.publish("unrooted_accounts", dropped)
+
+
+def account_branches(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish every account's depth, and the interval of positions that its branch takes up."""
+    card = Scorecard(spark, data_dir, settings)
+    return card.publish("account_branches", branches.label_branches(card.products.accounts))
+
+
 def category_tree(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The master category paths, cleaned and given a top level."""
     card = Scorecard(spark, data_dir, settings)

@@ -10,6 +10,7 @@ from shelfscore.functions.numbers import money, money_sum, ratio
 from shelfscore.operators.quantiles import percentiles, ranked_values
 from shelfscore.operators.relational import aggregate, lookup
 from shelfscore.operators.segmentation import LEVERS, REACH_LED
+from shelfscore.settings import DEFAULTS, Settings
 
 # The share of sizeable suppliers that each segment is expected to hold, in percent.
 SEGMENT_TARGETS = {"Key Accounts": 18.5, "Standard": 23, "Niche": 7, "Long Tail": 51}
@@ -169,7 +170,9 @@ def _pearson(score: str, outcome: str) -> str:
     return f"if({varies}, {ratio(f'covar_pop({score}, {outcome})', spread)}, NULL)"
 
 
-def segment_migration(principals: DataFrame, former: tuple[int, ...] = FORMER_WEIGHTS) -> DataFrame:
+def segment_migration(
+    principals: DataFrame, settings: Settings = DEFAULTS, former: tuple[int, ...] = FORMER_WEIGHTS
+) -> DataFrame:
     """Suppliers and profit by their segment under the `former` weights and under today's."""
     points = {
         "abv_score": REACH_LED.abv_points,
@@ -177,7 +180,7 @@ def segment_migration(principals: DataFrame, former: tuple[int, ...] = FORMER_WE
         "penetration_score": REACH_LED.penetration_points,
     }
     reweighted = " + ".join(f"{w} * {score} / {p}" for w, (score, p) in zip(former, points.items()))
-    earlier = REACH_LED.segment_of(f"round({reweighted}, 6)")
+    earlier = REACH_LED.segment_of(f"round({reweighted}, 6)", settings)
     moves = aggregate(
         principals,
         [MARKET, "time_period", f"{earlier} AS from_segment", "segment AS to_segment"],

@@ -48,7 +48,7 @@ class SegmentRules:
         frequency_points: Points for orders per customer.
         penetration_points: Points for the share of the market's customers.
         scores_small_owners: Whether owners below the sales threshold can earn points.
-        niche_from: How an unimportant owner's productivity must compare to be a niche.
+        niche_from: How a niche's productivity must compare with the cut-off.
     """
 
     abv_points: int
@@ -57,15 +57,18 @@ class SegmentRules:
     scores_small_owners: bool
     niche_from: str
 
-    def segment_of(self, productivity: str) -> str:
+    def segment_of(self, productivity: str, settings: Settings) -> str:
         """Expression for the segment, from `importance_score` and the score `productivity`."""
-        return f"""CASE WHEN importance_score > 15 AND {productivity} >= 40 THEN 'Key Accounts'
-                        WHEN importance_score > 15 THEN 'Standard'
-                        WHEN {productivity} {self.niche_from} THEN 'Niche' ELSE 'Long Tail' END"""
+        is_important = f"importance_score > {settings.importance_cutoff}"
+        cutoff = settings.productivity_cutoff
+        return f"""CASE WHEN {is_important} AND {productivity} >= {cutoff} THEN 'Key Accounts'
+                        WHEN {is_important} THEN 'Standard'
+                        WHEN {productivity} {self.niche_from} {cutoff} THEN 'Niche'
+                        ELSE 'Long Tail' END"""
 
 
-REACH_LED = SegmentRules(30, 30, 40, False, ">= 40")
-BASKET_LED = SegmentRules(50, 30, 20, True, "> 40")
+REACH_LED = SegmentRules(30, 30, 40, False, ">=")
+BASKET_LED = SegmentRules(50, 30, 20, True, ">")
 
 
 def supplier_segmentation(
@@ -102,7 +105,7 @@ def segment(
         *(f"round({score}, 9) AS {score}" for score in LEVER_SCORES),
         f"round({' + '.join(LEVER_SCORES[1:])}, 9) AS productivity_score",
     )
-    return scored.selectExpr("*", f"{rules.segment_of('productivity_score')} AS segment")
+    return scored.selectExpr("*", f"{rules.segment_of('productivity_score', settings)} AS segment")
 
 
 def lever_ranges(owners: DataFrame, settings: Settings) -> DataFrame:

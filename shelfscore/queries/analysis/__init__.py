@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscore.operators import analysis
 from shelfscore.operators.clustering import Clustering, cluster_suppliers
+from shelfscore.operators.cutoffs import review_cutoffs
 from shelfscore.plans.scorecard import Scorecard
 from shelfscore.settings import DEFAULTS, Settings
 from shelfscore.sources.scratch import stage
@@ -28,7 +29,7 @@ def segment_migration(
 ) -> DataFrame:
     """The suppliers and profit that change segment as the weights go from 40-30-30 to 30-30-40."""
     card = Scorecard(spark, data_dir, settings)
-    return analysis.segment_migration(card.ratings.sizeable_owners("principal"))
+    return analysis.segment_migration(card.ratings.sizeable_owners("principal"), settings)
 
 
 def segment_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -37,6 +38,14 @@ def segment_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return analysis.segment_drift(card.ratings.sizeable_owners("principal"))
 
 
+def segment_threshold_review(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each month's cut-offs that bring the segments nearest their targets, and whom they move."""
+    card = Scorecard(spark, data_dir, settings)
+    return review_cutoffs(card.ratings.sizeable_owners("principal"), settings)
+
+
 def market_normalised_features(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from shelfscore.columns import KEY
+from shelfscore.columns import KEY, MARKET, OWNER_LEVEL
 from shelfscore.functions.dates import Calendar
 from shelfscore.functions.numbers import money
 from shelfscore.functions.text import quoted
@@ -76,6 +76,20 @@ def roll_up_together(scope: Scope, tables: Sequence[MetricTable]) -> DataFrame:
     return _keyed(scope, series.name(settle(values, "values")), tables)
 
 
+def summarise_months(scope: Scope, fact: Measures) -> DataFrame:
+    """The fact's mergeable measures per owner, level and month, with sketches left as sketches.
+
+    Every month of the fact counts, whatever the scope's calendar. Each market's month also has a
+    row for all owners together, with null for the owner and level.
+    """
+    cells = stage(aggregate(fact.rows, [*scope.cell, "month_start"], *_firsts(fact)), "months")
+    series, merge = SharedSeries(scope, cells), _merges(fact)
+    spread = series.spread(series.locate(cells))
+    totals = series.name(aggregate(spread, [*series.group, "month_start"], *_named(merge)))
+    keyed = _labelled(scope, totals).selectExpr(MARKET, *OWNER_LEVEL, "month_start", *merge)
+    return union_all([keyed, aggregate(cells, [MARKET, "month_start"], *_named(merge))])
+
+
 def _totals(scope: Scope, series: Series, months: DataFrame, facts: list[Measures]) -> DataFrame:
     """Every measure of `facts` per group of series and period."""
     merge = {name: value for fact in facts for name, value in _merges(fact).items()}
@@ -94,15 +108,19 @@ def _totals(scope: Scope, series: Series, months: DataFrame, facts: list[Measure
     )
 
 
-def _keyed(scope: Scope, values: DataFrame, tables: Sequence[MetricTable]) -> DataFrame:
-    """The final form: key columns for series, money for cents, and only the covered keys."""
+def _labelled(scope: Scope, values: DataFrame) -> DataFrame:
     owners, levels = zip(*scope.pairs)
-    labelled = values.selectExpr(
+    return values.selectExpr(
         "* EXCEPT (entity_key)",
         f"{_constants(owners)}[pair] AS division_type",
         f"{_constants(levels)}[pair] AS supplier_level",
         "coalesce(entity_key, brand_sup) AS entity_key",
     )
+
+
+def _keyed(scope: Scope, values: DataFrame, tables: Sequence[MetricTable]) -> DataFrame:
+    """The final form: key columns for series, money for cents, and only the covered keys."""
+    labelled = _labelled(scope, values)
     columns = {
         column: money(f"{column} * 0.01") if isinstance(value, Cents) else column
         for table in tables
@@ -124,6 +142,13 @@ def _per_month(scope: Scope, fact: Measures) -> DataFrame:
         fact.rows.where(scope.calendar.days.holds("month_start")),
         [*scope.cell, "month_start"],
         f"{fact.whole_years} AS whole_years",
+        *_firsts(fact),
+    )
+
+
+def _firsts(fact: Measures) -> tuple[str, ...]:
+    """How to get a first total of each mergeable measure from the fact's rows."""
+    return (
         *(f"sum({value}) AS {name}" for name, value in fact.sums.items()),
         *(f"sum({_to_cents(value)}) AS {name}" for name, value in fact.money.items()),
         *(f"max({value}) AS {name}" for name, value in fact.maxima.items()),

@@ -37,6 +37,9 @@ REACH = {
     "total_warehouses": "warehouse_id",
 }
 
+# Sketches ignore empty text, which is an id like any other here.
+SKETCHED_IDS = {name: f"concat('#', {column})" for name, column in REACH.items()}
+
 # Sales, funding and rebate less the cost of goods, as a share of sales.
 TOTAL_MARGIN = ratio("net_sales_lc + funding_lc - cogs_lc + coalesce(rebate, 0)", "net_sales_lc")
 
@@ -118,9 +121,7 @@ def financial_reach_approx(fact: DataFrame) -> MetricTable:
     Only one sketch per cell is spread over the keys, so the cost of that step does not grow with
     the number of lines. The estimates do not depend on the order of the rows.
     """
-    # Sketches ignore empty text, which is an id like any other here.
-    ids = {name: f"concat('#', {column})" for name, column in REACH.items()}
-    measures = Measures(fact, money=unchanged("net_sales_eur"), estimates=ids)
+    measures = Measures(fact, money=unchanged("net_sales_eur"), estimates=SKETCHED_IDS)
     columns = {**zero_filled("net_sales_eur"), **unchanged(*REACH)}
     return MetricTable("financial_reach_approx", measures, columns)
 

@@ -12,9 +12,10 @@ from pathlib import Path
 from shelfscore.columns import MARKET
 from shelfscore.functions.dates import MONTHLY, QUARTERLY, YTD
 from shelfscore.plans import countries, loads, runs
-from shelfscore.plans.audit import audit_published
+from shelfscore.plans.audit import audit_published, check_freshness, check_scoring_inputs
 from shelfscore.plans.derived import DerivedTables
 from shelfscore.plans.facts import FACT_TABLES
+from shelfscore.plans.reach import refresh_reach, stored_reach
 from shelfscore.plans.restatement import restate
 from shelfscore.plans.scorecard import Scorecard
 from shelfscore.queries import all_queries
@@ -79,6 +80,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("classic", _classic)
     command("check", _check)
+    command("check-inputs", _check_inputs)
+    command("freshness", _freshness)
     command("status", _status)
 
     export = command("export", _export)
@@ -88,8 +91,9 @@ def build_parser() -> argparse.ArgumentParser:
     by_country = command("countries", _countries)
     by_country.add_argument("--countries", help="regular expression that selects country codes")
 
-    refresh = command("refresh", _refresh)
-    refresh.add_argument("--look-back-days", type=int, default=loads.LOOK_BACK_DAYS)
+    refresh, reach = command("refresh", _refresh), command("reach", _reach)
+    for recent in (refresh, reach):
+        recent.add_argument("--look-back-days", type=int, default=loads.LOOK_BACK_DAYS)
 
     backfill = command("backfill", _backfill)
     for ranged in (backfill, command("restate", _restate)):
@@ -108,7 +112,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, default=streams.CATCH_UP.files_per_batch)
     stream.add_argument("--interval", help="keep watching for files, such as every '5 minutes'")
 
-    for partial_load in (refresh, backfill, append, stream, by_country):
+    for partial_load in (refresh, reach, backfill, append, stream, by_country):
         partial_load.add_argument(
             "--stored-master", action="store_true", help="use the published product master"
         )
@@ -141,6 +145,26 @@ def _check(card: Scorecard, options: argparse.Namespace) -> None:
         raise SystemExit(f"{len(failures)} checks failed")
 
 
+def _check_inputs(card: Scorecard, options: argparse.Namespace) -> None:
+    """Check that the published scores had their inputs, and exit with an error if not."""
+    report = check_scoring_inputs(card.spark, card.settings.output_dir, card.raw.markets())
+    failures = sorted(card.raw.selected(report).where("NOT passed").collect())
+    for market, check, checked, sound, _ in failures:
+        print(f"{market}: {check} holds for {sound} of {checked}")
+    if failures:
+        raise SystemExit(f"{len(failures)} checks failed")
+
+
+def _freshness(card: Scorecard, options: argparse.Namespace) -> None:
+    """Show the facts that lack months with sales; exit with an error if any is of this year."""
+    report = check_freshness(card.spark, card.settings.output_dir, card.settings.run_date)
+    lagging = sorted(card.raw.selected(report).where("size(missing_months) > 0").collect())
+    for row in lagging:
+        print(f"{row.table_name}, {row[MARKET]}: lacks {', '.join(map(str, row.missing_months))}")
+    if incomplete := sum(not row.ytd_complete for row in lagging):
+        raise SystemExit(f"{incomplete} facts leave a market's year to date incomplete")
+
+
 def _status(card: Scorecard, options: argparse.Namespace) -> None:
     """Show each derived table's rows and faulty scores per market, and where it is stale."""
     DerivedTables(card).figures().show(1000, truncate=False)
@@ -164,6 +188,13 @@ def _refresh(card: Scorecard, options: argparse.Namespace) -> None:
     loads.refresh_order_lines(card, options.look_back_days)
 
 
+def _reach(card: Scorecard, options: argparse.Namespace) -> None:
+    """Refresh the monthly reach summaries, and publish the estimates that follow from them."""
+    _prepare(card, options)
+    refresh_reach(card, options.look_back_days)
+    card.publish("reach_estimates", stored_reach(card))
+
+
 def _backfill(card: Scorecard, options: argparse.Namespace) -> None:
     """Rebuild a range of dates of a fact table in restartable chunks."""
     _prepare(card, options)

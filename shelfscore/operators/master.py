@@ -57,6 +57,11 @@ RADAR_AXES = {
     "front_margin": "Front Margin",
 }
 
+# Each sales-weighted numerator, with its score.
+WEIGHTED_SCORES = {
+    f"wscore_num_{score.removeprefix('score_').removesuffix('_score')}": score for score in SCORES
+}
+
 _RATIO_COLUMNS = tuple(f"{value} AS ratio_{name}" for name, value in RATIOS.items())
 
 
@@ -85,19 +90,12 @@ def supplier_master(
         .join(segments, list(KEY), "left")
         .selectExpr(
             "*",
-            *(
-                f"{score} * net_sales_eur AS wscore_num_{_indicator(score)}"
-                for score in SCORES
-            ),
+            *(f"{score} * net_sales_eur AS {name}" for name, score in WEIGHTED_SCORES.items()),
             "net_sales_eur AS wscore_denom",
         )
     )
 
 
-def _indicator(score: str) -> str:
-    return score.removeprefix("score_").removesuffix("_score")
-
-
 def radar_benchmarks(master: DataFrame) -> DataFrame:
     """Sales-weighted commercial scores, as a percentage of full points, one row per axis.
 

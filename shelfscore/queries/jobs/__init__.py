@@ -13,9 +13,9 @@ from shelfscore.columns import KEY, MARKET
 from shelfscore.functions.dates import MONTHLY, QUARTERLY, DateRange, month_of
 from shelfscore.functions.numbers import money_sum
 from shelfscore.operators.relational import aggregate
-from shelfscore.plans import countries, loads
-from shelfscore.plans.audit import audit_published
-from shelfscore.plans.runs import row_counts, run_daily
+from shelfscore.plans import countries, loads, reach
+from shelfscore.plans.audit import audit_published, check_freshness, check_scoring_inputs
+from shelfscore.plans.runs import Run, row_counts, run_daily
 from shelfscore.plans.scorecard import Scorecard
 from shelfscore.settings import DEFAULTS, Settings
 from shelfscore.streaming import orders as streams
@@ -81,6 +81,38 @@ def published_table_audit(
     return audit_published(spark, card.settings.output_dir, settings.run_date, card.raw.markets())
 
 
+def scoring_inputs_check(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Run the daily job unless that is done, and check that its scores had all their inputs."""
+    card = Scorecard(spark, data_dir, settings)
+    run_daily(card)
+    return check_scoring_inputs(spark, card.settings.output_dir, card.raw.markets())
+
+
+def source_freshness(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Load the facts unless that is done, and show which lag behind the sales or skip months."""
+    card = Scorecard(spark, data_dir, settings)
+    Run(card).store_facts()
+    return check_freshness(spark, card.settings.output_dir, settings.run_date)
+
+
+def reach_summary_refresh(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Summarise the orders by month and refresh that twice; show the reach of every key.
+
+    All three runs use the latest product master, so that the months agree on who supplies what.
+    """
+    card = Scorecard(spark, data_dir, settings)
+    for run_date in (*EARLIER_REFRESHES, settings.run_date):
+        dated = replace(card.settings, run_date=run_date)
+        reach.refresh_reach(Scorecard(spark, data_dir, dated, card.products))
+    return reach.stored_reach(card)
+
+
 def country_scoped_load(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -12,9 +12,10 @@ from tests.support import SqlResults, assert_same_rows
 
 QUERIES = all_queries()
 
-# Estimates and clusters have no single right answer, and two jobs depend on what earlier runs have
-# stored. They are tested in modules of their own.
+# Estimates, clusters and the order of siblings have no single right answer, and two jobs depend on
+# what earlier runs have stored. They are tested in modules of their own.
 WITHOUT_DEFINITION = {
+    "account_branches",
     "financial_reach_approx",
     "market_customers_approx",
     "margin_quartiles_approx",
@@ -24,8 +25,8 @@ WITHOUT_DEFINITION = {
     "published_table_audit",
 }
 
-# The two whole runs are compared, with every table that they store, in test_runs.py.
-WHOLE_RUNS = {"scorecard_daily_run", "score_overview"}
+# Whole runs and the checks of what they store are compared with their definitions in test_runs.py.
+WHOLE_RUNS = {"scorecard_daily_run", "score_overview", "scoring_inputs_check", "source_freshness"}
 
 
 @pytest.fixture(scope="module")

@@ -26,6 +26,8 @@ from shelfscore.queries.jobs import (
     published_table_audit,
     scorecard_daily_run,
     scorecard_incremental_run,
+    scoring_inputs_check,
+    source_freshness,
 )
 from tests.damage import write_damaged_copy
 from tests.support import (
@@ -215,6 +217,12 @@ def test_a_restatement_for_another_run_date_is_refused(published):
     assert set(versions(published).values()) == {1}
 
 
+@pytest.mark.parametrize("check", [scoring_inputs_check, source_freshness])
+def test_a_check_matches_its_definition_and_changes_nothing(check, published, damaged, wanted):
+    assert_same_rows(check(published.spark, damaged, published.settings), wanted[check.__name__])
+    assert set(versions(published).values()) == {1}
+
+
 def test_the_audit_reads_what_is_stored_and_reports_every_fault(published, damaged, wanted):
     card, key = published, f"(table_name, {MARKET}, check_name)"
     report = published_table_audit(card.spark, damaged, card.settings)

@@ -28,13 +28,13 @@ _JOINED_BYTES = 2048
 _SPACE_MARK = "Ġ"
 
 # A tokenizer whose tokens depend on neighbouring words encodes this text differently in parts.
-_PROBE = "It's  one of the\n\n  New York\t'll ÉTÉ é \xa0 x  12 345 etc., a.b c!?\r\n end.\n  "
+PROBE = "It's  one of the\n\n  New York\t'll ÉTÉ é \xa0 x  12 345 etc., a.b c!?\r\n end.\n  "
 
 
 def document_encoder(spark: SparkSession, path: str, end_id: int) -> PerWorker[DocumentEncoder]:
     """The encoder of the tokenizer file `path`, for use in tasks."""
     build = partial(DocumentEncoder, Path(path).read_text(encoding="utf-8"), end_id)
-    if not build().is_exact_for(_PROBE):
+    if not build().is_exact_for(PROBE):
         raise ValueError(f"{path} does not encode words independently of their neighbours")
     return PerWorker(spark, build)
 
@@ -57,14 +57,14 @@ class DocumentEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` in order, and each text's offsets among them."""
-        words, text_offsets = cut_words(texts, _starts_word)
+        words, text_offsets = cut_words(texts, starts_word)
         ids, word_offsets = self._words.values(words, np.uint32)
         offsets = word_offsets[text_offsets]
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
     def is_exact_for(self, text: str) -> bool:
         """Whether `text` gets the same ids whole, by this encoder, and one word at a time."""
-        words = cut_words(pa.array([text]), _starts_word)[0].cast(pa.string())
+        words = cut_words(pa.array([text]), starts_word)[0].cast(pa.string())
         whole, parts = (_encode_each(self._tokenizer, t)[0] for t in ([text], python_values(words)))
         own = self.encode(pa.array([text]))[0][:-1]
         return np.array_equal(whole, parts) and np.array_equal(whole, own)
@@ -139,7 +139,8 @@ def _may_end_space(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return doubtful
 
 
-def _starts_word(data: np.ndarray) -> np.ndarray:
+def starts_word(data: np.ndarray) -> np.ndarray:
+    """The bytes that open a run of white space, or are common punctuation after a letter."""
     starts = (data == 0x20) | (data - np.uint8(0x09) <= 4)
     spaces = np.flatnonzero(starts)
     starts[spaces[_may_end_space(data, spaces - 1)]] = False

@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscore.llm import (
+    bpe_codec,
+    centroid_clustering,
     embedding_dedup,
+    filter_audit,
     html_extraction,
     lm_scoring,
     packing,
@@ -21,16 +24,27 @@ from shelfscore.llm import (
 from shelfscore.llm.corpus import held_out, read_table
 from shelfscore.llm.token_store import TokenStore
 from shelfscore.llm.vocabularies import PieceVocabulary, tokenizer_file
+from shelfscore.operators.relational import aggregate
 from shelfscore.sources.scratch import scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
-STORE_TOKENIZER = "word_bpe_49k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 SEQUENCE_TOKENS = 1024
 MIN_COSINE = 0.98
 LANGUAGE_MODEL_FOLDS = 10
 TOXICITY_FOLDS = 5
+CLUSTERING = {"k": 8, "rounds": 10, "dimensions": 64, "scale": 1024, "seed": 3}
+
+# When a document fails each audited filter: short, repetitive, shouting, with symbols, or a copy.
+AUDITED_FILTERS = {
+    "A": "size(words) < 200",
+    "B": "100L * size(array_distinct(words)) < 50L * size(words)",
+    "C": "100L * regexp_count(text, '[A-Z]') > 2L * length(text)",
+    "D": "text RLIKE '[#$%&*|]'",
+    "E": filter_audit.IS_COPY,
+}
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -44,6 +58,29 @@ def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return embedding_dedup.near_duplicates(read_table(spark, sf_dir, "embeddings"), MIN_COSINE)
 
 
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per vector, its cluster and distance, the inertias, and a digest of its centroid."""
+    clustering = centroid_clustering.cluster(read_table(spark, sf_dir, "embeddings"), **CLUSTERING)
+    clusters = clustering.summary().selectExpr(
+        "cluster",
+        "try_cast(inertia AS bigint) AS cluster_inertia",
+        "try_cast(sum(inertia) OVER () AS bigint) AS inertia",
+        "sha2(array_join(cast(centroid AS array<string>), ','), 256) AS centroid_sha256",
+    )
+    described = clustering.members.join(F.broadcast(clusters), "cluster")
+    return described.select(*clustering.members.columns, *clusters.columns[1:])
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per source, what five filters remove in each of their orders, and which labels that costs."""
+    docs = read_table(spark, sf_dir, "documents")
+    verdicts = "bool_or(quality = 1) AS is_good", "bool_or(toxic = 1) AS is_toxic"
+    labels = aggregate(read_table(spark, sf_dir, "labels"), ["doc_id"], *verdicts)
+    masks = filter_audit.failure_masks(docs, list(AUDITED_FILTERS.values()))
+    losses = {"good_lost": "is_good", "toxic_lost": "is_toxic"}
+    return filter_audit.audit(masks.join(labels, "doc_id", "left"), list(AUDITED_FILTERS), losses)
+
+
 def simhash_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, its SimHash in hexadecimal and the first document of its group."""
     return simhash.near_duplicates(read_table(spark, sf_dir, "documents")).selectExpr(
@@ -110,10 +147,21 @@ def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, the number of BPE ids, and digests of them and their decoded text."""
+    docs = read_table(spark, sf_dir, "documents")
+    return bpe_codec.round_trip(docs, tokenizer_file(WORD_TOKENIZER)).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(cast(ids AS array<string>), ' '), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
 def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the documents to a token store, and report each one's place and checksum in it."""
     store = TokenStore(spark, scratch_folder(spark, "tokens"))
-    store.write(read_table(spark, sf_dir, "documents"), tokenizer_file(STORE_TOKENIZER), END_ID)
+    store.write(read_table(spark, sf_dir, "documents"), tokenizer_file(WORD_TOKENIZER), END_ID)
     return store.read().selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 

@@ -17,7 +17,7 @@ from shelfscore.llm.token_store import TokenStore
 from shelfscore.llm.vocabularies import tokenizer_file
 from tests.llm.support import ODD_DOCS, documents, prose, unordered
 
-TOKENIZER = tokenizer_file(queries.STORE_TOKENIZER)
+TOKENIZER = tokenizer_file(queries.WORD_TOKENIZER)
 DOCS = ODD_DOCS + [((-3) ** n + 100, prose(n, 60)) for n in range(1, 39)]
 
 

@@ -25,7 +25,7 @@ def encoders(name):
     return DocumentEncoder(Path(path).read_text(encoding="utf-8"), 2), Tokenizer.from_file(path)
 
 
-@pytest.mark.parametrize("name", [queries.STORE_TOKENIZER, queries.PACKING_TOKENIZER])
+@pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, queries.PACKING_TOKENIZER])
 @settings(deadline=None, max_examples=300)
 @given(st.lists(TEXTS, min_size=1, max_size=5))
 def test_word_by_word_equals_the_library_on_whole_texts(name, texts):

@@ -11,7 +11,7 @@ repeated; further columns are ignored, and an empty table gives no rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 from itertools import repeat
 
@@ -21,11 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscore.llm.arrays import python_values
-from shelfscore.llm.html_tree import parse
-from shelfscore.llm.page_cleaning import Importance, features, main_text, node_keys
+from shelfscore.llm.html_tree import Page, parse
+from shelfscore.llm.page_cleaning import (
+    MAX_DISTINCT_SIBLINGS,
+    Importance,
+    features,
+    main_text,
+    node_keys,
+)
 from shelfscore.llm.tasks import PerWorker, map_slices, whole
 from shelfscore.operators.relational import aggregate, lookup
-from shelfscore.sources.scratch import stage
+from shelfscore.sources.scratch import release, stage
 
 # Text that all of a node's pages share falls below this from three pages on.
 THRESHOLD = 0.35
@@ -47,17 +53,63 @@ _EXTRACTED = "page_id long, url string, text string"
 _NONE: frozenset[int] = frozenset()
 
 
-def style_tree(pages: DataFrame) -> DataFrame:
+def style_tree(pages: DataFrame, max_siblings: int = MAX_DISTINCT_SIBLINGS) -> DataFrame:
     """The fields of `Importance` for every `node` that at least two distinct pages have."""
+    return _merged(_features(_hosted(pages), max_siblings))
 
-    def page_features(part: pa.RecordBatch) -> np.ndarray:
-        contents = zip(python_values(part["html"]), python_values(part["host"]))
-        rows = [row for html, host in contents for row in features(parse(html), host)]
-        return np.array(rows, np.int64).reshape(-1, 4).T
 
-    schema = "node long, feature long, length long, article long"
-    seen = map_slices(_hosted(pages).where("host <> ''"), page_features, schema, by="html")
-    spread = aggregate(seen.distinct(), ["node", "feature", "length"], "count(*) AS pages")
+def extract(
+    pages: DataFrame,
+    threshold: float = THRESHOLD,
+    max_broadcast_nodes: int = MAX_BROADCAST_NODES,
+    max_siblings: int = MAX_DISTINCT_SIBLINGS,
+) -> DataFrame:
+    """`page_id`, `url` and the main `text` of each page: its blocks in order, one per line.
+
+    Up to `max_siblings` unnamed siblings of one tag are told apart by position; more are a list,
+    and share one node. Each page is parsed twice, to build the tree and to be cleaned by it.
+    """
+
+    def clean(part: pa.RecordBatch, sites: Iterable[Mapping[int, Importance]]) -> list:
+        parsed = zip(_parsed(part, max_siblings), sites)
+        texts = [main_text(page, keys, site, threshold) for (page, keys), site in parsed]
+        return [part["page_id"], part["url"], texts]
+
+    pages = _hosted(pages)
+    seen = stage(_features(pages, max_siblings), "seen")
+    tree = stage(_merged(seen), "style-tree")
+    (entries,) = tree.selectExpr("nvl(sum(1 + size(fixed)), 0)").first()
+    if entries > max_broadcast_nodes:
+        return map_slices(
+            _with_own_nodes(pages, seen, tree),
+            lambda part: clean(part, map(_site, part["nodes"].to_pylist())),
+            _EXTRACTED,
+            by="html",
+        )
+    sites = PerWorker(pages.sparkSession, partial(_site, tree.toArrow().to_pylist()))
+    release(seen, tree)
+    return map_slices(pages, lambda part: clean(part, repeat(sites.get())), _EXTRACTED, by="html")
+
+
+def _parsed(part: pa.RecordBatch, max_siblings: int) -> Iterator[tuple[Page, list[int]]]:
+    for html, host in zip(python_values(part["html"]), python_values(part["host"])):
+        page = parse(html)
+        yield page, node_keys(page, host, max_siblings)
+
+
+def _features(pages: DataFrame, max_siblings: int) -> DataFrame:
+    def of_pages(part: pa.RecordBatch) -> np.ndarray:
+        parsed = zip(part["page"].to_pylist(), _parsed(part, max_siblings))
+        rows = [(page, *row) for page, own in parsed for row in features(*own)]
+        return np.array(rows, np.int64).reshape(-1, 5).T
+
+    schema = "page long, node long, feature long, length long, article long"
+    return map_slices(pages.where("host <> ''"), of_pages, schema, by="html")
+
+
+def _merged(seen: DataFrame) -> DataFrame:
+    once_each = seen.drop("page").distinct()
+    spread = aggregate(once_each, ["node", "feature", "length"], "count(*) AS pages")
     spread = stage(spread, "features")
     nodes = aggregate(
         spread,
@@ -78,28 +130,6 @@ def style_tree(pages: DataFrame) -> DataFrame:
     )
 
 
-def extract(
-    pages: DataFrame, threshold: float = THRESHOLD, max_broadcast_nodes: int = MAX_BROADCAST_NODES
-) -> DataFrame:
-    """`page_id`, `url` and the main `text` of each page: its blocks in order, one per line."""
-    tree = stage(style_tree(pages), "style-tree")
-    (entries,) = tree.selectExpr("nvl(sum(1 + size(fixed)), 0)").first()
-    if entries > max_broadcast_nodes:
-        return map_slices(
-            _with_own_nodes(_hosted(pages), tree),
-            lambda part: _clean(part, map(_site, part["nodes"].to_pylist()), threshold),
-            _EXTRACTED,
-            by="html",
-        )
-    sites = PerWorker(pages.sparkSession, partial(_site, tree.toArrow().to_pylist()))
-    return map_slices(
-        _hosted(pages),
-        lambda part: _clean(part, repeat(sites.get()), threshold),
-        _EXTRACTED,
-        by="html",
-    )
-
-
 def _fixed_blocks(spread: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per `node`, the blocks that nearly all its pages have, so about one page's worth at most.
 
@@ -117,21 +147,15 @@ def _fixed_blocks(spread: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _hosted(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(whole("url"), _HOST, 1))
-    return pages.select(
+    hosted = pages.select(
         F.col("page_id").cast("long"), "url", host.alias("host"), whole("html").alias("html")
     )
+    return hosted.withColumn("page", F.xxhash64("page_id", "url", "html"))
 
 
-def _with_own_nodes(pages: DataFrame, tree: DataFrame) -> DataFrame:
-    """`pages` with `nodes`, the rows of `tree` that each needs."""
-
-    def keys(part: pa.RecordBatch) -> list:
-        contents = zip(python_values(part["html"]), python_values(part["host"]))
-        return [part["page"], [list({*node_keys(parse(html), host)}) for html, host in contents]]
-
-    pages = pages.withColumn("page", F.xxhash64("page_id", "url", "html"))
-    needed = map_slices(pages, keys, "page long, nodes array<long>", by="html")
-    known = lookup(needed.selectExpr("page", "explode(nodes) AS node"), tree, ["node"], "inner")
+def _with_own_nodes(pages: DataFrame, seen: DataFrame, tree: DataFrame) -> DataFrame:
+    """`pages` with `nodes`, the rows of `tree` to which each has given a style."""
+    known = lookup(seen.where("length = 0").select("page", "node"), tree, ["node"], "inner")
     own = known.groupBy("page").agg(F.collect_set(F.struct(*tree.columns)).alias("nodes"))
     return lookup(pages, own, ["page"])
 
@@ -143,11 +167,3 @@ def _site(nodes: list[dict] | None) -> dict[int, Importance]:
         )
         for row in nodes or ()
     }
-
-
-def _clean(
-    part: pa.RecordBatch, sites: Iterable[Mapping[int, Importance]], threshold: float
-) -> list:
-    contents = zip(python_values(part["html"]), python_values(part["host"]), sites)
-    texts = [main_text(parse(html), host, site, threshold) for html, host, site in contents]
-    return [part["page_id"], part["url"], texts]

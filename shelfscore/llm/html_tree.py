@@ -12,6 +12,8 @@ from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from shelfscore.llm.page_names import ADVERTS, Names, read_names
+
 # HTML's elements, by the part that they play in a page.
 _LAYOUT = frozenset(
     "article aside center dialog div footer form header main menu nav section".split()
@@ -41,26 +43,17 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Names with which pages commonly declare an advert, also within a line of text.
-ADVERT_NAMES = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split()
-)
-
-# Classes such as `has-sidebar` or `tag-cookies` do not say what their element is.
-_QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
-
-_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass
 class Element:
-    """`names` are the words of its class, id and role; `style` is what kinds of block it holds."""
+    """`names` come from its class, id and role; `style` is what kinds of block it holds."""
 
     parent: int
     tag: str
-    names: tuple[str, ...]
+    names: Names
     style: list[str] = field(default_factory=list)
 
 
@@ -71,6 +64,7 @@ class Block(NamedTuple):
     text: str
     linked: int
     is_title: bool
+    is_heading: bool
     is_paragraph: bool
 
 
@@ -101,7 +95,7 @@ class _Open(NamedTuple):
 class _Parser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.page = Page([Element(0, "body", ())], [])
+        self.page = Page([Element(0, "body", Names())], [])
         self._open = [_Open("body", 0, 0, False)]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._text: list[str] = []
@@ -152,9 +146,9 @@ class _Parser(HTMLParser):
     def end_block(self) -> None:
         if self._text and (text := " ".join("".join(self._text).split())):
             _, element, block_depth, _ = self._open[-1]
-            is_title, is_paragraph = bool(self._depths["h1"]), self._open[block_depth].tag == "p"
-            linked = min(self._linked, len(text))
-            self.page.blocks.append(Block(element, text, linked, is_title, is_paragraph))
+            tag, is_title = self._open[block_depth].tag, bool(self._depths["h1"])
+            kind = is_title, is_title or tag in _HEADINGS, tag == "p"
+            self.page.blocks.append(Block(element, text, min(self._linked, len(text)), *kind))
         self._text, self._linked = [], 0
 
     def _break_line(self) -> None:
@@ -165,12 +159,12 @@ class _Parser(HTMLParser):
             self._text.append(" ")
             self._line_is_blank = True
 
-    def _enter(self, parent: int, tag: str, names: tuple[str, ...]) -> int:
+    def _enter(self, parent: int, tag: str, names: Names) -> int:
         """The element to which the content of a new block-level tag belongs."""
-        style, kind = self.page.elements[parent].style, " ".join((tag, *names))
+        style, kind = self.page.elements[parent].style, " ".join((tag, *names.words))
         if style[-1:] != [kind]:
             style.append(kind)
-        if names or tag in _LAYOUT or tag in _LISTS and not self._depths["article"]:
+        if names.words or tag in _LAYOUT or tag in _LISTS and not self._depths["article"]:
             self.page.elements.append(Element(parent, tag, names))
             return len(self.page.elements) - 1
         return parent
@@ -194,13 +188,11 @@ def _is_hidden(tag: str, values: dict[str, str | None]) -> bool:
     """Invisible, or an advert inside a block, which has no element by which to remove it later."""
     if "hidden" in values or values.get("aria-hidden") == "true":
         return True
-    if tag not in _BLOCKS and not ADVERT_NAMES.isdisjoint(_names(values)):
+    if tag not in _BLOCKS and ADVERTS & _names(values).declares:
         return True
     return bool(_INVISIBLE.search(values.get("style") or ""))
 
 
-def _names(values: dict[str, str | None]) -> tuple[str, ...]:
-    if not values:
-        return ()
-    labels = " ".join(values.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-    return tuple(sorted({name.lower() for name in _NAME.findall(_QUALIFIER.sub("", labels))}))
+def _names(values: dict[str, str | None]) -> Names:
+    labels = (values.get(name) or "" for name in ("class", "id", "role", "itemprop"))
+    return read_names(" ".join(labels) if values else "")

@@ -1,7 +1,8 @@
 """Placing one page in its site's style tree, and removing its unimportant branches.
 
 Entropy finds what a site repeats. It cannot find adverts or comments that differ on every page, or
-anything on a site of one page, so an element that its own markup declares as such has importance 0.
+anything on a site of one page, so tags and names serve as a prior beside it. They never remove the
+branch in which the page's important text turns out to lie.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from typing import NamedTuple
 
 import xxhash
 
-from shelfscore.llm.html_tree import ADVERT_NAMES, Block, Element, Page
+from shelfscore.llm import page_names
+from shelfscore.llm.html_tree import Block, Page
 
 # How much weight passes from an element's presentation to its children, for each style it has.
 ATTENUATION = 0.9
@@ -25,16 +27,13 @@ MAX_LINKED = 0.7
 # More unnamed siblings of one tag than this are a list of like things, and share one node.
 MAX_DISTINCT_SIBLINGS = 8
 
-# Tags and names with which pages commonly declare their main content, and what surrounds it.
+# What measured importance is worth under a name that hints at the frame, one that declares it, and
+# one that declares adverts or comments.
+HINTED_PRIOR, FRAME_PRIOR, FOREIGN_PRIOR = 0.5, 0.2, 0.02
+
+# Tags with which pages declare their main content, and what surrounds it.
 _CONTENT_TAGS = frozenset({"article", "main"})
-_CONTENT_NAMES = frozenset("article content entry main post story".split())
 _FRAME_TAGS = frozenset("aside dialog footer header menu nav".split())
-_FRAME_NAMES = ADVERT_NAMES | frozenset(
-    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
-    "cookies copyright dialog footer gdpr header masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup related replies reply share sharing sidebar signup "
-    "social subscribe toolbar topbar widget".split()
-)
 
 
 class Importance(NamedTuple):
@@ -57,24 +56,26 @@ class Importance(NamedTuple):
         return bool(self.fixed) and block.is_paragraph and _hash(block.text) in self.fixed
 
 
-def node_keys(page: Page, host: str) -> list[int]:
+_UNMEASURED = Importance()
+
+
+def node_keys(page: Page, host: str, max_siblings: int = MAX_DISTINCT_SIBLINGS) -> list[int]:
     """For each element its node in the style tree: a hash of the host and the path to it."""
-    kinds = [(e.parent, " ".join((e.tag, *e.names))) for e in page.elements]
+    kinds = [(e.parent, " ".join((e.tag, *e.names.words))) for e in page.elements]
     siblings, seen = Counter(kinds), Counter()
     keys = [_hash(host)]
     for element, kind in zip(page.elements[1:], kinds[1:]):
-        seen[kind] += not element.names and siblings[kind] <= MAX_DISTINCT_SIBLINGS
+        seen[kind] += not element.names.words and siblings[kind] <= max_siblings
         keys.append(_hash(f"{keys[element.parent]} {kind[1]} {seen[kind]}"))
     return keys
 
 
-def features(page: Page, host: str) -> Iterator[tuple[int, int, int, int]]:
+def features(page: Page, keys: list[int]) -> Iterator[tuple[int, int, int, int]]:
     """What a page adds to the style tree: node, feature, length, and the page's article.
 
     A feature is a block of text, or with length 0 a style. The article is a hash of the longest
     blocks, by which copies of a page count once and do not pass for a template.
     """
-    keys = node_keys(page, host)
     article = _hash("\n".join(nlargest(3, (block.text for block in page.blocks), key=len)))
     styles = {key: element.style for key, element in zip(keys, page.elements)}
     for key, style in styles.items():
@@ -83,13 +84,12 @@ def features(page: Page, host: str) -> Iterator[tuple[int, int, int, int]]:
         yield keys[block.element], _hash(block.text), len(block.text), article
 
 
-def main_text(page: Page, host: str, site: Mapping[int, Importance], threshold: float) -> str:
+def main_text(page: Page, keys: list[int], site: Mapping[int, Importance], threshold: float) -> str:
     """The blocks of `page` that are left when its unimportant branches are removed."""
-    outline = _Outline(page)
-    framed = outline.downwards([outline.is_frame(n) for n in outline.indexes])
+    measured = [site.get(key, _UNMEASURED) for key in keys]
+    framed = _Outline(page).framed(measured, threshold)
     outline = _Outline(Page(page.elements, [b for b in page.blocks if not framed[b.element]]))
     declared = outline.downwards(outline.declared_content())
-    measured = [site.get(key, Importance()) for key in node_keys(page, host)]
     eligible = declared if any(declared) else [True] * len(declared)
     content = [
         measured[n].content if eligible[n] and outline.is_prose(n) else 0.0 for n in outline.indexes
@@ -101,8 +101,9 @@ def main_text(page: Page, host: str, site: Mapping[int, Importance], threshold:
     peaks = outline.upwards(content, max)
     composite = outline.composite_importance(measured, content)
     weak = [mixed < threshold and peak < 2 * threshold for mixed, peak in zip(composite, peaks)]
-    removed = outline.downwards(weak)
-    kept = [eligible[n] and not removed[n] and content[n] >= threshold for n in outline.indexes]
+    removed, hinted = outline.downwards(weak), outline.downwards(outline.hints())
+    believed = [value * HINTED_PRIOR if doubt else value for value, doubt in zip(content, hinted)]
+    kept = [eligible[n] and not removed[n] and believed[n] >= threshold for n in outline.indexes]
     outline = _Outline(Page(page.elements, [b for b in outline.blocks if kept[b.element]]))
     article = declared if any(declared) else outline.downwards(outline.titled_bulk())
     return "\n".join(
@@ -118,14 +119,18 @@ class _Outline:
     def __init__(self, page: Page) -> None:
         self.elements, self.blocks = page
         self.indexes = range(len(self.elements))
-        self.own, self.linked, titles = ([0] * len(self.elements) for _ in range(3))
+        self.in_content = self.downwards([e.tag in _CONTENT_TAGS for e in self.elements])
+        self.own, self.linked, titles, headings = ([0] * len(self.elements) for _ in range(4))
         for block in self.blocks:
-            self.own[block.element] += len(block.text)
-            self.linked[block.element] += 0 if block.is_title else block.linked
-            titles[block.element] += len(block.text) * block.is_title
+            n = block.element
+            self.own[n] += len(block.text)
+            titles[n] += len(block.text) * block.is_title
+            headings[n] += block.is_heading
+            if not (block.is_title or block.is_heading and self._is_own_header(n)):
+                self.linked[n] += block.linked
         self.total = self.upwards(self.own, add)
         self.titled = self.upwards(titles, add)
-        self.in_content = self.downwards([e.tag in _CONTENT_TAGS for e in self.elements])
+        self.headed = self.upwards(headings, add)
 
     def upwards(self, values: list, combine: Callable) -> list:
         """Each element's value combined with those of all its descendants."""
@@ -145,21 +150,26 @@ class _Outline:
     def is_prose(self, n: int) -> bool:
         return self.own[n] > 0 and self.linked[n] <= MAX_LINKED * self.own[n]
 
-    def is_frame(self, n: int) -> bool:
-        """Declared as no content, and neither an article's own heading nor a wrapper around it."""
-        element = self.elements[n]
-        if self.titled[n] and self.in_content[n] and _may_head_article(element):
-            return False
-        if element.tag in _FRAME_TAGS:
-            return True
-        is_declared = element.tag == "form" or not _FRAME_NAMES.isdisjoint(element.names)
-        return is_declared and not self._wraps_article(n)
+    def framed(self, measured: list[Importance], threshold: float) -> list[bool]:
+        """Whether each element lies in the page's frame. The article and its ancestors never do."""
+        marks = [self._is_frame(n) for n in self.indexes]
+        n = self._article_region(marks, measured, threshold)
+        while n:
+            marks[n], n = False, self.elements[n].parent
+        return self.downwards(marks)
+
+    def hints(self) -> list[bool]:
+        """The minor elements in whose names a word of the frame occurs."""
+        return [
+            2 * total <= self.total[0] and not page_names.FRAME.isdisjoint(element.names.words)
+            for element, total in zip(self.elements, self.total)
+        ]
 
     def declared_content(self) -> list[bool]:
         """The innermost elements that credibly declare themselves the main content."""
         shares = [total / max(self.total[0], 1) for total in self.total]
         by_tag = [e.tag in _CONTENT_TAGS for e in self.elements]
-        named = [not _CONTENT_NAMES.isdisjoint(e.names) for e in self.elements]
+        named = [not page_names.CONTENT.isdisjoint(e.names.words) for e in self.elements]
         by_name = [named[n] and shares[n] > 0.5 for n in self.indexes]
         chosen = [bool(self.titled[n]) and (by_tag[n] or by_name[n]) for n in self.indexes]
         if not any(chosen):
@@ -182,6 +192,53 @@ class _Outline:
                 weighted[self.elements[n].parent] += composite[n] * self.total[n]
         return composite
 
+    def _is_frame(self, n: int) -> bool:
+        """Declared as no content, and neither an article's own heading nor a wrapper around it."""
+        tag, names = self.elements[n].tag, self.elements[n].names
+        is_own_title = self.titled[n] and self.in_content[n] and tag in _CONTENT_TAGS | {"h1"}
+        if is_own_title or self.headed[n] and self._is_own_header(n):
+            return False
+        is_declared = tag == "form" or bool(names.declares)
+        return tag in _FRAME_TAGS or is_declared and not self._wraps_article(n)
+
+    def _is_own_header(self, n: int) -> bool:
+        tag, declared = self.elements[n].tag, self.elements[n].names.declares
+        return self.in_content[n] and (declared == {"header"} or tag == "header" and not declared)
+
+    def _article_region(self, marks: list[bool], measured: list[Importance], least: float) -> int:
+        """The marked element, or else the body, whose own important text outweighs all others'.
+
+        A marked element stands a chance only with some evidence against its name: text in a content
+        tag, or, unless the rest of the page has an article, a heading or text seen to vary.
+        """
+        region, mass, tagged, varying = [0] * len(marks), Counter({0: 0}), set(), set()
+        for n, element in enumerate(self.elements):
+            region[n] = n if marks[n] else region[element.parent]
+            if self.is_prose(n) and measured[n].content >= least:
+                mass[region[n]] += self.own[n] * measured[n].content
+                if self.in_content[n]:
+                    tagged.add(region[n])
+                if measured[n] is not _UNMEASURED:
+                    varying.add(region[n])
+        titles = {b.element for b in self.blocks if b.is_title}
+        has_article = 0 in tagged or any(
+            element.tag == "article" or n in titles and measured[n].content >= least
+            for n, element in enumerate(self.elements)
+            if not region[n]
+        )
+        by_others = (e.names.declares & page_names.FOREIGN for e in self.elements)
+        foreign = self.downwards([mark and bool(names) for mark, names in zip(marks, by_others)])
+
+        def prior(n: int) -> float:
+            is_open = not has_article and self.elements[n].tag not in _FRAME_TAGS
+            if foreign[n]:
+                return FOREIGN_PRIOR if is_open and self.headed[n] else 0
+            if n == 0 or n in tagged:
+                return FRAME_PRIOR if n and 0 in tagged else 1
+            return FRAME_PRIOR if is_open and (self.headed[n] or n in varying) else 0
+
+        return max(mass, key=lambda n: prior(n) * mass[n])
+
     def _wraps_article(self, n: int) -> bool:
         body_text = self.total[n] - self.titled[n]
         return self.titled[n] > 0 and 2 * body_text > self.total[0] - self.titled[0]
@@ -191,9 +248,5 @@ class _Outline:
         return [mark and count == 1 for mark, count in zip(marks, within)]
 
 
-def _may_head_article(element: Element) -> bool:
-    return element.tag in _CONTENT_TAGS | {"header", "h1"} or "header" in element.names
-
-
 def _hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) >> 1

@@ -13,7 +13,8 @@ SCHEMA = "page_id long, url string, html string"
 
 
 def alone(markup):
-    return main_text(parse(markup), "example.com", {}, html_extraction.THRESHOLD)
+    page = parse(markup)
+    return main_text(page, node_keys(page, "example.com"), {}, html_extraction.THRESHOLD)
 
 
 def anonymous_page(n):
@@ -57,6 +58,50 @@ def test_markup_alone(markup, expected):
     assert alone(markup) == expected
 
 
+# Layouts whose names mislead, each with a place for a title and two for paragraphs.
+MISLEADING = [
+    "<div class='layout sidebar-left'><article><h2>{}</h2><p>{}<p>{}</article></div>",
+    "<form id=aspnetForm><article><h2>{}</h2><p>{}<p>{}</article><div id=menu>Home</div></form>",
+    "<article><h2>{}</h2><p>{}<section id=market-share><p>{}</section></article>",
+    "<article><header><h3><a href=/>{}</a></h3></header><p>{}<p>{}</article>",
+    "<article><h2>{}</h2><p>{}<p><span class=sponsor-name>{}</span></article>",
+    "<main><h2>{}</h2><p>{}<p>{}<div id=disqus_thread><h2>Replies</h2><p>{long}</div></main>",
+    "<main><div class=sidebar-right><h2>{}</h2><p>{}<p>{}</div></main>",
+    "<div class=banner><h2>{}</h2><p>{}<p>{}</div><div class=js-ad-slot>{long}</div>",
+    "<nav><a href=/>never closed</a><article><h2>{}</h2><p>{}<p>{}",
+    "<article><h2>{}</h2><p>{}<p>{}</article><div class=sidebar><h3>More</h3><p>{long}</div>",
+]
+
+
+def misleading_page(layout, n):
+    parts = [f"Title {n}", prose(n, 40), prose(-n, 10)]
+    return layout.format(*parts, long=prose(1000 + n, 900)), "\n".join(parts)
+
+
+@pytest.mark.parametrize("layout", MISLEADING)
+def test_misleading_names_do_not_cost_a_lone_page_its_article(layout):
+    markup, article = misleading_page(layout, 1)
+    assert alone(markup) == article
+
+
+@pytest.mark.parametrize("max_broadcast_nodes", [0, 1000])
+def test_a_site_of_many_layouts_keeps_articles_and_loses_templates(spark, max_broadcast_nodes):
+    bare = ["<div class=widget><p>{}<p>{}<p>{}</div>", "<section><p>{}<p>{}<p>{}</section>"]
+    pages = [misleading_page(layout, n) for n, layout in enumerate([*MISLEADING, *bare] * 6, 1)]
+    template = f"<div><p>{prose(0, 200)}</div>"
+    rows = [(n, "example.com", template + markup) for n, (markup, _) in enumerate(pages)]
+    found = html_extraction.extract(spark.createDataFrame(rows, SCHEMA), 0.35, max_broadcast_nodes)
+    assert [row.text for row in sorted(found.collect())] == [article for _, article in pages]
+
+
+def test_a_hint_in_a_name_tips_the_balance_for_text_that_recurs(spark):
+    page = "<article><p>{}<div class=author-share><p>{}</div><div class=fact><p>{}</div></article>"
+    parts = [(prose(n, 60), prose(-1 - n % 8, 9), prose(-20 - n % 8, 9)) for n in range(100, 140)]
+    rows = [(n, "example.com", page.format(*own)) for n, own in enumerate(parts)]
+    found = html_extraction.extract(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [row.text for row in sorted(found)] == [f"{body}\n{fact}" for body, _, fact in parts]
+
+
 def test_very_deep_and_very_long_pages():
     assert alone("<div><b>" * 20_000 + "deep") == "deep"
     assert alone("<p>line" * 50_000) == "\n".join(["line"] * 50_000)

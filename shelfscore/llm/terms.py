@@ -19,8 +19,6 @@ from shelfscore.operators.relational import aggregate
 # A stem is the start of a word, written with a star. It stands for the word's inflected forms.
 STEM_LENGTHS = (4, 5, 6, 7)
 
-# A training example is described by at most this many of its terms, the most telling ones.
-MAX_EXAMPLE_TERMS = 64
 EXAMPLE_COUNTS = "terms array<long>, counts array<long>"
 
 # A lexicon grows until each example has this many of its words, given terms with this support.
@@ -87,8 +85,8 @@ class Terms:
         return [names.filter(texts > 0), texts[texts > 0], sums[texts > 0].astype(float)]
 
 
-def telling_terms(examples: DataFrame, limit: int, min_precision: float) -> dict[str, float]:
-    """The terms most tied to a `target` of 1, the best first, each with its smoothed precision."""
+def telling_terms(examples: DataFrame, min_precision: float) -> dict[str, float]:
+    """All terms that several examples tie to a `target` of 1, best first, with their precision."""
     masses = map_slices(
         examples,
         lambda part: Terms(part["text"]).masses(part["target"].to_numpy()),
@@ -99,17 +97,14 @@ def telling_terms(examples: DataFrame, limit: int, min_precision: float) -> dict
         totals.where(f"mass >= 1.5 AND mass >= {min_precision} * texts")
         .withColumn("precision", F.expr("mass / (texts + 1)"))
         .orderBy(F.expr("mass * precision").desc(), F.length("term").desc(), "term")
-        .limit(limit)
     )
     return dict(best.select("term", "precision").collect())
 
 
 def example_counts(counts: Counts, n_texts: int) -> list[pa.ListArray]:
-    """Per text, its first MAX_EXAMPLE_TERMS terms and their counts."""
-    first = np.searchsorted(counts.text, counts.text)
-    kept = np.arange(len(first)) - first < MAX_EXAMPLE_TERMS
-    offsets = offsets_of(np.bincount(counts.text[kept], minlength=n_texts))
-    return [list_array(counts.term[kept], offsets), list_array(counts.count[kept], offsets)]
+    """Per text, all its terms and their counts."""
+    offsets = offsets_of(np.bincount(counts.text, minlength=n_texts))
+    return [list_array(counts.term, offsets), list_array(counts.count, offsets)]
 
 
 def collected_counts(examples: pa.Table) -> Counts:
@@ -118,13 +113,13 @@ def collected_counts(examples: pa.Table) -> Counts:
     return Counts(text, *(pc.list_flatten(examples[c]).to_numpy() for c in ("terms", "counts")))
 
 
-def learn_lexicon(examples: DataFrame, max_terms: int, candidates: int = 20_000) -> list[str]:
+def learn_lexicon(examples: DataFrame) -> list[str]:
     """Terms that between them explain the examples whose `target` is 1.
 
     Each is chosen for the examples that the earlier ones do not explain well yet. That keeps out
     the harmless rare words of a document that has many copies.
     """
-    precisions = telling_terms(examples, candidates, min_precision=0.7)
+    precisions = telling_terms(examples, min_precision=0.7)
     names, weights = list(precisions), np.array(list(precisions.values())) ** 4
     found = map_slices(
         examples.where("target = 1"),
@@ -136,7 +131,7 @@ def learn_lexicon(examples: DataFrame, max_terms: int, candidates: int = 20_000)
     roots = np.array([name.rstrip("*") for name in names])
     for wanted_hits, support in _COVERS:
         left = counts
-        while len(chosen) < max_terms:
+        while True:
             unexplained = (hits[left.text] < wanted_hits) & is_open[left.term]
             left = Counts(*(column[unexplained] for column in left))
             gains = np.bincount(left.term, np.minimum(left.count, 3), len(names)) * weights

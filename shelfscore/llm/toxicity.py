@@ -44,6 +44,9 @@ THRESHOLD = 0.5
 # The dense features start with a constant and the length, which owe nothing to the voters.
 _BEFORE_VOTES = 2
 
+# The share of shingles that two examples have in common is estimated from their smallest hashes.
+_SKETCH_HASHES = 32
+
 
 @dataclass(frozen=True)
 class Features:
@@ -77,15 +80,13 @@ class ToxicityModel:
 
 
 def fit(
-    docs: DataFrame,
-    labels: DataFrame | None = None,
-    max_examples: int = 30_000,
-    max_terms: int = 4096,
+    docs: DataFrame, labels: DataFrame | None = None, max_examples: int = 30_000
 ) -> ToxicityModel:
     """Learn from `docs`, and from `labels` (`doc_id`, `toxic`) for any of them.
 
     The label model covers all documents. The lexicons are learned from at most `max_examples`
-    labelled ones, and the classifier from as many of all, with at most `max_terms` terms.
+    labelled ones, and the classifier from as many of all. That is the only bound: examples are read
+    whole, and every term that they support is used.
     """
     docs = texts(docs)
     if labels is None:
@@ -96,7 +97,7 @@ def fit(
         "double(max(toxic)) AS target",
     )
     labels = stage(labels.join(docs.select("doc_id").distinct(), "doc_id"), "labels")
-    voters = Voters(learn_lexicon(_examples(docs, labels, max_examples), max_terms))
+    voters = Voters(learn_lexicon(_examples(docs, labels, max_examples)))
 
     votes = stage(lookup(_votes(docs, voters), labels, ["doc_id"]), "votes")
     # There is a row for each combination of votes that occurs, which the voters' number bounds.
@@ -110,7 +111,7 @@ def fit(
     by_votes = docs.sparkSession.createDataFrame(tally.append_column("posterior", [posteriors]))
     targets = lookup(votes, F.broadcast(by_votes), ["votes", "target"])
     examples = _examples(docs, targets.selectExpr("doc_id", "posterior AS target"), max_examples)
-    features = Features(voters, list(telling_terms(examples, max_terms, min_precision=0.6)))
+    features = Features(voters, list(telling_terms(examples, min_precision=0.6)))
     return ToxicityModel(features, label_model, _train(examples, features, max_examples))
 
 
@@ -137,18 +138,28 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 def _examples(docs: DataFrame, targets: DataFrame, limit: int) -> DataFrame:
     """The texts of at most `limit` of the ids in `targets`, drawn by hash, with their `target`.
 
-    Near copies mostly share their smallest shingle hash, and then count as one example.
+    Near copies count as one example. They mostly share their smallest shingle hash, and of those
+    that do, one is left out only if it also shares most of its shingles with the first.
     """
     drawn = stage(draw(targets, "doc_id", limit), "drawn")
     words = docs.join(F.broadcast(drawn), "doc_id").withColumn("words", F.split("text", " "))
-    shingle = "xxhash64(word, get(words, n + 1), get(words, n + 2))"
-    family = f"array_min(transform(words, (word, n) -> {shingle}))"
-    firsts = aggregate(
-        words.selectExpr("doc_id", "target", f"{family} AS family"),
-        ["family", f"target >= {THRESHOLD}"],
-        "min(struct(doc_id, target)) AS first",
+    shingles = "transform(words, (word, n) -> xxhash64(word, get(words, n + 1), get(words, n + 2)))"
+    distinct = aggregate(
+        words.selectExpr("doc_id", "target", f"{_sketch(f'array_distinct({shingles})')} AS own"),
+        ["own", f"target >= {THRESHOLD} AS is_toxic"],
+        "min(struct(doc_id, target)) AS example",
+    )
+    family = "OVER (PARTITION BY own[0], is_toxic ORDER BY example, own)"
+    shared = f"array_intersect({_sketch('array_union(own, lead)')}, array_intersect(own, lead))"
+    firsts = distinct.selectExpr("*", f"first(own) {family} AS lead").where(
+        f"own = lead OR 2 * size({shared}) <= greatest(size(own), size(lead))"
     )
-    return docs.join(F.broadcast(stage(firsts.select("first.*").distinct(), "examples")), "doc_id")
+    chosen = stage(firsts.select("example.*").distinct(), "examples", supersedes=drawn)
+    return docs.join(F.broadcast(chosen), "doc_id")
+
+
+def _sketch(hashes: str) -> str:
+    return f"slice(sort_array({hashes}), 1, {_SKETCH_HASHES})"
 
 
 def _votes(docs: DataFrame, voters: Voters) -> DataFrame:

@@ -1,12 +1,16 @@
 import random
 import zlib
+from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shelfscore.llm import queries, toxicity
+from shelfscore.llm.corpus import held_out, read_table
 from shelfscore.llm.label_model import fit_label_model
 from shelfscore.llm.terms import Terms
 from shelfscore.llm.voters import Voters
@@ -82,11 +86,69 @@ def test_empty_table(spark):
     assert (model.scores(pa.array(["", None, "any text"])) < 0.5).all()
 
 
-def test_query_accuracy_on_held_out_labels(spark, data_dir):
-    table = pq.read_table(data_dir / "labels.parquet").to_pydict()
+def test_the_posterior_is_that_of_a_plain_enumeration():
+    rng = np.random.default_rng(1)
+    truth = rng.random(3000) < 0.4
+    votes = rng.random((3000, 3)) < np.where(truth, 0.8, 0.1)[:, None]
+    votes = np.column_stack([votes, votes[:, 0] ^ (rng.random(3000) < 0.05)])
+    model = fit_label_model(votes, np.ones(3000), truth.astype(float), np.ones(4))
+    assert model.dependencies() == [(0, 3)]
+
+    def chance(label, cast):
+        own = votes[truth == label] == cast
+        return len(own) * (own[:, 0] & own[:, 3]).mean() * own[:, 1].mean() * own[:, 2].mean()
+
+    every = np.array(list(product([False, True], repeat=4)))
+    wanted = [chance(True, cast) / (chance(True, cast) + chance(False, cast)) for cast in every]
+    assert model.posterior(every) == pytest.approx(wanted, abs=0.01)
+
+
+def test_the_last_of_an_examples_many_terms_gets_a_weight(spark):
+    shared = [f"z{n}" for n in range(80)]
+    rows = [(n, " ".join([*shared, *["zzz"] * 3 * (n % 2)])) for n in range(60)]
+    examples = documents(spark, rows).selectExpr("doc_id", "text", "double(doc_id % 2) AS target")
+    classifier = toxicity._train(examples, toxicity.Features(Voters([]), [*shared, "zzz"]), 60)
+    assert classifier.term_weights[80] > 1
+
+
+def test_only_near_copies_count_as_one_example(spark):
+    line, story = prose(1, 30, 10**9), prose(2, 200)
+    rows = [(n, f"{prose(n, 40, 10**9)} {line}") for n in range(10, 50)]
+    rows += [(n, f"{story} ending {n % 3}") for n in range(100, 130)]
+    docs = documents(spark, rows).select("doc_id", "text")
+    examples = toxicity._examples(docs, docs.selectExpr("doc_id", "1D AS target"), 1000)
+    assert sorted(row.doc_id for row in examples.collect()) == [*range(10, 50), 100]
+
+
+@pytest.fixture(scope="module")
+def large_sample(data_dir):
+    """Smaller data sets hold out too few toxic documents to measure anything."""
+    return data_dir.with_name("sf0.1")
+
+
+@pytest.fixture(scope="module")
+def sample_scores(spark, large_sample):
+    return sorted(queries.toxicity_scores(spark, large_sample).collect())
+
+
+def test_query_precision_and_recall_on_held_out_labels(large_sample, sample_scores):
+    table = pq.read_table(large_sample / "labels.parquet").to_pydict()
     labels = dict(zip(table["doc_id"], table["toxic"]))
-    found = queries.toxicity_scores(spark, data_dir).collect()
-    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in found)
-    held_out = [row for row in found if row.held_out and row.doc_id in labels]
-    judged = [row.predicted == labels[row.doc_id] for row in held_out]
-    assert np.mean(judged) >= 0.95
+    for row in sample_scores:
+        assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0)
+    outcomes = Counter((labels.get(r.doc_id), r.predicted) for r in sample_scores if r.held_out)
+    found, missed, false_alarms = outcomes[1, 1], outcomes[1, 0], outcomes[0, 1]
+    assert found > 50 and found / (found + missed) > 0.88 and found / (found + false_alarms) > 0.93
+
+
+def test_held_out_labels_language_and_source_change_no_score(
+    spark, large_sample, sample_scores, tmp_path
+):
+    flipped = F.when(held_out(5), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    labels = read_table(spark, large_sample, "labels").withColumn("toxic", flipped)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    docs = read_table(spark, large_sample, "documents")
+    swapped = docs.withColumns({"lang": docs.source, "source": docs.lang})
+    swapped.write.parquet(str(tmp_path / "documents.parquet"))
+    scores = [row.score for row in sorted(queries.toxicity_scores(spark, tmp_path).collect())]
+    assert scores == pytest.approx([row.score for row in sample_scores], abs=1e-9)

@@ -7,14 +7,13 @@ proposes those that would improve the solution (Gilmore and Gomory, 1961).
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 
 # The search ends when the solution is proven to be within this share of the optimum.
 OPTIMALITY_GAP = 2e-4
 
-# Any basis is a valid packing, so ending early costs only a little room.
-MAX_SEARCHES = 200
-
 _TOLERANCE = 1e-9
 
 
@@ -23,12 +22,14 @@ def best_configurations(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Configurations, as rows of item counts per size, and the fractional number of bins of each.
 
-    `sizes` must be distinct and descending.
+    `sizes` must be distinct and descending. The search goes on until it is within OPTIMALITY_GAP.
+    Should rounding ever lead it back to an earlier solution, it ends there and logs the gap.
     """
     share = demand / demand.sum()
     basis = _greedy_basis(sizes, share, capacity)
-    bound = share @ sizes / capacity
-    for _ in range(MAX_SEARCHES):
+    bound, tried = share @ sizes / capacity, set()
+    while (solution := hash(basis.tobytes())) not in tried:
+        tried.add(solution)
         inverse = _inverse(basis.T)
         usage, prices = (inverse @ share).clip(0), inverse.sum(axis=0)
         proposals = _proposals(sizes, prices, capacity)
@@ -36,6 +37,9 @@ def best_configurations(
         if usage.sum() <= bound * (1 + OPTIMALITY_GAP):
             break
         _exchange(basis, inverse, usage, proposals)
+    else:
+        gap = 100 * (usage.sum() / bound - 1)
+        logging.getLogger(__name__).warning("the packing may be %.3f%% above the optimum", gap)
     return basis.astype(np.int64), (_inverse(basis.T) @ demand).clip(0)
 
 

@@ -104,7 +104,9 @@ def _ranked(pieces: DataFrame, histogram: dict[int, int], capacity: int) -> Data
     earlier = F.sum("count").over(Window.partitionBy("size").orderBy("bucket")) - F.col("count")
     sizes = spread.groupBy("size", "bucket").count()
     firsts = sizes.select("size", "bucket", earlier.alias("first"))
-    in_bucket = Window.partitionBy("size", "bucket").orderBy("row.doc_id", "row.piece")
+    # Pieces of repeated or missing ids are told apart by their content.
+    order = "row.doc_id", "row.piece", F.xxhash64("row")
+    in_bucket = Window.partitionBy("size", "bucket").orderBy(*order)
     place = F.row_number().over(in_bucket)
     ranked = spread.join(firsts, ["size", "bucket"])
     return ranked.select("row", "size", (F.col("first") + place - 1).alias("rank"))

@@ -1,9 +1,13 @@
+import zlib
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfscore.llm import packing, packing_plan, queries
@@ -66,6 +70,34 @@ def test_the_program_finds_a_known_optimum():
     assert usage @ configurations == pytest.approx(demand)
 
 
+def fewest_bins(lengths, capacity):
+    """The optimum, by trying every order in which the pieces could be put in."""
+
+    @cache
+    def best(left):
+        options = []
+        for n, length in enumerate(left):
+            bins, filled = best(left[:n] + left[n + 1 :])
+            fits = filled + length <= capacity
+            options.append((bins, filled + length) if fits else (bins + 1, length))
+        return min(options, default=(0, capacity))
+
+    return best(tuple(sorted(lengths)))[0]
+
+
+@settings(deadline=None, derandomize=True)
+@given(st.lists(st.integers(1, 60), max_size=10))
+def test_a_small_plan_is_within_one_sequence_of_the_optimum(lengths):
+    planned = n_sequences(packing_plan.plan(Counter(lengths), 60, groups=40, small_share=0.25))
+    assert 0 <= planned - fewest_bins(lengths, 60) <= 1
+
+
+def test_a_search_that_stalls_reports_its_gap(monkeypatch, caplog):
+    monkeypatch.setattr("shelfscore.llm.configurations._exchange", lambda *state: None)
+    best_configurations(np.array([45, 36, 31, 14]), np.array([97, 610, 395, 211]), 100)
+    assert "above the optimum" in caplog.text
+
+
 def test_odd_documents_are_cut_and_packed_whole(spark):
     docs = [*ODD_DOCS, (60, " a" * 63), (61, " a" * 64)]
     docs += [(n, prose(n, n - 99)) for n in range(100, 140)]
@@ -109,6 +141,24 @@ def test_empty_table(spark):
     assert packing.pack(queries.checksummed_pieces(documents(spark, [])), 64).count() == 0
 
 
-def test_query_is_close_to_the_lower_bound(spark, data_dir):
-    sizes = filled_sequences(queries.packed_pieces(spark, data_dir).collect(), 1024)
+def test_pieces_that_share_an_id_are_placed_by_their_content(spark):
+    def placed(order):
+        pieces = spark.range(50).orderBy(F.expr(order)).coalesce(1)
+        unnamed = pieces.selectExpr("bigint(NULL) AS doc_id", "0 AS piece", "30 AS length", "id")
+        return unordered(packing.pack(unnamed, 100).collect())
+
+    assert placed("id") == placed("-id")
+
+
+def test_query_has_every_id_and_is_close_to_the_lower_bound(spark, data_dir):
+    pieces = queries.packed_pieces(spark, data_dir).collect()
+    sizes = filled_sequences(pieces, 1024)
     assert len(sizes) <= 1.01 * sum(sizes) / 1024 + 1
+
+    library, ids = Tokenizer.from_file(TOKENIZER), {}
+    for doc in pq.read_table(data_dir / "documents.parquet").to_pylist():
+        own = library.encode(doc["text"] or "", add_special_tokens=False).ids
+        ids[doc["doc_id"]] = np.array([*own, 2], "<u4")
+    assert sum(sizes) == sum(map(len, ids.values()))
+    for piece in pieces:
+        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfscore.operators.relational import aggregate, lookup
-from shelfscore.sources.scratch import stage
+from shelfscore.sources.scratch import release, stage
 
 LINKS_AT_ONCE = 1 << 20
 
@@ -30,14 +30,15 @@ def roots(links: DataFrame) -> DataFrame:
     holds, then every node skips to its parent's parent. A node's children never meet in one task,
     so a huge component is no hot key. Each step is written to the shared folder.
     """
-    forest = links.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
+    forest, superseded = links.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent"), ()
     while True:
         by_node = forest.repartition("node").sortWithinPartitions("node")
         forest = stage(by_node.mapInArrow(_contract, "node long, parent long"), "forest")
+        release(*superseded)
         unsettled = stage(_unsettled(forest), "unsettled")
         if not unsettled.count():
             return forest
-        skipping = lookup(forest, unsettled, ["parent"])
+        skipping, superseded = lookup(forest, unsettled, ["parent"]), (forest, unsettled)
         forest = skipping.selectExpr("node", "nvl(lowest, parent) AS parent")
 
 

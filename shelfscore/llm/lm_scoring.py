@@ -7,7 +7,8 @@ baseline is a word unigram model with additive smoothing over every word of the
 Words are the runs between ASCII white space, with A-Z in lower case, and each text ends with one
 end token; a null or empty text is that token alone. Texts are scored whole. Every row counts and
 gets its own result, also if its `doc_id` is null or repeated, and further columns are ignored.
-Without training rows, the vocabulary's scores stand as they are.
+Without training rows, the vocabulary's scores stand as they are. A very long word is scored whole
+too, but byte by byte: about ten seconds a megabyte, some forty times the cost of ordinary text.
 """
 
 from __future__ import annotations

@@ -99,10 +99,11 @@ def candidates(index: DataFrame, queries: dict[str, Query]) -> DataFrame:
 def scan(
     docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None
 ) -> DataFrame:
-    """`docs` with a new column `secrets`: `kind`, `start` and `end` of each, by start, then rule.
+    """`docs` with a column `secrets`: `kind`, `start` and `end` of each, by start, then rule.
 
     Positions count code points from 0, and `end` is exclusive. `index` may be a stored copy of
-    `postings(docs)`, for a corpus that is scanned again with new rules.
+    `postings(docs)`, for a corpus that is scanned again with new rules. A column `secrets` that
+    `docs` has already, as after an earlier scan, is replaced.
     """
     return _unpacked(_with_secrets(docs, rules, index), secrets=F.col("secrets"))
 

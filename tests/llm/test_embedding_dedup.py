@@ -1,5 +1,6 @@
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from shelfscore.llm import embedding_dedup, queries
@@ -85,7 +86,24 @@ def test_empty_table(spark):
     assert embedding_dedup.near_duplicates(spark.createDataFrame([], SCHEMA), 0.98).count() == 0
 
 
-def test_query_reports_every_vector(spark, data_dir):
-    ids = spark.read.parquet(str(data_dir / "embeddings.parquet")).select("vec_id").collect()
-    found = queries.embedding_duplicates(spark, data_dir).select("vec_id").collect()
-    assert unordered(found) == unordered(ids)
+def test_a_cosine_exactly_at_the_threshold_links(spark):
+    rows = spark.createDataFrame([(1, [1.0, 0.0, 0.0, 0.0], 1), (2, [1.0] * 4, 1)], SCHEMA)
+    assert embedding_dedup.similar_pairs(rows, 0.5).collect() == [(1, 2)]
+    assert embedding_dedup.similar_pairs(rows, float(np.nextafter(0.5, 1))).collect() == []
+
+
+def test_query_equals_brute_force_on_the_sample_with_near_copies(spark, data_dir, tmp_path):
+    sample = pq.read_table(data_dir / "embeddings.parquet").to_pydict()
+    vectors, labels = np.array(sample["embedding"]), np.array(sample["label"])
+    noisy = np.random.default_rng(0).normal(vectors, 0.025)
+    vectors, labels = np.vstack([vectors, noisy]).astype(np.float32), np.tile(labels, 2)
+    table = pa.table({"vec_id": range(len(labels)), "embedding": list(vectors), "label": labels})
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+
+    directions = unit(vectors.astype(float))
+    linked = (directions @ directions.T >= 0.98) & (labels[:, None] == labels)
+    pairs = np.argwhere(np.triu(linked, 1)).tolist()
+    first = smallest_connected(range(len(labels)), pairs)
+    expected = [(n, int(linked[n].sum()) - 1, first[n], first[n] == n) for n in first]
+    assert sorted(queries.embedding_duplicates(spark, tmp_path).collect()) == expected
+    assert 0 < len(pairs) < len(noisy)

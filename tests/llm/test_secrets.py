@@ -138,3 +138,11 @@ def test_query_counts_and_digests(spark, data_dir):
 
     expected = map(report, pq.read_table(data_dir / "documents.parquet").to_pylist())
     assert unordered(queries.secret_report(spark, data_dir).collect()) == unordered(expected)
+
+
+def test_a_second_scan_replaces_the_first_ones_column_and_keeps_all_others(spark):
+    # The password is made up for the test.
+    docs = documents(spark, [(1, "password=made-up-1")])
+    docs = docs.selectExpr("*", "7 AS kinds", "8 AS secrets")
+    (found,) = secrets.scan(docs).collect()
+    assert (found.kinds, found.secrets, len(found)) == (7, [("assign", 9, 18)], len(docs.columns))

@@ -2,9 +2,11 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus's folder.
 Its result is written as Parquet and read back, so a lost executor never repeats an earlier stage.
+The stage before it is then released, so at most two copies of the corpus are on disk.
 
 Null and empty texts are copies of each other, so the first stays and is packed as the end id alone.
-A repeated row stays once, a row without an id is treated like any other, further columns pass
+Among copies the smallest id wins, a repeated row stays once, and a row without an id is treated
+like any other. A very long text is judged whole, and cut only for packing. Further columns pass
 through to the last stage, and an empty corpus gives no pieces.
 """
 
@@ -51,7 +53,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the corpus's documents, and return the last one's result."""
     docs = read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+        docs = stage(apply(spark, docs, sf_dir), name, supersedes=docs)
     return docs
 
 

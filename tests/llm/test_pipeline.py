@@ -1,3 +1,6 @@
+from collections import Counter
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -23,13 +26,32 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus):
     for name, apply in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, stage(apply(spark, docs, corpus), name)
         assert docs.dtypes == before.dtypes
-        kept.append(dict(docs.select("doc_id", "text").collect()))
-    assert dict(rows).keys() - kept[0].keys() == set(range(200, 208))
-    assert kept[0].keys() - kept[1].keys() == {1, 2, 3, 300}
-    assert kept[2].keys() == kept[1].keys()
-    assert kept[2][301] == "log in with password = [REDACTED] today"
-    packed = corpus_pipeline.STAGES[-1][1](spark, docs, corpus)
-    assert {row.doc_id for row in packed.collect()} == kept[2].keys()
+        kept.append(Counter(map(tuple, docs.select("doc_id", "text").collect())))
+
+    def ids(counted):
+        return sorted(doc_id for doc_id, _ in counted.elements())
+
+    assert kept[1] <= kept[0] <= Counter(rows)
+    assert ids(Counter(rows) - kept[0]) == list(range(200, 208))
+    assert ids(kept[0] - kept[1]) == [1, 2, 3, 50, 300]
+    # The long runs of a and b in text 12 read as hexadecimal keys.
+    assert ids(kept[1] - kept[2]) == [12, 301]
+    assert kept[2] - kept[1] == {(301, "log in with password = [REDACTED] today"): 1}
+    firsts = corpus_pipeline.STAGES[-1][1](spark, docs, corpus).where("piece = 0").collect()
+    assert Counter(row.doc_id for row in firsts) == Counter(n for n, _ in kept[2].elements())
+
+
+def test_each_stage_releases_the_one_before_but_never_the_input(spark, corpus, monkeypatch):
+    files = []
+
+    def note(spark, docs, folder):
+        files.append(Path(docs.inputFiles()[0].removeprefix("file://")))
+        return docs
+
+    documents(spark, [(1, "text")]).write.parquet(f"{corpus}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("noted", note)] * 3)
+    assert corpus_pipeline.run(spark, corpus).count() == 1
+    assert [file.exists() for file in files] == [True, False, False]
 
 
 def test_an_empty_corpus_runs_through(spark, corpus):

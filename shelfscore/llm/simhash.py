@@ -92,14 +92,24 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest id of each group, with all its columns.
 
-    If several rows of a group have that id, one stays for each distinct text.
+    If several rows of a group have that id, one stays for each distinct text. The texts are only
+    filtered by a narrow table of the rows that go, and so are not shuffled while that is small.
     """
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    staying = groups.where("doc_id <=> component_id").selectExpr("struct(doc_id, text_hash) AS key")
+    keys = aggregate(
+        near_duplicates(docs, shingle_words, max_distance),
+        ["struct(doc_id, text_hash) AS key"],
+        "bool_or(doc_id <=> component_id) AS stays",
+        "count(*) AS copies",
+    )
+    exceptions = stage(keys.where("NOT stays OR copies > 1").drop("copies"), "exceptions")
     key = F.struct(F.col("doc_id").cast("long"), F.xxhash64(whole()))
-    key = key.cast(staying.schema["key"].dataType)
-    rows = first_per(docs.select(F.struct("*").alias("row"), key.alias("key")), ["key"], "key")
-    return rows.join(staying.distinct(), "key").select("row.*")
+    key = key.cast(keys.schema["key"].dataType)
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    staying, repeated = rows.join(exceptions, "key", "left_anti"), exceptions.where("stays")
+    if not repeated.isEmpty():
+        once_each = first_per(rows.join(repeated, "key", "left_semi"), ["key"], "key")
+        staying = staying.unionByName(once_each)
+    return staying.select("row.*")
 
 
 def _search(

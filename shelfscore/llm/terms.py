@@ -93,12 +93,10 @@ def telling_terms(examples: DataFrame, min_precision: float) -> dict[str, float]
         "term string, texts long, mass double",
     )
     totals = aggregate(masses, ["term"], "sum(texts) AS texts", "round(sum(mass), 6) AS mass")
-    best = (
-        totals.where(f"mass >= 1.5 AND mass >= {min_precision} * texts")
-        .withColumn("precision", F.expr("mass / (texts + 1)"))
-        .orderBy(F.expr("mass * precision").desc(), F.length("term").desc(), "term")
-    )
-    return dict(best.select("term", "precision").collect())
+    supported = totals.where(f"mass >= 1.5 AND mass >= {min_precision} * texts").toArrow()
+    rows = zip(*supported.to_pydict().values())
+    ranked = sorted((-m * m / (n + 1), -len(term), term, m / (n + 1)) for term, n, m in rows)
+    return {term: precision for _, _, term, precision in ranked}
 
 
 def example_counts(counts: Counts, n_texts: int) -> list[pa.ListArray]:

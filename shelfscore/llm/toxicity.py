@@ -146,15 +146,16 @@ def _examples(docs: DataFrame, targets: DataFrame, limit: int) -> DataFrame:
     shingles = "transform(words, (word, n) -> xxhash64(word, get(words, n + 1), get(words, n + 2)))"
     distinct = aggregate(
         words.selectExpr("doc_id", "target", f"{_sketch(f'array_distinct({shingles})')} AS own"),
-        ["own", f"target >= {THRESHOLD} AS is_toxic"],
+        ["own", "own[0] AS least_hash", f"target >= {THRESHOLD} AS is_toxic"],
         "min(struct(doc_id, target)) AS example",
     )
-    family = "OVER (PARTITION BY own[0], is_toxic ORDER BY example, own)"
+    distinct, family = stage(distinct, "sketches", supersedes=drawn), ["least_hash", "is_toxic"]
+    leads = aggregate(distinct, family, "min(struct(example, own)).own AS lead", "count(*) AS size")
     shared = f"array_intersect({_sketch('array_union(own, lead)')}, array_intersect(own, lead))"
-    firsts = distinct.selectExpr("*", f"first(own) {family} AS lead").where(
-        f"own = lead OR 2 * size({shared}) <= greatest(size(own), size(lead))"
+    firsts = lookup(distinct, leads.where("size > 1"), family).where(
+        f"nvl(own = lead, true) OR 2 * size({shared}) <= greatest(size(own), size(lead))"
     )
-    chosen = stage(firsts.select("example.*").distinct(), "examples", supersedes=drawn)
+    chosen = stage(firsts.select("example.*").distinct(), "examples", supersedes=distinct)
     return docs.join(F.broadcast(chosen), "doc_id")
 
 

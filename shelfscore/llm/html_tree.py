@@ -43,6 +43,9 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
+_UNNAMED = Names()
+
+_BARE_TAG = re.compile(r"([a-z][a-z0-9]*)>")
 _OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -95,7 +98,7 @@ class _Open(NamedTuple):
 class _Parser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.page = Page([Element(0, "body", Names())], [])
+        self.page = Page([Element(0, "body", _UNNAMED)], [])
         self._open = [_Open("body", 0, 0, False)]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._text: list[str] = []
@@ -120,7 +123,7 @@ class _Parser(HTMLParser):
             block_depth = len(self._open)
         if tag in _BLOCKS and not hidden:
             self.end_block()
-            element = self._enter(element, tag, _names(values))
+            element = self._enter(element, tag, _names(values) if values else _UNNAMED)
         self._depths[tag].append(len(self._open))
         self._open.append(_Open(tag, element, block_depth, hidden))
 
@@ -139,6 +142,25 @@ class _Parser(HTMLParser):
             if self._depths["a"]:
                 self._linked += len(data.strip())
 
+    def parse_starttag(self, i: int) -> int:
+        """Most tags are a bare name, for which the base class's search for attributes is wasted."""
+        bare = _BARE_TAG.match(self.rawdata, i + 1)
+        if bare is None or bare[1] in _NOT_TEXT:
+            return super().parse_starttag(i)
+        self.handle_starttag(bare[1], [])
+        return bare.end()
+
+    def parse_endtag(self, i: int) -> int:
+        bare = _BARE_TAG.match(self.rawdata, i + 2)
+        if bare is None or self.cdata_elem:
+            return super().parse_endtag(i)
+        self.handle_endtag(bare[1])
+        return bare.end()
+
+    def updatepos(self, i: int, j: int) -> int:
+        """Lines and columns are never asked for, so they are not counted."""
+        return j
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip `<![...>` as browsers do; the base class fails on keywords that it does not know."""
         return self.parse_bogus_comment(i, report)
@@ -195,4 +217,4 @@ def _is_hidden(tag: str, values: dict[str, str | None]) -> bool:
 
 def _names(values: dict[str, str | None]) -> Names:
     labels = (values.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-    return read_names(" ".join(labels) if values else "")
+    return read_names(" ".join(labels))

@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfscore.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, owners
 from shelfscore.llm.tasks import map_slices

@@ -16,6 +16,7 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfscore.columns import KEY, MARKET, MARKET_PERIOD
 from shelfscore.functions.text import quoted
@@ -94,19 +95,15 @@ class DerivedTables:
         """
         rows = []
         for name in names:
-            stale = self.stale_markets(name)
-            noted = {
-                mark.removeprefix(_FIGURES_OF): json.loads(value)
-                for mark, value in self.card.table(name).marks().items()
-                if mark.startswith(_FIGURES_OF)
-            }
-            rows += [
-                (name, market, *map(noted.get(market, {}).get, FIGURES), market in stale)
-                for market in sorted(filter(self.card.raw.selects, noted.keys() | stale))
-            ]
+            marks, stale = self.card.table(name).marks(), self.stale_markets(name)
+            noted = {m.removeprefix(_FIGURES_OF) for m in marks if m.startswith(_FIGURES_OF)}
+            for market in sorted(filter(self.card.raw.selects, noted | stale)):
+                row = {"table_name": name, MARKET: market, "is_stale": market in stale}
+                rows.append(row | json.loads(marks.get(_FIGURES_OF + market, "{}")))
         counts = ", ".join(f"{figure} bigint" for figure in FIGURES)
-        schema = f"table_name string, {MARKET} string, {counts}, is_stale boolean"
-        return self.card.spark.createDataFrame(rows, schema)
+        schema = f"array<struct<table_name string, {MARKET} string, {counts}, is_stale boolean>>"
+        listed = F.from_json(F.lit(json.dumps(rows)), schema)
+        return self.card.spark.range(1).select(F.inline(listed))
 
     def _rebuild_metrics(self) -> None:
         """Metric tables that are stale in the same markets are cut from one roll-up."""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from threading import Lock
 
@@ -16,7 +17,7 @@ from shelfscore.plans.products import ProductPlan
 from shelfscore.settings import Settings
 from shelfscore.sources.cost_sheet import parse_cost_sheet
 from shelfscore.sources.raw import RawTables
-from shelfscore.sources.scratch import stage
+from shelfscore.sources.scratch import release, stage
 
 
 @dataclass(frozen=True)
@@ -48,8 +49,6 @@ class FactPlan:
     """Builds fact tables for a window of days; by default for all history up to the run date.
 
     `stored` holds facts that have been written already, which `rows` prefers to building them.
-    A job that builds both facts of order lines sets `shares_lines`, so that the orders of a window
-    are unnested and looked up only once.
     """
 
     def __init__(self, raw: RawTables, settings: Settings, products: ProductPlan) -> None:
@@ -58,10 +57,22 @@ class FactPlan:
         self.products = products
         self.history = DateRange(None, month_end(settings.run_date))
         self.stored: dict[str, DataFrame] = {}
-        self.shares_lines = False
-        self._shared: dict[tuple[DateRange, str], DataFrame] = {}
+        self._shared: dict[tuple[DateRange, str], DataFrame] | None = None
         self._sharing = Lock()
 
+    @contextmanager
+    def sharing_lines(self) -> Iterator[None]:
+        """Unnest and look up a window's orders only once, for both facts of order lines.
+
+        The copy of the lines is released at the end, so the facts must be written by then.
+        """
+        self._shared = {}
+        try:
+            yield
+        finally:
+            release(*self._shared.values())
+            self._shared = None
+
     def as_arrived(self) -> FactPlan:
         """The plan that sees only the orders that had arrived by the run date."""
         return FactPlan(self.raw, replace(self.settings, only_arrived_orders=True), self.products)
@@ -121,7 +132,7 @@ class FactPlan:
     def _placed_lines(self, window: DateRange, markets: str, keep: Sequence[str]) -> DataFrame:
         lines = orders.valued_lines(self.completed_orders(window).where(markets), keep)
         placed = orders.placed_lines(lines, self.products.lookup, keep)
-        if keep or not self.shares_lines:
+        if keep or self._shared is None:
             return placed
         with self._sharing:
             if (window, markets) not in self._shared:

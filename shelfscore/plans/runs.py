@@ -79,8 +79,8 @@ class Run:
         """Publish the product master, and on it the order lines and the nine monthly facts."""
         card = self.card
         card.products.master = self.store("product_master", card.products.product_master)
-        card.facts.shares_lines = True
-        side_by_side(card.spark, *(partial(self.store_fact, name) for name in FACT_TABLES))
+        with card.facts.sharing_lines():
+            side_by_side(card.spark, *(partial(self.store_fact, name) for name in FACT_TABLES))
 
 
 def run_daily(card: Scorecard, look_back_days: int | None = None) -> None:

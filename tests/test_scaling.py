@@ -113,6 +113,7 @@ def test_a_refresh_reads_only_its_day_partitions(production_spark, card, tmp_pat
     days = raw.selectExpr("*", "date(order_created_date_lt) AS order_date")
     days = days.where("order_date >= '2025-12-01'")
     days.write.parquet(str(tmp_path / "raw" / "customer_orders.parquet"), partitionBy="order_date")
+    (tmp_path / "raw" / "warehouses.parquet").symlink_to(f"{card.raw.folder}/warehouses.parquet")
     card = Scorecard(production_spark, tmp_path / "raw", card.settings, card.products)
     refresh_order_lines(on_day(card, date(2026, 4, 19)))
 
@@ -143,6 +144,6 @@ def test_lines_are_looked_up_once_for_the_financial_metrics(card, written):
 
 
 def test_both_facts_of_lines_can_share_one_unnesting(card, written):
-    card.facts.shares_lines = True
-    frames = [*map(card.facts.build, ["order_lines", "financial_month_fact"]), *written]
-    assert len(scans_of(frames, "order_items")) == len(scans_of(frames, "is_usual")) == 1
+    with card.facts.sharing_lines():
+        frames = [*map(card.facts.build, ["order_lines", "financial_month_fact"]), *written]
+        assert len(scans_of(frames, "order_items")) == len(scans_of(frames, "is_usual")) == 1

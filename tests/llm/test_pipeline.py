@@ -35,8 +35,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus):
     assert ids(Counter(rows) - kept[0]) == list(range(200, 208))
     assert ids(kept[0] - kept[1]) == [1, 2, 3, 50, 300]
     # The long runs of a and b in text 12 read as hexadecimal keys.
-    assert ids(kept[1] - kept[2]) == [12, 301]
-    assert kept[2] - kept[1] == {(301, "log in with password = [REDACTED] today"): 1}
+    assert ids(kept[1] - kept[2]) == ids(kept[2] - kept[1]) == [12, 301]
+    assert kept[2][301, "log in with password = [REDACTED] today"] == 1
     firsts = corpus_pipeline.STAGES[-1][1](spark, docs, corpus).where("piece = 0").collect()
     assert Counter(row.doc_id for row in firsts) == Counter(n for n, _ in kept[2].elements())
 

@@ -24,6 +24,10 @@ from shelfscore.sources.scratch import stage
 BUCKET_PIECES = 64
 MAX_BUCKETS = 1 << 16
 
+# Sorting the ids fills an executor's heap, so the encoders beside it keep a small working set.
+_CACHE_BYTES = 20 << 20
+_SLICE_BYTES = 512 << 10
+
 
 def cut(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
     """Encode `docs`, ending each with `end_id`, and cut those that exceed `capacity`.
@@ -32,7 +36,7 @@ def cut(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> Dat
     `doc_id`, `piece` (from 0), `start` (within the document), `length` and `ids` (little-endian
     unsigned 32-bit integers). Further columns of `docs` are ignored.
     """
-    encoder = document_encoder(docs.sparkSession, tokenizer_path, end_id)
+    encoder = document_encoder(docs.sparkSession, tokenizer_path, end_id, _CACHE_BYTES)
 
     def pieces(part: pa.RecordBatch) -> list:
         ids, offsets = encoder.get().encode(part["text"])
@@ -46,7 +50,7 @@ def cut(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> Dat
         return [part["doc_id"].take(doc), piece.astype(np.int32), end - length, length, content]
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_slices(texts(docs), pieces, schema)
+    return map_slices(texts(docs), pieces, schema, slice_bytes=_SLICE_BYTES)
 
 
 def pack(

@@ -29,15 +29,17 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole().alias("text"))
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Whole rows of `batches`, about SLICE_BYTES of the string or list `column` at a time."""
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str, slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Whole rows of `batches`, about `slice_bytes` of the string or list `column` at a time."""
     for batch in batches:
         values = batch[column]
         if pa.types.is_nested(values.type):
             sizes = 4 * pc.list_value_length(values).fill_null(0).to_numpy()
         else:
             sizes = pc.binary_length(values).fill_null(0).to_numpy()
-        for start, stop in runs_of(sizes, SLICE_BYTES):
+        for start, stop in runs_of(sizes, slice_bytes):
             yield batch.slice(start, stop - start)
 
 
@@ -46,14 +48,18 @@ def map_slices(
     function: Callable[[pa.RecordBatch], Iterable[pa.Array | np.ndarray | list]],
     schema: str | StructType,
     by: str = "text",
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Apply `function`, which returns the columns of `schema`, to each slice of `rows`."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
     def mapped(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, by):
+        for part in slices(batches, by, slice_bytes):
             yield pa.record_batch(list(function(part)), schema=arrow_schema)
+        # A worker lives on into later stages, and would keep the most that it has ever needed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(mapped, schema)
 

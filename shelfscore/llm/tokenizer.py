@@ -15,7 +15,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from shelfscore.llm.arrays import binary_array, flat_bytes, offsets_of, python_values, runs_of
 from shelfscore.llm.tasks import PerWorker
-from shelfscore.llm.words import WordCache, cut_words
+from shelfscore.llm.words import CACHE_BYTES, WordCache, cut_words
 
 # Characters beyond ASCII that regular expressions may take for white space.
 _WIDE_SPACES = [0x180E, *(code for code in range(0x80, 0x3001) if chr(code).isspace())]
@@ -31,9 +31,11 @@ _SPACE_MARK = "Ġ"
 PROBE = "It's  one of the\n\n  New York\t'll ÉTÉ é \xa0 x  12 345 etc., a.b c!?\r\n end.\n  "
 
 
-def document_encoder(spark: SparkSession, path: str, end_id: int) -> PerWorker[DocumentEncoder]:
+def document_encoder(
+    spark: SparkSession, path: str, end_id: int, cache_bytes: int = CACHE_BYTES
+) -> PerWorker[DocumentEncoder]:
     """The encoder of the tokenizer file `path`, for use in tasks."""
-    build = partial(DocumentEncoder, Path(path).read_text(encoding="utf-8"), end_id)
+    build = partial(DocumentEncoder, Path(path).read_text(encoding="utf-8"), end_id, cache_bytes)
     if not build().is_exact_for(PROBE):
         raise ValueError(f"{path} does not encode words independently of their neighbours")
     return PerWorker(spark, build)
@@ -46,14 +48,14 @@ class DocumentEncoder:
     must never look across the start of a word, which holds for byte-level and word-end BPE.
     """
 
-    def __init__(self, definition: str, end_id: int) -> None:
+    def __init__(self, definition: str, end_id: int, cache_bytes: int = CACHE_BYTES) -> None:
         # Spark runs a task on every core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._words = WordCache(_WordEncoder(self._tokenizer).encode)
+        self._words = WordCache(_WordEncoder(self._tokenizer).encode, cache_bytes)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` in order, and each text's offsets among them."""

@@ -7,10 +7,11 @@ Euclidean, which orders unit vectors as their cosines do.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 
-from shelfscore.llm.arrays import ranges, runs_of
+from shelfscore.llm.arrays import offsets_of, ranges, runs_of
 
 PAIRS_AT_ONCE = 1 << 17
 
@@ -18,8 +19,14 @@ PAIRS_AT_ONCE = 1 << 17
 # against all the node's partners in one matrix product.
 WIDE = 64
 
+# The more unrelated points a tree has, the more of them share wide nodes that nothing can prune.
+TREE_SIZE = 2048
+
 Pairs = tuple[np.ndarray, np.ndarray]
 
+# The starts and sizes of some runs of a forest's points.
+Runs = tuple[np.ndarray, np.ndarray]
+
 # Bounds are widened by more than rounding can add, so a pair's own cosine decides any close call.
 SLACK = 1e-6
 
@@ -79,6 +86,39 @@ class CoverTree:
         self.n_children = np.diff(first_child, append=len(nodes))
 
 
+class CoverForest:
+    """Cover trees of at most `TREE_SIZE` neighbouring points each.
+
+    The points are numbered through all trees, and `order` gives their original places.
+    """
+
+    def __init__(self, points: np.ndarray) -> None:
+        parts = list(_neighbourhoods(points, np.arange(len(points))))
+        self.trees = [CoverTree(points[part]) for part in parts]
+        self.starts = offsets_of([len(part) for part in parts])
+        self.order = np.concatenate([part[tree.order] for part, tree in zip(parts, self.trees)])
+
+
+def linked_runs(
+    left: CoverForest, right: CoverForest, min_cosine: float
+) -> Iterator[tuple[Runs, Runs]]:
+    """Pairs of runs whose points are all similar. Each similar pair of points is in exactly one.
+
+    A forest against itself gives every pair in both orders, and every point with itself.
+    """
+    if left is right:
+        meetings = combinations_with_replacement(zip(left.trees, left.starts), 2)
+    else:
+        meetings = product(zip(left.trees, left.starts), zip(right.trees, right.starts))
+    for (tree, start), (partner, partner_start) in meetings:
+        for a, b in linked_nodes(tree, partner, min_cosine):
+            one = start + tree.start[a], tree.size[a]
+            other = partner_start + partner.start[b], partner.size[b]
+            yield one, other
+            if left is right and tree is not partner:
+                yield other, one
+
+
 def linked_nodes(left: CoverTree, right: CoverTree, min_cosine: float) -> Iterator[Pairs]:
     """Pairs of nodes whose points are all similar. Each similar pair of points is in exactly one.
 
@@ -104,6 +144,17 @@ def linked_nodes(left: CoverTree, right: CoverTree, min_cosine: float) -> Iterat
         pending.append(_split(left, a[~leaves & ~linked], right, b[~leaves & ~linked], reach))
 
 
+def _neighbourhoods(points: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
+    """Halves `rows` across the line between two distant points, until each part fits a tree."""
+    if len(rows) <= TREE_SIZE:
+        yield rows
+        return
+    first = points[rows[0]]
+    furthest = points[rows[np.argmin(points[rows] @ first)]]
+    for half in np.array_split(rows[np.argsort(points[rows] @ (furthest - first))], 2):
+        yield from _neighbourhoods(points, half)
+
+
 def _split(
     left: CoverTree, a: np.ndarray, right: CoverTree, b: np.ndarray, reach: float
 ) -> Iterator[Pairs]:
@@ -120,10 +171,13 @@ def _children(
     wide = tree.n_children[nodes] >= WIDE
     for node in np.unique(nodes[wide]):
         children = tree.first_child[node] + np.arange(tree.n_children[node])
-        centres, own = tree.points[tree.start[children]], partners[nodes == node]
+        # Balls of radii r and s touch if cosine + (r + s)**2 / 2 >= 1, which is one dot product.
+        r, own = tree.radius[children], partners[nodes == node]
+        balls = np.column_stack([tree.points[tree.start[children]], r, r * r / 2, np.ones_like(r)])
         for some in np.array_split(own, len(own) * len(children) // PAIRS_AT_ONCE + 1):
-            limit = tree.radius[children] + (other.radius[some] + reach + SLACK)[:, None]
-            near = other.points[other.start[some]] @ centres.T >= 1 - limit * limit / 2
+            s = other.radius[some] + reach + SLACK
+            terms = [other.points[other.start[some]], s, np.ones_like(s), s * s / 2]
+            near = np.column_stack(terms) @ balls.T >= 1
             rows, columns = np.divmod(np.flatnonzero(near), len(children))
             if len(rows):
                 yield children[columns], some[rows]

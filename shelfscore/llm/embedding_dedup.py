@@ -1,11 +1,12 @@
 """Near-duplicate embeddings: every pair with equal labels and a cosine at or above a threshold.
 
-Equal vectors are merged first. A coarse cover of each label cuts its vectors into cells, and a
-vector visits another cell only if their boundary is within its reach. Members and visitors of a
-cell are dealt into blocks, so a task holds two blocks however large a label or a cluster is, and
-traverses their cover trees together. The core of a cell, within half the reach of its centre, is
-linked throughout without any comparison, so a huge group of near copies costs only linear work.
-The result is exact; how much is pruned depends on how clustered the vectors are.
+Equal vectors are merged first. A coarse cover of each label cuts its vectors into cells of tens of
+megabytes, and a vector visits another cell only if their boundary is within its reach. A task
+builds the cover trees of one block of a cell's members, once, and the visitors stream past them in
+trees of their own. It thus holds one block and one batch, however large a label or a cluster is.
+The core of a cell, within half the reach of its centre, is linked throughout without any
+comparison, so a huge group of near copies costs only linear work. The result is exact; how much is
+pruned depends on how clustered the vectors are.
 
 A vector that is null, zero or has a null or non-finite component links with nothing, nor does one
 with a null label; vectors of different lengths never link. Every row gets a result and counts as a
@@ -16,28 +17,33 @@ empty table gives no rows.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscore.llm.arrays import offsets_of, ranges
 from shelfscore.llm.components import join_roots, smallest_reachable
-from shelfscore.llm.cover_tree import SLACK, CoverTree, cover, distance, linked_nodes
+from shelfscore.llm.cover_tree import SLACK, CoverForest, cover, distance, linked_runs
 from shelfscore.llm.sampling import draw
 from shelfscore.operators.relational import aggregate, lookup
 from shelfscore.sources.scratch import stage
 
-BLOCK_SIZE = 2048
+# The size of a block's vectors in double precision. Larger blocks mean fewer copies in the shuffle.
+BLOCK_BYTES = 32 << 20
 
 # The centres come from a sample of at most this many vectors. They do not affect the result.
 MAX_CENTRES = 8192
 
 _ROUTED_AT_ONCE = 256
 
+_BLOCK = ["space", "cell", "block"]
+
 _USABLE = """
     exists(embedding, x -> x <> 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))
@@ -45,7 +51,7 @@ _USABLE = """
 
 
 def near_duplicates(
-    embeddings: DataFrame, min_cosine: float, block_size: int = BLOCK_SIZE
+    embeddings: DataFrame, min_cosine: float, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """For each row of `embeddings` (`vec_id`, `embedding`, `label`), its links and its group.
 
@@ -54,14 +60,14 @@ def near_duplicates(
     """
     rows = _spaces(embeddings)
     points = _distinct_points(rows)
-    tiles = _tiles(points, min_cosine, block_size, within_cores=False)
-    found = tiles.applyInArrow(
-        lambda tile: _count_links(tile, min_cosine), "node long, links long, linked_to long"
-    )
+    blocks = _blocks(points, min_cosine, block_bytes, within_cores=False)
+    found = blocks.mapInArrow(partial(_links, min_cosine), "node long, links long, linked_to long")
     found = stage(found, "links")
     components = smallest_reachable(points, found.selectExpr("node AS a", "linked_to AS b"))
     links = aggregate(found, ["node"], "sum(links) AS links")
-    outcomes = points.join(links, "node", "left").join(components, "node")
+    # Lone vectors need no outcome. While the others are few, the rows are not shuffled again.
+    linked = points.join(links, "node", "left").where("links > 0 OR copies > 1")
+    outcomes = stage(linked.join(components, "node"), "outcomes")
     return (
         lookup(rows, outcomes, ["space", "embedding"])
         .selectExpr(
@@ -74,12 +80,12 @@ def near_duplicates(
 
 
 def similar_pairs(
-    embeddings: DataFrame, min_cosine: float, block_size: int = BLOCK_SIZE
+    embeddings: DataFrame, min_cosine: float, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Every linked pair `a`, `b` of distinct vectors, each named by its smallest `vec_id`."""
     points = _distinct_points(_spaces(embeddings))
-    tiles = _tiles(points, min_cosine, block_size, within_cores=True)
-    pairs = tiles.applyInArrow(lambda tile: _list_pairs(tile, min_cosine), "a long, b long")
+    blocks = _blocks(points, min_cosine, block_bytes, within_cores=True)
+    pairs = blocks.mapInArrow(partial(_pairs, min_cosine), "a long, b long")
     return pairs.selectExpr("if(b < a, b, a) AS a", "if(b < a, a, b) AS b")
 
 
@@ -102,40 +108,42 @@ def _distinct_points(rows: DataFrame) -> DataFrame:
     return stage(points.withColumn("node", F.monotonically_increasing_id()), "points")
 
 
-def _tiles(
-    points: DataFrame, min_cosine: float, block_size: int, within_cores: bool
-) -> GroupedData:
-    """Groups of one or two blocks, such that each pair that may link is in exactly one.
+def _blocks(
+    points: DataFrame, min_cosine: float, block_bytes: int, within_cores: bool
+) -> DataFrame:
+    """Each block's members and then its visitors. A pair that may link meets in exactly one block.
 
-    Different blocks of a core meet only if `within_cores` is set.
+    Different blocks of a core visit each other only if `within_cores` is set.
     """
-    route = partial(_route, _centres(points, min_cosine, block_size), min_cosine)
+    block_rows = f"greatest(1, {block_bytes} div (8 * size(embedding)))"
+    route = partial(_route, _centres(points, min_cosine, block_rows), min_cosine)
     routed = points.mapInArrow(route, f"{points.schema.toDDL()}, cell long, visitor boolean")
-    blocks = aggregate(
-        routed,
+    cells = aggregate(
+        routed.where("NOT visitor"),
         ["space", "cell"],
-        f"ceil(count_if(NOT visitor) / {block_size}) AS own",
-        f"ceil(count_if(visitor) / {block_size}) AS visiting",
-        "sum(copies) FILTER (WHERE NOT visitor) AS cell_rows",
-        "min(node) FILTER (WHERE NOT visitor) AS cell_node",
+        f"ceil(count(*) / min({block_rows})) AS blocks",
+        "sum(copies) AS cell_rows",
+        "min(node) AS cell_node",
     )
-    block = "if(visitor, own + pmod(xxhash64(node), visiting), pmod(xxhash64(node), own))"
-    partners = f"""CASE
-        WHEN visitor THEN sequence(0, own - 1)
-        WHEN cell >= 0 OR {within_cores} THEN sequence(0, own + visiting - 1)
-        ELSE transform(sequence(own - 1, own + visiting - 1), n -> if(n < own, block, n)) END"""
+    home, every_block = "pmod(xxhash64(node), blocks)", "sequence(0, blocks - 1)"
+    is_its_turn = f"n = {home} OR ({home} < n) = (({home} + n) % 2 = 0)"
+    destinations = f"""CASE
+        WHEN visitor THEN {every_block}
+        WHEN cell >= 0 OR {within_cores} THEN filter({every_block}, n -> {is_its_turn})
+        ELSE array({home}) END"""
     return (
-        lookup(routed, stage(blocks.where("own > 0"), "cells"), ["space", "cell"], "inner")
-        .withColumn("block", F.expr(block))
-        .withColumn("partner", F.explode(F.expr(partners)))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .groupBy("space", "cell", "low", "high")
+        lookup(routed, stage(cells, "cells"), ["space", "cell"], "inner")
+        .withColumn("block", F.explode(F.expr(destinations)))
+        .withColumn("visitor", F.expr(f"visitor OR block <> {home}"))
+        .drop("blocks")
+        .repartition(*_BLOCK)
+        .sortWithinPartitions(*_BLOCK, "visitor")
     )
 
 
-def _centres(points: DataFrame, min_cosine: float, block_size: int) -> dict[str, np.ndarray]:
+def _centres(points: DataFrame, min_cosine: float, block_rows: str) -> dict[str, np.ndarray]:
     """About one centre per block of each space, too far apart to share a cluster."""
-    per_block = points.where(f"pmod(xxhash64(embedding), {block_size}) = 0")
+    per_block = points.where(f"pmod(xxhash64(embedding), {block_rows}) = 0")
     sample = draw(per_block.select("space", "embedding"), "embedding", MAX_CENTRES)
     centres, apart = {}, 2 * distance(min_cosine) + 2 * SLACK
     for space, rows in _by_space(sample.toArrow()):
@@ -175,58 +183,87 @@ def _cells(vectors: np.ndarray, centres: np.ndarray, min_cosine: float) -> np.nd
     return np.stack([row, column - len(centres), np.where(in_core, -1 - home, home)[row, 0]])
 
 
-def _count_links(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """Per linked point of a tile, the rows that it links with and one point of its group.
+@dataclass
+class _Points:
+    """The members of a block or some of its visitors. Their trees are built when first needed."""
+
+    rows: pa.Table
+
+    @cached_property
+    def forest(self) -> CoverForest:
+        return CoverForest(_unit_vectors(self.rows))
+
+    def in_tree_order(self, column: str) -> pa.Array:
+        return self.rows[column].combine_chunks().take(self.forest.order)
+
+
+def _meetings(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[_Points, _Points]]:
+    """The members of each block with themselves, and then with each batch of their visitors."""
+    runs = (run for batch in batches for run in _runs(batch, [*_BLOCK, "visitor"]))
+    for _, block in groupby(runs, lambda run: [run[key][0].as_py() for key in _BLOCK]):
+        members = None
+        for visiting, parts in groupby(block, lambda run: run["visitor"][0].as_py()):
+            if not visiting:
+                members = _Points(pa.Table.from_batches(list(parts)))
+                yield members, members
+            elif members:
+                yield from ((members, _Points(pa.Table.from_batches([part]))) for part in parts)
+
+
+def _runs(batch: pa.RecordBatch, keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """`batch`, cut wherever one of `keys` changes."""
+    changes = [np.asarray(pc.not_equal(batch[key][1:], batch[key][:-1])) for key in keys]
+    for start, stop in pairwise([0, *np.flatnonzero(np.any(changes, axis=0)) + 1, len(batch)]):
+        if stop > start:
+            yield batch.slice(start, stop - start)
+
+
+def _links(min_cosine: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for members, others in _meetings(batches):
+        rows = members.rows
+        if others is members and rows["cell"][0].as_py() < 0:
+            found = rows["node"], pc.subtract(rows["cell_rows"], rows["copies"]), rows["cell_node"]
+        else:
+            found = _count_links(members, others, min_cosine)
+        yield from pa.table(list(found), ["node", "links", "linked_to"]).to_batches()
+
+
+def _count_links(left: _Points, right: _Points, min_cosine: float) -> np.ndarray:
+    """The linked points of both sides, the rows that each links with, and a point of its group.
 
     Pairs of nodes are counted whole, so a dense cluster is never expanded into pairs of points.
     """
-    if tile["cell"][0].as_py() < 0 and tile["low"][0] == tile["high"][0]:
-        others = pc.subtract(tile["cell_rows"], tile["copies"])
-        return pa.table({"node": tile["node"], "links": others, "linked_to": tile["cell_node"]})
-    tile, left, right = _trees(tile)
-    right_start = len(tile) - len(right.points)
-    copies = tile["copies"].to_numpy()
-    rows_before = offsets_of(copies)
-    link_steps, joined_steps = np.zeros((2, len(tile) + 1), np.int64)
-    root_of = np.arange(len(tile))
-    for a, b in linked_nodes(left, right, min_cosine):
-        one = left.start[a], left.start[a] + left.size[a]
-        other = right_start + right.start[b], right_start + right.start[b] + right.size[b]
+    sides = [left] if left is right else [left, right]
+    nodes, copies = (
+        np.concatenate([side.in_tree_order(column) for side in sides])
+        for column in ("node", "copies")
+    )
+    right_start, rows_before = len(nodes) - len(right.rows), offsets_of(copies)
+    link_steps, joined_steps = np.zeros((2, len(nodes) + 1), np.int64)
+    root_of = np.arange(len(nodes))
+    for (a, a_size), (b, b_size) in linked_runs(left.forest, right.forest, min_cosine):
+        one, other = (a, a + a_size), (right_start + b, right_start + b + b_size)
         root_of = join_roots(root_of, one[0], other[0])
-        # A tree against itself meets every pair in both orders.
-        for (start, stop), (first, last) in [(one, other), (other, one)][: 1 + (left is not right)]:
+        for (start, stop), (first, last) in [(one, other), (other, one)][: len(sides)]:
             _add_to_ranges(link_steps, start, stop, rows_before[last] - rows_before[first])
             _add_to_ranges(joined_steps, start, stop - 1, 1)
     with_next = np.flatnonzero(joined_steps.cumsum())
     root_of = join_roots(root_of, with_next, with_next + 1)
     links = link_steps.cumsum()[:-1] - (copies if left is right else 0)
-    nodes = tile["node"].to_numpy()
     smallest = nodes.copy()
     np.minimum.at(smallest, root_of, nodes)
-    found = pa.table({"node": nodes, "links": links, "linked_to": smallest[root_of]})
-    return found.filter(links > 0)
-
-
-def _list_pairs(tile: pa.Table, min_cosine: float) -> pa.Table:
-    tile, left, right = _trees(tile)
-    pairs = [np.zeros((2, 0), np.int64)]
-    for a, b in linked_nodes(left, right, min_cosine):
-        one, b = ranges(left.start[a], left.size[a]), np.repeat(b, left.size[a])
-        other = ranges(len(tile) - len(right.points) + right.start[b], right.size[b])
-        pairs.append(np.stack([np.repeat(one, right.size[b]), other]))
-    one, other = np.hstack(pairs)
-    ids, once = tile["first_id"], one < other
-    return pa.table({"a": ids.take(one[once]), "b": ids.take(other[once])})
-
-
-def _trees(tile: pa.Table) -> tuple[pa.Table, CoverTree, CoverTree]:
-    """The tile in the order of its blocks' trees, and the trees; the same twice for one block."""
-    vectors, blocks = _unit_vectors(tile), tile["block"].to_numpy()
-    paired = {tile["low"][0].as_py(), tile["high"][0].as_py()}
-    members = [np.flatnonzero(blocks == block) for block in sorted(paired)]
-    trees = [CoverTree(vectors[rows]) for rows in members]
-    order = np.concatenate([rows[tree.order] for rows, tree in zip(members, trees)])
-    return tile.take(order), trees[0], trees[-1]
+    return np.stack([nodes, links, smallest[root_of]])[:, links > 0]
+
+
+def _pairs(min_cosine: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for left, right in _meetings(batches):
+        left_ids, right_ids = left.in_tree_order("first_id"), right.in_tree_order("first_id")
+        for (a, a_size), (b, b_size) in linked_runs(left.forest, right.forest, min_cosine):
+            b, b_size = np.repeat(b, a_size), np.repeat(b_size, a_size)
+            one, other = np.repeat(ranges(a, a_size), b_size), ranges(b, b_size)
+            if left is right:
+                one, other = one[one < other], other[one < other]
+            yield pa.record_batch([left_ids.take(one), right_ids.take(other)], ["a", "b"])
 
 
 def _add_to_ranges(

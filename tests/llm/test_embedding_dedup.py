@@ -3,8 +3,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shelfscore.llm import embedding_dedup, queries
-from shelfscore.llm.cover_tree import CoverTree, linked_nodes
+from shelfscore.llm import cover_tree, embedding_dedup, queries
+from shelfscore.llm.cover_tree import CoverForest, CoverTree, linked_nodes, linked_runs
 from tests.llm.support import smallest_connected, unordered
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
@@ -25,6 +25,14 @@ def clustered_vectors(count, width):
     return vectors
 
 
+@pytest.fixture
+def small_batches(spark):
+    """Makes a block's members, and its visitors, span several batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_levels_nest_and_their_radii_halve():
     tree = CoverTree(unit(clustered_vectors(500, 3).astype(float)))
     for node in np.flatnonzero(tree.radius > 1e-5):
@@ -41,9 +49,24 @@ def test_a_tight_cluster_is_taken_whole():
     assert [(list(a), list(b)) for a, b in linked_nodes(tree, tree, 0.98)] == [([0], [0])]
 
 
+@pytest.mark.parametrize("width", [3, 64])
+@pytest.mark.parametrize("with_itself", [True, False])
+def test_forests_give_every_similar_pair_once(width, with_itself, monkeypatch):
+    monkeypatch.setattr(cover_tree, "TREE_SIZE", 250)
+    points = unit(clustered_vectors(1500, width).astype(float))
+    sides = (points, points) if with_itself else (points[:900], points[900:])
+    left = CoverForest(sides[0])
+    right = left if with_itself else CoverForest(sides[1])
+    met = np.zeros((len(sides[0]), len(sides[1])), int)
+    for one, other in linked_runs(left, right, 0.98):
+        for a, a_size, b, b_size in zip(*one, *other):
+            met[np.ix_(left.order[a : a + a_size], right.order[b : b + b_size])] += 1
+    assert len(right.trees) > 1 and np.array_equal(met, sides[0] @ sides[1].T >= 0.98)
+
+
 @pytest.mark.parametrize(("width", "block_size"), [(3, 50), (8, 4), (64, 50), (64, 2048)])
-def test_links_and_groups_equal_brute_force(spark, width, block_size):
-    vectors = clustered_vectors(600, width)
+def test_links_and_groups_equal_brute_force(spark, small_batches, width, block_size):
+    vectors, block_bytes = clustered_vectors(600, width), 8 * width * block_size
     ids, labels = np.arange(600), np.arange(600) % 5 // 3
     directions = unit(vectors.astype(float))
     linked = (directions @ directions.T >= 0.98) & (labels[:, None] == labels)
@@ -52,11 +75,11 @@ def test_links_and_groups_equal_brute_force(spark, width, block_size):
     table = pa.table({"vec_id": ids, "embedding": list(vectors), "label": labels})
     rows = spark.createDataFrame(table).selectExpr("*", "1 AS node", "1 AS space", "1 AS kept")
 
-    found = embedding_dedup.near_duplicates(rows, 0.98, block_size).collect()
+    found = embedding_dedup.near_duplicates(rows, 0.98, block_bytes).collect()
     expected = [(n, int(linked[n].sum()) - 1, first[n], first[n] == n) for n in first]
     assert unordered(found) == unordered(expected)
     distinct = [pair for pair in pairs if not set(pair) & set(ids[-20:-10])]
-    listed = embedding_dedup.similar_pairs(rows, 0.98, block_size).collect()
+    listed = embedding_dedup.similar_pairs(rows, 0.98, block_bytes).collect()
     assert unordered(listed) == unordered(distinct)
 
 
@@ -65,12 +88,24 @@ def test_a_huge_group_of_near_copies_is_not_compared_block_by_block(spark):
     table = pa.table({"vec_id": range(2000), "embedding": list(vectors), "label": [1] * 2000})
     rows = spark.createDataFrame(table)
     points = embedding_dedup._distinct_points(embedding_dedup._spaces(rows))
-    tiles = embedding_dedup._tiles(points, 0.98, 50, within_cores=False).count().collect()
-    assert sum(tile["count"] for tile in tiles) == 2000 and len(tiles) == 40
-    found = embedding_dedup.near_duplicates(rows, 0.98, 50).drop("vec_id")
+    sent = embedding_dedup._blocks(points, 0.98, 8 * 16 * 50, within_cores=False)
+    blocks = sent.groupBy("cell", "block").count().collect()
+    assert sum(block["count"] for block in blocks) == 2000 and len(blocks) == 40
+    found = embedding_dedup.near_duplicates(rows, 0.98, 8 * 16 * 50).drop("vec_id")
     assert unordered(found.distinct().collect()) == [(1999, 0, False), (1999, 0, True)]
 
 
+def test_a_label_that_fits_a_block_is_sent_once_and_linked_across_its_trees(spark):
+    rng = np.random.default_rng(0)
+    vectors = rng.normal(np.tile(rng.normal(size=(2500, 64)), (2, 1)), 0.05)
+    table = pa.table({"vec_id": range(5000), "embedding": list(vectors), "label": [1] * 5000})
+    rows = spark.createDataFrame(table)
+    points = embedding_dedup._distinct_points(embedding_dedup._spaces(rows))
+    assert embedding_dedup._blocks(points, 0.98, embedding_dedup.BLOCK_BYTES, False).count() == 5000
+    found = embedding_dedup.near_duplicates(rows, 0.98).collect()
+    assert sorted(found) == [(n, 1, n % 2500, n < 2500) for n in range(5000)]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2, 100)]

@@ -7,14 +7,16 @@ belongs to one series per pair.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 
 from shelfscore.columns import CATEGORY_LEVELS, FRONT_FACING_LEVELS, MARKET
 from shelfscore.functions.dates import Calendar
 from shelfscore.operators.relational import aggregate, lookup
-from shelfscore.sources.scratch import stage
+from shelfscore.sources.scratch import release, stage
 
 # The kinds of owner (`division_type`) and the fact column that identifies each.
 OWNER_COLUMNS = {
@@ -99,9 +101,12 @@ class SharedSeries:
     dimensions are constant in them (Lakshmanan, Pei and Han, "Quotient Cube", VLDB 2002). Finding
     that out takes a pass over the cells. In return, rows are copied far fewer than 27 times, and
     each copy carries one number instead of three names.
+
+    A cell is one number too: a hash of its names, checked to be that of no other cell. A fact row
+    finds it without a join, so rows are narrowed and thinned per cell before they meet the groups.
     """
 
-    cell = ("group_ids",)
+    cell = ("cell_key",)
     group = ("group_id",)
 
     def __init__(self, scope: Scope, rows: DataFrame) -> None:
@@ -118,22 +123,36 @@ class SharedSeries:
         )
         group_id = f"min(cell_id) * {1 << len(scope.dimensions)} + {constant} AS group_id"
         self._series = stage(aggregate(members, scope.series, group_id), "series")
-        # A cell is in at most one group per pair.
-        groups = aggregate(
-            lookup(members, self._series, scope.series),
-            scope.cell,
-            "collect_set(group_id) AS group_ids",
-        )
-        self._groups = stage(groups, "groups")
+        grouped = lookup(members, self._series, scope.series)
+        for seed in count():
+            self._cell_key = f"{_hash_of(scope.cell, seed)} AS cell_key"
+            # A cell is in at most one group per pair.
+            groups = aggregate(
+                grouped,
+                [self._cell_key],
+                "collect_set(group_id) AS group_ids",
+                "min(cell_id) < max(cell_id) AS is_ambiguous",
+            )
+            self._groups = stage(groups, "groups")
+            if not self._groups.where("is_ambiguous").count():
+                break
+            release(self._groups)
+        release(cells)
 
     def locate(self, rows: DataFrame) -> DataFrame:
-        """Add the list of groups that each row's cell is in."""
-        return lookup(rows, self._groups, self.scope.cell)
+        """Add the key of each row's cell."""
+        return rows.selectExpr("*", self._cell_key)
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Each located row once for every group of its cell."""
-        return rows.selectExpr("* EXCEPT (group_ids)", "explode(group_ids) AS group_id")
+        placed = lookup(rows, self._groups.drop("is_ambiguous"), self.cell)
+        return placed.selectExpr("* EXCEPT (cell_key, group_ids)", "explode(group_ids) AS group_id")
 
     def name(self, totals: DataFrame) -> DataFrame:
         """Each group's totals once for every series in the group."""
         return totals.join(self._series, "group_id")
+
+
+def _hash_of(columns: Sequence[str], seed: int) -> str:
+    """Spark's hash passes over nulls, so where they stand is hashed as well."""
+    return f"xxhash64({seed}, {', '.join(f'{column}, {column} IS NULL' for column in columns)})"

@@ -9,10 +9,11 @@ import pytest
 
 from shelfscore.columns import DIMENSIONS, KEY
 from shelfscore.functions.dates import Calendar, month_start
+from shelfscore.operators import series as series_module
 from shelfscore.operators.measures import Distinct, Measures, MetricTable, amounts, unchanged
 from shelfscore.operators.rollup import roll_up, roll_up_together
-from shelfscore.operators.series import OWNER_COLUMNS, TOTAL, Scope
-from tests.support import frame
+from shelfscore.operators.series import OWNER_COLUMNS, TOTAL, Scope, SharedSeries
+from tests.support import frame, physical_plan
 
 SCHEMA = f"""global_entity_id string, month_start date, {" string, ".join(DIMENSIONS)} string,
     creator string, customer string, order_id bigint, amount decimal(14,2), quantity int"""
@@ -111,6 +112,28 @@ def test_roll_up_matches_a_row_by_row_calculation(spark, scope, columns, whole_y
     assert by_key(roll_up(scope, table), len(KEY) + len(scope.split_by)) == wanted
 
 
+def test_cells_whose_hashes_collide_are_hashed_anew(spark, monkeypatch):
+    scope, rows, hash_of = Scope(TWO_YEARS), random_rows(60, 16), series_module._hash_of
+
+    def weak_at_first(columns, seed):
+        return hash_of(columns, seed) if seed else f"pmod({hash_of(columns, seed)}, 5)"
+
+    monkeypatch.setattr(series_module, "_hash_of", weak_at_first)
+    table = table_of(frame(spark, SCHEMA, rows)).only("customers")
+    groups, customers = grouped_by_hand(rows, scope), BY_HAND["customers"]
+    assert by_key(roll_up(scope, table)) == {key: (customers(own),) for key, own in groups.items()}
+
+
+def test_rows_find_their_cell_without_a_join_wherever_their_nulls_stand(spark):
+    scope = Scope(TWO_YEARS, split_by=("creator", "customer"))
+    (row,) = random_rows(1, 16)
+    rows = [row | {"creator": "x", "customer": None}, row | {"creator": None, "customer": "x"}]
+    fact = frame(spark, SCHEMA, rows)
+    located = SharedSeries(scope, fact).locate(fact)
+    assert len({row.cell_key for row in located.collect()}) == 2
+    assert "Join" not in physical_plan(located)
+
+
 def test_there_are_27_pairs():
     assert len(set(Scope(TWO_YEARS).pairs)) == 27
 

@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfscore.columns import DIMENSIONS, MARKET, MARKET_PERIOD, SUPPLIER
-from shelfscore.functions.dates import DateRange, month_of, periods_of_day
+from shelfscore.functions.dates import MONTHLY, QUARTERLY, YTD, DateRange, month_of, periods_of_day
 from shelfscore.functions.numbers import money_sum, ratio
 from shelfscore.operators.orders import LINE, completed_orders
-from shelfscore.operators.relational import aggregate
+from shelfscore.operators.relational import aggregate, union_all
 from shelfscore.plans.scorecard import Scorecard
+from shelfscore.sources.scratch import release, stage
 from shelfscore.streaming.sinks import Ledger, RunningTotals, WaitingRoom
 
 ORDER_LINES = "live_order_lines"
@@ -124,9 +125,7 @@ def stream_market_customers(card: Scorecard, pace: Pace = CATCH_UP) -> Streaming
 
     def update(orders: DataFrame) -> None:
         seen_orders.append_unseen(orders.drop(_CUSTOMER).distinct())
-        hashed = f"xxhash64({MARKET}, {_CUSTOMER}) AS customer_hash"
-        visits = orders.selectExpr(MARKET, periods_of_day("order_date"), _CUSTOMER, hashed)
-        seen_customers.append_unseen(visits.where(f"{_CUSTOMER} IS NOT NULL").distinct())
+        _note_customers(seen_customers, orders)
         reach.catch_up()
 
     orders = _arriving(card, card.metrics.scope.calendar.first_month, pace)
@@ -134,6 +133,28 @@ def stream_market_customers(card: Scorecard, pace: Pace = CATCH_UP) -> Streaming
     return _start(card, MARKET_CUSTOMERS, headers, update, pace)
 
 
+def _note_customers(ledger: Ledger, orders: DataFrame) -> None:
+    """Enter the customers of `orders` under each period to which they are new.
+
+    A customer's month, quarter and year are entered in one step, so whoever is known in a period is
+    known in the longer ones too. Only a month's newcomers are therefore looked for in the quarter,
+    and only the quarter's in the year: regular customers never cause a read of the year's ledger.
+    """
+    visit = [MARKET, "month_start", _CUSTOMER]
+    known = orders.where(f"{_CUSTOMER} IS NOT NULL")
+    visits = known.selectExpr(MARKET, f"{month_of('order_date')} AS month_start", _CUSTOMER)
+    hashed = f"xxhash64({MARKET}, {_CUSTOMER}) AS customer_hash"
+    visits, newcomers = visits.distinct(), []
+    for granularity in (MONTHLY, QUARTERLY, YTD):
+        entries = visits.selectExpr(*visit, periods_of_day("month_start"), hashed)
+        entries = entries.where(f"time_granularity = '{granularity}'")
+        visits = stage(ledger.unseen(entries), "newcomers")
+        newcomers.append(visits)
+    columns = MARKET, "time_granularity", "time_period", _CUSTOMER, "customer_hash"
+    ledger.table.append(union_all(newcomers).selectExpr(*columns).distinct())
+    release(*newcomers)
+
+
 def _add_up_reach(rows: DataFrame) -> DataFrame:
     counts = ("market_customers", "market_orders")
     return aggregate(rows, MARKET_PERIOD, *(f"nvl(sum({name}), 0) AS {name}" for name in counts))

@@ -42,12 +42,16 @@ class Ledger:
 
     def append_unseen(self, rows: DataFrame, arrivals: DataFrame | None = None) -> None:
         """Append the new `rows`. `arrivals` may give their identities and partitions cheaply."""
-        if self.table.version():
-            arrivals, identity = rows if arrivals is None else arrivals, self.identity
-            arrived = arrivals.selectExpr(*identity).distinct()
-            repeats = lookup(self.candidates(arrivals), arrived, identity, "left_semi")
-            rows = lookup(rows, repeats.distinct(), identity, "left_anti")
-        self.table.append(rows)
+        self.table.append(self.unseen(rows, arrivals))
+
+    def unseen(self, rows: DataFrame, arrivals: DataFrame | None = None) -> DataFrame:
+        """Those of `rows` whose identity the ledger does not have yet."""
+        if not self.table.version():
+            return rows
+        arrivals, identity = rows if arrivals is None else arrivals, self.identity
+        arrived = arrivals.selectExpr(*identity).distinct()
+        repeats = lookup(self.candidates(arrivals), arrived, identity, "left_semi")
+        return lookup(rows, repeats.distinct(), identity, "left_anti")
 
     def candidates(self, arrivals: DataFrame) -> DataFrame:
         """Stored identities, among them all that `arrivals` repeat."""

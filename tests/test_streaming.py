@@ -11,9 +11,10 @@ from pyspark.errors import StreamingQueryException
 
 from shelfscore import Scorecard, StoredTable
 from shelfscore.sources.schemas import SCHEMAS
+from shelfscore.sources.tables import SORTED_PAGE_ROWS
 from shelfscore.streaming import orders as streams
 from shelfscore.streaming import sinks
-from tests.support import SqlResults, assert_same_rows, on_day, rows_scanned
+from tests.support import SqlResults, assert_same_rows, files_of, on_day, rows_scanned
 
 FILE_BY_FILE = streams.Pace(files_per_batch=1)
 
@@ -135,6 +136,44 @@ def test_small_batches_do_not_get_costlier(card, inbox, deliveries, monkeypatch)
     assert_same_rows(totals, SqlResults(inbox)["market_customers"])
 
 
+def test_a_large_batch_of_regulars_does_not_scan_the_years_customers(spark, tmp_path, monkeypatch):
+    def orders(day, *ids):
+        return spark.range(*ids).selectExpr(
+            "'M' AS global_entity_id",
+            f"DATE'{day}' AS order_date",
+            "string(id) AS analytical_customer_id",
+        )
+
+    table = StoredTable(spark, tmp_path, "ledger", "time_period", sort_by=["customer_hash"])
+    ledger = sinks.Ledger(table, ["global_entity_id", "time_period", "analytical_customer_id"])
+    regulars, everyone = 5 * sinks.MAX_PROBES, 40_000
+    history = orders("2026-01-05", everyone).union(orders("2026-04-01", regulars))
+    streams._note_customers(ledger, history)
+
+    candidates, scanned = sinks.Ledger.candidates, []
+
+    def measured(*arguments):
+        stored = candidates(*arguments)
+        scanned.append(rows_scanned(stored))
+        return stored
+
+    monkeypatch.setattr(sinks.Ledger, "candidates", measured)
+    # One customer is new to the year and comes in two months; another is back from January.
+    batch = orders("2026-04-30", -1, regulars + 1).union(orders("2026-05-01", -1, 1))
+    streams._note_customers(ledger, batch)
+    _, _, of_year = scanned
+    a_page_each = 2 * len(files_of(table, "YTD-2026")) * SORTED_PAGE_ROWS
+    assert 0 < of_year <= a_page_each < everyone
+    assert dict(table.read().groupBy("time_period").count().collect()) == {
+        "2026-01-01": everyone,
+        "2026-04-01": regulars + 2,
+        "2026-05-01": 2,
+        "Q1-2026": everyone,
+        "Q2-2026": regulars + 2,
+        "YTD-2026": everyone + 1,
+    }
+
+
 @pytest.mark.parametrize("size", [100_000, 600_000])
 def test_a_small_batch_reads_the_same_few_pages_of_any_ledger(production_spark, tmp_path, size):
     def customers(*ids):

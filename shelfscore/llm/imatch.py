@@ -24,11 +24,15 @@ from shelfscore.sources.scratch import stage
 # A larger lexicon is joined by a shuffle, in which Spark splits the partitions of frequent terms.
 MAX_BROADCAST_TERMS = 2_000_000
 
+# A broadcast lexicon is a hash table with about this many terms in a bucket.
+_BUCKET_TERMS = 2
+
 # Subset k holds a share of the lexicon that is proportional to exp(-k / SUBSET_DECAY).
 SUBSETS = 128
 SUBSET_DECAY = 12
 
 _WORDS = r"array_distinct(split(lower(nvl(text, '')), r'[^\p{L}\p{N}]+'))"
+_WHOLE = "xxhash64(nvl(text, '')) AS _whole"
 
 # A term is a word's hash: uniform from 0 to 2**63, so its value also draws its subset.
 _TERM = "shiftrightunsigned(xxhash64(_word), 1)"
@@ -53,23 +57,11 @@ def fingerprints(
     A fingerprint lists `subset:hash` for the whole lexicon and for every subset that the text has
     terms in. Rows with the same keys, null or not, and the same text give one row.
     """
-    known = terms.selectExpr("term AS _known")
-    if terms.count() <= max_broadcast_terms:
-        known = F.broadcast(known)
-    carried_once = [f"if(_place = 0, {column}, NULL) AS {column}" for column in carry]
-    held = (
-        docs.selectExpr(*keys, *carry, "xxhash64(nvl(text, '')) AS _whole", f"{_WORDS} AS _words")
-        .selectExpr(*keys, *carry, "_whole", "posexplode_outer(_words) AS (_place, _word)")
-        .join(known, F.expr(f"{_TERM} = _known"), "left")
-        .where("_known IS NOT NULL OR _place = 0")
-        .selectExpr(*keys, "_whole", "_known", *carried_once)
-    )
-    gathered = aggregate(
-        held,
-        [*keys, "_whole"],
-        "sort_array(collect_set(_known)) AS _terms",
-        *(f"max({column}) AS {column}" for column in carry),
-    )
+    size = terms.count()
+    if size <= max_broadcast_terms:
+        held = _terms_by_lookup(docs, terms, size // _BUCKET_TERMS + 1, [*keys, *carry])
+    else:
+        held = _terms_by_join(docs, terms, keys, carry)
     # A term's subset falls as its value rises, so each subset is one stretch of the sorted terms.
     subset = f"least(int(-{SUBSET_DECAY} * ln((term + 1D) / pow(2, 63))), {SUBSETS - 1})"
     cuts = "filter(sequence(0, size(_terms)), n -> NOT get(_subsets, n) <=> get(_subsets, n - 1))"
@@ -77,11 +69,12 @@ def fingerprints(
     signatures = f"""transform(slice(_cuts, 2, size(_cuts)), (stop, n) ->
         concat(_subsets[stop - 1], ':', hex(shiftrightunsigned(xxhash64({stretch}), 32))))"""
     overall = "concat('all:', hex(if(size(_terms) = 0, _whole, xxhash64(_terms))))"
-    return (
-        gathered.withColumn("_subsets", F.expr(f"transform(_terms, term -> {subset})"))
+    signed = (
+        held.withColumn("_subsets", F.expr(f"transform(_terms, term -> {subset})"))
         .withColumn("_cuts", F.expr(cuts))
-        .selectExpr(*keys, *carry, f"concat_ws(',', {overall}, {signatures}) AS fingerprint")
+        .withColumn("fingerprint", F.expr(f"concat_ws(',', {overall}, {signatures})"))
     )
+    return aggregate(signed, [*keys, "_whole"], *_greatest([*carry, "fingerprint"])).drop("_whole")
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -92,3 +85,42 @@ def likeness(one: Column, other: Column) -> Column:
 
     equal = F.array_intersect(F.split(one, ","), F.split(other, ","))
     return F.array_size(equal) / F.array_size(F.array_union(subsets(one), subsets(other)))
+
+
+def _hash_table(terms: DataFrame, buckets: int) -> Column:
+    """All `terms` as one array of that many `buckets`, which Spark sends along with the tasks."""
+    placed = terms.selectExpr(f"term % {buckets} AS bucket", "term")
+    blanks = terms.sparkSession.range(buckets).selectExpr("id AS bucket", "bigint(NULL) AS term")
+    filled = aggregate(placed.union(blanks), ["bucket"], "collect_list(term) AS terms")
+    return filled.selectExpr("sort_array(collect_list(struct(bucket, terms))).terms").scalar()
+
+
+def _terms_by_lookup(
+    docs: DataFrame, terms: DataFrame, buckets: int, columns: Sequence[str]
+) -> DataFrame:
+    """The sorted lexicon `_terms` of each text, found within its row, so no word is regrouped."""
+    docs = docs.withColumn("_table", _hash_table(terms, buckets))
+    # Named only once, the table is folded into this expression and not copied into each row.
+    is_known = f"array_contains(_table[int(_term % {buckets})], _term)"
+    known = f"filter(transform({_WORDS}, _word -> {_TERM}), _term -> {is_known})"
+    return docs.selectExpr(*columns, _WHOLE, f"sort_array({known}) AS _terms")
+
+
+def _terms_by_join(
+    docs: DataFrame, terms: DataFrame, keys: Sequence[str], carry: Sequence[str]
+) -> DataFrame:
+    """The sorted lexicon `_terms` of each text, for a lexicon of any size."""
+    carried_once = [f"if(_place = 0, {column}, NULL) AS {column}" for column in carry]
+    held = (
+        docs.selectExpr(*keys, *carry, _WHOLE, f"{_WORDS} AS _words")
+        .selectExpr(*keys, *carry, "_whole", "posexplode_outer(_words) AS (_place, _word)")
+        .join(terms.selectExpr("term AS _known"), F.expr(f"{_TERM} = _known"), "left")
+        .where("_known IS NOT NULL OR _place = 0")
+        .selectExpr(*keys, "_whole", "_known", *carried_once)
+    )
+    gathered = "sort_array(collect_set(_known)) AS _terms"
+    return aggregate(held, [*keys, "_whole"], gathered, *_greatest(carry))
+
+
+def _greatest(columns: Sequence[str]) -> list[str]:
+    return [f"max({column}) AS {column}" for column in columns]

@@ -65,6 +65,23 @@ def test_likeness_survives_an_edit_and_tells_documents_apart(spark):
     assert max(alike.values()) < 0.15
 
 
+def test_a_small_lexicon_is_looked_up_in_place_and_never_becomes_a_column(spark):
+    docs = documents(spark, DOCS)
+    found = imatch.fingerprints(docs, imatch.lexicon(docs)).where("fingerprint LIKE 'all:1%'")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not regex.search(r"Generate|Join|\b_table#", plan)
+    assert plan.count("split(") == 1
+
+
+@pytest.mark.parametrize("max_broadcast_terms", [-1, 0])
+def test_an_empty_lexicon_leaves_the_hash_of_the_whole_text(spark, max_broadcast_terms):
+    docs = documents(spark, DOCS)
+    nothing = imatch.lexicon(docs, 98, 99)
+    found = imatch.fingerprints(docs, nothing, max_broadcast_terms=max_broadcast_terms)
+    rows = {(doc_id, plain_fingerprint(text, set())) for doc_id, text in DOCS}
+    assert unordered(found.collect()) == unordered(rows)
+
+
 def test_empty_table(spark):
     docs = documents(spark, [])
     assert imatch.fingerprints(docs, imatch.lexicon(docs)).count() == 0

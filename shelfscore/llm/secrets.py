@@ -11,7 +11,7 @@ also if its `doc_id` is null or repeated, other columns are kept, and an empty t
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,12 +28,14 @@ class Rule:
 
     The pattern must mean the same in Java and Python. The secret is its group number `group`, which
     must end where the match ends, and is dropped if it has fewer than `min_length` characters.
+    Its span is that group, or with `whole_match` the match from its start.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -60,6 +62,9 @@ RULES = (
     Rule("url_password", r"://[^\s:/@]+:([^\s:/@]+)(?=@)", group=1),
 )
 
+# A report points at a whole assignment, name included, where redaction hides only its value.
+REPORT_RULES = tuple(replace(rule, whole_match=rule in BASE_RULES) for rule in RULES)
+
 # Texts are exploded in windows of this many bytes, so that a long one needs no long array.
 _WINDOW = 1024
 
@@ -160,9 +165,13 @@ def _matches(rule: Rule, order: int, indexed: bool) -> str:
     pattern, kind = quoted(rule.pattern), quoted(rule.kind)
     steps = f"""zip_with(split(row.text, {pattern}), regexp_extract_all(row.text, {pattern}, 0),
         (gap, matched) -> length(gap) + length(matched))"""
+    spanned = f"regexp_extract_all(row.text, {pattern}, {rule.group})"
+    if rule.whole_match and rule.group:
+        spanned = f"""zip_with({spanned}, regexp_extract_all(row.text, {pattern}, 0),
+            (secret, matched) -> if(length(secret) >= {rule.min_length}, matched, NULL))"""
     spans = f"""zip_with(
         {_running("try_add", steps)},
-        regexp_extract_all(row.text, {pattern}, {rule.group}),
+        {spanned},
         (stop, secret) ->
             struct(stop - length(secret) AS start, {order} AS rule, {kind} AS kind, stop AS end))"""
     candidate = f"array_contains(kinds, {kind}) IS TRUE" if indexed else "true"

@@ -47,9 +47,9 @@ DOCS = [
 ]
 
 
-def plain_scan(text, rules=secrets.RULES):
+def plain_scan(text, rules=secrets.RULES, whole=()):
     found = [
-        (match.start(rule.group), order, rule.kind, match.end(rule.group))
+        (match.start(0 if rule in whole else rule.group), order, rule.kind, match.end(rule.group))
         for order, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -131,7 +131,8 @@ def test_empty_table(spark):
 
 def test_query_counts_and_digests(spark, data_dir):
     def report(doc):
-        base, every = plain_scan(doc["text"], secrets.BASE_RULES), plain_scan(doc["text"])
+        base = plain_scan(doc["text"], secrets.BASE_RULES, whole=secrets.BASE_RULES)
+        every = plain_scan(doc["text"], whole=secrets.BASE_RULES)
         counts = [sum(span[0] == rule.kind for span in base) for rule in secrets.BASE_RULES]
         base, every = (",".join(":".join(map(str, s)) for s in spans) for spans in (base, every))
         return doc["doc_id"], *counts, hashlib.sha256(base.encode()).hexdigest(), every
@@ -146,3 +147,12 @@ def test_a_second_scan_replaces_the_first_ones_column_and_keeps_all_others(spark
     docs = docs.selectExpr("*", "7 AS kinds", "8 AS secrets")
     (found,) = secrets.scan(docs).collect()
     assert (found.kinds, found.secrets, len(found)) == (7, [("assign", 9, 18)], len(docs.columns))
+
+
+def test_the_report_spans_a_whole_assignment_but_measures_its_value(spark, tmp_path):
+    # The tokens are made up for the test.
+    text = "\U0001f600 token=short Token = '" + "a" * 24 + "'"
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    (found,) = queries.secret_report(spark, tmp_path).collect()
+    assert (found.n_assign, found.n_hex, found.spans) == (1, 1, "assign:14:47,hex:23:47")
+    assert found.base_sha256 == hashlib.sha256(found.spans.encode()).hexdigest()

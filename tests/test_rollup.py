@@ -164,3 +164,26 @@ def test_combined_tables_keep_their_own_keys(spark):
 
 def test_an_empty_fact_gives_an_empty_table(spark):
     assert roll_up(Scope(TWO_YEARS), table_of(frame(spark, SCHEMA, []))).isEmpty()
+
+
+def test_large_owners_groups_and_cells_are_shared_out_without_changing_totals(spark, monkeypatch):
+    monkeypatch.setattr(series_module, "SHARD_ROWS", 12)
+    monkeypatch.setattr(series_module, "FACT_ROWS_PER_TASK", 50)
+    scope, rows = Scope(TWO_YEARS), random_rows(300, 18)
+    wanted = {
+        key: tuple(by_hand(group) for by_hand in BY_HAND.values())
+        for key, group in grouped_by_hand(rows, scope).items()
+    }
+    assert by_key(roll_up(scope, table_of(frame(spark, SCHEMA, rows)))) == wanted
+
+
+def test_the_ids_of_one_large_cell_go_to_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(series_module, "SHARD_ROWS", 10)
+    monkeypatch.setattr(series_module, "FACT_ROWS_PER_TASK", 50)
+    (row,) = random_rows(1, 16)
+    fact = frame(spark, SCHEMA, [row | {"order_id": number} for number in range(400)])
+    series = SharedSeries(Scope(TWO_YEARS), fact)
+    gathered = series.gather(fact, ["order_id"]).selectExpr(*series.lot, "order_id AS id")
+    for ids in (gathered, series.spread(gathered)):
+        tasks = [task for (task,) in ids.selectExpr("spark_partition_id()").collect()]
+        assert len(tasks) == 400 and max(map(tasks.count, tasks)) < 200

@@ -59,3 +59,12 @@ def test_the_keys_per_task_are_bounded_however_small_the_fact(session, monkeypat
     tasks = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     sizes = [size for _, size in tasks.collect()]
     assert len(sizes) > 3 and max(sizes) < sum(sizes) / 2
+
+
+def test_unique_keys_are_audited_without_shuffling_them(session):
+    rows = keyed_rows(session)
+    counts = audit.unique_keys(rows, KEY)
+    assert "entity_key" not in physical_plan(counts)
+    assert counts.collect() == [("M", 6, 6)]
+    doubled = rows.union(rows.where("entity_key = '0'"))
+    assert audit.unique_keys(doubled, KEY).collect() == [("M", 6, 5)]

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfscore.columns import (
     CATEGORY_LEVELS,
@@ -102,7 +103,8 @@ def commercial_metrics(lines: DataFrame, rebate_fact: DataFrame) -> MetricTable:
 
 def commercial_summary(commercial: DataFrame, market_totals: DataFrame) -> DataFrame:
     """The rolled-up commercial metrics with a one-column key and the market's totals."""
-    return lookup(commercial, market_totals, MARKET_PERIOD).selectExpr(
+    # There is one total per market and period, however many orders it was counted from.
+    return lookup(commercial, F.broadcast(market_totals), MARKET_PERIOD).selectExpr(
         *KEY,
         f"lower(concat_ws('-', {', '.join(KEY)})) AS unique_code",
         *(column for column in commercial.columns if column in _REACH),

@@ -68,3 +68,9 @@ def test_unique_keys_are_audited_without_shuffling_them(session):
     assert counts.collect() == [("M", 6, 6)]
     doubled = rows.union(rows.where("entity_key = '0'"))
     assert audit.unique_keys(doubled, KEY).collect() == [("M", 6, 5)]
+
+
+def test_market_totals_come_to_the_commercial_rows(session):
+    rows = keyed_rows(session).selectExpr(f"entity_key AS {MARKET}", *KEY[1:])
+    totals = aggregate(rows, MARKET_PERIOD, "count(*) AS market_orders", "1 AS market_customers")
+    assert "BroadcastHashJoin" in physical_plan(classic.commercial_summary(rows, totals))

@@ -215,10 +215,18 @@ def append_financial_metrics(
     scope = card.metrics.scope
     calendar = replace(scope.calendar, granularities=tuple(granularities))
     metrics = card.metrics.table("financial_metrics", replace(scope, calendar=calendar))
-    rows = stage(metrics, "added")
-    table = card.market_table("financial_metrics", rows)
+    table = card.market_table("financial_metrics", metrics)
+    held = _parts(table.read(card.raw.selects)) if table.version() else {}
+    if not held:
+        # There is nothing to skip or replace, so the rows need no copy to be compared first.
+        load = table.write(metrics)
+        if load.folders or not table.version():
+            marks = dict.fromkeys(_parts(table.rows_of(load)), version)
+            table.publish(load, lambda market: False, marks)
+        return table
 
-    offered, held = _parts(rows), _parts(table.read(card.raw.selects)) if table.version() else {}
+    rows = stage(metrics, "added")
+    offered = _parts(rows)
     if current := sorted(part for part in offered if part in held and table.mark(part) == version):
         log.warning("already appended with these settings, so skipped: %s", ", ".join(current))
     added = offered.keys() - current
@@ -227,7 +235,7 @@ def append_financial_metrics(
         log.warning("replacing earlier rows of %s", ", ".join(sorted(outdated)))
         others = table.read(outdated.__contains__).where(f"NOT {is_one_of(_PART, added)}")
         rows = union_all([others, rows])
-    if added or not table.version():
+    if added:
         table.replace_partitions(rows, outdated.__contains__, dict.fromkeys(added, version))
     return table
 

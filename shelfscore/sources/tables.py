@@ -179,6 +179,10 @@ class StoredTable:
         load = self._write_files(rows.observe(seen, *measures))
         return Load(load.schema, load.folders, seen.get)
 
+    def rows_of(self, load: Load) -> DataFrame:
+        """The rows of a load, published or not."""
+        return self._scan(load.folders, load.schema)
+
     def publish(self, load: Load, replaces: PartitionTest, marks: Marks) -> None:
         """Put `load` in place of some partitions. Rows that stay must have its schema."""
         record = self._latest()

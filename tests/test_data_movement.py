@@ -74,3 +74,10 @@ def test_market_totals_come_to_the_commercial_rows(session):
     rows = keyed_rows(session).selectExpr(f"entity_key AS {MARKET}", *KEY[1:])
     totals = aggregate(rows, MARKET_PERIOD, "count(*) AS market_orders", "1 AS market_customers")
     assert "BroadcastHashJoin" in physical_plan(classic.commercial_summary(rows, totals))
+
+
+def test_new_markets_are_appended_without_a_copy(session, blank_card, monkeypatch):
+    monkeypatch.setattr(blank_card.metrics, "table", lambda name, scope: keyed_rows(session))
+    monkeypatch.delattr(loads, "stage")
+    table = loads.append_financial_metrics(blank_card)
+    assert (table.read().count(), set(table.marks())) == (6, {"M M"})

@@ -85,8 +85,8 @@ class ProductLookup:
     """The product master, prepared once for the joins of all facts.
 
     Brand and categories depend on the SKU alone, and most warehouses have the SKU's usual
-    supplier. Facts therefore join one wide row per SKU and a narrow list of exceptions, which
-    stay small enough to broadcast long after the master itself has outgrown that.
+    supplier. Facts therefore join one row per SKU, which lists the warehouses that are exceptions.
+    Where that table is too large to broadcast, a fact is shuffled once.
     """
 
     def __init__(self, products: DataFrame) -> None:
@@ -110,14 +110,19 @@ class ProductLookup:
         differs = "has_other_supplier"
         if "mapping_type" in local:
             differs += " OR has_other_evidence"
-        exceptions = self._rows.where(differs).selectExpr(
-            *PLACEMENT, *(f"{column} AS local_{column}" for column in local)
+        is_exception = f"({differs}) AND warehouse_id IS NOT NULL"
+        # A SKU has at most one entry per warehouse.
+        entries = f"collect_list(struct(warehouse_id, struct({', '.join(local)})))"
+        per_sku = aggregate(
+            self._rows.where(f"is_usual OR {is_exception}"),
+            PRODUCT,
+            *(f"max({column}) FILTER (WHERE is_usual) AS {column}" for column in columns),
+            f"map_from_entries({entries} FILTER (WHERE {is_exception})) AS _exceptions",
         )
-        usual = self._rows.where("is_usual").selectExpr(*PRODUCT, *columns)
-        joined = lookup(rows, exceptions.where("warehouse_id IS NOT NULL"), PLACEMENT)
-        sources = {c: f"local_{c}, {c}" if c in local else c for c in columns}
-        return lookup(joined, usual, PRODUCT).selectExpr(
-            f"* EXCEPT ({', '.join(sources.values())})",
+        own = "try_element_at(_exceptions, warehouse_id)"
+        sources = {c: f"{own}.{c}, {c}" if c in local else c for c in columns}
+        return lookup(rows, per_sku, PRODUCT).selectExpr(
+            f"* EXCEPT (_exceptions, {', '.join(columns)})",
             *(f"coalesce({s}, '{_UNMATCHED.get(c, UNKNOWN)}') AS {c}" for c, s in sources.items()),
         )
 

@@ -81,3 +81,17 @@ def test_new_markets_are_appended_without_a_copy(session, blank_card, monkeypatc
     monkeypatch.delattr(loads, "stage")
     table = loads.append_financial_metrics(blank_card)
     assert (table.read().count(), set(table.marks())) == (6, {"M M"})
+
+
+def test_a_fact_finds_its_products_with_one_join(session):
+    placed = f"{MARKET} string, sku string, warehouse_id string"
+    master = frame(
+        session,
+        f"{placed}, supplier_id string, mapping_type string, updated_at date",
+        [("M", "x", "a", "usual", "", date(2026, 1, 1)), ("M", "x", "b", "other", "", None)],
+    )
+    fact = frame(session, placed, [("M", "x", site) for site in ("a", "b", None)])
+    found = ProductLookup(master).at_warehouse(fact, ["supplier_id"])
+    assert physical_plan(found).count("Join") == 1
+    suppliers = mapping(found, "warehouse_id", "supplier_id")
+    assert suppliers == {"a": "usual", "b": "other", None: "usual"}

@@ -95,3 +95,14 @@ def test_a_fact_finds_its_products_with_one_join(session):
     assert physical_plan(found).count("Join") == 1
     suppliers = mapping(found, "warehouse_id", "supplier_id")
     assert suppliers == {"a": "usual", "b": "other", None: "usual"}
+
+
+def test_the_overview_shuffles_its_figures_only_for_the_last_join(session):
+    figures = ("vendor_managed", "availability", "price_index", "payment_days", "doh", "dpo")
+    scores = ("operations_score", "commercial_score", "total_score")
+    tables = (
+        keyed_rows(session).selectExpr("*", *(f"length(entity_key) AS {c}" for c in columns))
+        for columns in (scores, ["segment"], figures)
+    )
+    last_join = physical_plan(classic.score_overview(*tables)).partition("Join")[2]
+    assert "entity_key" in last_join.splitlines()[0]

@@ -11,6 +11,7 @@ from shelfscore.operators.measures import Measures, MetricTable, unchanged
 from shelfscore.operators.products import ProductLookup
 from shelfscore.operators.relational import aggregate
 from shelfscore.plans import loads
+from shelfscore.queries import all_queries
 from tests.support import frame, mapping, physical_plan
 from tests.test_rollup import SCHEMA, TWO_YEARS, random_rows
 
@@ -106,3 +107,22 @@ def test_the_overview_shuffles_its_figures_only_for_the_last_join(session):
     )
     last_join = physical_plan(classic.score_overview(*tables)).partition("Join")[2]
     assert "entity_key" in last_join.splitlines()[0]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "score_wide_predominant",
+    ],
+)
+def test_a_query_that_reads_its_roll_up_once_asks_for_no_copy(spark, tmp_path, monkeypatch, query):
+    def stop(scope, tables, read_once=False):
+        raise InterruptedError(f"read once: {read_once}")
+
+    for module, plan in (("metrics", "MetricPlan"), ("classic", "ClassicPlan")):
+        monkeypatch.setattr(f"shelfscore.plans.{module}.{plan}.define_all", lambda *_: [])
+        monkeypatch.setattr(f"shelfscore.plans.{module}.roll_up_together", stop)
+    totals = "shelfscore.plans.metrics.MetricPlan.market_customers"
+    monkeypatch.setattr(totals, lambda plan: spark.range(1))
+    with pytest.raises(InterruptedError, match="read once: True"):
+        all_queries()[query](spark, tmp_path)

@@ -113,6 +113,7 @@ def test_the_overview_shuffles_its_figures_only_for_the_last_join(session):
     "query",
     [
         "score_wide_predominant",
+        "score_wide_sales_driven",
     ],
 )
 def test_a_query_that_reads_its_roll_up_once_asks_for_no_copy(spark, tmp_path, monkeypatch, query):

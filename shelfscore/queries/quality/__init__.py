@@ -55,8 +55,8 @@ def mapping_coverage(
 
 def grain_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether the wide table covers every granularity, owner and level with unique keys."""
-    card = Scorecard(spark, data_dir, settings)
-    wide = card.metrics.combined(card.metrics.scope, METRIC_TABLES, ["net_sales_eur"])
+    metrics = Scorecard(spark, data_dir, settings).metrics
+    wide = metrics.combined(metrics.scope, METRIC_TABLES, ["net_sales_eur"], read_once=True)
     return quality.grain_coverage(wide)
 
 

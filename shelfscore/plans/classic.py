@@ -81,7 +81,7 @@ class ClassicPlan:
     def fixed_threshold_scores(self) -> DataFrame:
         names = ("commercial_summary", "compliance_fill_rate", "mover_classes")
         tables = [table.only(*classic.SCORING_INPUTS) for table in self.define_all(names)]
-        sold = roll_up_together(self.scope, tables).where(tables[0].flag)
+        sold = roll_up_together(self.scope, tables, read_once=True).where(tables[0].flag)
         return classic.fixed_threshold_scores(sold)
 
     def basket_led_segmentation(self) -> DataFrame:

@@ -115,6 +115,7 @@ def test_the_overview_shuffles_its_figures_only_for_the_last_join(session):
         "score_wide_predominant",
         "score_wide_sales_driven",
         "grain_coverage",
+        "fixed_threshold_scores",
     ],
 )
 def test_a_query_that_reads_its_roll_up_once_asks_for_no_copy(spark, tmp_path, monkeypatch, query):

@@ -41,7 +41,7 @@ def financial_month_fact(lines: DataFrame, settings: Settings) -> DataFrame:
     measures = (*SALES_MEASURES, "basket")
     amounts = [*(f"{measure}_{c}" for c in CURRENCIES for measure in measures), "gbv_eur"]
     # The window is one order at most, which is a single row of the source.
-    place = "row_number() OVER (PARTITION BY order_id, supplier_id ORDER BY sku, line_no)"
+    place = "row_number() OVER (PARTITION BY supplier_id, order_id ORDER BY sku, line_no)"
     return (
         lines.selectExpr("*", f"{place} AS place")
         .selectExpr(

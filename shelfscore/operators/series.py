@@ -150,7 +150,8 @@ class SharedSeries:
         cells = stage(distinct.selectExpr("*", "monotonically_increasing_id() AS cell_id"), "cells")
         cell_count, row_count = cells.selectExpr("count(*)", "nvl(sum(cell_rows), 0)").first()
         tasks = tasks_for(spark, cell_count * len(scope.pairs), KEYS_PER_TASK)
-        members = SeparateSeries(scope).spread(cells.repartition(tasks, "cell_id"))
+        # Neighbouring cells share most of their series, which then merge before the shuffle.
+        members = SeparateSeries(scope).spread(cells.repartitionByRange(tasks, *scope.cell))
         self._series = stage(_housed_series(scope, members), "series")
         grouped = lookup(members, self._series, scope.series)
         for seed in count():

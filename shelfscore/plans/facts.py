@@ -127,7 +127,10 @@ class FactPlan:
         if "financial_month_fact" in self.stored:
             return self.rows("financial_month_fact", window)
         lines = self.sales_lines(window.whole_months(), amounts)
-        return stage(facts.financial_month_fact(lines, self.settings), "sales")
+        # A cell's lines then lie together, and add up before any later shuffle. Ranges cut a large
+        # supplier by order, and the basket's window needs no shuffle of its own.
+        by_supplier = lines.repartitionByRange("supplier_id", "order_id")
+        return stage(facts.financial_month_fact(by_supplier, self.settings), "sales")
 
     def _placed_lines(self, window: DateRange, markets: str, keep: Sequence[str]) -> DataFrame:
         lines = orders.valued_lines(self.completed_orders(window).where(markets), keep)

@@ -237,7 +237,7 @@ class SharedSeries:
         return (
             aggregate(rows, [*self.group, "period", "own_names"], *merge)
             .selectExpr("*", "first(own_names, true) OVER (PARTITION BY group_id, home) AS names")
-            .where("own_names IS NULL")
+            .where("period IS NOT NULL")
             .drop("own_names")
         )
 

@@ -88,7 +88,7 @@ class SqlResults:
         self.done.add(name)
 
     def __getitem__(self, name):
-        for step in (*prerequisites(name), name):
+        for step in () if name in self.done else (*prerequisites(name), name):
             if step not in self.done:
                 statement = definitions()[step]
                 for written, meant in self.dates.items():

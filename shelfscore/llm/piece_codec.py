@@ -94,12 +94,21 @@ class PieceCodec:
         if len(ids) and not 0 <= ids.min() <= ids.max() < len(self._visible):
             raise ValueError("an id is not in the vocabulary")
 
+        controls = np.flatnonzero(~self._visible[ids])
+
         # A text's first visible piece gives back the space that encoding put before the text.
         visible = np.append(np.flatnonzero(self._visible[ids]), len(ids))
         first = visible[np.searchsorted(visible, offsets[:-1])]
         ids[first[first < offsets[1:]]] += len(self._visible)
         data, id_offsets = flat_bytes(self._surfaces.take(ids))
-        return _as_text(binary_array(data, id_offsets[offsets]))
+        if not len(controls):
+            return _as_text(binary_array(data, id_offsets[offsets]))
+
+        # Bytes on either side of a control id do not make one character.
+        cuts = np.union1d(offsets, controls)
+        runs = _as_text(binary_array(data, id_offsets[cuts]))
+        starts = pa.array(np.searchsorted(cuts, offsets), pa.int32())
+        return pc.binary_join(pa.ListArray.from_arrays(starts, runs), "")
 
 
 def _codec(spark: SparkSession, model_path: str) -> PerWorker[PieceCodec]:

@@ -13,7 +13,7 @@ from shelfscore.operators.relational import aggregate
 from shelfscore.plans import loads
 from shelfscore.queries import all_queries
 from tests.support import frame, mapping, physical_plan
-from tests.test_rollup import SCHEMA, TWO_YEARS, random_rows
+from tests.test_rollup import SCHEMA, TWO_YEARS, by_key, grouped_by_hand, random_rows
 
 SCOPE = series.Scope(TWO_YEARS)
 
@@ -42,6 +42,10 @@ def counting(session, name):
     return MetricTable(name, Measures(fact, sums={name: "1"}), unchanged(name))
 
 
+def task_count(rows):
+    return rows.selectExpr("spark_partition_id()").distinct().count()
+
+
 def test_each_task_publishes_the_keys_that_it_has(session, blank_card):
     stored = blank_card.publish("metrics", keyed_rows(session), KEY)
     assert (stored.count(), len(stored.inputFiles())) == (6, 2)
@@ -129,3 +133,25 @@ def test_a_query_that_reads_its_roll_up_once_asks_for_no_copy(spark, tmp_path, m
     monkeypatch.setattr(totals, lambda plan: spark.range(1))
     with pytest.raises(InterruptedError, match="read once: True"):
         all_queries()[query](spark, tmp_path)
+
+
+def test_a_task_makes_fewer_keys_the_wider_they_are(session, monkeypatch):
+    monkeypatch.setattr(series, "VALUES_PER_TASK", 400_000, raising=False)
+    narrow = counting(session, "lines")
+    broad = MetricTable("broad", narrow.measures, {f"copy_{n}": "lines" for n in range(60)})
+    assert task_count(rollup.roll_up(SCOPE, broad)) > task_count(rollup.roll_up(SCOPE, narrow))
+
+
+def test_series_whose_digests_collide_are_told_apart(session, monkeypatch):
+    hash_of, seeds = series._hash_of, []
+
+    def weak_at_first(columns, seed):
+        if columns == ["cell_id"]:
+            seeds.append(seed)
+        return "0L" if (columns, seed) == (["cell_id"], 0) else hash_of(columns, seed)
+
+    monkeypatch.setattr(series, "_hash_of", weak_at_first)
+    found = by_key(rollup.roll_up(SCOPE, counting(session, "lines")))
+    groups = grouped_by_hand(random_rows(200, 16), SCOPE)
+    assert found == {key: (len(rows),) for key, rows in groups.items()}
+    assert seeds == [0, 1]

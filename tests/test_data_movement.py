@@ -1,6 +1,7 @@
 """What the large tables shuffle, copy and hold per task, shown on rows made up for the tests."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
@@ -12,7 +13,7 @@ from shelfscore.operators.products import ProductLookup
 from shelfscore.operators.relational import aggregate
 from shelfscore.plans import loads
 from shelfscore.queries import all_queries
-from tests.support import frame, mapping, physical_plan
+from tests.support import frame, mapping, physical_plan, rows_scanned
 from tests.test_rollup import SCHEMA, TWO_YEARS, by_key, grouped_by_hand, random_rows
 
 SCOPE = series.Scope(TWO_YEARS)
@@ -155,3 +156,23 @@ def test_series_whose_digests_collide_are_told_apart(session, monkeypatch):
     groups = grouped_by_hand(random_rows(200, 16), SCOPE)
     assert found == {key: (len(rows),) for key, rows in groups.items()}
     assert seeds == [0, 1]
+
+
+def test_tables_on_the_key_have_large_pages_that_a_period_still_prunes(session, blank_card):
+    values = {"time_period": "string(id div 3000)", "entity_key": "string(id)"}
+    columns = (f"{values.get(column, repr('M'))} AS {column}" for column in KEY)
+    stored = blank_card.publish("metrics", session.range(0, 30_000, 1, 1).selectExpr(*columns))
+    assert rows_scanned(stored.where("time_period = '0'")) == 5000
+
+
+@pytest.mark.parametrize("is_ansi", [True, False])
+def test_money_is_stored_compactly_only_where_it_fits(session, blank_card, is_ansi):
+    session.conf.set("spark.sql.ansi.enabled", is_ansi)
+    table, amounts = blank_card.table("amounts"), [Decimal("-1.25"), Decimal("9" * 18 + ".99")]
+    for amount in amounts:
+        table.append(frame(session, "amount decimal(20,2)", [(amount,)]).repartition(1))
+    stored = table.read()
+    assert stored.dtypes == [("amount", "decimal(20,2)")]
+    assert sorted(amount for (amount,) in stored.collect()) == amounts
+    in_files = {session.read.parquet(path).dtypes[0][1] for path in stored.inputFiles()}
+    assert ("decimal(18,2)" in in_files) == is_ansi

@@ -1,19 +1,19 @@
 """What the large tables shuffle, copy and hold per task, shown on rows made up for the tests."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
 from shelfscore import Scorecard, Settings
 from shelfscore.columns import KEY, MARKET, MARKET_PERIOD
-from shelfscore.operators import audit, classic, rollup, series
+from shelfscore.operators import audit, classic, orders, relational, rollup, series
 from shelfscore.operators.measures import Measures, MetricTable, unchanged
 from shelfscore.operators.products import ProductLookup
 from shelfscore.operators.relational import aggregate
 from shelfscore.plans import loads
 from shelfscore.queries import all_queries
-from tests.support import frame, mapping, physical_plan, rows_scanned
+from tests.support import frame, mapping, physical_plan, raw_table, rows_scanned
 from tests.test_rollup import SCHEMA, TWO_YEARS, by_key, grouped_by_hand, random_rows
 
 SCOPE = series.Scope(TWO_YEARS)
@@ -43,6 +43,19 @@ def counting(session, name):
     return MetricTable(name, Measures(fact, sums={name: "1"}), unchanged(name))
 
 
+def write_orders(card):
+    """Three orders of two lines; the first has copies in its own file and in another."""
+    sold = {
+        "is_dark_store": True,
+        "is_successful": True,
+        "order_created_date_lt": datetime(2026, 1, 5),
+        "order_items": [{"sku": "x"}, {"sku": "y"}],
+    }
+    for ids in ([1, 2, 1], [1, 3]):
+        rows = raw_table(card.spark, "customer_orders", [{"order_id": i, **sold} for i in ids])
+        rows.coalesce(1).write.parquet(f"{card.raw.folder}/customer_orders.parquet", "append")
+
+
 def task_count(rows):
     return rows.selectExpr("spark_partition_id()").distinct().count()
 
@@ -176,3 +189,13 @@ def test_money_is_stored_compactly_only_where_it_fits(session, blank_card, is_an
     assert sorted(amount for (amount,) in stored.collect()) == amounts
     in_files = {session.read.parquet(path).dtypes[0][1] for path in stored.inputFiles()}
     assert ("decimal(18,2)" in in_files) == is_ansi
+
+
+@pytest.mark.parametrize("are_few", [True, False])
+def test_copies_of_orders_are_dropped_without_a_shuffle_if_few(blank_card, monkeypatch, are_few):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", int(are_few))
+    write_orders(blank_card)
+    lines = orders.valued_lines(blank_card.facts.completed_orders(), from_files=True)
+    assert ("hashpartitioning" not in physical_plan(lines)) == are_few
+    found = sorted(lines.select("order_id", "sku").collect())
+    assert found == [(order, sku) for order in (1, 2, 3) for sku in "xy"]

@@ -7,7 +7,7 @@ import pytest
 
 from shelfscore import Scorecard, Settings
 from shelfscore.columns import KEY, MARKET, MARKET_PERIOD
-from shelfscore.operators import audit, classic, orders, relational, rollup, series
+from shelfscore.operators import audit, classic, orders, relational, rollup, series, wide
 from shelfscore.operators.measures import Measures, MetricTable, unchanged
 from shelfscore.operators.products import ProductLookup
 from shelfscore.operators.relational import aggregate
@@ -199,3 +199,14 @@ def test_copies_of_orders_are_dropped_without_a_shuffle_if_few(blank_card, monke
     assert ("hashpartitioning" not in physical_plan(lines)) == are_few
     found = sorted(lines.select("order_id", "sku").collect())
     assert found == [(order, sku) for order in (1, 2, 3) for sku in "xy"]
+
+
+def test_tables_are_merged_without_aggregating_them_before_the_shuffle(session):
+    keys = keyed_rows(session)
+    first = keys.where("entity_key < 2").selectExpr("*", "1 AS a", "int(NULL) AS b")
+    second = keys.where("entity_key IN (1, 2)").selectExpr("*", "2.5D AS c")
+    merged = wide.merge_on_key([first, second])
+    assert "Aggregate" not in physical_plan(merged).partition("Exchange")[2]
+    assert merged.columns == [*KEY, "a", "b", "c"]
+    found = mapping(merged, "entity_key", "struct(a, b, c)")
+    assert found == {"0": (1, None, None), "1": (1, None, 2.5), "2": (None, None, 2.5)}

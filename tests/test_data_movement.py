@@ -11,7 +11,7 @@ from shelfscore.operators import audit, classic, orders, relational, rollup, ser
 from shelfscore.operators.measures import Measures, MetricTable, unchanged
 from shelfscore.operators.products import ProductLookup
 from shelfscore.operators.relational import aggregate
-from shelfscore.plans import loads
+from shelfscore.plans import derived, loads, ratings
 from shelfscore.queries import all_queries
 from tests.support import frame, mapping, physical_plan, raw_table, rows_scanned
 from tests.test_rollup import SCHEMA, TWO_YEARS, by_key, grouped_by_hand, random_rows
@@ -210,3 +210,18 @@ def test_tables_are_merged_without_aggregating_them_before_the_shuffle(session):
     assert merged.columns == [*KEY, "a", "b", "c"]
     found = mapping(merged, "entity_key", "struct(a, b, c)")
     assert found == {"0": (1, None, None), "1": (1, None, 2.5), "2": (None, None, 2.5)}
+
+
+def test_all_ratings_share_one_reading_of_the_wide_table(session, blank_card, monkeypatch):
+    columns = {"supplier_name", *ratings.RATING_INPUTS}
+    totals = keyed_rows(session).selectExpr("*", *(f"1 AS {column}" for column in columns))
+    stored, reads = {"score_wide": totals, "financial_metrics": totals}, []
+
+    def refresh(name, build):
+        stored[name] = build(frozenset("M"))
+
+    tables = derived.DerivedTables(blank_card)
+    monkeypatch.setattr(tables, "_read", lambda name, markets: reads.append(name) or stored[name])
+    monkeypatch.setattr(tables, "_refresh", refresh)
+    tables._rebuild_ratings()
+    assert "supplier_master" in stored and reads.count("score_wide") == 1

@@ -66,8 +66,11 @@ def roll_up_together(
     spark = facts[0].rows.sparkSession
     months = union_all(side_by_side(spark, *(partial(monthly_totals, fact) for fact in facts)))
     is_light = len(scope.levels) == 1 and not is_heavy
-    width = len(KEY) + sum(len(table.columns) for table in tables)
-    series = SeparateSeries(scope) if is_light else SharedSeries(scope, months, "fact_rows", width)
+    if is_light:
+        series = SeparateSeries(scope)
+    else:
+        width = len(KEY) + sum(len(table.columns) for table in tables)
+        series = SharedSeries(scope, months, "fact_rows", width, "id_kinds")
     totals = _totals(scope, series, months, facts)
     values = totals.where("is_key").selectExpr(
         *series.names,
@@ -88,7 +91,7 @@ def summarise_months(scope: Scope, fact: Measures) -> DataFrame:
     row for all owners together, with null for the owner and level.
     """
     cells = stage(aggregate(fact.rows, [*scope.cell, "month_start"], *_firsts(fact)), "months")
-    series, merge = SharedSeries(scope, cells, "fact_rows"), _merges(fact)
+    series, merge = SharedSeries(scope, cells, "fact_rows", ids="id_kinds"), _merges(fact)
     merged = series.total(cells.selectExpr("*", "array(month_start) AS periods"), _named(merge))
     totals = series.name(merged).withColumnRenamed("period", "month_start")
     keyed = _labelled(scope, totals).selectExpr(MARKET, *OWNER_LEVEL, "month_start", *merge)
@@ -152,9 +155,10 @@ def _per_month(scope: Scope, fact: Measures) -> DataFrame:
 
 
 def _firsts(fact: Measures) -> tuple[str, ...]:
-    """How to count the fact's rows, and to get a first total of each mergeable measure."""
+    """How to count the fact's rows and ids, and to get a first total of each mergeable measure."""
     return (
         "count(*) AS fact_rows",
+        f"{len(fact.distinct) + len(fact.estimates)} AS id_kinds",
         *(f"sum({value}) AS {name}" for name, value in fact.sums.items()),
         *(f"sum({_to_cents(value)}) AS {name}" for name, value in fact.money.items()),
         *(f"max({value}) AS {name}" for name, value in fact.maxima.items()),

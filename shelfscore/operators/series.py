@@ -42,6 +42,9 @@ KEYS_PER_TASK = 400_000
 # The keys of a task have at most this many values, so that wide rows are sorted in memory too.
 VALUES_PER_TASK = 10_000_000
 
+# The fact rows of a task have at most this many ids to count, before these go to their groups.
+IDS_PER_TASK = 250_000
+
 
 @dataclass(frozen=True)
 class Scope:
@@ -145,16 +148,22 @@ class SharedSeries:
     shard = (*group, "shard")
     names = ("names",)
 
-    def __init__(self, scope: Scope, rows: DataFrame, fact_rows: str = "1", width: int = 1) -> None:
+    def __init__(
+        self, scope: Scope, rows: DataFrame, fact_rows: str = "1", width: int = 1, ids: str = "0"
+    ) -> None:
         """`rows` must hold every cell that will be located. Each stands for `fact_rows` rows.
 
-        `width` is the number of columns that a key will have.
+        `width` is the number of columns that a key will have, and `ids` the number of ids that
+        each fact row has to count.
         """
         self.scope = scope
         spark = rows.sparkSession
-        distinct = aggregate(rows, scope.cell, f"sum({fact_rows}) AS cell_rows")
+        sizes = f"sum({fact_rows}) AS cell_rows", f"sum({fact_rows} * {ids}) AS id_count"
+        distinct = aggregate(rows, scope.cell, *sizes)
         cells = stage(distinct.selectExpr("*", "monotonically_increasing_id() AS cell_id"), "cells")
-        cell_count, row_count = cells.selectExpr("count(*)", "nvl(sum(cell_rows), 0)").first()
+        cell_count, row_count, id_count = cells.selectExpr(
+            "count(*)", "nvl(sum(cell_rows), 0)", "nvl(sum(id_count), 0)"
+        ).first()
         tasks = tasks_for(spark, cell_count * len(scope.pairs), KEYS_PER_TASK)
         # Neighbouring cells share most of their series, which then merge before the shuffle.
         members = SeparateSeries(scope).spread(cells.repartitionByRange(tasks, *scope.cell))
@@ -175,7 +184,8 @@ class SharedSeries:
         release(cells)
         key_count = series_count * len(scope.calendar.periods)
         keys_per_task = min(KEYS_PER_TASK, VALUES_PER_TASK // width)
-        self._row_tasks = tasks_for(spark, row_count, FACT_ROWS_PER_TASK)
+        id_tasks = tasks_for(spark, id_count, IDS_PER_TASK)
+        self._row_tasks = max(tasks_for(spark, row_count, FACT_ROWS_PER_TASK), id_tasks)
         self._key_tasks = max(tasks_for(spark, key_count, keys_per_task), self._row_tasks)
 
     def locate(self, rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from shelfscore.operators.relational import aggregate
 from shelfscore.plans import derived, loads, ratings
 from shelfscore.queries import all_queries
 from tests.support import frame, mapping, physical_plan, raw_table, rows_scanned
-from tests.test_rollup import SCHEMA, TWO_YEARS, by_key, grouped_by_hand, random_rows
+from tests.test_rollup import SCHEMA, TWO_YEARS, by_key, grouped_by_hand, random_rows, table_of
 
 SCOPE = series.Scope(TWO_YEARS)
 
@@ -225,3 +225,9 @@ def test_all_ratings_share_one_reading_of_the_wide_table(session, blank_card, mo
     monkeypatch.setattr(tables, "_refresh", refresh)
     tables._rebuild_ratings()
     assert "supplier_master" in stored and reads.count("score_wide") == 1
+
+
+def test_a_task_takes_fewer_rows_the_more_ids_they_have(session, monkeypatch):
+    monkeypatch.setattr(series, "IDS_PER_TASK", 100, raising=False)
+    table = table_of(frame(session, SCHEMA, random_rows(200, 16)))
+    assert task_count(rollup.roll_up(SCOPE, table)) >= 4

@@ -6,13 +6,14 @@ from decimal import Decimal
 import pytest
 
 from shelfscore import Scorecard, Settings
-from shelfscore.columns import KEY, MARKET, MARKET_PERIOD
-from shelfscore.operators import audit, classic, orders, relational, rollup, series, wide
+from shelfscore.columns import DIMENSIONS, KEY, MARKET, MARKET_PERIOD
+from shelfscore.operators import audit, classic, orders, reach, relational, rollup, series, wide
 from shelfscore.operators.measures import Measures, MetricTable, unchanged
 from shelfscore.operators.products import ProductLookup
 from shelfscore.operators.relational import aggregate
 from shelfscore.plans import derived, loads, ratings
 from shelfscore.queries import all_queries
+from shelfscore.sources.scratch import stage
 from tests.support import frame, mapping, physical_plan, raw_table, rows_scanned
 from tests.test_rollup import SCHEMA, TWO_YEARS, by_key, grouped_by_hand, random_rows, table_of
 
@@ -231,3 +232,19 @@ def test_a_task_takes_fewer_rows_the_more_ids_they_have(session, monkeypatch):
     monkeypatch.setattr(series, "IDS_PER_TASK", 100, raising=False)
     table = table_of(frame(session, SCHEMA, random_rows(200, 16)))
     assert task_count(rollup.roll_up(SCOPE, table)) >= 4
+
+
+def test_summaries_are_shuffled_once_and_their_counts_never(session, monkeypatch):
+    monkeypatch.setattr(reach, "SUMMARIES_PER_TASK", 50, raising=False)
+    ids = ("order_id", "analytical_customer_id", "sku", "warehouse_id")
+    lines = session.range(3).selectExpr(
+        *(f"'M' AS {column}" for column in (MARKET, *DIMENSIONS)),
+        *(f"id % 2 AS {column}" for column in ids),
+        "add_months(DATE'2026-01-05', int(id)) AS order_date",
+    )
+    summaries = stage(reach.reach_summaries(lines, SCOPE), "summaries")
+    found = reach.reach_by_period(summaries, TWO_YEARS, whole_years=True)
+    shuffles = [step for step in physical_plan(found).splitlines() if "hashpartitioning" in step]
+    assert shuffles and not [step for step in shuffles if "time_period" in step]
+    quarter = found.where("time_period = 'Q1-2026'").drop(*KEY)
+    assert quarter.collect() == [(3, 2, 2, 2, 2, 2, 2)] * 27

@@ -64,8 +64,8 @@ def ytd_reconciliation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Year-to-date sales against the sum of the monthly rows, key by key."""
-    card = Scorecard(spark, data_dir, settings)
-    sales = card.metrics.table("financial_metrics")
+    metrics = Scorecard(spark, data_dir, settings).metrics
+    sales = metrics.combined(metrics.scope, ["financial_metrics"], ["net_sales_eur"])
     return quality.ytd_reconciliation(sales, settings.run_date)
 
 

@@ -57,6 +57,17 @@ def write_orders(card):
         rows.coalesce(1).write.parquet(f"{card.raw.folder}/customer_orders.parquet", "append")
 
 
+@pytest.fixture
+def selling_card(blank_card):
+    """A scorecard with three orders, and a product master of one SKU."""
+    write_orders(blank_card)
+    names = (MARKET, "warehouse_id", *DIMENSIONS, "supplier_name", "mapping_type")
+    blank_card.products.master = blank_card.spark.range(1).selectExpr(
+        *(f"'M' AS {column}" for column in names), "'x' AS sku", "date(NULL) AS updated_at"
+    )
+    return blank_card
+
+
 def task_count(rows):
     return rows.selectExpr("spark_partition_id()").distinct().count()
 
@@ -248,3 +259,10 @@ def test_summaries_are_shuffled_once_and_their_counts_never(session, monkeypatch
     assert shuffles and not [step for step in shuffles if "time_period" in step]
     quarter = found.where("time_period = 'Q1-2026'").drop(*KEY)
     assert quarter.collect() == [(3, 2, 2, 2, 2, 2, 2)] * 27
+
+
+def test_the_reconciliation_shuffles_no_ids(session, selling_card, monkeypatch):
+    monkeypatch.setattr("shelfscore.queries.quality.Scorecard", lambda *_: selling_card)
+    monkeypatch.delattr(series.SharedSeries, "spread")
+    report = all_queries()["ytd_reconciliation"](session, selling_card.raw.folder)
+    assert report.selectExpr("sum(key_count)", "sum(window_mismatches)").first() == (54, 0)

@@ -266,3 +266,8 @@ def test_the_reconciliation_shuffles_no_ids(session, selling_card, monkeypatch):
     monkeypatch.delattr(series.SharedSeries, "spread")
     report = all_queries()["ytd_reconciliation"](session, selling_card.raw.folder)
     assert report.selectExpr("sum(key_count)", "sum(window_mismatches)").first() == (54, 0)
+
+
+def test_sales_without_baskets_are_not_shuffled_by_supplier(session, selling_card, monkeypatch):
+    monkeypatch.setattr(type(session.range(0)), "repartitionByRange", None)
+    assert selling_card.facts.sales(TWO_YEARS.days, ["net_sales_eur"]).count() == 6

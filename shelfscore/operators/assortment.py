@@ -36,7 +36,7 @@ _NEW_MOVERS = {
 def listed_sku_metrics(fact: DataFrame, whole_years: bool = True) -> MetricTable:
     """The number of different SKUs listed at some time in the period."""
     skus = Distinct("sku", {"listed_skus": "true"})
-    measures = Measures(fact, distinct=[skus], whole_years=whole_years)
+    measures = Measures(fact, distinct=[skus], whole_years=whole_years, per_sku=True)
     return MetricTable("listed_sku_metrics", measures, unchanged("listed_skus"))
 
 

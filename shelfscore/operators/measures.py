@@ -47,6 +47,8 @@ class Measures:
         estimates: Ids whose number of distinct values is to be estimated with a sketch.
         distinct: Exact measures over distinct ids.
         whole_years: Whether earlier year-to-date periods cover their whole year.
+        per_sku: Whether the rows are monthly totals of a `sku` already. Few SKUs share a cell, so
+            such rows are added up only once they are rid of their dimensions. Not for estimates.
     """
 
     rows: DataFrame
@@ -56,6 +58,7 @@ class Measures:
     estimates: Mapping[str, str] = field(default_factory=dict)
     distinct: Sequence[Distinct] = ()
     whole_years: bool = False
+    per_sku: bool = False
 
     @property
     def is_empty(self) -> bool:

@@ -57,15 +57,15 @@ def roll_up_together(
         facts += [replace(table.measures, maxima=marked), *table.extras]
     is_wide = len(tables) > 2
     is_heavy = is_wide or any(fact.has_many_ids for fact in facts)
+    is_light = len(scope.levels) == 1 and not is_heavy
 
     def monthly_totals(fact: Measures) -> DataFrame:
         # Large roll-ups run in steps: as one query they plan slowly and compile badly.
         totals = _per_month(scope, fact)
-        return stage(totals, "months") if is_heavy else totals
+        return stage(totals, "months") if is_heavy or (fact.per_sku and not is_light) else totals
 
     spark = facts[0].rows.sparkSession
     months = union_all(side_by_side(spark, *(partial(monthly_totals, fact) for fact in facts)))
-    is_light = len(scope.levels) == 1 and not is_heavy
     if is_light:
         series = SeparateSeries(scope)
     else:
@@ -92,7 +92,8 @@ def summarise_months(scope: Scope, fact: Measures) -> DataFrame:
     """
     cells = stage(aggregate(fact.rows, [*scope.cell, "month_start"], *_firsts(fact)), "months")
     series, merge = SharedSeries(scope, cells, "fact_rows", ids="id_kinds"), _merges(fact)
-    merged = series.total(cells.selectExpr("*", "array(month_start) AS periods"), _named(merge))
+    dated = cells.selectExpr("*", "array(month_start) AS periods")
+    merged = series.total(dated, _named(merge), ["month_start"])
     totals = series.name(merged).withColumnRenamed("period", "month_start")
     keyed = _labelled(scope, totals).selectExpr(MARKET, *OWNER_LEVEL, "month_start", *merge)
     return union_all([keyed, aggregate(cells, [MARKET, "month_start"], *_named(merge))])
@@ -106,7 +107,8 @@ def _totals(scope: Scope, series: Series, months: DataFrame, facts: list[Measure
     counts = _distinct_totals(scope, series, counted) if counted else None
     results = {name: value for fact in facts for name, value in _results(fact).items()}
     granularities, labels = zip(*scope.calendar.periods)
-    return series.total(dated, _named(merge), counts).selectExpr(
+    ids = ["month_start", "sku"] if any(fact.per_sku for fact in facts) else ["month_start"]
+    return series.total(dated, _named(merge), ids, counts).selectExpr(
         *series.names,
         f"{_constants(granularities)}[period] AS time_granularity",
         f"{_constants(labels)}[period] AS time_period",
@@ -145,13 +147,15 @@ def _keyed(scope: Scope, values: DataFrame, tables: Sequence[MetricTable]) -> Da
 
 
 def _per_month(scope: Scope, fact: Measures) -> DataFrame:
-    """The fact's mergeable measures per cell and month."""
-    return aggregate(
-        fact.rows.where(scope.calendar.days.holds("month_start")),
-        [*scope.cell, "month_start"],
-        f"{fact.whole_years} AS whole_years",
-        *_firsts(fact),
-    )
+    """The fact's mergeable measures per cell and month, and per SKU if it comes that way."""
+    rows = fact.rows.where(scope.calendar.days.holds("month_start"))
+    keys, years = [*scope.cell, "month_start"], f"{fact.whole_years} AS whole_years"
+    if not fact.per_sku:
+        return aggregate(rows, keys, years, *_firsts(fact))
+    cents = {name: _to_cents(value) for name, value in fact.money.items()}
+    sizes = {"fact_rows": "1L", "id_kinds": str(len(fact.distinct))}
+    measures = _named({**sizes, **fact.sums, **cents, **fact.maxima})
+    return rows.selectExpr(*keys, "sku", years, *measures)
 
 
 def _firsts(fact: Measures) -> tuple[str, ...]:

@@ -112,7 +112,11 @@ class SeparateSeries:
         return rows
 
     def total(
-        self, months: DataFrame, merge: Sequence[str], counts: DataFrame | None = None
+        self,
+        months: DataFrame,
+        merge: Sequence[str],
+        ids: Sequence[str],
+        counts: DataFrame | None = None,
     ) -> DataFrame:
         """The aggregates `merge` of `months`, and the sums of `counts`, per series and `period`."""
         rows = self.spread(months)
@@ -187,6 +191,9 @@ class SharedSeries:
         id_tasks = tasks_for(spark, id_count, IDS_PER_TASK)
         self._row_tasks = max(tasks_for(spark, row_count, FACT_ROWS_PER_TASK), id_tasks)
         self._key_tasks = max(tasks_for(spark, key_count, keys_per_task), self._row_tasks)
+        # The fewer tasks send monthly totals, the larger their blocks and the better they compress.
+        cores = spark.sparkContext.defaultParallelism
+        self._month_tasks = max(min(self._key_tasks, cores), self._row_tasks)
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add the key of each row's cell."""
@@ -194,10 +201,17 @@ class SharedSeries:
 
     def gather(self, rows: DataFrame, ids: Sequence[str]) -> DataFrame:
         """Bring each cell's rows together. Those of a large cell are cut into lots by `ids`."""
+        return self._in_lots(rows, ids).repartition(self._row_tasks, *self.lot)
+
+    def _in_lots(self, rows: DataFrame, ids: Sequence[str]) -> DataFrame:
         large = F.broadcast(self._homes.where("lots > 1").selectExpr("cell_key", "lots"))
         lot = f"pmod(xxhash64({', '.join(ids)}), nvl(lots, 1)) AS lot"
-        located = self.locate(rows).join(large, "cell_key", "left").selectExpr("*", lot)
-        return located.repartition(self._row_tasks, *self.lot)
+        return self.locate(rows).join(large, "cell_key", "left").selectExpr("*", lot)
+
+    def _per_home(self, gathered: DataFrame) -> DataFrame:
+        homes = self._homes.selectExpr("cell_key", "explode(sequence(0, lots - 1)) AS lot", "homes")
+        placed = gathered.join(homes.hint("shuffle_hash"), list(self.lot))
+        return placed.selectExpr("* EXCEPT (cell_key, lot, homes)", "inline(homes)")
 
     def thin(self, ids: DataFrame, keys: Sequence[str], merge: Sequence[str]) -> DataFrame:
         """Merge the gathered rows of a lot that agree in `keys`, which takes no shuffle."""
@@ -205,10 +219,8 @@ class SharedSeries:
 
     def spread(self, ids: DataFrame) -> DataFrame:
         """Each gathered row once for every group of its cell, in the task of its `id`'s shard."""
-        homes = self._homes.selectExpr("cell_key", "explode(sequence(0, lots - 1)) AS lot", "homes")
-        placed = ids.join(homes.hint("shuffle_hash"), list(self.lot))
         return (
-            placed.selectExpr("* EXCEPT (cell_key, lot, homes)", "inline(homes)")
+            self._per_home(ids)
             .selectExpr("* EXCEPT (shards)", "pmod(xxhash64(id), shards) AS shard")
             .repartition(self._row_tasks, "home", "shard")
             .selectExpr("* EXCEPT (group_ids)", "explode(group_ids) AS group_id")
@@ -219,22 +231,22 @@ class SharedSeries:
         return rows.repartition(self._key_tasks, "home")
 
     def total(
-        self, months: DataFrame, merge: Sequence[str], counts: DataFrame | None = None
+        self,
+        months: DataFrame,
+        merge: Sequence[str],
+        ids: Sequence[str],
+        counts: DataFrame | None = None,
     ) -> DataFrame:
         """One row per group and `period`, with the `names` of the group's series.
 
         Args:
             months: Totals per cell and month, with the `periods` that each counts towards.
             merge: The SQL aggregates that combine such totals.
+            ids: The columns by which the totals of a large cell are shared out.
             counts: Further numbers to add up: per group, lists that run along its `periods`.
         """
-        located = self.locate(months).repartition(self._key_tasks, "cell_key")
-        homes = self._homes.selectExpr("cell_key", "homes").hint("shuffle_hash")
-        placed = (
-            aggregate(located, ["cell_key", "periods"], *merge)
-            .join(homes, "cell_key")
-            .selectExpr("* EXCEPT (cell_key, homes)", "inline(homes)")
-        )
+        located = self._in_lots(months, ids).repartition(self._month_tasks, *self.lot)
+        placed = self._per_home(self.thin(located, ["periods"], merge))
         parts = [placed]
         if self._has_shards:
             large = aggregate(placed.where("shards > 1"), ["home", "group_ids", "periods"], *merge)

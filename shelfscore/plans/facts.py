@@ -122,6 +122,11 @@ class FactPlan:
             return self.stored[name].where(window.whole_months().holds("partition_month"))
         return self._compute(name, window.whole_months())
 
+    def reusable_rows(self, name: str, window: DateRange) -> DataFrame:
+        """Like `rows`, but cheap to read repeatedly."""
+        rows = self.rows(name, window)
+        return rows if name in self.stored else stage(rows, "fact")
+
     def sales(self, window: DateRange, amounts: Collection[str]) -> DataFrame:
         """Like `rows` for some `amounts` of the financial fact, but cheap to read repeatedly."""
         if "financial_month_fact" in self.stored:

@@ -142,6 +142,7 @@ class MetricPlan:
     def _declare(self, name: str, columns: Sequence[str] | None) -> MetricTable:
         days = self.scope.calendar.days
         fact = partial(self.facts.rows, window=days)
+        reusable = partial(self.facts.reusable_rows, window=days)
         run_date, rolling = self.settings.run_date, self.rolling_scope.calendar
         whole_years = not self.settings.like_for_like_years
         match name:
@@ -171,7 +172,7 @@ class MetricPlan:
                 rows = fact("efficiency_month_fact", window=rolling.days)
                 return assortment.predominant_efficiency(rows, classes, rolling.days)
             case "listed_sku_metrics":
-                return assortment.listed_sku_metrics(fact("listed_sku_month_fact"), whole_years)
+                return assortment.listed_sku_metrics(reusable("listed_sku_month_fact"), whole_years)
             case "shrinkage_metrics":
                 return supply.shrinkage_metrics(fact("shrinkage_month_fact"))
             case "delivery_cost_metrics":

@@ -1,5 +1,6 @@
 """What the large tables shuffle, copy and hold per task, shown on rows made up for the tests."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -68,6 +69,28 @@ def selling_card(blank_card):
     return blank_card
 
 
+@pytest.fixture
+def stocked_card(selling_card):
+    """The same with a store's report and a purchase of that SKU."""
+    day, item = date(2026, 1, 1), {"sku": "x"}
+    tables = {
+        "sku_store_months": {**item, "stock_month": day, "is_listed": True, "is_dark_store": True},
+        "purchase_orders": {"po_order_id": 1, "create_date": day, "products_purchased": [item]},
+        "supplier_accounts": {"account_id": "a"},
+    }
+    for name, row in tables.items():
+        rows = raw_table(selling_card.spark, name, [row])
+        rows.write.parquet(f"{selling_card.raw.folder}/{name}.parquet")
+    return selling_card
+
+
+def assert_built_once(card, name):
+    """The last step of the metric table's roll-up must not go back to the raw tables."""
+    rows = card.metrics.table(name)
+    assert not [path for path in rows.inputFiles() if card.raw.folder in path]
+    assert rows.count() == 27 * 3
+
+
 def task_count(rows):
     return rows.selectExpr("spark_partition_id()").distinct().count()
 
@@ -271,3 +294,15 @@ def test_the_reconciliation_shuffles_no_ids(session, selling_card, monkeypatch):
 def test_sales_without_baskets_are_not_shuffled_by_supplier(session, selling_card, monkeypatch):
     monkeypatch.setattr(type(session.range(0)), "repartitionByRange", None)
     assert selling_card.facts.sales(TWO_YEARS.days, ["net_sales_eur"]).count() == 6
+
+
+def test_the_fact_of_listed_skus_is_built_once(stocked_card):
+    assert_built_once(stocked_card, "listed_sku_metrics")
+
+
+def test_totals_per_sku_add_up_over_the_lots_of_a_large_cell(session, monkeypatch):
+    monkeypatch.setattr(series, "SHARD_ROWS", 3)
+    fact = frame(session, SCHEMA, random_rows(200, 16)).selectExpr("*", "string(order_id) AS sku")
+    table = table_of(fact)
+    per_sku = replace(table, measures=replace(table.measures, per_sku=True))
+    assert by_key(rollup.roll_up(SCOPE, per_sku)) == by_key(rollup.roll_up(SCOPE, table))

@@ -48,18 +48,16 @@ def efficiency_metrics(fact: DataFrame, whole_years: bool = True) -> MetricTable
         "efficient_movers": f"{IS_MATURE} AND {_IS_EFFICIENT}",
     }
     availability = ("availability_num", "availability_den")
-    counts = _sku_months(fact, stages | _NEW_MOVERS, ("sold_items", *availability), whole_years)
-    weights = Measures(
-        _with_shelf_efficiency(fact),
-        sums={"weight_efficiency": "gpv_eur * shelf_efficiency"},
-        whole_years=whole_years,
-    )
+    weight = "gpv_eur * shelf_efficiency AS weight_efficiency"
+    rows = _with_shelf_efficiency(fact).selectExpr("*", weight)
+    totals = ("sold_items", *availability, "weight_efficiency")
+    measures = _sku_months(rows, stages | _NEW_MOVERS, totals, whole_years)
     columns = {
         **unchanged(*stages),
         **amounts("gpv_eur"),
         **unchanged(*availability, "weight_efficiency", *_NEW_MOVERS, "sold_items"),
     }
-    return MetricTable("efficiency_metrics", counts, columns, [weights])
+    return MetricTable("efficiency_metrics", measures, columns)
 
 
 def predominant_classes(stock: DataFrame, window: DateRange) -> DataFrame:
@@ -102,9 +100,8 @@ def _sku_months(
         *(f"max(if(is_listed AND {test}, 1L, 0L)) AS {name}" for name, test in classes.items()),
         *(f"sum({name}) AS {name}" for name in (*totals, "gpv_eur")),
     )
-    return Measures(
-        rows, sums=unchanged(*classes, *totals), money=unchanged("gpv_eur"), whole_years=whole_years
-    )
+    sums, money = unchanged(*classes, *totals), unchanged("gpv_eur")
+    return Measures(rows, sums, money, whole_years=whole_years, per_sku=True)
 
 
 def _with_shelf_efficiency(fact: DataFrame) -> DataFrame:
@@ -116,4 +113,4 @@ def _with_shelf_efficiency(fact: DataFrame) -> DataFrame:
         f"bool_or({_IS_EFFICIENT}) AS is_efficient",
     )
     share = ratio("count_if(is_efficient)", "count(*)")
-    return lookup(fact, aggregate(judged, shelf, f"{share} AS shelf_efficiency"), shelf, "inner")
+    return lookup(fact, aggregate(judged, shelf, f"{share} AS shelf_efficiency"), shelf)

@@ -165,7 +165,7 @@ class MetricPlan:
             case "rebate_metrics":
                 return supply.rebate_metrics(fact("rebate_month_fact"))
             case "efficiency_metrics":
-                return assortment.efficiency_metrics(fact("efficiency_month_fact"), whole_years)
+                return assortment.efficiency_metrics(reusable("efficiency_month_fact"), whole_years)
             case "predominant_efficiency":
                 stock = self.facts.raw.read_all("sku_store_months")
                 classes = assortment.predominant_classes(stock, rolling.days)

@@ -306,3 +306,7 @@ def test_totals_per_sku_add_up_over_the_lots_of_a_large_cell(session, monkeypatc
     table = table_of(fact)
     per_sku = replace(table, measures=replace(table.measures, per_sku=True))
     assert by_key(rollup.roll_up(SCOPE, per_sku)) == by_key(rollup.roll_up(SCOPE, table))
+
+
+def test_the_efficiency_fact_is_built_once(stocked_card):
+    assert_built_once(stocked_card, "efficiency_metrics")

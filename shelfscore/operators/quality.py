@@ -144,24 +144,30 @@ def mapping_coverage(lines: DataFrame) -> DataFrame:
 
 def grain_coverage(wide: DataFrame) -> DataFrame:
     """Rows, periods, sales and repeated keys per market, granularity, owner and level."""
-    keys = aggregate(
+    # A series' rows are shuffled as one, with the list of their periods.
+    series = aggregate(
         wide,
-        KEY,
-        "count(*) AS copies",
+        [*reversed(OWNER_LEVEL), MARKET, "time_granularity"],
+        "collect_list(struct(time_period)).time_period AS periods",
         "count_if(net_sales_eur IS NULL) AS without_sales",
         "sum(net_sales_eur) AS net_sales_eur",
     )
+    repeats = "filter(periods, (period, i) -> exists(slice(periods, 1, i), p -> p <=> period))"
+    has_repeats = "size(array_distinct(periods)) < size(periods)"
+    keys = series.selectExpr(
+        "*", f"if({has_repeats}, size(array_distinct({repeats})), 0) AS repeated_keys"
+    ).selectExpr("* EXCEPT (periods)", "posexplode(periods) AS (place, time_period)")
     return aggregate(
         keys,
         [MARKET, "time_granularity", "division_type", "supplier_level"],
-        "sum(copies) AS row_count",
+        "count(*) AS row_count",
         "count(DISTINCT time_period) AS period_count",
         "count(DISTINCT entity_key) AS entity_count",
         "min(DISTINCT time_period) AS first_period",
         "max(DISTINCT time_period) AS last_period",
-        f"{money_sum('net_sales_eur')} AS net_sales_eur",
-        "sum(without_sales) AS rows_without_sales",
-        "count_if(copies > 1) AS repeated_keys",
+        f"{money_sum('if(place = 0, net_sales_eur, NULL)')} AS net_sales_eur",
+        "sum(if(place = 0, without_sales, 0)) AS rows_without_sales",
+        "sum(if(place = 0, repeated_keys, 0)) AS repeated_keys",
     )
 
 

@@ -11,6 +11,7 @@ from shelfscore.columns import DIMENSIONS, KEY, MARKET, MARKET_PERIOD
 from shelfscore.operators import audit, classic, orders, reach, relational, rollup, series, wide
 from shelfscore.operators.measures import Measures, MetricTable, unchanged
 from shelfscore.operators.products import ProductLookup
+from shelfscore.operators.quality import grain_coverage
 from shelfscore.operators.relational import aggregate
 from shelfscore.plans import derived, loads, ratings
 from shelfscore.queries import all_queries
@@ -310,3 +311,13 @@ def test_totals_per_sku_add_up_over_the_lots_of_a_large_cell(session, monkeypatc
 
 def test_the_efficiency_fact_is_built_once(stocked_card):
     assert_built_once(stocked_card, "efficiency_metrics")
+
+
+def test_coverage_counts_repeated_keys_without_shuffling_every_key(session):
+    sales = [("a", 1), ("a", 2), ("a", None), ("b", 4), (None, 8), (None, None)]
+    rows = frame(session, "time_period string, net_sales_eur int", sales)
+    names = (f"string(net_sales_eur <=> 99) AS {c}" for c in KEY if c != "time_period")
+    coverage = grain_coverage(rows.selectExpr("*", *names))
+    shuffles = [step for step in physical_plan(coverage).splitlines() if "hashpartitioning" in step]
+    assert not [step for step in shuffles if "time_period" in step and "brand_sup" in step]
+    assert [row[4:] for row in coverage.collect()] == [(6, 2, 1, "a", "b", 15, 2, 2)]

@@ -120,6 +120,10 @@ class FactPlan:
         """A fact's rows in the months of `window` for a roll-up, stored ones if possible."""
         if name in self.stored:
             return self.stored[name].where(window.whole_months().holds("partition_month"))
+        if name == "financial_month_fact":
+            lines = self._valued_lines(window.whole_months(), "true")
+            placed = orders.placed_lines(lines, self.products.lookup)
+            return facts.financial_month_fact(placed, self.settings)
         return self._compute(name, window.whole_months())
 
     def reusable_rows(self, name: str, window: DateRange) -> DataFrame:

@@ -321,3 +321,9 @@ def test_coverage_counts_repeated_keys_without_shuffling_every_key(session):
     shuffles = [step for step in physical_plan(coverage).splitlines() if "hashpartitioning" in step]
     assert not [step for step in shuffles if "time_period" in step and "brand_sup" in step]
     assert [row[4:] for row in coverage.collect()] == [(6, 2, 1, "a", "b", 15, 2, 2)]
+
+
+def test_a_roll_up_gets_the_financial_fact_without_shuffling_orders(selling_card):
+    lines = selling_card.facts.rows("financial_month_fact", TWO_YEARS.days)
+    assert "hashpartitioning(order_id" not in physical_plan(lines)
+    assert lines.count() == 6

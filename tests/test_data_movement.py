@@ -327,3 +327,9 @@ def test_a_roll_up_gets_the_financial_fact_without_shuffling_orders(selling_card
     lines = selling_card.facts.rows("financial_month_fact", TWO_YEARS.days)
     assert "hashpartitioning(order_id" not in physical_plan(lines)
     assert lines.count() == 6
+
+
+def test_sales_lines_are_unnested_without_shuffling_orders(selling_card):
+    lines = selling_card.facts.sales_lines(TWO_YEARS.days, orders.LINE_AMOUNTS)
+    assert "hashpartitioning(order_id" not in physical_plan(lines)
+    assert lines.count() == 6

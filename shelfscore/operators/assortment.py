@@ -96,7 +96,7 @@ def _sku_months(
     """Counts of listed SKUs per class, taken per supplier and month and from there on added up."""
     rows = aggregate(
         fact,
-        [MARKET, "month_start", "sku", *DIMENSIONS],
+        [MARKET, "month_start", "sku", *(name for name in DIMENSIONS if name in fact.columns)],
         *(f"max(if(is_listed AND {test}, 1L, 0L)) AS {name}" for name, test in classes.items()),
         *(f"sum({name}) AS {name}" for name in (*totals, "gpv_eur")),
     )

@@ -126,13 +126,15 @@ class FactPlan:
             return facts.financial_month_fact(placed, self.settings)
         return self._compute(name, window.whole_months())
 
-    def reusable_rows(self, name: str, window: DateRange) -> DataFrame:
-        """Like `rows`, but cheap to read repeatedly."""
+    def reusable_rows(self, name: str, window: DateRange, unused: Sequence[str] = ()) -> DataFrame:
+        """Like `rows`, but cheap to read repeatedly. The `unused` columns may be left out."""
         rows = self.rows(name, window)
-        return rows if name in self.stored else stage(rows, "fact")
+        return rows if name in self.stored else stage(rows.drop(*unused), "fact")
 
-    def sales(self, window: DateRange, amounts: Collection[str]) -> DataFrame:
-        """Like `rows` for some `amounts` of the financial fact, but cheap to read repeatedly."""
+    def sales(
+        self, window: DateRange, amounts: Collection[str], unused: Sequence[str] = ()
+    ) -> DataFrame:
+        """Like `reusable_rows` for some `amounts` of the financial fact."""
         if "financial_month_fact" in self.stored:
             return self.rows("financial_month_fact", window)
         lines = self.sales_lines(window.whole_months(), amounts)
@@ -140,7 +142,7 @@ class FactPlan:
             # The basket's window needs a shuffle. After this one a cell's lines lie together, and
             # add up before any later shuffle. Ranges cut a large supplier by order.
             lines = lines.repartitionByRange("supplier_id", "order_id")
-        return stage(facts.financial_month_fact(lines, self.settings), "sales")
+        return stage(facts.financial_month_fact(lines, self.settings).drop(*unused), "sales")
 
     def _valued_lines(self, window: DateRange, markets: str) -> DataFrame:
         completed = self.completed_orders(window).where(markets)

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from shelfscore.columns import KEY
+from shelfscore.columns import DESCRIPTORS, KEY
 from shelfscore.functions.dates import MONTHLY, YTD, Calendar, DateRange, month_start
 from shelfscore.operators import assortment, branches, sales, supply, wide
 from shelfscore.operators.measures import MetricTable
@@ -72,16 +72,21 @@ class MetricPlan:
         rolling = Calendar.rolling_quarters(self.settings.run_date)
         self.rolling_scope = Scope(rolling, levels=MASTER_LEVELS)
 
-    def define(self, name: str, columns: Sequence[str] | None = None) -> MetricTable:
-        """The metric table `name` over its facts, cut down to `columns` if given."""
-        table = self._declare(name, columns)
+    def define(
+        self, name: str, columns: Sequence[str] | None = None, scope: Scope | None = None
+    ) -> MetricTable:
+        """The metric table `name` over its facts, cut down to `columns` and `scope` if given."""
+        table = self._declare(name, columns, scope or self.scope)
         return table if columns is None else table.only(*columns)
 
     def define_all(
-        self, names: Sequence[str] = METRIC_TABLES, columns: Sequence[str] | None = None
+        self,
+        names: Sequence[str] = METRIC_TABLES,
+        columns: Sequence[str] | None = None,
+        scope: Scope | None = None,
     ) -> list[MetricTable]:
         """`define` for several tables."""
-        jobs = (partial(self.define, name, columns) for name in names)
+        jobs = (partial(self.define, name, columns, scope) for name in names)
         return side_by_side(self.facts.raw.spark, *jobs)
 
     def table(self, name: str, scope: Scope | None = None) -> DataFrame:
@@ -96,7 +101,7 @@ class MetricPlan:
         read_once: bool = False,
     ) -> DataFrame:
         """One row per key of any of the named tables, with their columns side by side."""
-        tables = self.define_all(names, columns)
+        tables = self.define_all(names, columns, scope)
         return roll_up_together(scope, tables, read_once).drop(*(table.flag for table in tables))
 
     def score_wide(
@@ -139,10 +144,11 @@ class MetricPlan:
         sold = roll_up_together(self.rolling_scope, tables, read_once=True).where(tables[0].flag)
         return sold.selectExpr(*KEY, *(column for table in tables for column in table.columns))
 
-    def _declare(self, name: str, columns: Sequence[str] | None) -> MetricTable:
+    def _declare(self, name: str, columns: Sequence[str] | None, scope: Scope) -> MetricTable:
         days = self.scope.calendar.days
         fact = partial(self.facts.rows, window=days)
-        reusable = partial(self.facts.reusable_rows, window=days)
+        unused = [column for column in DESCRIPTORS if column not in scope.cell]
+        reusable = partial(self.facts.reusable_rows, window=days, unused=unused)
         run_date, rolling = self.settings.run_date, self.rolling_scope.calendar
         whole_years = not self.settings.like_for_like_years
         match name:
@@ -154,14 +160,14 @@ class MetricPlan:
                 lines = self.facts.sales(days, ("net_sales_eur", "net_sales_lc"))
                 return sales.financial_prev_year(lines, run_date)
             case "financial_metrics":
-                lines = self.facts.sales(days, sales.financial_inputs(columns))
+                lines = self.facts.sales(days, sales.financial_inputs(columns), unused)
                 return sales.financial_metrics(lines, run_date)
             case "rolling_quarter_financials":
                 both = DateRange(month_start(rolling.first_month, -12), rolling.days.end)
                 lines = self.facts.sales(both, sales.ROLLING_AMOUNTS)
                 return sales.rolling_quarter_financials(lines, fact("rebate_month_fact"), rolling)
             case "purchase_order_metrics":
-                return supply.purchase_order_metrics(fact("purchase_order_month_fact"))
+                return supply.purchase_order_metrics(reusable("purchase_order_month_fact"))
             case "rebate_metrics":
                 return supply.rebate_metrics(fact("rebate_month_fact"))
             case "efficiency_metrics":

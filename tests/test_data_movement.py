@@ -333,3 +333,13 @@ def test_sales_lines_are_unnested_without_shuffling_orders(selling_card):
     lines = selling_card.facts.sales_lines(TWO_YEARS.days, orders.LINE_AMOUNTS)
     assert "hashpartitioning(order_id" not in physical_plan(lines)
     assert lines.count() == 6
+
+
+def test_the_purchase_fact_is_built_once(stocked_card):
+    assert_built_once(stocked_card, "purchase_order_metrics")
+
+
+def test_the_facts_of_owners_totals_are_copied_without_categories(session, stocked_card):
+    metrics, names = stocked_card.metrics, ["financial_metrics", "purchase_order_metrics"]
+    files = metrics.combined(metrics.rated_scope, names).inputFiles()
+    assert files and not [f for f in files if "level_one" in session.read.parquet(f).columns]

@@ -33,7 +33,12 @@ def category_tree(catalog: DataFrame) -> DataFrame:
 
 
 def catalog_listings(catalog: DataFrame) -> DataFrame:
-    """The latest catalogue version of each SKU at each warehouse.
+    """The latest catalogue version of each SKU at each warehouse."""
+    return _latest_per_warehouse(_versions(catalog))
+
+
+def _versions(catalog: DataFrame) -> DataFrame:
+    """Every catalogue version with its cleaned brand and categories, and its `warehouse_ids`.
 
     A version's first category is picked inside its row, so that unnesting does not multiply
     warehouses by categories.
@@ -49,24 +54,24 @@ def catalog_listings(catalog: DataFrame) -> DataFrame:
         f"array_min({paths}) AS category",
         "vendor_products.warehouse_id AS warehouse_ids",
     )
-    candidates = versions.selectExpr(
-        "* EXCEPT (category, warehouse_ids)",
-        *_RAW_LEVELS_OF_CATEGORY,
-        "explode(warehouse_ids) AS warehouse_id",
-    ).where("warehouse_id <> ''")
-    tie_breakers = (*_RAW_LEVELS, "raw_brand_name", "pim_product_id", "product_name")
-    order = ", ".join(f"{column} NULLS LAST" for column in ("created_at DESC", *tie_breakers))
-    return first_per(candidates, PLACEMENT, order).selectExpr(
-        *PLACEMENT,
-        "pim_product_id",
-        "product_name",
-        "raw_brand_name",
+    return versions.selectExpr("* EXCEPT (category)", *_RAW_LEVELS_OF_CATEGORY).selectExpr(
+        "*",
         f"{clean_brand('raw_brand_name')} AS brand_name",
         *clean_levels(*_RAW_LEVELS),
         f"coalesce(cast(created_at AS date), {UNDATED}) AS updated_at",
     )
 
 
+def _latest_per_warehouse(versions: DataFrame) -> DataFrame:
+    """A SKU's versions meet in one task, and only there are copied to their warehouses."""
+    listed = "explode(warehouse_ids) AS warehouse_id"
+    candidates = versions.repartition(*PRODUCT).selectExpr("*", listed).where("warehouse_id <> ''")
+    tie_breakers = (*_RAW_LEVELS, "raw_brand_name", "pim_product_id", "product_name")
+    order = ", ".join(f"{column} NULLS LAST" for column in ("created_at DESC", *tie_breakers))
+    described = versions.drop(*PRODUCT, "created_at", "warehouse_ids", *_RAW_LEVELS).columns
+    return first_per(candidates, PLACEMENT, order).selectExpr(*PLACEMENT, *described)
+
+
 def with_brand_owner(products: DataFrame, pim: DataFrame) -> DataFrame:
     """Add the brand owner, found by `pim_product_id` or else by the key of `raw_brand_name`."""
     owner = clean_brand("brand_owner_name")
@@ -124,8 +129,9 @@ def front_facing_categories(catalog: DataFrame) -> DataFrame:
 
 def described_listings(catalog: DataFrame, pim: DataFrame) -> DataFrame:
     """Catalogue listings with their brand owner and shopper-facing categories."""
-    owned = with_brand_owner(catalog_listings(catalog), pim)
-    return lookup(owned, front_facing_categories(catalog), PRODUCT).selectExpr(
+    owned = with_brand_owner(_versions(catalog), pim)
+    described = lookup(owned, front_facing_categories(catalog), PRODUCT)
+    return _latest_per_warehouse(described).selectExpr(
         *PLACEMENT,
         "brand_owner_name",
         "brand_name",

@@ -9,6 +9,7 @@ import pytest
 from shelfscore import Scorecard, Settings
 from shelfscore.columns import DIMENSIONS, KEY, MARKET, MARKET_PERIOD
 from shelfscore.operators import audit, classic, orders, reach, relational, rollup, series, wide
+from shelfscore.operators.catalog import described_listings
 from shelfscore.operators.measures import Measures, MetricTable, unchanged
 from shelfscore.operators.products import ProductLookup
 from shelfscore.operators.quality import grain_coverage
@@ -343,3 +344,18 @@ def test_the_facts_of_owners_totals_are_copied_without_categories(session, stock
     metrics, names = stocked_card.metrics, ["financial_metrics", "purchase_order_metrics"]
     files = metrics.combined(metrics.rated_scope, names).inputFiles()
     assert files and not [f for f in files if "level_one" in session.read.parquet(f).columns]
+
+
+def test_versions_are_copied_to_their_warehouses_after_the_last_shuffle(session):
+    versions = [
+        {
+            "sku": "x",
+            "chain_product_created_at_utc": datetime(2026, month, 1),
+            "vendor_products": [{"warehouse_id": site} for site in sites],
+        }
+        for month, sites in ((1, "ab"), (2, "bc"))
+    ]
+    catalog = raw_table(session, "catalog_products", versions)
+    listings = described_listings(catalog, raw_table(session, "pim_products", []))
+    assert "explode(warehouse_ids" in physical_plan(listings).partition("Exchange")[0]
+    assert mapping(listings, "warehouse_id", "month(updated_at)") == {"a": 1, "b": 2, "c": 2}

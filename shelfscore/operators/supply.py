@@ -51,7 +51,7 @@ def rebate_metrics(fact: DataFrame) -> MetricTable:
     """Rebates and net purchases in local currency."""
     booked = unchanged(*PURCHASE_AMOUNTS, "rebate", "rebate_wo_allowance")
     columns = {**amounts(*booked), "net_purchase": Cents("calc_net_delivered - calc_net_return")}
-    return MetricTable("rebate_metrics", Measures(fact, money=booked), columns)
+    return MetricTable("rebate_metrics", Measures(fact, money=booked, per_sku=True), columns)
 
 
 def shrinkage_metrics(fact: DataFrame) -> MetricTable:
@@ -67,7 +67,7 @@ def shrinkage_metrics(fact: DataFrame) -> MetricTable:
 def delivery_cost_metrics(fact: DataFrame) -> MetricTable:
     """Allocated distribution-centre cost."""
     costs = unchanged("delivery_cost_eur", "delivery_cost_lc")
-    return MetricTable("delivery_cost_metrics", Measures(fact, sums=costs), costs)
+    return MetricTable("delivery_cost_metrics", Measures(fact, sums=costs, per_sku=True), costs)
 
 
 def price_index_metrics(fact: DataFrame) -> MetricTable:

@@ -14,6 +14,7 @@ from shelfscore.operators.measures import Measures, MetricTable, unchanged
 from shelfscore.operators.products import ProductLookup
 from shelfscore.operators.quality import grain_coverage
 from shelfscore.operators.relational import aggregate
+from shelfscore.operators.supply import delivery_cost_metrics, rebate_metrics
 from shelfscore.plans import derived, loads, ratings
 from shelfscore.queries import all_queries
 from shelfscore.sources.scratch import stage
@@ -359,3 +360,15 @@ def test_versions_are_copied_to_their_warehouses_after_the_last_shuffle(session)
     listings = described_listings(catalog, raw_table(session, "pim_products", []))
     assert "explode(warehouse_ids" in physical_plan(listings).partition("Exchange")[0]
     assert mapping(listings, "warehouse_id", "month(updated_at)") == {"a": 1, "b": 2, "c": 2}
+
+
+@pytest.mark.parametrize(
+    ("declare", "column"), [(rebate_metrics, "rebate"), (delivery_cost_metrics, "delivery_cost_lc")]
+)
+def test_monthly_amounts_reach_their_owners_in_one_shuffle(session, declare, column):
+    rows, scope = random_rows(50, 16), replace(SCOPE, levels=(series.TOTAL,))
+    fact = frame(session, SCHEMA, rows).selectExpr("*", "customer AS sku", f"quantity AS {column}")
+    totals = rollup.roll_up(scope, declare(fact).only(column))
+    assert physical_plan(totals).count("Exchange") == 1
+    groups = grouped_by_hand(rows, scope).items()
+    assert by_key(totals) == {key: (sum(row["quantity"] for row in own),) for key, own in groups}

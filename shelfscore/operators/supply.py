@@ -61,7 +61,7 @@ def shrinkage_metrics(fact: DataFrame) -> MetricTable:
     )
     rate = ratio("spoilage_value_eur", "retail_revenue_eur")
     columns = {**amounts(*values), "spoilage_rate": rate}
-    return MetricTable("shrinkage_metrics", Measures(fact, money=values), columns)
+    return MetricTable("shrinkage_metrics", Measures(fact, money=values, per_sku=True), columns)
 
 
 def delivery_cost_metrics(fact: DataFrame) -> MetricTable:

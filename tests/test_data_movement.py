@@ -372,3 +372,7 @@ def test_monthly_amounts_reach_their_owners_in_one_shuffle(session, declare, col
     assert physical_plan(totals).count("Exchange") == 1
     groups = grouped_by_hand(rows, scope).items()
     assert by_key(totals) == {key: (sum(row["quantity"] for row in own),) for key, own in groups}
+
+
+def test_the_shrinkage_fact_is_built_once(stocked_card):
+    assert_built_once(stocked_card, "shrinkage_metrics")

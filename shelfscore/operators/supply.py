@@ -96,6 +96,7 @@ def days_payable_metrics(fact: DataFrame) -> MetricTable:
         fact,
         money=unchanged("stock_value_eur", "cogs_monthly_eur"),
         maxima=unchanged("payment_days", "days_in_month", "days_in_quarter"),
+        per_sku=True,
     )
     doh = days_on_hand(f"if(time_granularity = '{MONTHLY}', days_in_month, days_in_quarter / 3)")
     columns = {

@@ -376,3 +376,7 @@ def test_monthly_amounts_reach_their_owners_in_one_shuffle(session, declare, col
 
 def test_the_shrinkage_fact_is_built_once(stocked_card):
     assert_built_once(stocked_card, "shrinkage_metrics")
+
+
+def test_the_days_payable_fact_is_built_once(stocked_card):
+    assert_built_once(stocked_card, "days_payable_metrics")

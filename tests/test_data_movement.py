@@ -380,3 +380,25 @@ def test_the_shrinkage_fact_is_built_once(stocked_card):
 
 def test_the_days_payable_fact_is_built_once(stocked_card):
     assert_built_once(stocked_card, "days_payable_metrics")
+
+
+@pytest.mark.parametrize("own", [None, "9000"])
+def test_a_rebuild_tunes_only_what_the_session_leaves_open(session, blank_card, monkeypatch, own):
+    names = (
+        "spark.sql.codegen.hugeMethodLimit",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+    )
+    for name in names:
+        session.conf.unset(name)
+        if own:
+            session.conf.set(name, own)
+
+    def stop(tables):
+        raise InterruptedError([session.conf.get(name) for name in names])
+
+    monkeypatch.setattr(derived.DerivedTables, "_rebuild_metrics", stop)
+    with pytest.raises(InterruptedError) as stopped:
+        derived.DerivedTables(blank_card).rebuild()
+    cores = session.sparkContext.defaultParallelism
+    assert stopped.value.args[0] == [own or "8000", own or str(cores)]
+    assert [session.conf.get(name, None) for name in names] == [own, own]

@@ -18,6 +18,7 @@ from shelfscore.operators.supply import delivery_cost_metrics, rebate_metrics
 from shelfscore.plans import derived, loads, ratings
 from shelfscore.queries import all_queries
 from shelfscore.sources.scratch import stage
+from shelfscore.sources.tables import RepeatedKey
 from tests.support import frame, mapping, physical_plan, raw_table, rows_scanned
 from tests.test_rollup import SCHEMA, TWO_YEARS, by_key, grouped_by_hand, random_rows, table_of
 
@@ -402,3 +403,30 @@ def test_a_rebuild_tunes_only_what_the_session_leaves_open(session, blank_card,
     cores = session.sparkContext.defaultParallelism
     assert stopped.value.args[0] == [own or "8000", own or str(cores)]
     assert [session.conf.get(name, None) for name in names] == [own, own]
+
+
+def in_periods(session, periods):
+    """Six series, each with a row for every one of the granularities and labels `periods`."""
+    labels = frame(session, "time_granularity string, time_period string", periods)
+    return keyed_rows(session).drop(*labels.columns).crossJoin(labels.coalesce(1)).select(*KEY)
+
+
+def test_keys_are_checked_and_audited_with_one_row_per_series(session, blank_card, monkeypatch):
+    kind, groupings = type(session.range(0)), []
+    group_by = kind.groupBy
+    monkeypatch.setattr(kind, "groupBy", lambda *by: groupings.append(by) or group_by(*by))
+    stored = blank_card.publish("metrics", in_periods(session, TWO_YEARS.periods), KEY)
+    keys = 6 * len(TWO_YEARS.periods)
+    assert audit.unique_keys(stored, KEY).collect() == [("M", keys, keys)]
+    assert max(group_by(*by).count().count() for by in groupings) == 6
+
+
+@pytest.mark.parametrize("doubled", ["2026-01-01", "Q1-2026", "YTD-2026", "Quarter", None])
+def test_only_a_period_that_a_series_has_twice_is_a_repeat(session, blank_card, doubled):
+    labels = ("2026-01-01", "1962-01-01", "2026-01-02", "Q1-2026", "YTD-2026", "Quarter", None)
+    table = blank_card.table("metrics", key=KEY)
+    table.replace(in_periods(session, [("b", doubled), *(("a", label) for label in labels)]))
+    rows = in_periods(session, [("a", "2025-01-01"), ("a", doubled), ("a", doubled)])
+    assert audit.unique_keys(rows, KEY).collect() == [("M", 12, 6)]
+    with pytest.raises(RepeatedKey, match="6 values"):
+        table.replace(rows)

@@ -10,7 +10,7 @@ from shelfscore import Scorecard, Settings
 from shelfscore.columns import DIMENSIONS, KEY, MARKET, MARKET_PERIOD
 from shelfscore.operators import audit, classic, orders, reach, relational, rollup, series, wide
 from shelfscore.operators.catalog import described_listings
-from shelfscore.operators.measures import Measures, MetricTable, unchanged
+from shelfscore.operators.measures import Measures, MetricTable, unchanged, zero_filled
 from shelfscore.operators.products import ProductLookup
 from shelfscore.operators.quality import grain_coverage
 from shelfscore.operators.relational import aggregate
@@ -430,3 +430,27 @@ def test_only_a_period_that_a_series_has_twice_is_a_repeat(session, blank_card,
     assert audit.unique_keys(rows, KEY).collect() == [("M", 12, 6)]
     with pytest.raises(RepeatedKey, match="6 values"):
         table.replace(rows)
+
+
+@pytest.mark.parametrize(
+    ("amount", "kind"), [("-1.25", "decimal(18,2)"), ("20000000000000000.01", "decimal(20,2)")]
+)
+def test_a_shared_roll_up_keeps_money_compact_where_it_fits(session, amount, kind):
+    fact = session.range(1).selectExpr(
+        *(f"'M' AS {column}" for column in (MARKET, *DIMENSIONS)),
+        "DATE'2026-01-01' AS month_start",
+        f"{amount} AS amount",
+    )
+    tables = [MetricTable(n, Measures(fact, money={n: "amount"}), zero_filled(n)) for n in "abc"]
+    rows = rollup.roll_up_together(SCOPE, tables, compact=True).select(*"abc")
+    assert rows.dtypes == [(name, kind) for name in "abc"]
+    assert rows.collect() == [(Decimal(amount),) * 3] * 27 * 3
+
+
+@pytest.mark.parametrize("markets", [{"M"}, set()])
+def test_a_table_without_scores_is_counted_by_its_files(session, blank_card, monkeypatch, markets):
+    tables, name = derived.DerivedTables(blank_card), "listed_sku_metrics"
+    monkeypatch.setattr(tables, "stale_markets", lambda name: frozenset(markets))
+    monkeypatch.setattr(type(session.range(0)), "observe", None)
+    tables._refresh(name, lambda stale: keyed_rows(session).limit(6 * len(stale)))
+    assert mapping(tables.figures([name]), MARKET, "row_count") == dict.fromkeys(markets, 6)

@@ -14,7 +14,7 @@ from shelfscore.columns import (
 )
 from shelfscore.functions.categories import clean_levels
 from shelfscore.functions.text import brand_key, clean_brand, filled, or_unknown
-from shelfscore.operators.relational import aggregate, first_per, lookup
+from shelfscore.operators.relational import aggregate, first_per, lookup, lookup_large
 
 # Stands in for the date of a record that has none, so that it loses to any dated one.
 UNDATED = "DATE'1999-01-01'"
@@ -156,7 +156,7 @@ def preferred_suppliers(product_suppliers: DataFrame) -> DataFrame:
         .selectExpr(*PRODUCT, "dc_warehouse_id AS warehouse_id", "warehouse_id AS store_id")
         .distinct()
     )
-    placed = lookup(offers, feeds, PLACEMENT).selectExpr(
+    placed = lookup_large(offers, feeds, PLACEMENT).selectExpr(
         "* EXCEPT (warehouse_id, store_id)",
         "if(store_id IS NULL, '', warehouse_id) AS dc_warehouse_id",
         "coalesce(store_id, warehouse_id) AS warehouse_id",
@@ -175,7 +175,8 @@ def preferred_suppliers(product_suppliers: DataFrame) -> DataFrame:
 def best_suppliers(preferred: DataFrame, listings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per market and SKU, the most recently agreed supplier that has a rooted account."""
     known = lookup(preferred, accounts.selectExpr(*SUPPLIER), SUPPLIER, "left_semi")
-    dated = lookup(known, listings.selectExpr(*PLACEMENT, "updated_at AS listed_at"), PLACEMENT)
+    listed = listings.selectExpr(*PLACEMENT, "updated_at AS listed_at")
+    dated = lookup_large(known, listed, PLACEMENT)
     order = f"coalesce(updated_at, listed_at, {UNDATED}) DESC, cast(supplier_id AS bigint) DESC"
     return first_per(dated, PRODUCT, order).selectExpr(*PRODUCT, "supplier_id AS best_supplier_id")
 
@@ -183,7 +184,7 @@ def best_suppliers(preferred: DataFrame, listings: DataFrame, accounts: DataFram
 def catalog_supplier_map(listings: DataFrame, preferred: DataFrame, best: DataFrame) -> DataFrame:
     """Each described listing with its warehouse's supplier, or else the SKU's best one."""
     local = preferred.selectExpr(*PLACEMENT, "supplier_id AS local_supplier_id")
-    return lookup(lookup(listings, local, PLACEMENT), best, PRODUCT).selectExpr(
+    return lookup(lookup_large(listings, local, PLACEMENT), best, PRODUCT).selectExpr(
         *PLACEMENT,
         f"coalesce(local_supplier_id, best_supplier_id, '{UNKNOWN}') AS supplier_id",
         """CASE WHEN local_supplier_id IS NOT NULL THEN 'warehouse'

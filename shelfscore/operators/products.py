@@ -16,7 +16,7 @@ from shelfscore.columns import (
     UNKNOWN,
 )
 from shelfscore.functions.text import filled, translate
-from shelfscore.operators.relational import aggregate, first_per, lookup, union_all
+from shelfscore.operators.relational import aggregate, first_per, lookup, lookup_large, union_all
 from shelfscore.sources.scratch import stage
 
 # Kinds of evidence for a supplier, strongest first.
@@ -26,16 +26,18 @@ _SKU_COLUMNS = (*DESCRIPTORS, "level_zero")
 _UNMATCHED = {"mapping_type": "qc_catalog"}
 
 
-def assign_suppliers(routes: DataFrame, fallback: DataFrame, catalog_map: DataFrame) -> DataFrame:
+def assign_suppliers(
+    routes: DataFrame, fallback: DataFrame, catalog_map: DataFrame, tasks: int | None = None
+) -> DataFrame:
     """The supplier with the strongest evidence for each SKU at each warehouse.
 
     A SKU's latest fallback supplier fills in where a route has no supplier. If the SKU has no
-    route at all, it is recorded without a warehouse.
+    route at all, it is recorded without a warehouse. Without `tasks`, Spark picks their number.
     """
     evidence = (*PLACEMENT, "supplier_id", "updated_at")
     latest = first_per(fallback, PRODUCT, "updated_at DESC NULLS LAST, supplier_id")
     routed = routes.selectExpr(*PLACEMENT, "supplier_id AS routed_supplier_id")
-    gaps = lookup(latest, routed, PRODUCT).where("routed_supplier_id IS NULL")
+    gaps = lookup_large(latest, routed, PRODUCT).where("routed_supplier_id IS NULL")
     candidates = union_all(
         [
             routes.selectExpr(*evidence, "mapping_type"),
@@ -46,7 +48,8 @@ def assign_suppliers(routes: DataFrame, fallback: DataFrame, catalog_map: DataFr
     rank = translate("mapping_type", {kind: str(i) for i, kind in enumerate(EVIDENCE)}, "NULL")
     order = f"supplier_id IS NULL, {rank}"
     # A SKU has at most five candidates per warehouse. Later steps per SKU reuse this shuffle.
-    return first_per(candidates.repartition(*PRODUCT), PLACEMENT, order).selectExpr(
+    dealt = candidates.repartition(tasks, *PRODUCT) if tasks else candidates.repartition(*PRODUCT)
+    return first_per(dealt, PLACEMENT, order).selectExpr(
         *PLACEMENT,
         "if(supplier_id IS NULL, 'qc_catalog', mapping_type) AS mapping_type",
         "if(supplier_id IS NULL, NULL, updated_at) AS updated_at",

@@ -77,3 +77,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     hidden = {column: f"_{column}" for column in on}
     match = F.expr(" AND ".join(f"{column} <=> {other}" for column, other in hidden.items()))
     return rows.join(table.withColumnsRenamed(hidden), match, how).drop(*hidden.values())
+
+
+def lookup_large(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """`lookup` of a table that is never broadcast, such as one with a row per SKU and warehouse.
+
+    Its few different values compress so well that Spark takes millions of rows for a small table,
+    which every task would then hold whole.
+    """
+    return lookup(rows, table.hint("merge"), on)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from shelfscore.columns import MARKET, PLACEMENT, PRODUCT
 from shelfscore.functions.dates import DateRange
 from shelfscore.functions.text import is_one_of
-from shelfscore.operators.relational import aggregate, first_per, lookup
+from shelfscore.operators.relational import aggregate, first_per, lookup, lookup_large
 from shelfscore.sources.scratch import stage
 
 # A distribution centre is retired once every one of its storefronts has been migrated.
@@ -118,10 +118,11 @@ def _transfer_routes(transfers: DataFrame, dc_origins: DataFrame, direct: DataFr
     dc_fed = transfers.where("from_dc").selectExpr(
         *PRODUCT, "dest_warehouse_id AS src_warehouse_id", "true AS source_is_dc_fed"
     )
-    traced = lookup(transfers, dc_fed, [*PRODUCT, "src_warehouse_id"]).selectExpr(
+    source = (*PRODUCT, "src_warehouse_id")
+    traced = lookup_large(transfers, dc_fed, source).selectExpr(
         "*", "from_dc OR source_is_dc_fed AS leads_to_dc"
     )
-    known = lookup(lookup(traced, dc_origins, PRODUCT), deliveries, [*PRODUCT, "src_warehouse_id"])
+    known = lookup_large(lookup(traced, dc_origins, PRODUCT), deliveries, source)
     origin = "coalesce(if(leads_to_dc, dc_origin, NULL), delivery)"
     return known.where("NOT from_dc OR dc_origin IS NOT NULL").selectExpr(
         *PRODUCT,

@@ -6,8 +6,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from shelfscore.columns import PRODUCT
 from shelfscore.functions.dates import DateRange
 from shelfscore.operators import catalog, hierarchy, products, sourcing
+from shelfscore.operators.relational import tasks_for
 from shelfscore.session import once, side_by_side
 from shelfscore.settings import Settings
 from shelfscore.sources.raw import RawTables
@@ -16,6 +18,10 @@ from shelfscore.sources.scratch import stage
 # Purchases and transfers count as evidence for this many closed months.
 EVIDENCE_MONTHS = 24
 
+# A task settles this many listings and routes. They are small in the shuffle, by which Spark would
+# size it, but are then described and sorted several times.
+CANDIDATES_PER_TASK = 100_000
+
 
 class ProductPlan:
     """The product master and its ingredients.
@@ -91,13 +97,17 @@ class ProductPlan:
         )
         listings = self.raw.selected(all_listings)
         best = catalog.best_suppliers(preferred, listings, accounts)
+        tasks = tasks_for(self.raw.spark, listings.count() + routes.count(), CANDIDATES_PER_TASK)
         assigned = products.assign_suppliers(
             routes,
             sourcing.fallback_suppliers(self._receipts(), self._warehouses(), best),
             catalog.catalog_supplier_map(listings, preferred, best),
+            tasks,
         )
         directory = hierarchy.supplier_directory(accounts)
-        return products.describe_products(assigned, all_listings, directory)
+        described = products.describe_products(assigned, all_listings, directory)
+        # The rows are still dealt that way, unless describing them took a shuffle.
+        return described.repartition(tasks, *PRODUCT)
 
     @property
     def lookup(self) -> products.ProductLookup:

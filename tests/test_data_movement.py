@@ -454,3 +454,23 @@ def test_a_table_without_scores_is_counted_by_its_files(session, blank_card, mon
     monkeypatch.setattr(type(session.range(0)), "observe", None)
     tables._refresh(name, lambda stale: keyed_rows(session).limit(6 * len(stale)))
     assert mapping(tables.figures([name]), MARKET, "row_count") == dict.fromkeys(markets, 6)
+
+
+def test_no_task_of_the_product_master_holds_all_placements(session, blank_card, monkeypatch):
+    session.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    monkeypatch.setattr("shelfscore.plans.products.CANDIDATES_PER_TASK", 10, raising=False)
+    sites = [{"warehouse_id": site} for site in "ab"]
+    offers = [{"supplier_id": 1, "is_supplier_deleted": False, "warehouses": sites}]
+    tables = {
+        "catalog_products": [{"sku": str(n), "vendor_products": sites} for n in range(40)],
+        "product_suppliers": [{"sku": str(n), "suppliers": offers} for n in range(40)],
+        "supplier_accounts": [{"account_id": "a", "supplier_id": "1"}],
+        **dict.fromkeys(["pim_products", "purchase_orders", "store_transfers", "warehouses"], []),
+    }
+    for name, rows in tables.items():
+        raw_table(session, name, rows).write.parquet(f"{blank_card.raw.folder}/{name}.parquet")
+    master = blank_card.products.master
+    held = [step for step in physical_plan(master).splitlines() if "BroadcastHashJoin" in step]
+    assert held and not [step for step in held if "sku" in step and "warehouse_id" in step]
+    stored = blank_card.products.lookup.products
+    assert stored.where("supplier_id = '1'").count() == 80 and len(stored.inputFiles()) > 4
